@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = " \t\r\n"
-NO_BREAK_SPACE = " "
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 # What terminals append to a merchant's name to say where in the shop they stand.
 _TILL_SUFFIX = r" (?:(?:TILL|DESK|LANE|REGISTER) [0-9]+(?: .*)?|ANNEX)\z"

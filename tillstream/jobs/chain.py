@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.jobs.store import Report, publish_snapshot
 from tillstream.sources.folder import Folder
-from tillstream.sources.tables import payment_store
+from tillstream.sources.tables import PaymentStore
 from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.streaming.ingest import PublishJob
 from tillstream.streaming.storage import StorageJob
@@ -20,7 +20,7 @@ def run_chain(
     Each stage reads what the one before wrote under `folder`. A later run takes in only the new deliveries.
     """
     topic = topic or FolderTopic(folder / "topic")
-    store = payment_store(folder / "store")
+    store = PaymentStore(folder / "store")
     PublishJob(folder / "publisher", topic).drain(deliveries)
     StorageJob(folder / "storage", store, read_pages).drain(topic.stream())
     shared = publish_snapshot(store, folder / "shared")

@@ -16,18 +16,18 @@ from tillstream.operators.rates import with_book_rate
 from tillstream.schema import FIELDS, STORE_COLUMNS, require_columns, text_schema
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
-from tillstream.sources.tables import AppendTable, PartitionedTable, Snapshot, payment_snapshot
+from tillstream.sources.tables import PartitionedTable, PaymentStore, Snapshot, payment_snapshot
 
 
-def backfill(export: DataFrame, target: Folder, rate: Decimal = DEFAULT_RATE) -> Snapshot:
-    """Write the payments of a whole export as the store's CSV, in place of any earlier backfill."""
+def backfill(export: DataFrame, target: Folder, rate: Decimal = DEFAULT_RATE) -> PaymentStore:
+    """Write the payments of a whole export to the store, in place of any earlier backfill."""
     require_columns(export, FIELDS)
-    store = payment_snapshot(target)
-    store.replace(process(export, rate))
+    store = PaymentStore(target)
+    store.backfill.replace(process(export, rate))
     return store
 
 
-def publish_snapshot(store: AppendTable | Snapshot, target: Folder) -> Snapshot:
+def publish_snapshot(store: PaymentStore, target: Folder) -> Snapshot:
     """Replace the shared copy by the store's current contents. Without a store, the copy stays as it is."""
     shared = payment_snapshot(target)
     if store.exists():

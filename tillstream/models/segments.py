@@ -40,5 +40,6 @@ def segment(users: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
         for trait, (mean, deviation) in zip(TRAITS, scales)
     )
     points = users.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
+    # Unlike the default solver, this one copes with fewer distinct users than segments.
+    model = KMeans(k=segments, seed=seed, solver="row", maxIter=40, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

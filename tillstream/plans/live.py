@@ -11,7 +11,7 @@ from tillstream.schema import MESSAGE_ID
 from tillstream.sources.formats import no_rows
 from tillstream.sources.inputs import read_table, split_into_loads, stream_table
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.tables import payment_store
+from tillstream.sources.tables import PaymentStore
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import monitors, totals
 from tillstream.streaming.consumers import Subscriber
@@ -33,7 +33,7 @@ def _arrivals(spark: SparkSession, data_dir: str, count: int) -> list[DataFrame]
 
 def _storage_job(spark: SparkSession, data_dir: str, kind: type[StorageJob] = StorageJob):
     folder = scratch_folder(spark)
-    return kind(folder / "job", payment_store(folder / "store"), lambda: read_table(spark, data_dir, "rate_pages"))
+    return kind(folder / "job", PaymentStore(folder / "store"), lambda: read_table(spark, data_dir, "rate_pages"))
 
 
 def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:

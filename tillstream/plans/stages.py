@@ -9,10 +9,10 @@ from tillstream.functions.payloads import payload_text
 from tillstream.jobs.store import backfill
 from tillstream.operators import messages, payments
 from tillstream.schema import FIELDS, MESSAGE_ID
-from tillstream.sources.formats import EXPORT_CSV, read_export
+from tillstream.sources.formats import EXPORT_CSV, read_csv
 from tillstream.sources.inputs import read_table, split_into_loads
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.tables import payment_store
+from tillstream.sources.tables import PaymentStore
 from tillstream.sources.topics import FolderTopic
 
 
@@ -20,7 +20,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export read from headered CSV files: all 15 fields as text, with '' for an empty cell."""
     path = (scratch_folder(spark) / "export").path
     EXPORT_CSV.write(read_table(spark, data_dir, "card_txns"), path)
-    return read_export(spark, path)
+    return read_csv(spark, path)
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def project_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV store, as text, after the export's payments were appended to it load by load."""
-    store = payment_store(scratch_folder(spark))
+    store = PaymentStore(scratch_folder(spark))
     for number, load in enumerate(split_into_loads(read_table(spark, data_dir, "card_txns"), F.col("record_id"))):
         store.append(str(number), payments.process(load))
     return store.read()

@@ -15,7 +15,7 @@ from tillstream.sources.folder import Folder
 from tillstream.sources.formats import STORE_CSV, Parquet
 from tillstream.sources.inputs import read_table, split_into_loads, stream_table
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.tables import AppendTable, payment_store
+from tillstream.sources.tables import AppendTable, PaymentStore
 from tillstream.streaming.totals import RefreshJob
 
 FIRST_PUBLICATION = datetime(2020, 1, 1)
@@ -23,7 +23,7 @@ RESTATED_QUARTER = (date(2023, 1, 1), date(2023, 3, 31))
 
 
 def _as_csv_store(rows: DataFrame, folder: Folder) -> DataFrame:
-    store = payment_store(folder)
+    store = PaymentStore(folder)
     store.append("history", rows)
     return store.read()
 
@@ -36,7 +36,7 @@ def process_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared copy after it was published from the store as 2019 left it, and again from the full store."""
     folder, rows = scratch_folder(spark), read_table(spark, data_dir, "stored_payments")
-    store = payment_store(folder / "store")
+    store = PaymentStore(folder / "store")
     is_early = F.col("stored_at") < timestamp(FIRST_PUBLICATION)
     store.append("early", rows.where(is_early))
     publish_snapshot(store, folder / "shared")

@@ -5,12 +5,11 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "tillstream", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and the cluster's sizing are left to `spark-submit`."""
+    """Start or join a session. The master, the sizing and the time zone are left to `spark-submit`."""
     return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()

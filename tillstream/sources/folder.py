@@ -30,10 +30,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted and relative to this folder."""
-        file_system, path = (self / pattern).hadoop()
-        matches = (status.getPath().toString() for status in file_system.globStatus(path) or [])
-        depth = pattern.count("/") + 1
-        return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+        file_system, path = self.hadoop()
+        statuses = file_system.globStatus(path.suffix(f"/{pattern}"))
+        if not statuses:
+            return []
+        # Printed as "{path,path}", thousands of matches cross over from the JVM in one call.
+        apache = self.spark._jvm.org.apache
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        return sorted(match[:-1] for match in listing.split(f"{file_system.makeQualified(path)}/")[1:])
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that nothing has yet."""

@@ -16,6 +16,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Left unset, this option makes the reader drop a NUL character next to a quote.
+_CSV_READ = _CSV | {"charToEscapeQuoteEscaping": '"', "enforceSchema": "false"}
 # A file whose cells may hold line breaks is read by one task, so files are kept to about 100 MB.
 _CSV_WRITE = _CSV | {"emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
@@ -51,8 +53,8 @@ class Csv:
 
     def load(self, reader, path: str | list[str]) -> DataFrame:
         """Read through a batch or a stream reader. A file with another header fails the job."""
-        reader = reader.schema(text_schema(self.header.values())).options(**_CSV)
-        rows = reader.options(multiLine=True, lineSep="\n", enforceSchema=False).csv(path)
+        reader = reader.schema(text_schema(self.header.values())).options(**_CSV_READ)
+        rows = reader.csv(path, multiLine=True, lineSep="\n")
         return rows.select(*(F.coalesce(rows[title], F.lit("")).alias(name) for name, title in self.header.items()))
 
 
@@ -60,15 +62,15 @@ STORE_CSV = Csv(STORE_HEADER)
 EXPORT_CSV = Csv(HEADER_NAMES)
 
 
-def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A transaction export in CSV files that share one header: the 15 fields by name, with '' for empty cells.
+def read_csv(spark: SparkSession, path: str, header: dict[str, str] = HEADER_NAMES, multiline: bool = True) -> DataFrame:
+    """CSV files from elsewhere that share one header, by default a transaction export, with '' for empty cells.
 
-    Columns may stand in any order, and others are ignored. If no cell holds a line break, `multiline=False`
-    lets Spark split large files among tasks.
+    Columns bind by name and may stand in any order; others are ignored. If no cell holds a line break,
+    `multiline=False` lets Spark split large files among tasks.
     """
-    rows = spark.read.options(**_CSV, multiLine=multiline, enforceSchema=False).csv(path)
-    require_columns(rows, HEADER_NAMES.values())
-    return rows.select(*(rows[title].alias(name) for name, title in HEADER_NAMES.items())).fillna("")
+    rows = spark.read.options(**_CSV_READ).csv(path, multiLine=multiline)
+    require_columns(rows, header.values())
+    return rows.select(*(rows[title].alias(name) for name, title in header.items())).fillna("")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -190,9 +190,21 @@ class TimeLog(_Table):
         return range(int(start), int(stop))
 
 
-def payment_store(folder: Folder) -> AppendTable:
-    """The append-only CSV store of payments."""
-    return AppendTable(folder, STORE_CSV)
+class PaymentStore(AppendTable):
+    """The CSV store of payments: the batches that streams append, and one `backfill` that can be replaced.
+
+    `stream` follows the appends only.
+    """
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, STORE_CSV)
+        self.backfill = payment_snapshot(folder / "backfill")
+
+    def exists(self) -> bool:
+        return super().exists() or self.backfill.exists()
+
+    def read(self) -> DataFrame:
+        return super().read().union(self.backfill.read())
 
 
 def payment_snapshot(folder: Folder) -> Snapshot:

@@ -59,6 +59,14 @@ class ReplayJob(StreamJob):
         return recorded.groupBy(CONSUMER).agg(F.max("next_offset").alias("next_offset"))
 
 
+class PrintingReplayJob(ReplayJob):
+    """A replay that also prints the first messages of each batch, for a look at what the terminals send."""
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        super().write_batch(batch, label)
+        self.delivered.read_batch(label).show(truncate=False)
+
+
 class Subscriber(AccountingJob):
     """Account for a topic's messages from its 'earliest' one, or only for those after its 'latest' one.
 

@@ -12,7 +12,7 @@ from tillstream.schema import MESSAGE_ID, PAYMENT_FIELDS
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
 from tillstream.sources.scratch import cached
-from tillstream.sources.tables import AppendTable
+from tillstream.sources.tables import AppendTable, PaymentStore
 from tillstream.streaming.job import BATCH_SECONDS, batch_number
 from tillstream.streaming.storage import StorageJob
 
@@ -32,7 +32,7 @@ class LedgeredStorageJob(StorageJob):
     wait runs from its arrival to `due_at`, and its delay from the transaction to its arrival.
     """
 
-    def __init__(self, folder: Folder, store: AppendTable, read_pages: Callable[[], DataFrame]):
+    def __init__(self, folder: Folder, store: PaymentStore, read_pages: Callable[[], DataFrame]):
         super().__init__(folder, store, read_pages)
         self.ledger = AppendTable(folder / "ledger", Parquet(_ENTRY))
 

@@ -17,7 +17,7 @@ from tillstream.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, MESSAGE_SCHEMA, PAY
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
 from tillstream.sources.scratch import cached
-from tillstream.sources.tables import AppendTable
+from tillstream.sources.tables import AppendTable, PaymentStore
 from tillstream.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ class StorageJob(StreamJob):
     pending payments once there is a rate.
     """
 
-    def __init__(self, folder: Folder, store: AppendTable, read_pages: Callable[[], DataFrame]):
+    def __init__(self, folder: Folder, store: PaymentStore, read_pages: Callable[[], DataFrame]):
         super().__init__(folder)
         self.store = store
         self.read_pages = read_pages
