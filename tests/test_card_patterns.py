@@ -102,11 +102,12 @@ def test_usual_limits_equal_repeated_trimming(spark, tail_values):
     assert rows_of(outliers.usual_limits(txns, tail_values=tail_values)) == expected
 
 
-def test_components_follow_a_long_chain_and_a_large_star(spark):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_components_follow_a_long_chain_and_a_large_star(spark, at_scale, partitions):
     groups = [range(400), range(1000, 1300), range(2000, 2001)]
     edges = [(n, n + 1) for n in groups[0][:-1]] + [(n, 1150) for n in groups[1]] + [(2000, 2000)]
-    members = {}
-    for node, component in rows_of(graphs.connected_components(frame(spark, edges, "a bigint, b bigint"))):
+    scattered, members = frame(spark, edges, "a bigint, b bigint").repartition(partitions), {}
+    for node, component in rows_of(graphs.connected_components(scattered)):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == [list(group) for group in groups]
 

@@ -50,6 +50,13 @@ def test_readable_payloads(spark):
     assert read(spark, list(expected), "readable", "amount") == [(True, value) for value in expected.values()]
 
 
+def test_a_payload_in_the_usual_form_is_held_to_the_same_rules(spark):
+    usual = payload().decode()
+    cities = {usual: "Huế", usual.replace("Huế", '$1 "a"'): '$1 "a"', usual.replace("Huế", r"a\nb"): "a\nb", f"{usual}\n": "Huế"}
+    cities |= dict.fromkeys([f"{usual} junk", usual.replace("Huế", "a\nb"), usual.replace("Huế", "a'b"), "a\n" * 14])
+    assert read(spark, list(cities), "readable", "merchant_city") == [(bool(city), city) for city in cities.values()]
+
+
 def test_a_flaw_anywhere_makes_all_fields_null(spark):
     whole = "{'User': '7'}"
     flawed = [None, "", " ", "null", "7", "'text'", f"[{whole}]", whole[:-1], f"{whole} junk", f"{whole}}}", f"{whole}]"]

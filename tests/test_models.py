@@ -12,7 +12,7 @@ from tests.support import NOON, after, ask, export, frame, made_at, payload, row
 from tillstream.jobs.training import ModelFolder
 from tillstream.models import anomalies, segments
 from tillstream.models.forecast import forecast
-from tillstream.models.risk import RiskModel, decline_label, fraud_label
+from tillstream.models.risk import RiskModel, decline_label, fraud_label, reasons
 from tillstream.operators.payments import having
 from tillstream.plans import learning
 from tillstream.schema import FIELDS
@@ -74,10 +74,10 @@ def test_scores_ignore_labels_and_reasons_name_the_strongest_facts(spark, night_
     suspicious = {"time": "03:15", "mcc": "1"}
     scored = model.score(export(spark, [suspicious, suspicious | {"is_fraud": "Yes", "errors": "Bad PIN"}]))
     assert scored.select("score").distinct().count() == 1
-    reasons = rows_of(model.reasons(scored.where("record_id = 0")), "reason_rank", "reason", "odds_factor")
-    assert [rank for rank, _, _ in reasons] == [1, 2, 3]
-    assert {reason for _, reason, _ in reasons} == {"hour=3", "mcc=1", "mcc and channel=1, swipe transaction"}
-    assert reasons[0][1] == "hour=3" and reasons[0][2] > reasons[2][2] > 1
+    found = rows_of(reasons(scored.where("record_id = 0")), "reason_rank", "reason", "odds_factor")
+    assert [rank for rank, _, _ in found] == [1, 2, 3]
+    assert {reason for _, reason, _ in found} == {"hour=3", "mcc=1", "mcc_and_channel=1, swipe transaction"}
+    assert found[0][1] == "hour=3" and found[0][2] > found[2][2] > 1
 
 
 def test_a_restarted_scorer_keeps_its_model(spark, folder, night_frauds):

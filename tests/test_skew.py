@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import after, frame, rows_of
+from tillstream.functions.dates import timestamp
 from tillstream.operators.asof import join_latest, join_next
 from tillstream.operators.ordered import ordered
 from tillstream.operators.skew import BROADCAST_BYTES, Lookup, fits_broadcast, hot_keys
@@ -88,3 +89,16 @@ def test_as_of_joins_equal_a_binary_search(spark, request, large, entries):
 
     assert rows_of(join_latest(rows, "at", timeline, "since"), "at", "entry") == expected(-1)
     assert rows_of(join_next(rows, "at", timeline, "since"), "at", "entry") == expected(0)
+
+
+def test_a_burst_of_entries_does_not_meet_a_burst_of_rows_pair_by_pair(spark):
+    """Compared in pairs, the 300,000 rows and the 40,000 entries of one second would take minutes."""
+
+    def instant(microseconds):
+        return timestamp(after()) + F.make_dt_interval(secs=(microseconds / 1e6).cast("decimal(18,6)"))
+
+    entry = F.col("id")
+    timeline = spark.range(120_000).withColumn("since", instant(F.when(entry < 40_000, entry).otherwise(entry * 10**8)))
+    joined = join_latest(spark.range(300_000).select(instant(F.lit(777)).alias("at")), "at", timeline, "since")
+    assert "_stop" not in joined._jdf.queryExecution().optimizedPlan().toString().partition("Relation")[0]
+    assert rows_of(joined.groupBy("id").count()) == [(777, 300_000)]

@@ -10,16 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import whole_number
-from tillstream.functions.text import is_padded_match
 
 # Dates lie in these years, which bounds any table with a row per day to 73,049 rows per key.
 FIRST_YEAR, LAST_YEAR = 1900, 2099
-_YEAR = r"\+?0*+(?:19|20)[0-9]{2}"
 _TIME_OF_DAY = r"\A(?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def _on_own_date(hour: Column, minute: Column) -> Column:
-    year = F.when(is_padded_match(F.col("year"), _YEAR), F.col("year").try_cast("int"))
+    year = F.when(F.col("year").try_cast("int").between(FIRST_YEAR, LAST_YEAR), whole_number("year"))
     return F.try_make_timestamp_ntz(year, whole_number("month"), whole_number("day"), hour, minute, F.lit(0))
 
 
@@ -28,11 +26,14 @@ def txn_date() -> Column:
     return _on_own_date(F.lit(0), F.lit(0)).cast("date")
 
 
+def hour_of_day() -> Column:
+    """The hour in `time`; null unless that is exactly H:mm or HH:mm."""
+    return F.when(F.col("time").rlike(_TIME_OF_DAY), F.substring_index("time", ":", 1).try_cast("int"))
+
+
 def txn_moment() -> Column:
-    """The row's date at its `time`; null unless that is exactly H:mm or HH:mm."""
-    time = F.col("time")
-    hour = F.when(time.rlike(_TIME_OF_DAY), F.substring_index(time, ":", 1).try_cast("int"))
-    return _on_own_date(hour, F.substring_index(time, ":", -1).try_cast("int"))
+    """The row's date at its `time`; null unless both are valid."""
+    return _on_own_date(hour_of_day(), F.substring_index("time", ":", -1).try_cast("int"))
 
 
 def period_keys(*names: str) -> list[Column]:

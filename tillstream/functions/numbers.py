@@ -3,16 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.functions.text import is_padded_match
+from tillstream.functions.text import BLANKS, is_padded_match
 
 _DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?+[0-9]++"
 
 
+def _is_plain(text: Column) -> Column:
+    """True where text has only digits, points, signs and blanks. On such text Spark's casts are strict enough.
+
+    Trimming those characters away is several times quicker than a regular expression.
+    """
+    return F.btrim(text, F.lit(f"0123456789.+-{BLANKS}")) == ""
+
+
 def whole_number(name: str) -> Column:
     """The column as a 32-bit integer: '07' and ' 7' give 7, '7.0' gives null."""
     text = F.col(name)
-    return F.when(is_padded_match(text, r"[+-]?+[0-9]++"), text.try_cast("int"))
+    return F.when(_is_plain(text), text.try_cast("int"))
 
 
 def to_decimal(text: Column, decimal_type: str) -> Column:
@@ -21,7 +29,7 @@ def to_decimal(text: Column, decimal_type: str) -> Column:
     # Rounding '1e-999999999' digit by digit would stall the task, so extreme exponents are sized up first.
     size = F.abs(text.try_cast("double"))
     scientific = F.when(size < 1e-39, F.lit(0).cast(decimal_type)).when(size < 1e38, exact)
-    return F.when(is_padded_match(text, _DIGITS), exact).when(is_padded_match(text, _DIGITS + _EXPONENT), scientific)
+    return F.when(_is_plain(text), exact).when(is_padded_match(text, _DIGITS + _EXPONENT), scientific)
 
 
 def to_float(text: Column) -> Column:

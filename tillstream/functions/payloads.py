@@ -28,6 +28,20 @@ def json_payload() -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def usual_values(text: Column) -> Column:
+    """The 15 values, one per line, if they stand in standard order and need no escapes; else the text unchanged.
+
+    Nearly all payloads are like that, and one match reads them much sooner than the JSON parser and its checks.
+    """
+
+    def values(quote: str) -> Column:
+        value = rf"{quote}([^{quote}\\\x00-\x1f]*+){quote}"
+        entries = ", ?+".join(f"{quote}{re.escape(header)}{quote}: ?+{value}" for header in HEADER_NAMES.values())
+        return F.regexp_replace(text, rf"\A\{{{entries}\}}\z", "\n".join(f"${n + 1}" for n in range(len(HEADER_NAMES))))
+
+    return F.when(text.startswith("{'"), values("'")).otherwise(values('"'))
+
+
 def parse_envelope(text: Column) -> Column:
     """Parse a payload's text; `sole_object` takes the transaction out of the result.
 

@@ -35,7 +35,7 @@ class ModelFolder:
         )
 
     def load(self) -> RiskModel:
-        return RiskModel.load(self.saved.path)
+        return RiskModel.load(self.saved)
 
     def train_once(self, labelled: DataFrame) -> RiskModel:
         """The model saved here; if there is none yet, it is fitted on these records and saved."""
@@ -43,7 +43,7 @@ class ModelFolder:
             return self.load()
         model = RiskModel.fit(labelled)
         staged = self._staging / uuid.uuid4().hex
-        model.save(staged.path)
+        model.save(staged)
         staged.rename_to(self.saved)
         return model
 

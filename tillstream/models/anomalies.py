@@ -29,17 +29,14 @@ def surprise(txns: DataFrame) -> DataFrame:
     rows = having(txns.where(known("user_id")), "txn_ts", "amount_usd").where(rules.positive_amount())
     purchases = materialize(rows.select("record_id", "user_id", F.array(*slots).cast("array<int>").alias("slots")))
 
-    habits = purchases.select("user_id", F.explode("slots").alias("slot"))
+    habits = materialize(purchases.withColumn("slot", F.explode("slots")).groupBy("user_id", "slot").count())
     count = F.col("count")
-    everybody = habits.groupBy("slot").count()
-    shares = everybody.select("slot", (count / max(purchases.count(), 1)).alias("share"))
+    shares = habits.groupBy("slot").agg((F.sum(count) / max(purchases.count(), 1)).alias("share"))
     own_purchases = F.sum(count).over(Window.partitionBy("user_id")) / len(_HABITS)
     probability = (count - 1 + _PRIOR_STRENGTH * F.col("share")) / (own_purchases - 1 + _PRIOR_STRENGTH)
+    # There is one share per slot, which bounds this broadcast.
     profiles = (
-        habits.groupBy("user_id", "slot")
-        .count()
-        # There is one share per slot, which bounds this broadcast.
-        .join(F.broadcast(shares), "slot")
+        habits.join(F.broadcast(shares), "slot")
         .withColumn("surprise", -F.ln(probability))
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "surprise"))).alias("profile"))

@@ -7,7 +7,8 @@ other, so every transaction can be scored.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.payments import typed
+from tillstream.functions.dates import hour_of_day
+from tillstream.operators.payments import computed_once, typed
 from tillstream.schema import CARD
 
 # A model's vocabulary travels to every executor, so a longer value stands in it as a digest.
@@ -26,14 +27,14 @@ def _amount_band() -> Column:
 
 
 def fact_values() -> dict[str, Column]:
-    """Every kind of fact, over the raw fields, `txn_ts` and `amount_usd`."""
+    """Every kind of fact, over the raw fields and `amount_usd`."""
     channel = F.lower(F.trim("use_chip"))
     return {
         "amount": _amount_band(),
-        "hour": F.hour("txn_ts").cast("string"),
+        "hour": hour_of_day().cast("string"),
         "channel": channel,
         "mcc": F.col("mcc"),
-        "mcc and channel": F.concat_ws(", ", "mcc", channel),
+        "mcc_and_channel": F.concat_ws(", ", "mcc", channel),
         "state": F.upper("merchant_state"),
         "merchant": F.col("merchant_name"),
         "card": F.concat_ws("/", *CARD),
@@ -46,6 +47,6 @@ def _fact(kind: str, value: Column) -> Column:
 
 
 def with_facts(txns: DataFrame) -> DataFrame:
-    """Add the array `facts`, with one of each kind."""
-    facts = F.array(*(_fact(kind, value) for kind, value in fact_values().items()))
-    return typed(txns, "txn_ts", "amount_usd").withColumn("facts", facts)
+    """Add a column `fact_<kind>` for each kind of fact."""
+    facts = {f"fact_{kind}": _fact(kind, value) for kind, value in fact_values().items()}
+    return computed_once(typed(txns, "amount_usd"), **facts)

@@ -1,27 +1,38 @@
-"""The probability that a transaction is a fraud, or that it fails: logistic regression on its facts.
+"""The probability that a transaction is a fraud, or that it fails: its facts' weights add up to its log-odds.
 
-Each fact has one weight, so a score can be explained by the facts that raised it most.
+Facts with few values, such as the hour, are weighed by logistic regression on the counts of their combinations,
+so the iterations never touch single records. Merchants, and then cards, are too many for that. Each gets its
+weight from one aggregation that compares its outcomes with what the weights so far expected. Since every fact
+has one weight, a score can be explained by the facts that raised it most.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import rules
 from tillstream.functions.numbers import ratio
 from tillstream.models.facts import with_facts
-from tillstream.sources.scratch import cached
-
-# Only the most frequent facts get a weight, which bounds the model's size. Rarer ones count as neutral.
-_VOCABULARY_SIZE = 2**16
-# The penalty on a weight, worth this many transactions. It keeps rarely seen merchants and cards near neutral.
-_PRIOR_STRENGTH = 3.0
+from tillstream.operators.skew import Lookup
+from tillstream.sources.folder import Folder
+from tillstream.sources.formats import Parquet
+from tillstream.sources.scratch import materialize
+
+# The tables of weights, in the order they are fitted, and the kinds of fact that each holds.
+_TIERS = {
+    "common": ["amount", "hour", "channel", "mcc", "mcc_and_channel", "state"],
+    "merchant": ["merchant"],
+    "card": ["card"],
+}
+_WEIGHTS = Parquet("fact string, weight double")
+_BASELINE = "baseline"
+# Weights are drawn towards neutral as if by this many outcomes, which matters for rarely seen values.
+_PRIOR_STRENGTH = {"common": 3.0, "merchant": 3.0, "card": 10.0}
 _SCORE_BINS = 10_000
 
 
@@ -37,44 +48,81 @@ def decline_label() -> Column:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A vocabulary of facts and a weight for each."""
+    """The log-odds of a transaction about which nothing is known, and the tables of weights by tier."""
 
-    fitted: PipelineModel
+    baseline: float
+    tiers: dict[str, Lookup]
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> Self:
         """Learn from transactions that have a `label` of 0 or 1."""
-        spark = labelled.sparkSession
-        # One neutral example of each label keeps the fit finite when the data has only one label, or no rows.
-        neutral = spark.range(2, numPartitions=1).select(F.lit(["none"]).alias("facts"), F.col("id").alias("label"))
-        with cached(with_facts(labelled).select("facts", "label").union(neutral)) as examples:
-            encoder = CountVectorizer(inputCol="facts", outputCol="features", vocabSize=_VOCABULARY_SIZE).fit(examples)
-            penalty = _PRIOR_STRENGTH / examples.count()
-            regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30)
-            return cls(PipelineModel([encoder, regression.fit(encoder.transform(examples))]))
+        facts = [f"fact_{kind}" for kinds in _TIERS.values() for kind in kinds]
+        examples = materialize(with_facts(labelled).select(*facts, "label"))
+        weights = _regress(examples)
+        table = labelled.sparkSession.createDataFrame(pa.table({"fact": list(weights), "weight": list(weights.values())}))
+        model = cls(weights[_BASELINE], {"common": Lookup(table, ["fact"], stored=True)})
+        for kind in ("merchant", "card"):
+            effects = _effects(model._weigh(examples), kind)
+            model = cls(model.baseline, model.tiers | {kind: Lookup(effects, ["fact"])})
+        return model
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        return cls(PipelineModel.load(path))
+    def load(cls, folder: Folder) -> Self:
+        tables = {tier: _WEIGHTS.load(folder.spark.read, (folder / tier).path) for tier in _TIERS}
+        baseline = tables["common"].where(F.col("fact") == _BASELINE).first().weight
+        return cls(baseline, {tier: Lookup(table, ["fact"], stored=True) for tier, table in tables.items()})
 
-    def save(self, path: str) -> None:
-        self.fitted.save(path)
+    def save(self, folder: Folder) -> None:
+        for tier, weights in self.tiers.items():
+            _WEIGHTS.write(weights.table, (folder / tier).path)
 
     def score(self, txns: DataFrame) -> DataFrame:
-        """Add `facts` and the probability `score`, in a batch or a stream."""
-        scored = self.fitted.transform(with_facts(txns))
-        return scored.select(*txns.columns, "facts", vector_to_array("probability")[1].alias("score"))
-
-    def reasons(self, scored: DataFrame, count: int = 3) -> DataFrame:
-        """For each scored row, the facts that raised its odds most: `reason_rank`, `reason` and `odds_factor`."""
-        encoder, regression = self.fitted.stages
-        weights = zip(encoder.vocabulary, regression.coefficients.toArray().tolist())
-        raising = scored.sparkSession.createDataFrame([pair for pair in weights if pair[1] > 0], "reason string, weight double")
-        # The vocabulary's size limit bounds this broadcast.
-        weighed = scored.withColumn("reason", F.explode("facts")).join(F.broadcast(raising), "reason")
-        strongest_first = Window.partitionBy("record_id").orderBy(F.desc("weight"), "reason")
-        ranked = weighed.withColumns({"reason_rank": F.row_number().over(strongest_first), "odds_factor": F.exp("weight")})
-        return ranked.where(F.col("reason_rank") <= count).drop("facts", "weight")
+        """Add the probability `score`, and as `evidence` each fact with its weight. Unseen facts weigh nothing."""
+        return self._weigh(with_facts(txns)).select(*txns.columns, "score", "evidence")
+
+    def _weigh(self, rows: DataFrame) -> DataFrame:
+        weights = {}
+        for tier, lookup in self.tiers.items():
+            for kind in _TIERS[tier]:
+                found = lookup.attach(rows.withColumn("fact", F.col(f"fact_{kind}")), "left")
+                rows = found.withColumnRenamed("weight", f"weight_{kind}")
+                weights[f"fact_{kind}"] = F.coalesce(f"weight_{kind}", F.lit(0.0))
+        evidence = (F.struct(weight.alias("weight"), F.col(fact).alias("fact")) for fact, weight in weights.items())
+        log_odds = sum(weights.values(), F.lit(self.baseline))
+        return rows.withColumns({"score": 1 / (1 + F.exp(-log_odds)), "evidence": F.array(*evidence)})
+
+
+def _regress(examples: DataFrame) -> dict[str, float]:
+    """The baseline and the common facts' weights. The encoder's vocabulary limit of 2^18 bounds their number."""
+    facts = [f"fact_{kind}" for kind in _TIERS["common"]]
+    counts = examples.groupBy(*facts, "label").count().select(F.array(*facts).alias("facts"), "label", "count")
+    # One neutral example of each label keeps the fit finite when the data has only one label, or no rows.
+    neutral = examples.sparkSession.range(2, numPartitions=1).select(F.lit(["neutral"]), "id", F.lit(1))
+    cells = materialize(counts.union(neutral))
+    encoder = CountVectorizer(inputCol="facts", outputCol="features").fit(cells)
+    penalty = _PRIOR_STRENGTH["common"] / cells.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30)
+    fitted = regression.fit(encoder.transform(cells))
+    return dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist())) | {_BASELINE: fitted.intercept}
+
+
+def _effects(scored: DataFrame, kind: str) -> DataFrame:
+    """For each fact of a kind, the log of its observed odds over its expected odds, drawn towards 0."""
+    label, score, prior = F.col("label"), F.col("score"), _PRIOR_STRENGTH[kind]
+
+    def excess(observed: Column, expected: Column) -> Column:
+        return F.ln((F.sum(observed) + prior) / (F.sum(expected) + prior))
+
+    weight = excess(label, score) - excess(1 - label, 1 - score)
+    return scored.groupBy(F.col(f"fact_{kind}").alias("fact")).agg(weight.alias("weight"))
+
+
+def reasons(scored: DataFrame, count: int = 3) -> DataFrame:
+    """For each scored row, the facts that raised its odds most: `reason_rank`, `reason` and `odds_factor`."""
+    raising = F.filter("evidence", lambda item: item["weight"] > 0)
+    strongest = F.posexplode(F.slice(F.sort_array(raising, asc=False), 1, count)).alias("place", "item")
+    explained = {"reason_rank": F.col("place") + 1, "reason": F.col("item.fact"), "odds_factor": F.exp("item.weight")}
+    return scored.select("*", strongest).withColumns(explained).drop("evidence", "place", "item")
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -1,14 +1,22 @@
-"""As-of joins between a large table and a timeline, without sorting the large table."""
+"""As-of joins between a large table and a timeline.
+
+The timeline's entries become spans that cover all time, cut at bucket boundaries. Normally those pieces are
+broadcast, and each row finds its span by an equi-join on its bucket, so the large table is never shuffled. If the
+timeline is too large for that, or has a burst that would crowd a bucket, rows and pieces are sorted together.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import epoch_micros
-from tillstream.operators.ordered import ordered
-from tillstream.operators.skew import Lookup
+from tillstream.operators.ordered import Ordered, ordered
+from tillstream.operators.skew import fits_broadcast, fits_one_task, hot_keys
 from tillstream.sources.scratch import materialize
 
 _BEFORE_ALL, _AFTER_ALL = -(2**62), 2**62
+_CROWDED_BUCKET = 200
 
 
 def join_latest(rows: DataFrame, at: str, timeline: DataFrame, since: str) -> DataFrame:
@@ -25,33 +33,53 @@ def join_next(rows: DataFrame, at: str, timeline: DataFrame, due: str) -> DataFr
 
 
 def _join_spans(rows: DataFrame, position: Column, timeline: DataFrame, start: Column) -> DataFrame:
-    """Turn the entries into spans that cover all time, and find each row's span by an equi-join on a bucket."""
-    entries = materialize(timeline.withColumn("_start", start))
-    bucket = _bucketing(entries)
-    prelude = rows.sparkSession.range(1, numPartitions=1).select(F.lit(_BEFORE_ALL).alias("_start"))
-    in_order = ordered(entries.unionByName(prelude, allowMissingColumns=True), [], ["_start"])
-    spans = in_order.reversed().previous("_stop", F.col("_start")).rows().fillna({"_stop": _AFTER_ALL})
-    pieces = spans.withColumn("_bucket", F.explode(F.sequence(bucket("_start"), bucket("_stop"))))
-
+    entries = materialize(timeline.select(start.alias("_start"), F.struct(*timeline.columns).alias("_entry")))
+    count, quartiles = entries.agg(F.count("*"), F.percentile_approx("_start", [0.25, 0.75], 100)).first()
+    bucket = _bucketing(count, *(quartiles or (0, 0)))
+    pieces = materialize(
+        _spans(entries, count).withColumn("_bucket", F.explode(F.sequence(bucket("_start"), bucket("_stop"))))
+    )
     placed = rows.withColumn("_at", F.coalesce(position, F.lit(_BEFORE_ALL))).withColumn("_bucket", bucket("_at"))
-    joined = Lookup(pieces, ["_bucket"]).attach(placed)
-    inside = (F.col("_start") <= F.col("_at")) & (F.col("_at") < F.col("_stop"))
-    return joined.where(inside).drop("_at", "_bucket", "_start", "_stop")
 
+    if fits_broadcast(pieces) and hot_keys(pieces.select("_bucket"), _CROWDED_BUCKET) is None:
+        inside = (F.col("_start") <= F.col("_at")) & (F.col("_at") < F.col("_stop"))
+        found = placed.join(F.broadcast(pieces), "_bucket").where(inside)
+    else:
+        found = _sorted_together(placed, pieces)
+    return found.select(*rows.columns, "_entry.*")
+
+
+def _spans(entries: DataFrame, count: int) -> DataFrame:
+    """Each entry with its `_stop`, and an empty one for the time before the first."""
+    prelude = entries.sparkSession.range(1, numPartitions=1).select(F.lit(_BEFORE_ALL).alias("_start"))
+    starts = entries.unionByName(prelude, allowMissingColumns=True)
+    in_order = (Ordered if fits_one_task(entries, count) else ordered)(starts, [], ["_start"])
+    return in_order.reversed().previous("_stop", F.col("_start")).rows().fillna({"_stop": _AFTER_ALL})
 
-def _bucketing(entries: DataFrame):
+
+def _bucketing(count: int, lower_quartile: int, upper_quartile: int) -> Callable[[str], Column]:
     """Cut time into as many buckets as there are entries.
 
-    A row then meets about two spans, and the spans make at most twice as many pieces, however dense or long the
+    A row then meets a few spans, and the spans make at most twice as many pieces, however dense or long the
     timeline is. The buckets cover the bulk of the entries, so that a stray date does not stretch them.
     """
-    count, quartiles = entries.agg(F.count("*"), F.percentile_approx("_start", [0.25, 0.75], 100)).first()
-    lower, upper = quartiles or (0, 0)
-    margin = upper - lower + 1e6
+    margin = upper_quartile - lower_quartile + 1e6
 
     def bucket(position: str) -> Column:
-        number = F.width_bucket(position, F.lit(lower - margin), F.lit(upper + margin), max(count, 1))
-        # Never null; saying so keeps Spark from pushing a null test, and the parsing behind it, into the scan.
+        number = F.width_bucket(position, F.lit(lower_quartile - margin), F.lit(upper_quartile + margin), max(count, 1))
+        # Never null; saying so spares each row a null test that would compute the position once more.
         return F.coalesce(number, F.lit(0))
 
     return bucket
+
+
+def _sorted_together(placed: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Hand each span on to the rows that follow it in its bucket.
+
+    A row's `_source` is the task that read it. That sorts it after a span of the same instant, which has none,
+    and lets the rows of one hot instant be cut into slices.
+    """
+    openings = pieces.select("_bucket", F.col("_start").alias("_at"), F.struct("_entry").alias("_span"))
+    both = materialize(placed.withColumn("_source", F.spark_partition_id())).unionByName(openings, allowMissingColumns=True)
+    handed_on = ordered(both, ["_bucket"], ["_at", "_source"]).latest("_in_force", F.col("_span")).rows()
+    return handed_on.where(F.isnotnull("_source")).withColumn("_entry", F.col("_in_force._entry"))

@@ -1,5 +1,11 @@
 """The network in which cards and merchants are joined by their transactions."""
 
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,23 +33,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A fresh hash per pass shrinks any graph by a constant factor on average, so even a long chain takes a
     logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
-    edges = materialize(edges)
-    while not merges or not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        ranked = (F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("name")) for end in "ab")
-        merged = Lookup(ends.groupBy("node").agg(F.min(F.least(*ranked))["name"].alias("component")), ["node"])
-        merges.append(merged.table)
-        for end in "ab":
-            edges = merged.attach(edges.withColumnRenamed(end, "node")).drop("node").withColumnRenamed("component", end)
-        between = edges.where(F.col("a") != F.col("b"))
+    edges, components = materialize(edges), None
+    for number in count():
+        ranked = {end: F.struct(F.xxhash64(F.lit(number), end).alias("rank"), F.col(end).alias("name")) for end in "ab"}
+        stars = _local_stars(edges.withColumns({f"rank_{end}": ranked[end]["rank"] for end in "ab"}))
+        neighbours = stars.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
+        merged = Lookup(neighbours.agg(F.min(F.least(*ranked.values()))["name"].alias("merged")), ["node"])
+
+        if components is None:
+            components = merged.table.toDF("member", "component")
+        else:
+            components = materialize(_renamed(components, "component", merged))
+        between = _renamed(_renamed(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
         edges = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        if edges.isEmpty():
+            return components.select(F.col("member").alias("node"), "component")
+
+
+def _renamed(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
+    """Replace the nodes in a column by those they were merged into."""
+    found = merged.attach(rows.withColumnRenamed(column, "node"), "left")
+    return found.withColumn(column, F.coalesce("merged", "node")).drop("node", "merged")
+
+
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Tie each node straight to the lowest-ranked one that its partition's edges connect it with.
+
+    This is the map-side combine of a pass: whole paths within a partition collapse at once, and fewer edges are
+    shuffled.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        part = pa.Table.from_batches(batches)
+        ends = pa.chunked_array(part["a"].chunks + part["b"].chunks)
+        nodes = ends.take(np.concatenate([part["rank_a"], part["rank_b"]]).argsort()).unique()
+        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"a": nodes.take(root), "b": nodes})
 
-    components = merges.pop()
-    for earlier in reversed(merges):
-        traced = Lookup(components.toDF("component", "final"), ["component"]).attach(earlier, "left")
-        components = traced.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    return edges.mapInArrow(stars, edges.select("a", "b").schema)
 
 
 def fraud_rings(txns: DataFrame, suspect_percent: int = 5) -> DataFrame:
@@ -59,7 +93,7 @@ def fraud_rings(txns: DataFrame, suspect_percent: int = 5) -> DataFrame:
     # A card ties all its merchants to its first one. That connects them as all their pairs would.
     cards = Lookup(links.groupBy(CARD).agg(F.min("merchant_name").alias("node"), total("fraud_usd").alias("usd")), CARD)
     ties = cards.attach(links).select(F.col("node").alias("a"), F.col("merchant_name").alias("b")).distinct()
-    merchants = Lookup(connected_components(ties), ["node"])
+    merchants = Lookup(connected_components(ties), ["node"], stored=True)
 
     members = merchants.attach(cards.table)
     rings = (

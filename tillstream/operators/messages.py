@@ -3,20 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import json_payload, parse_envelope, payload_text, repair_dict_text, sole_object
+from tillstream.functions import payloads
 from tillstream.operators.payments import computed_once
 from tillstream.schema import FIELDS, HEADER_NAMES
 
 
 def encode(txns: DataFrame) -> DataFrame:
     """Replace the 15 fields by a JSON `payload`."""
-    return txns.withColumn("payload", json_payload()).drop(*FIELDS)
+    return txns.withColumn("payload", payloads.json_payload()).drop(*FIELDS)
 
 
 def with_transaction(messages: DataFrame, text: Column) -> DataFrame:
     """Add the struct `transaction`, which holds the fields by header name, or null if the text is unreadable."""
-    parsed = computed_once(messages, envelope=parse_envelope(text))
-    return computed_once(parsed, transaction=sole_object(F.col("envelope"))).drop("envelope")
+    matched = computed_once(computed_once(messages, text=text), lines=payloads.usual_values(F.col("text")))
+    is_usual = F.col("lines") != F.col("text")
+    parsed = computed_once(
+        matched,
+        values=F.when(is_usual, F.split("lines", "\n")),
+        envelope=F.when(~is_usual, payloads.parse_envelope(F.col("text"))),
+    )
+    by_place = F.struct(*(F.get("values", place).alias(header) for place, header in enumerate(HEADER_NAMES.values())))
+    transaction = F.when(F.isnotnull("values"), by_place).otherwise(payloads.sole_object(F.col("envelope")))
+    return computed_once(parsed, transaction=transaction).select(*messages.columns, "transaction")
 
 
 def flatten(messages: DataFrame) -> DataFrame:
@@ -28,11 +36,10 @@ def flatten(messages: DataFrame) -> DataFrame:
 
 def parse(messages: DataFrame) -> DataFrame:
     """Add `readable` and the 15 fields of each `payload`. All fields of an unreadable one are null."""
-    return flatten(with_transaction(messages, payload_text(F.col("payload"))))
+    return flatten(with_transaction(messages, payloads.payload_text(F.col("payload"))))
 
 
 def recover(unreadable: DataFrame) -> DataFrame:
     """Add `recovered` and the 15 fields to payloads that `parse` refused, allowing all of a printed dict's forms."""
-    repaired = computed_once(unreadable, repaired=repair_dict_text(payload_text(F.col("payload"))))
-    parsed = flatten(with_transaction(repaired, F.col("repaired")))
-    return parsed.withColumnRenamed("readable", "recovered").drop("repaired")
+    repaired = payloads.repair_dict_text(payloads.payload_text(F.col("payload")))
+    return flatten(with_transaction(unreadable, repaired)).withColumnRenamed("readable", "recovered")

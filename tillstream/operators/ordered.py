@@ -22,23 +22,24 @@ def ordered(rows: DataFrame, keys: list[str], order: list[str], census: DataFram
     """
     hot = hot_keys(rows.select(keys) if census is None else census)
     if hot is None:
-        return Ordered(keys, order, rows)
+        return Ordered(rows, keys, order)
     slices = rows.where(hot).repartitionByRange(4 * shuffle_width(rows), *keys, *order)
     # Range boundaries come from a sample. Writing the slices down fixes them for every later step and retry.
     sliced = materialize(slices.withColumn("_slice", F.spark_partition_id()))
     # Inside a struct, null keys are equal to each other in joins as they are in windows.
-    return Ordered(keys, order, rows.where(~hot), sliced.withColumn("_key", F.struct(F.lit(0), *keys)))
+    return Ordered(rows.where(~hot), keys, order, sliced.withColumn("_key", F.struct(F.lit(0), *keys)))
 
 
 @dataclass(frozen=True)
 class Ordered:
     """Rows in order within their keys. Each method adds a column, and `rows` gives the result."""
 
+    whole: DataFrame
     keys: list[str]
     order: list[str]
-    whole: DataFrame
     sliced: DataFrame | None = None
     backwards: bool = False
+    placed_by: list[str] | None = None
 
     def rows(self) -> DataFrame:
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_key", "_slice"))
@@ -130,13 +131,17 @@ class Ordered:
         slice_keys = ["_key", *within, "_slice"]
         summaries = self.sliced.groupBy(slice_keys).agg(of_slice.alias("_summary"))
         carry = across_slices(F.col("_summary"), self._window(["_key", *within], ["_slice"]))
+        # A hot key's rows compress so well that Spark would merge its slices again, were the task count not fixed.
+        placed = self.sliced
+        if self.placed_by != slice_keys:
+            placed = placed.repartition(shuffle_width(placed), *slice_keys)
         sliced = (
-            self.sliced.withColumn(name, in_window(self._window(slice_keys, self.order)))
-            .join(summaries.select(*slice_keys, carry.alias("_carried")), slice_keys)
+            placed.withColumn(name, in_window(self._window(slice_keys, self.order)))
+            .join(summaries.select(*slice_keys, carry.alias("_carried")), slice_keys, "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_carried")
         )
-        return replace(self, whole=whole, sliced=sliced)
+        return replace(self, whole=whole, sliced=sliced, placed_by=slice_keys)
 
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:

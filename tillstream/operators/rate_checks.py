@@ -72,7 +72,7 @@ def spikes(fetches: DataFrame, payments: DataFrame, tolerance: Decimal = Decimal
     """The fetches whose rate is off its baseline by more than a share, and the payments converted at them."""
     fetches = materialize(fetches)
     suspects = with_baseline(fetches).where(F.abs(F.col("rate") - F.col("baseline")) > F.abs("baseline") * tolerance)
-    return _with_affected(suspects, with_arrival_rate(payments, fetches), "fetch_id")
+    return _with_affected(suspects, with_arrival_rate(payments.select("arrived_at", "amount_usd"), fetches), "fetch_id")
 
 
 def outages(history: DataFrame, payments: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def outages(history: DataFrame, payments: DataFrame) -> DataFrame:
             F.col("fetch_count").alias("failed_fetches"),
         )
     )
-    since_start = join_latest(payments, "arrived_at", failures, "started_at")
+    since_start = join_latest(payments.select("arrived_at", "amount_usd"), "arrived_at", failures, "started_at")
     during = since_start.where(F.isnull("ended_at") | (F.col("arrived_at") < F.col("ended_at")))
     return _with_affected(failures, during, "started_at")
 
@@ -100,7 +100,8 @@ def compare_policies(payments: DataFrame, book: DataFrame, fixed_rate: Decimal =
 
     Only payments that have both book rates are summed, so that the three totals cover the same payments.
     """
-    on_arrival = with_book_rate(typed(payments, "txn_ts"), book, "arrived_at").drop("valid_from")
+    timed = typed(payments, "txn_ts").select("arrived_at", "txn_ts", "amount_usd")
+    on_arrival = with_book_rate(timed, book, "arrived_at").drop("valid_from")
     priced = with_book_rate(on_arrival.withColumnRenamed("rate", "arrival_rate"), book, "txn_ts")
     compared = F.isnotnull("arrival_rate") & F.isnotnull("rate")
     policies = {"fixed_vnd": fixed_rate, "arrival_vnd": F.col("arrival_rate"), "event_vnd": F.col("rate")}

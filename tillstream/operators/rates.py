@@ -41,10 +41,13 @@ def one_per_instant(fetches: DataFrame) -> DataFrame:
     )
 
 
-def first_rate(fetches: DataFrame) -> Decimal | None:
-    """The rate of the earliest fetch that has one."""
-    first = fetches.where(F.isnotnull("rate")).orderBy("fetched_at", "fetch_id").first()
-    return first.rate if first else None
+def first_rate(pages: DataFrame) -> Decimal | None:
+    """The rate of the earliest page that has one. All pages are parsed only if the first hundred have none."""
+    in_time = ["fetched_at", "fetch_id"]
+    for candidates in (pages.orderBy(in_time).limit(100), pages):
+        if first := extract(candidates).where(F.isnotnull("rate")).orderBy(in_time).first():
+            return first.rate
+    return None
 
 
 def pages_in_force(pages: DataFrame, messages: DataFrame) -> DataFrame:

@@ -24,12 +24,17 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(keys: DataFrame) -> Column | None:
+def fits_one_task(rows: DataFrame, count: int) -> bool:
+    """Whether a table that was counted has too few rows for any key to be hot."""
+    return count < _setting(rows, HOT_KEY_ROWS)
+
+
+def hot_keys(keys: DataFrame, threshold: int | None = None) -> Column | None:
     """A test for the rows whose values in these columns are very frequent; None if no values are.
 
     The keys are found in a sample. That only steers how work is spread, never what is computed.
     """
-    threshold = _setting(keys, HOT_KEY_ROWS)
+    threshold = threshold or _setting(keys, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     digest = F.xxhash64(F.lit(0), *keys.columns)
     counts = keys.sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
@@ -63,9 +68,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Column
 class Lookup:
     """A table with few rows per key, computed once: broadcast if it is measured to be small, else salted."""
 
-    def __init__(self, table: DataFrame, keys: list[str]):
+    def __init__(self, table: DataFrame, keys: list[str], stored: bool = False):
+        """`stored` says that the table is read from files already, and needs no copy."""
         self.keys = keys
-        self.table = materialize(table)
+        self.table = table if stored else materialize(table)
         self.small = fits_broadcast(self.table)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:

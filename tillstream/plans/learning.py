@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.jobs.training import ModelFolder, split_by_date
 from tillstream.models import anomalies, segments
 from tillstream.models.forecast import forecast
-from tillstream.models.risk import RiskModel, decline_label, fraud_label
+from tillstream.models.risk import RiskModel, decline_label, fraud_label, reasons
 from tillstream.operators.payments import having
 from tillstream.sources.inputs import read_table, stream_table
 from tillstream.sources.scratch import scratch_folder
@@ -38,8 +38,8 @@ def fraud_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = read_table(spark, data_dir, "card_txns")
     model = RiskModel.fit(split_by_date(txns, fraud_label(), BACKTEST_FROM)[0])
     scored = model.score(having(txns, "txn_date").where(F.col("txn_date") >= BACKTEST_FROM))
-    reasons = model.reasons(scored.where(F.col("score") >= HIGH_SCORE))
-    return reasons.select("record_id", "score", "reason_rank", "reason", "odds_factor")
+    explained = reasons(scored.where(F.col("score") >= HIGH_SCORE))
+    return explained.select("record_id", "score", "reason_rank", "reason", "odds_factor")
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,8 @@ def stream_store_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     topic.append("1", during_stop)
     drain_until_first_write(AccountingJob(folder / "job"), topic.stream())
     topic.append("2", during_crash)
+    AccountingJob(folder / "job").drain(topic.stream())
+    # A last restart finds nothing new, and must add nothing.
     return AccountingJob(folder / "job").drain(topic.stream()).accounts()
 
 

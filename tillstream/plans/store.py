@@ -76,7 +76,7 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of the typed table and its quarantine, compacted from the store's many CSV files."""
     folder, rows = scratch_folder(spark), read_table(spark, data_dir, "stored_payments")
     compact = CompactStore(folder / "compact")
-    compact.rebuild(_as_csv_store(rows.repartition(4 * shuffle_width(rows), "stored_at"), folder / "store"))
+    compact.rebuild(_as_csv_store(rows.repartition(4 * shuffle_width(rows)), folder / "store"))
     return compact.inventory()
 
 

@@ -17,9 +17,12 @@ class Folder:
 
     def hadoop(self):
         """The Hadoop `FileSystem` and `Path` objects behind this folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def exists(self) -> bool:
         file_system, path = self.hadoop()
         return file_system.exists(path)
@@ -35,8 +38,8 @@ class Folder:
         if not statuses:
             return []
         # Printed as "{path,path}", thousands of matches cross over from the JVM in one call.
-        apache = self.spark._jvm.org.apache
-        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(match[:-1] for match in listing.split(f"{file_system.makeQualified(path)}/")[1:])
 
     def rename_to(self, target: "Folder") -> None:

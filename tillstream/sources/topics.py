@@ -47,13 +47,17 @@ class KafkaTopic:
         self._connect(records.write).option("topic", self.name).save()
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self._connect(self.spark.read).option("subscribe", self.name).load())
+        return from_kafka_records(self._subscribe(self.spark.read).load())
 
     def stream(self) -> DataFrame:
         """Subscribe from the 'latest' or the 'earliest' message; saved progress overrides either."""
-        reader = self._connect(self.spark.readStream).option("subscribe", self.name)
+        reader = self._subscribe(self.spark.readStream)
         return from_kafka_records(reader.load(startingOffsets=self.starting, maxOffsetsPerTrigger=self.batch_messages))
 
+    def _subscribe(self, reader):
+        # With more tasks than partitions, Spark cuts a busy partition into ranges of offsets.
+        return self._connect(reader).options(subscribe=self.name, minPartitions=self.spark.sparkContext.defaultParallelism)
+
     def _connect(self, reader_or_writer):
         return reader_or_writer.format("kafka").option("kafka.bootstrap.servers", self.servers)
 

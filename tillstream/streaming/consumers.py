@@ -84,7 +84,7 @@ class Subscriber(AccountingJob):
             self.starts.replace(last_offsets(backlog).where(F.lit(starting == "latest")))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        placed = Lookup(self.starts.read(), ["partition_no"]).attach(batch, "left")
+        placed = Lookup(self.starts.read(), ["partition_no"], stored=True).attach(batch, "left")
         is_backlog = F.coalesce(F.col("offset_no") <= F.col("start_after"), F.lit(False))
         self.skipped.append(label, placed.where(is_backlog).groupBy("partition_no").count())
         super().write_batch(placed.where(~is_backlog), label)

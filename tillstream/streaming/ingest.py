@@ -43,7 +43,7 @@ class IngestOnceJob(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.ledger.append(label, self._verdicts(batch))
         loaded = self.ledger.read_batch(label).where(F.col("outcome") == "loaded").select("file_id")
-        self.landing.append(label, deliveries.records(Lookup(loaded, ["file_id"]).attach(batch)))
+        self.landing.append(label, deliveries.records(Lookup(loaded, ["file_id"], stored=True).attach(batch)))
 
     def _verdicts(self, batch: DataFrame) -> DataFrame:
         identity, arrival = ["file_name", "digest"], ["received_at", "file_id"]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import seconds_between
 from tillstream.functions.money import RATE, TOTAL, total
 from tillstream.operators.payments import typed
-from tillstream.schema import MESSAGE_ID, PAYMENT_FIELDS
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
 from tillstream.sources.scratch import cached
@@ -37,9 +36,9 @@ class LedgeredStorageJob(StorageJob):
         self.ledger = AppendTable(folder / "ledger", Parquet(_ENTRY))
 
     def write_priced(self, messages: DataFrame, label: str) -> None:
-        with cached(messages.select(*MESSAGE_ID, "arrived_at", *PAYMENT_FIELDS, "amount_usd", "rate", "status")) as rows:
-            super().write_priced(rows, label)
-            rejected = rows.where(F.col("status") != "accepted").drop("rate")
+        with cached(messages):
+            super().write_priced(messages, label)
+            rejected = messages.where(F.col("status") != "accepted").drop("rate")
             payments = self.priced.read_batch(label)
             stamp = {"batch_id": F.lit(batch_number(label)), "written_at": F.localtimestamp()}
             self.ledger.append(label, _entries(payments.unionByName(rejected, allowMissingColumns=True)).withColumns(stamp))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.models.risk import RiskModel, fraud_label
 from tillstream.operators.messages import parse
-from tillstream.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA
+from tillstream.schema import MESSAGE_ID_SCHEMA
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
 from tillstream.sources.tables import AppendTable
@@ -19,9 +19,6 @@ class ScoringJob(StreamJob):
         self.model = model
         self.scores = AppendTable(folder / "scores", Parquet(f"{MESSAGE_ID_SCHEMA}, label int, score double"))
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        scored = self.model.score(parse(source).where("readable"))
-        return scored.select(*MESSAGE_ID, fraud_label().alias("label"), "score")
-
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.scores.append(label, batch)
+        scored = self.model.score(parse(batch).where("readable"))
+        self.scores.append(label, scored.withColumn("label", fraud_label()))

@@ -16,7 +16,7 @@ from tillstream.operators.payments import accepted, classify, convert, gate_on_r
 from tillstream.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, MESSAGE_SCHEMA, PAYMENT_FIELDS, STORE_COLUMNS, text_schema
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
-from tillstream.sources.scratch import cached
+from tillstream.sources.scratch import cached, materialize, scratch_scope
 from tillstream.sources.tables import AppendTable, PaymentStore
 from tillstream.streaming.job import StreamJob
 
@@ -37,7 +37,7 @@ class ConsoleJob(StreamJob):
     @classmethod
     def at_first_rate(cls, folder: Folder, pages: DataFrame) -> Self | None:
         """The job at the first rate that the pages show; None if they show none."""
-        rate = rates.first_rate(rates.extract(pages))
+        rate = rates.first_rate(pages)
         if rate is None:
             log.warning("No page shows an exchange rate, so the console job is not started.")
             return None
@@ -71,7 +71,8 @@ class StorageJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         fetches = rates.extract(rates.pages_in_force(self.read_pages(), batch))
-        self.write_priced(rates.with_arrival_rate(classify(parse(batch)), fetches), label)
+        messages = classify(parse(batch)).select(*MESSAGE_ID, "arrived_at", *PAYMENT_FIELDS, "amount_usd", "status")
+        self.write_priced(rates.with_arrival_rate(messages, fetches), label)
 
     def write_priced(self, messages: DataFrame, label: str) -> None:
         """Write a batch whose messages have their `status` and `rate`."""
@@ -89,8 +90,10 @@ class StorageJob(StreamJob):
         A release is recorded before it is copied to the store, and a copy that was interrupted is made up for
         by the next call. No payment is therefore released twice or lost in between.
         """
-        priced = rates.with_release(self.pending(), rates.extract(self.read_pages()))
-        with cached(priced.where(F.isnotnull("rate"))) as due:
+        with scratch_scope(self.spark):
+            pending = materialize(self.pending())
+            later_pages = self.read_pages().where(F.col("fetched_at") > pending.agg(F.min("arrived_at")).scalar())
+            due = rates.with_release(pending, rates.extract(later_pages)).where(F.isnotnull("rate"))
             if not due.isEmpty():
                 self.released.append(f"release-{uuid.uuid4().hex}", due)
         for label in set(self.released.labels()).difference(self.store.labels()):
@@ -111,7 +114,7 @@ class EventTimeRateJob(StreamJob):
         self.priced = AppendTable(folder / "priced", Parquet(schema, ("state",)))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        payments = rates.with_book_rate(typed(accepted(parse(batch)), "txn_ts"), self.read_book())
+        payments = rates.with_book_rate(typed(accepted(parse(batch).drop("payload")), "txn_ts"), self.read_book())
         self.priced.append(label, gate_on_rate(payments))
 
 
