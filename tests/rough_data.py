@@ -33,7 +33,8 @@ _ROUGH = {
     "txn_files": """
         FROM txn_files
         UNION ALL SELECT file_id + 100, file_name, received_at, content FROM txn_files
-        UNION ALL SELECT file_id + 200, file_name, received_at - INTERVAL 1 DAY, content FROM txn_files WHERE file_id % 2 = 0
+        UNION ALL SELECT file_id + 200, file_name, received_at - INTERVAL 1 DAY, content
+            FROM txn_files WHERE file_id % 2 = 0
         UNION ALL SELECT file_id + 300, 'again.csv', received_at, if(file_id % 3 = 0, NULL, content) FROM txn_files
     """,
     "topic_messages": """
@@ -47,18 +48,21 @@ _ROUGH = {
         )
         SELECT * REPLACE (if(hash(offset_no) % 40 = 0, NULL, payload) AS payload) FROM topic_messages
         UNION ALL
-        SELECT partition_no, offset_no + 65500, TIMESTAMP '2024-03-10 01:00' + to_minutes(offset_no * 7 % 150), encode(text)
+        SELECT partition_no, offset_no + 65500, TIMESTAMP '2024-03-10 01:00' + to_minutes(offset_no * 7 % 150),
+            encode(text)
         FROM burst
     """,
     "consumer_commits": """
         FROM consumer_commits
         UNION ALL FROM consumer_commits WHERE next_offset % 2 = 0
         UNION ALL SELECT * REPLACE (NULL AS next_offset) FROM consumer_commits WHERE next_offset % 3 = 0
-        UNION ALL SELECT 'eager', partition_no, nullif(offset_no, 3), arrived_at FROM topic_messages WHERE partition_no < 2
+        UNION ALL SELECT 'eager', partition_no, nullif(offset_no, 3), arrived_at
+            FROM topic_messages WHERE partition_no < 2
     """,
     "rate_pages": """
         SELECT * REPLACE (if(fetch_id % 7 < 2, NULL, html) AS html) FROM rate_pages
-        UNION ALL SELECT fetch_id + 1000, TIMESTAMP '2024-03-10 02:15', http_status, html FROM rate_pages WHERE fetch_id % 2 = 0
+        UNION ALL SELECT fetch_id + 1000, TIMESTAMP '2024-03-10 02:15', http_status, html
+            FROM rate_pages WHERE fetch_id % 2 = 0
         UNION ALL SELECT fetch_id + 2000, fetched_at, 200, '<span class="text-success">24.5</span>'
             FROM rate_pages WHERE fetch_id % 11 < 2
     """,
@@ -69,7 +73,8 @@ _ROUGH = {
     """,
     "stored_payments": f"""
         WITH crowded AS (
-            SELECT * REPLACE (if(hash(stored_at) % 3 = 0, 'Big Chain', merchant_name) AS merchant_name) FROM stored_payments
+            SELECT * REPLACE (if(hash(stored_at) % 3 = 0, 'Big Chain', merchant_name) AS merchant_name)
+            FROM stored_payments
         )
         SELECT stored_at, {_with_holes(STORE_COLUMNS, "amount_vnd")} FROM crowded
         UNION ALL

@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 from tillstream.plans.catalog import specification, with_views
 from tillstream.schema import FIELDS, HEADER_NAMES, MESSAGE_SCHEMA, STORE_COLUMNS, text_schema
 
-TABLES = ["card_txns", "txn_files", "topic_messages", "consumer_commits", "rate_pages", "usd_vnd_rates", "stored_payments"]
+TABLES = [
+    "card_txns", "txn_files", "topic_messages", "consumer_commits", "rate_pages", "usd_vnd_rates", "stored_payments"
+]
 NOON = datetime(2024, 1, 5, 12)
 
 # An accepted transaction. It is made up for the tests, like every row that they build.
@@ -72,7 +74,9 @@ def payload(**change) -> bytes:
 
 
 def topic(spark: SparkSession, messages: list[tuple[datetime, bytes | None]], first_offset: int = 0) -> DataFrame:
-    return frame(spark, [(0, first_offset + number, *message) for number, message in enumerate(messages)], MESSAGE_SCHEMA)
+    return frame(
+        spark, [(0, first_offset + number, *message) for number, message in enumerate(messages)], MESSAGE_SCHEMA
+    )
 
 
 def pages(spark: SparkSession, fetches: list[tuple[datetime, str | None]], first_id: int = 0) -> DataFrame:
@@ -86,7 +90,9 @@ def pages(spark: SparkSession, fetches: list[tuple[datetime, str | None]], first
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
-    return sorted(map(tuple, result.select(*columns or "*").collect()), key=lambda row: [(v is not None, v) for v in row])
+    return sorted(
+        map(tuple, result.select(*columns or "*").collect()), key=lambda row: [(v is not None, v) for v in row]
+    )
 
 
 def ask(data_dir: Path, statement: str) -> duckdb.DuckDBPyRelation:

@@ -62,8 +62,12 @@ def test_an_episode_ends_after_exactly_seven_days(spark):
 
 def test_a_suspect_visit_lies_strictly_before_the_onset_and_within_thirty_days(spark):
     visits = {"a": 0, "b": -1, "c": -30 * DAY, "d": -30 * DAY - 1}
-    txns = [at(minute, user_id=user) for user, minute in visits.items()] + [at(0, user_id=u, is_fraud="Yes") for u in visits]
-    assert rows_of(fraud_signals.common_points_of_purchase(export(spark, txns)), "victim_count", "card_count") == [(2, 4)]
+    txns = [
+        at(minute, user_id=user) for user, minute in visits.items()
+    ] + [at(0, user_id=u, is_fraud="Yes") for u in visits]
+    assert rows_of(
+        fraud_signals.common_points_of_purchase(export(spark, txns)), "victim_count", "card_count"
+    ) == [(2, 4)]
 
 
 def test_an_amount_exactly_on_the_limit_is_no_outlier(spark):
@@ -84,7 +88,9 @@ def trimmed(amounts: list[Fraction]) -> tuple:
             break
         kept, removals = inside, removals + 1
     deviation = pytest.approx(statistics.stdev(kept)) if len(kept) > 1 else None
-    return len(amounts), removals, len(kept), pytest.approx(float(statistics.mean(kept))), deviation, min(kept), max(kept)
+    return len(amounts), removals, len(kept), pytest.approx(
+        float(statistics.mean(kept))
+    ), deviation, min(kept), max(kept)
 
 
 @pytest.mark.parametrize("tail_values", [25, 50_000])
@@ -125,16 +131,22 @@ def test_risk_equals_sending_every_nodes_mass_in_every_step(spark):
             received[user] += mass[shop] / degree[shop]
         mass = {node: 0.85 * received[node] + 0.15 * start[node] for node in degree}
 
-    changes = [{"user_id": user, "merchant_name": shop, "is_fraud": "Yes" if fraud else "No"} for user, shop, fraud in records]
+    changes = [
+        {"user_id": user, "merchant_name": shop, "is_fraud": "Yes" if fraud else "No"} for user, shop, fraud in records
+    ]
     expected = [(node, degree[node], pytest.approx(mass[node])) for node in sorted(degree) if node.startswith("shop")]
     assert rows_of(graphs.propagate_risk(export(spark, changes)), "merchant_name", "txn_count", "risk") == expected
 
 
 def test_spellings_meet_but_branches_stay_apart(spark):
     shop = "Zoë's Cafe 12"
-    spellings = [shop.upper(), f"{shop}  ", shop.replace(" ", "\xa0"), "Zoe\N{COMBINING DIAERESIS}s cafe 12", f"{shop} 🛒"]
+    spellings = [
+        shop.upper(), f"{shop}  ", shop.replace(" ", "\xa0"), "Zoe\N{COMBINING DIAERESIS}s cafe 12", f"{shop} 🛒"
+    ]
     spellings += [f"{shop}\nTill 2", f"{shop} \\ Annex\\", " / ".join(f"{shop} desk {n}" for n in range(200))]
     others = ["Zoë's Cafe 13", "Zoë's Cafe", "Till 2", "The Annex Bar", "🛒", "!!!"]
     txns = export(spark, [{"merchant_name": name} for name in [shop, shop, *spellings, *others, "", None]])
     expected = [(name, shop, 10) for name in [shop, *spellings]] + [(name, name, 1) for name in others]
-    assert rows_of(merchants.resolve_names(txns), "merchant_name", "resolved_name", "resolved_txn_count") == sorted(expected)
+    assert rows_of(
+        merchants.resolve_names(txns), "merchant_name", "resolved_name", "resolved_txn_count"
+    ) == sorted(expected)

@@ -21,7 +21,9 @@ def run(spark, tmp_path):
 def write_csv(path, header: dict, changes: list[dict]) -> None:
     path.parent.mkdir(exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([header.values(), *([(PURCHASE | change)[name] for name in header] for change in changes)])
+        csv.writer(file).writerows(
+            [header.values(), *([(PURCHASE | change)[name] for name in header] for change in changes)]
+        )
 
 
 def years(report) -> list[tuple]:

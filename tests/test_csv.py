@@ -59,7 +59,12 @@ def test_messages_are_keyed_by_the_files_own_header(spark):
 
 
 def test_audit(spark):
-    contents = [None, f"{HEADER}\n", f'{HEADER},User,Extra,\n"a\nb"\n\n{"," * 17}\n{"," * 18}', "Is Fraud?,Errors?,Amount,Use Chip"]
+    contents = [
+        None,
+        f"{HEADER}\n",
+        f'{HEADER},User,Extra,\n"a\nb"\n\n{"," * 17}\n{"," * 18}',
+        "Is Fraud?,Errors?,Amount,Use Chip",
+    ]
     absent = "User,Card,Year,Month,Day,Time,Merchant Name,Merchant City,Merchant State,Zip,MCC"
     assert rows_of(deliveries.audit(delivered(spark, contents))) == [
         (0, 0, 0, 0, HEADER, "", False, False),
@@ -71,7 +76,9 @@ def test_audit(spark):
 
 def test_the_store_gives_back_any_text_to_spark_and_to_python(spark, folder, tmp_path):
     chance = random.Random(4)
-    pieces = ["a", " ", "\t", ",", '"', '"', "\\", "\n", "\r", "\r\n", "#", "\x00", "\xa0", "\N{BYTE ORDER MARK}", "🛒", "null"]
+    pieces = [
+        "a", " ", "\t", ",", '"', '"', "\\", "\n", "\r", "\r\n", "#", "\x00", "\xa0", "\N{BYTE ORDER MARK}", "🛒", "null"
+    ]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in STORE_COLUMNS) for _ in range(3000)]
     header = ("Card", "Year", "Month", "Day", "Time", "Merchant Name", "Merchant City", "Amount_VND")
     rows += [header, ("",) * 8, ("x" * 100_000,) * 8]

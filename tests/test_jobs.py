@@ -33,7 +33,9 @@ def test_the_shared_copy_stays_if_there_is_no_store(spark, folder):
 def test_a_report_replaces_the_last_one_and_sets_unreadable_amounts_aside(spark, folder):
     report = Report(folder)
     report.rebuild(stored(spark, [{"year": "1999"}]))
-    assert rows_of(report.rebuild(stored(spark, [{"day": "x"}, {"day": "", "month": "01"}, {"amount_vnd": "nan"}]))) == [
+    assert rows_of(
+        report.rebuild(stored(spark, [{"day": "x"}, {"day": "", "month": "01"}, {"amount_vnd": "nan"}]))
+    ) == [
         ("day", 2024, 1, None, 2, 200),
         ("month", 2024, 1, None, 2, 200),
         ("year", 2024, None, None, 2, 200),
@@ -96,4 +98,6 @@ def test_reconciling_writes_the_differing_combinations(spark, folder):
     messages = topic(spark, [(NOON, payload()), (NOON, payload(zip="1")), (NOON, payload(zip="2")), (NOON, None)])
     totals = routing.reconcile(export(spark, [{}, {}, {"zip": "1"}]), messages, folder)
     assert rows_of(totals) == [(date(2024, 1, 5), 3, 3, 2, 1, 1)]
-    assert rows_of(spark.read.parquet(folder.path), "zip", "export_count", "topic_count") == [("10007", 2, 1), ("2", 0, 1)]
+    assert rows_of(
+        spark.read.parquet(folder.path), "zip", "export_count", "topic_count"
+    ) == [("10007", 2, 1), ("2", 0, 1)]

@@ -52,17 +52,26 @@ def test_readable_payloads(spark):
 
 def test_a_payload_in_the_usual_form_is_held_to_the_same_rules(spark):
     usual = payload().decode()
-    cities = {usual: "Huế", usual.replace("Huế", '$1 "a"'): '$1 "a"', usual.replace("Huế", r"a\nb"): "a\nb", f"{usual}\n": "Huế"}
+    cities = {
+        usual: "Huế",
+        usual.replace("Huế", '$1 "a"'): '$1 "a"',
+        usual.replace("Huế", r"a\nb"): "a\nb",
+        f"{usual}\n": "Huế",
+    }
     cities |= dict.fromkeys([f"{usual} junk", usual.replace("Huế", "a\nb"), usual.replace("Huế", "a'b"), "a\n" * 14])
     assert read(spark, list(cities), "readable", "merchant_city") == [(bool(city), city) for city in cities.values()]
 
 
 def test_a_flaw_anywhere_makes_all_fields_null(spark):
     whole = "{'User': '7'}"
-    flawed = [None, "", " ", "null", "7", "'text'", f"[{whole}]", whole[:-1], f"{whole} junk", f"{whole}}}", f"{whole}]"]
+    flawed = [
+        None, "", " ", "null", "7", "'text'", f"[{whole}]", whole[:-1], f"{whole} junk", f"{whole}}}", f"{whole}]"
+    ]
     flawed += [whole * 2, f"{whole},{whole}", f"{whole},null", b"{'User': '\xff'}", "{'User': 'a\nb'}", "{User: '7'}"]
     flawed += [f"{{'User': '7', {rest}}}" for rest in ("'Zip': None", "'Zip': NaN", "'Zip': 01", "'Zip': 01.5", "")]
-    flawed += [r"{'User': '7', 'Zip': '\xa0'}", r"{'User': '7', 'Other': '\xa0'}", r"{'User': '7', 'Zip': '\x, 'a': 'b'}"]
+    flawed += [
+        r"{'User': '7', 'Zip': '\xa0'}", r"{'User': '7', 'Other': '\xa0'}", r"{'User': '7', 'Zip': '\x, 'a': 'b'}"
+    ]
     assert read(spark, flawed, "readable", *FIELDS) == [(False, *[None] * 15)] * len(flawed)
 
 
@@ -104,9 +113,13 @@ def test_a_folder_topic_gives_unique_rising_offsets_and_takes_a_label_once(spark
 
 
 def test_kafka_addresses_and_columns(spark, tmp_path):
-    assert open_topic(spark, "kafka://one:9092,two:9092/cards", "latest") == KafkaTopic(spark, "one:9092,two:9092", "cards")
+    assert open_topic(
+        spark, "kafka://one:9092,two:9092/cards", "latest"
+    ) == KafkaTopic(spark, "one:9092,two:9092", "cards")
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
-    records = frame(spark, [(None, b"{}", 3, 41, NOON)], "key binary, value binary, partition int, offset bigint, at timestamp_ntz")
+    records = frame(
+        spark, [(None, b"{}", 3, 41, NOON)], "key binary, value binary, partition int, offset bigint, at timestamp_ntz"
+    )
     renamed = from_kafka_records(records.withColumn("timestamp", F.col("at").cast("timestamp")))
     assert renamed.dtypes == topic(spark, []).dtypes
     assert rows_of(renamed) == [(3, 41, NOON, b"{}")]

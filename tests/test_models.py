@@ -33,13 +33,16 @@ def roc_area(scored: pd.DataFrame) -> float:
 
 @pytest.mark.parametrize(
     ("label", "truth", "least_area"),
-    [(fraud_label, "CASE is_fraud WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END", 0.85), (decline_label, "(errors <> '')::INT", 0.62)],
+    [
+        (fraud_label, "CASE is_fraud WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END", 0.85),
+        (decline_label, "(errors <> '')::INT", 0.62),
+    ],
 )
 def test_risk_models_on_the_later_period(spark, data_root, folder, label, truth, least_area):
     data_dir, home = data_root / "sf0.01", ModelFolder(folder)
     result = home.backtest(read_table(spark, str(data_dir), "card_txns"), label(), learning.BACKTEST_FROM)
-    expected = f"SELECT record_id, {truth} AS label FROM v_txns WHERE txn_date >= '2023-07-01' AND label >= 0 ORDER BY 1"
-    assert rows_of(result, "record_id", "label") == ask(data_dir, expected).fetchall()
+    expected = f"SELECT record_id, {truth} AS label FROM v_txns WHERE txn_date >= '2023-07-01' AND label >= 0"
+    assert rows_of(result, "record_id", "label") == sorted(ask(data_dir, expected).fetchall())
 
     scored = table_of(result)
     assert scored.score.between(0, 1).all()
@@ -58,7 +61,9 @@ def test_live_scores_separate_fraud(spark, data_root):
 
 @pytest.fixture(scope="module")
 def night_frauds(spark):
-    txns = export(spark, [{}] * 60 + [{"time": "03:00", "is_fraud": "Yes"}] * 20 + [{"mcc": "1", "is_fraud": "Yes"}] * 4)
+    txns = export(
+        spark, [{}] * 60 + [{"time": "03:00", "is_fraud": "Yes"}] * 20 + [{"mcc": "1", "is_fraud": "Yes"}] * 4
+    )
     return txns.withColumn("label", fraud_label())
 
 
@@ -138,9 +143,9 @@ def test_identical_users_share_a_segment(spark):
 def test_the_forecast_beats_a_flat_one(spark, data_root):
     data_dir = data_root / "sf0.1"
     result = learning.daily_forecast(spark, str(data_dir))
-    actual = "SELECT txn_date, count(*), sum(vnd) FROM v_payments WHERE txn_date BETWEEN '{}' AND '{}' GROUP BY 1 ORDER BY 1"
+    actual = "SELECT txn_date, count(*), sum(vnd) FROM v_payments WHERE txn_date BETWEEN '{}' AND '{}' GROUP BY 1"
     march = ask(data_dir, actual.format("2021-03-01", "2021-03-28")).fetchall()
-    assert rows_of(result, "txn_date", "actual_count", "actual_vnd") == march
+    assert rows_of(result, "txn_date", "actual_count", "actual_vnd") == sorted(march)
 
     days = table_of(result)
     flat = sum(count for _, count, _ in ask(data_dir, actual.format("2021-01-04", "2021-02-28")).fetchall()) / 56

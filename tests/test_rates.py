@@ -100,4 +100,6 @@ def test_fetches_are_recorded_whether_or_not_they_succeed(spark, folder, tmp_pat
     (tmp_path / "rate.html").write_text(SEVEN)
     for name in ("rate.html", "absent.html"):
         fetch_page((tmp_path / name).as_uri(), folder / "pages")
-    assert rows_of(rates.extract(read_pages(folder / "pages")), "outcome", "rate") == [("fetch_failed", None), ("ok", 7)]
+    assert rows_of(
+        rates.extract(read_pages(folder / "pages")), "outcome", "rate"
+    ) == [("fetch_failed", None), ("ok", 7)]

@@ -20,7 +20,12 @@ def lopsided(spark):
     """600 rows, of which one key and the null key have a third each."""
     chance = random.Random(6)
     rows = [
-        (chance.choice(["hot", None, f"cold {n % 70}"]), n, chance.choice([None] * 9 + [n % 17 - 8]), chance.randrange(30))
+        (
+            chance.choice(["hot", None, f"cold {n % 70}"]),
+            n,
+            chance.choice([None] * 9 + [n % 17 - 8]),
+            chance.randrange(30),
+        )
         for n in chance.sample(range(600), 600)
     ]
     return frame(spark, rows, "key string, place int, value int, kind int")
@@ -56,7 +61,9 @@ def test_sliced_windows_equal_plain_ones(lopsided, at_scale, keys, backwards):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_plain_join(spark, lopsided, at_scale, how):
-    names = frame(spark, [("hot", "a"), ("hot", "b"), ("cold 3", "c"), (None, "d"), ("unused", "e")], "key string, name string")
+    names = frame(
+        spark, [("hot", "a"), ("hot", "b"), ("cold 3", "c"), (None, "d"), ("unused", "e")], "key string, name string"
+    )
     joined = Lookup(names, ["key"]).attach(lopsided.repartition(8), how)
     assert rows_of(joined) == rows_of(lopsided.join(names, "key", how))
     assert "salt" in joined._jdf.queryExecution().executedPlan().toString()

@@ -80,9 +80,13 @@ def test_the_store_and_its_ledger_survive_disorder_and_crashes(spark, folder, ro
 
     ledger = job.ledger.read()
     sums = ledger.groupBy().sum("message_count", "stored_count", "pending_count", "total_vnd").first()
-    assert tuple(sums) == (source.read().count(), payments.count(), job.pending().count(), *payments.groupBy().sum().first())
+    assert tuple(sums) == (
+        source.read().count(), payments.count(), job.pending().count(), *payments.groupBy().sum().first()
+    )
     assert ledger.where("message_count != stored_count + pending_count + rejected_count").isEmpty()
-    assert rows_of(job.backlog_alerts(), "batch_id", "message_count") == [(n, load.count()) for n, load in enumerate(loads)]
+    assert rows_of(
+        job.backlog_alerts(), "batch_id", "message_count"
+    ) == [(n, load.count()) for n, load in enumerate(loads)]
 
 
 def test_event_time_rates_survive_disorder_and_crashes(spark, folder, rough_dir):
@@ -93,7 +97,9 @@ def test_event_time_rates_survive_disorder_and_crashes(spark, folder, rough_dir)
 
 
 def test_a_replay_from_the_recorded_positions_delivers_nothing_again(spark, folder, rough_dir):
-    positions, source = latest_commits(read_table(spark, str(rough_dir), "consumer_commits")), FolderTopic(folder / "topic")
+    positions, source = latest_commits(
+        read_table(spark, str(rough_dir), "consumer_commits")
+    ), FolderTopic(folder / "topic")
     job = run_with_crashes(lambda: ReplayJob(folder / "job", positions), source, disordered_loads(spark, rough_dir))
     assert_as_specified(job.delivered.read(), "topic_resume_from_commits", rough_dir)
     assert ReplayJob(folder / "next", job.positions()).drain(source.stream()).delivered.read().isEmpty()
@@ -101,7 +107,10 @@ def test_a_replay_from_the_recorded_positions_delivers_nothing_again(spark, fold
 
 def test_a_refresh_counts_nothing_twice_and_leaves_other_months_alone(spark, folder):
     appends = AppendTable(folder / "store", Parquet(f"stored_at timestamp_ntz, {STORE_CSV.schema}"))
-    loads = [stored(spark, [{}, {"month": "2"}, {"year": "x"}]), stored(spark, [{"month": "01", "stored_at": after(days=90)}])]
+    loads = [
+        stored(spark, [{}, {"month": "2"}, {"year": "x"}]),
+        stored(spark, [{"month": "01", "stored_at": after(days=90)}]),
+    ]
     job = run_with_crashes(lambda: totals.RefreshJob(folder / "job"), appends, loads)
     months = rows_of(job.result().where("level = 'month'"), "year", "month", "txn_count", "last_stored_at")
     assert months == [(None, 1, 1, NOON), (2024, 1, 2, after(days=90)), (2024, 2, 1, NOON)]
@@ -127,7 +136,9 @@ def test_deliveries_are_recognised_across_crashes(spark, folder):
 
 
 def test_a_card_seen_before_a_restart_counts_once(spark, folder):
-    loads = [topic(spark, [(NOON, payload(user_id=user, merchant_city="")) for user in users]) for users in ("12", "23")]
+    loads = [
+        topic(spark, [(NOON, payload(user_id=user, merchant_city="")) for user in users]) for users in ("12", "23")
+    ]
     job = run_with_crashes(lambda: totals.CityCardsJob(folder / "job"), FolderTopic(folder / "topic"), loads)
     assert rows_of(job.result(), "merchant_city", "txn_count", "card_estimate") == [("", 4, 3)]
 
@@ -170,7 +181,9 @@ def test_two_jobs_can_share_a_store(spark, folder, feed):
 
 
 def test_a_ledger_entry(spark, folder, feed):
-    job = LedgeredStorageJob(folder / "job", PaymentStore(folder / "store"), lambda: pages(spark, [(after(seconds=2), "3")]))
+    job = LedgeredStorageJob(
+        folder / "job", PaymentStore(folder / "store"), lambda: pages(spark, [(after(seconds=2), "3")])
+    )
     sale = payload(amount="$2", **made_at(NOON))
     feed(job, [(after(seconds=1), sale), (after(seconds=2), sale), (after(seconds=5), None), (after(seconds=6), None)])
     assert rows_of(job.ledger.read().drop("written_at")) == [
@@ -231,7 +244,9 @@ def test_a_late_message_unites_sessions_across_the_new_year(folder, feed):
 
 
 def test_a_late_copy_becomes_the_predecessor(folder, feed):
-    copies = [(NOON, b"x"), (after(seconds=120), b"x"), (after(seconds=240, microseconds=1), b"x"), (NOON, b""), (NOON, b"")]
+    copies = [
+        (NOON, b"x"), (after(seconds=120), b"x"), (after(seconds=240, microseconds=1), b"x"), (NOON, b""), (NOON, b"")
+    ]
     job = feed(monitors.ResendMonitor(folder / "job"), copies)
     assert rows_of(job.result(), "offset_no", "previous_offset_no") == [(1, 0)]
     feed(job, [(after(seconds=1), b"x")])

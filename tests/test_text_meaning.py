@@ -29,7 +29,9 @@ def dollars(text: str) -> Decimal | None:
 
 def test_amounts_agree_with_python_decimals(spark):
     chance = random.Random(1)
-    pieces = ["$", "-", "+", ".", ".", "e", "E", "0", "5", "5", "49", "995", "99999", " ", "\t", "\n", "\x0b", ",", "f", "٣"]
+    pieces = [
+        "$", "-", "+", ".", ".", "e", "E", "0", "5", "5", "49", "995", "99999", " ", "\t", "\n", "\x0b", ",", "f", "٣"
+    ]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(5000)]
     texts += ["$9999999999.994", "$9999999999.995", "-0.005", "0e99", "1e-999999999", "1e2147483647", "NaN", "0x10"]
     texts += ["0" * 60 + "7", "0." + "0" * 60 + "1e62", "1." + "9" * 80]
@@ -62,7 +64,9 @@ def test_dates_must_exist_and_be_plausible(spark):
 
 
 def test_times_must_be_exact_and_ignore_daylight_saving(spark):
-    expected = {"2:30": datetime(2024, 3, 10, 2, 30), "00:00": datetime(2024, 3, 10), "23:59": datetime(2024, 3, 10, 23, 59)}
+    expected = {
+        "2:30": datetime(2024, 3, 10, 2, 30), "00:00": datetime(2024, 3, 10), "23:59": datetime(2024, 3, 10, 23, 59)
+    }
     expected |= dict.fromkeys(["24:00", "06:21:00", "6:1", " 6:21", "06:21\n", "006:21", "6:60", "", None])
     changes = [{"month": "3", "day": "10", "time": text} for text in expected]
     assert parsed(spark, changes, "txn_ts") == list(expected.values())
@@ -106,7 +110,11 @@ def test_status_gives_the_first_reason_and_agrees_with_the_filter(spark):
 
 @pytest.mark.parametrize(
     ("amount", "rate", "vnd"),
-    [("$134.09", "24500", "3285205.00"), ("$1.01", "24500.5", "24745.51"), ("9999999999.99", "99999999.9999", "999999999998000000.00")],
+    [
+        ("$134.09", "24500", "3285205.00"),
+        ("$1.01", "24500.5", "24745.51"),
+        ("9999999999.99", "99999999.9999", "999999999998000000.00"),
+    ],
 )
 def test_conversion_is_exact_and_keeps_equal_rows(spark, amount, rate, vnd):
     result = payments.process(export(spark, [{"amount": amount}] * 2), Decimal(rate))

@@ -138,7 +138,9 @@ def release(spark: SparkSession, pages: str, store: str, state: str) -> None:
     job.release()
 
 
-def backfill(spark: SparkSession, export: str, store: str, rate: Decimal = DEFAULT_RATE, splittable: bool = False) -> None:
+def backfill(
+    spark: SparkSession, export: str, store: str, rate: Decimal = DEFAULT_RATE, splittable: bool = False
+) -> None:
     """Write the payments of a whole CSV export to the store, replacing an earlier backfill."""
     store_jobs.backfill(read_csv(spark, export, multiline=not splittable), Folder(spark, store), rate)
 
@@ -181,7 +183,9 @@ def chain(spark: SparkSession, inbox: str, pages: str, state: str) -> None:
     result.where(F.col("level") == "year").orderBy("year").show()
 
 
-def watch(spark: SparkSession, table: str, topic: str, state: str, starting: str = "earliest", once: bool = False) -> None:
+def watch(
+    spark: SparkSession, table: str, topic: str, state: str, starting: str = "earliest", once: bool = False
+) -> None:
     """Keep one of the live tables up to date from the topic."""
     _follow(LIVE_TABLES[table](Folder(spark, state)), open_topic(spark, topic, starting).stream(), once)
 
@@ -219,7 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream", description="Card payments on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
             if name != "spark":

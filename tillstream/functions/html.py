@@ -49,7 +49,8 @@ def from_first_span(html: Column, css_class: str) -> Column:
 def span_text(fragment: Column) -> Column:
     """The text of the span with which a fragment begins, without the tags and comments inside it."""
     tokens = F.regexp_extract_all(fragment, F.lit(rf"(?s){_UNSEEN}|({_TAG}|[^<]++|<)"), 1)
-    start = F.struct(F.array().cast("array<string>").alias("open"), F.lit("").alias("text"), F.lit(False).alias("ended"))
+    nothing_open = F.array().cast("array<string>")
+    start = F.struct(nothing_open.alias("open"), F.lit("").alias("text"), F.lit(False).alias("ended"))
     nested = F.aggregate(tokens, start, _read_token)["text"]
     return F.when(fragment.rlike(_PLAIN_SPAN), F.regexp_extract(fragment, _PLAIN_SPAN, 1)).otherwise(nested)
 

@@ -59,8 +59,9 @@ class RiskModel:
         facts = [f"fact_{kind}" for kinds in _TIERS.values() for kind in kinds]
         examples = materialize(with_facts(labelled).select(*facts, "label"))
         weights = _regress(examples)
-        table = labelled.sparkSession.createDataFrame(pa.table({"fact": list(weights), "weight": list(weights.values())}))
-        model = cls(weights[_BASELINE], {"common": Lookup(table, ["fact"], stored=True)})
+        table = pa.table({"fact": list(weights), "weight": list(weights.values())})
+        common = Lookup(labelled.sparkSession.createDataFrame(table), ["fact"], stored=True)
+        model = cls(weights[_BASELINE], {"common": common})
         for kind in ("merchant", "card"):
             effects = _effects(model._weigh(examples), kind)
             model = cls(model.baseline, model.tiers | {kind: Lookup(effects, ["fact"])})

@@ -28,7 +28,8 @@ def resends(sightings: DataFrame, within: timedelta) -> DataFrame:
 def retries(attempts: DataFrame, within: timedelta) -> DataFrame:
     """Each failed attempt with the first success of the same card, merchant and amount, if that is soon enough."""
     succeeded = F.col("succeeded")
-    looking_ahead = ordered(attempts, [*CARD, "merchant_name", "amount_usd"], ["at", "succeeded", *MESSAGE_ID]).reversed()
+    purchase = [*CARD, "merchant_name", "amount_usd"]
+    looking_ahead = ordered(attempts, purchase, ["at", "succeeded", *MESSAGE_ID]).reversed()
     followed = looking_ahead.latest("success", F.when(succeeded, F.struct(*MESSAGE_ID, "arrived_at", "at"))).rows()
     retry = F.when(F.col("success.at") - F.col("at") <= micros(within), F.col("success"))
     return followed.where(~succeeded).select(

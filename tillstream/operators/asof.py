@@ -80,6 +80,7 @@ def _sorted_together(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     and lets the rows of one hot instant be cut into slices.
     """
     openings = pieces.select("_bucket", F.col("_start").alias("_at"), F.struct("_entry").alias("_span"))
-    both = materialize(placed.withColumn("_source", F.spark_partition_id())).unionByName(openings, allowMissingColumns=True)
+    sourced = materialize(placed.withColumn("_source", F.spark_partition_id()))
+    both = sourced.unionByName(openings, allowMissingColumns=True)
     handed_on = ordered(both, ["_bucket"], ["_at", "_source"]).latest("_in_force", F.col("_span")).rows()
     return handed_on.where(F.isnotnull("_source")).withColumn("_entry", F.col("_in_force._entry"))

@@ -31,7 +31,8 @@ def monthly_statements(txns: DataFrame) -> DataFrame:
             total(amount).alias("net_usd"),
         )
     )
-    return months.withColumn("running_net_usd", F.sum("net_usd").over(Window.partitionBy(CARD).orderBy("year", "month")))
+    so_far = Window.partitionBy(CARD).orderBy("year", "month")
+    return months.withColumn("running_net_usd", F.sum("net_usd").over(so_far))
 
 
 def cohort_retention(txns: DataFrame) -> DataFrame:

@@ -27,8 +27,9 @@ def _card_uses(txns: DataFrame) -> DataFrame:
 
 def rate_cube(txns: DataFrame, dimensions: tuple[str, ...] = ("use_chip", "mcc", "merchant_state")) -> DataFrame:
     """Fraud figures for every subset of the dimensions. The cube is expanded from totals, not from records."""
-    labelled = computed_once(txns.where(rules.is_fraud() | rules.not_fraud()), amount_usd=F.when(rules.is_fraud(), usd()))
-    cells = labelled.groupBy(*dimensions).agg(
+    labelled = txns.where(rules.is_fraud() | rules.not_fraud())
+    with_losses = computed_once(labelled, amount_usd=F.when(rules.is_fraud(), usd()))
+    cells = with_losses.groupBy(*dimensions).agg(
         F.count("*").alias("records"), F.count_if(rules.is_fraud()).alias("frauds"), F.sum(positive_usd()).alias("usd")
     )
     cube = cells.cube(*dimensions).agg(
@@ -73,7 +74,8 @@ def velocity_alerts(txns: DataFrame, minutes: int = 30, min_uses: int = 5) -> Da
         .where(F.isnotnull("window_count"))
     )
     alerts = Lookup(figures, [*card_day, "minute"]).attach(on_busy_days)
-    return alerts.select("record_id", *CARD, "txn_ts", "window_count", "merchant_count", or_zero("usd").alias("window_usd"))
+    window_usd = or_zero("usd").alias("window_usd")
+    return alerts.select("record_id", *CARD, "txn_ts", "window_count", "merchant_count", window_usd)
 
 
 def _merchant_turnover(uses: DataFrame, keys: list[str], minutes: int) -> DataFrame:
@@ -129,7 +131,11 @@ def failed_streaks(txns: DataFrame, min_attempts: int = 3) -> DataFrame:
     streaks = (
         with_success.where(failed)
         .groupBy(*CARD, "success")
-        .agg(F.min(F.struct(*_IN_TIME)).alias("first"), F.max("txn_ts").alias("ended_at"), F.count("*").alias("attempt_count"))
+        .agg(
+            F.min(F.struct(*_IN_TIME)).alias("first"),
+            F.max("txn_ts").alias("ended_at"),
+            F.count("*").alias("attempt_count"),
+        )
     )
     return streaks.where(F.col("attempt_count") >= min_attempts).select(
         F.col("first.record_id").alias("first_id"),
@@ -148,9 +154,10 @@ def episodes(txns: DataFrame, gap_days: int = 7) -> DataFrame:
     uses = relevant.withColumn("date", F.col("txn_ts").cast("date"))
     calendar = Lookup(_episode_days(uses.where(rules.is_fraud()), gap_days), [*CARD, "date"])
     during = calendar.attach(uses).where(F.col("txn_ts").between(F.col("started_at"), F.col("ended_at")))
+    scene = F.when(rules.is_fraud() & known("merchant_name"), F.col("merchant_name"))
     return during.groupBy(*CARD, "started_at", "ended_at").agg(
         F.count_if(rules.is_fraud()).alias("fraud_count"),
-        F.count_distinct(F.when(rules.is_fraud() & known("merchant_name"), F.col("merchant_name"))).alias("merchant_count"),
+        F.count_distinct(scene).alias("merchant_count"),
         total(F.when(rules.is_fraud() & rules.error_free(), positive_usd())).alias("loss_usd"),
         F.count_if(rules.is_accepted()).alias("accepted_count"),
     )

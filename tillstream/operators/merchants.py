@@ -7,7 +7,7 @@ from tillstream.functions import rules
 from tillstream.functions.dates import year_and_month
 from tillstream.functions.numbers import ratio
 from tillstream.functions.text import city_name, known, merchant_key
-from tillstream.operators.ordered import ordered
+from tillstream.operators.ordered import Ordered, ordered
 from tillstream.operators.payments import computed_once, having
 from tillstream.operators.skew import Lookup
 from tillstream.operators.statistics import added_up, count_and_value
@@ -17,7 +17,7 @@ OUTLET = ["merchant_name", "merchant_city"]
 OUTLET_DETAILS = ["merchant_state", "zip", "mcc"]
 
 
-def _by_value(totals: DataFrame, keys: list[str]):
+def _by_value(totals: DataFrame, keys: list[str]) -> Ordered:
     """Merchants numbered in `merchant_rank` by falling value, then by name."""
     rows = materialize(totals).withColumn("falling", -F.col("total_vnd"))
     return ordered(rows, keys, ["falling", "merchant_name"]).numbered("merchant_rank")
@@ -71,13 +71,16 @@ def payment_percentiles(payments: DataFrame, percents: tuple[int, ...] = (25, 50
 def city_shares(payments: DataFrame) -> DataFrame:
     """Count, value and share of the month's value per city. Names are levelled after a first aggregation."""
     month = ["year", "month"]
-    spellings = having(payments, "txn_date").groupBy(*year_and_month("txn_date"), "merchant_city").agg(*count_and_value())
+    dated = having(payments, "txn_date")
+    spellings = dated.groupBy(*year_and_month("txn_date"), "merchant_city").agg(*count_and_value())
     cities = spellings.withColumn("city", city_name(F.col("merchant_city"))).groupBy(*month, "city").agg(*added_up())
     with_totals = ordered(materialize(cities), month, ["city"]).key_sum("month_vnd", F.col("total_vnd")).rows()
     return with_totals.select(*cities.columns, ratio(F.col("total_vnd"), F.col("month_vnd")).alias("value_share"))
 
 
-def error_spikes(txns: DataFrame, days: int = 28, factor: int = 3, min_failed: int = 3, min_baseline: int = 5) -> DataFrame:
+def error_spikes(
+    txns: DataFrame, days: int = 28, factor: int = 3, min_failed: int = 3, min_baseline: int = 5
+) -> DataFrame:
     """The days on which a merchant's share of failures is more than `factor` times that of its preceding days."""
     attempts = having(txns.where(known("merchant_name") & F.isnotnull("errors")), "txn_date")
     by_day = attempts.groupBy("merchant_name", "txn_date").agg(
@@ -128,8 +131,9 @@ def resolve_names(txns: DataFrame) -> DataFrame:
     name, key = F.col("merchant_name"), F.col("key")
     keyed = materialize(computed_once(spellings, key=merchant_key(name)))
     keyed = keyed.withColumn("key", F.when(key == "", name).otherwise(key))
+    preference = F.struct(-F.col("txn_count"), F.length(name), name == F.upper(name), name)
     merchants = keyed.groupBy("key").agg(
-        F.min_by(name, F.struct(-F.col("txn_count"), F.length(name), name == F.upper(name), name)).alias("resolved_name"),
+        F.min_by(name, preference).alias("resolved_name"),
         F.count("*").alias("spelling_count"),
         F.sum("txn_count").alias("resolved_txn_count"),
     )

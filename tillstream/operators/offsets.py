@@ -18,7 +18,7 @@ def gaps(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     inside blocks come from the messages, and gaps between blocks from each block's first and last message.
     """
     block = ["partition_no", "block"]
-    marks = messages.select("partition_no", "offset_no", "arrived_at", F.shiftright("offset_no", block_bits).alias("block"))
+    marks = messages.withColumn("block", F.shiftright("offset_no", block_bits))
     mark = F.struct("offset_no", "arrived_at")
     in_block = Window.partitionBy(block).orderBy("offset_no")
     inside = marks.select("partition_no", F.lag(mark).over(in_block).alias("before"), mark.alias("after"))

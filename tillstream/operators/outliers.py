@@ -96,8 +96,8 @@ def usual_limits(txns: DataFrame, deviations: int = 3, tail_values: int = 50_000
         unsettled = stints[-1].where(~F.col("settled")).select("mcc", "low", "high")
         if unsettled.isEmpty():
             break
-        limited = Lookup(unsettled, ["mcc"]).attach(amounts)
-        amounts = materialize(limited.where(F.col("cents").between(F.col("low"), F.col("high"))).select(amounts.columns))
+        limited = Lookup(unsettled, ["mcc"]).attach(amounts).where(F.col("cents").between(F.col("low"), F.col("high")))
+        amounts = materialize(limited.drop("low", "high"))
 
     def final(name: str) -> Column:
         return F.max_by(name, "settled")

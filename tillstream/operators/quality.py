@@ -8,15 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import rules
-from tillstream.functions.dates import epoch_micros, micros, period_keys, txn_date
+from tillstream.functions.dates import (
+    epoch_micros,
+    micros,
+    month_name,
+    period_keys,
+    seconds_between,
+    txn_date,
+    year_and_month,
+)
 from tillstream.functions.money import positive_usd, total
 from tillstream.functions.numbers import ratio
 from tillstream.functions.text import known, trim_blanks
 from tillstream.operators.ordered import ordered
-from tillstream.operators.payments import computed_once, typed
+from tillstream.operators.payments import computed_once, having, typed
+from tillstream.operators.skew import Lookup
+from tillstream.operators.statistics import count_and_value
 from tillstream.schema import CARD, FIELDS, STORE_COLUMNS
 from tillstream.sources.scratch import materialize
 
+# Two and ten minutes, an hour, a day, a week and thirty days.
+_DELAY_LIMITS = (2, 10, 60, 1440, 10_080, 43_200)
+
 
 def field_profile(rows: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
     """Per text field: nulls, empties, padded values, distinct values, greatest length and the most common value."""
@@ -137,3 +150,53 @@ def replayed_batches(store: DataFrame, within: timedelta = timedelta(minutes=10)
     found = looking_ahead.latest("original_at", F.when(is_append, F.col("stored_at"))).rows()
     replays = found.where(~is_append & (F.col("original_at") < F.col("stored_at")))
     return replays.select("stored_at", "original_at", "row_count", "excess_vnd")
+
+
+def net_of_replays(store: DataFrame) -> DataFrame:
+    """Per month: count and value as the reports show them, and as they are without the replayed appends."""
+    replays = Lookup(replayed_batches(store).select("stored_at", "original_at"), ["stored_at"])
+    genuine_vnd = F.when(F.isnull("original_at"), F.col("vnd"))
+    return (
+        replays.attach(having(store, "vnd"), "left")
+        .groupBy(period_keys("year", "month"))
+        .agg(*count_and_value(), F.count(genuine_vnd).alias("net_count"), total(genuine_vnd).alias("net_vnd"))
+    )
+
+
+def misread_appends(store: DataFrame, factor: int = 100) -> DataFrame:
+    """The appends whose payments are typically more than `factor` times smaller than those of their month.
+
+    All payments of an append were converted at one rate, so a misread separator shrinks them all a thousandfold.
+    `level` is the append's geometric mean over that of the month in which it was stored.
+    """
+    payments = having(store, "vnd").where(F.col("vnd") > 0)
+    appends = materialize(payments.groupBy("stored_at").agg(*count_and_value(), F.sum(F.ln("vnd")).alias("logs")))
+    dated = appends.withColumn("month", month_name("stored_at"))
+    months = Lookup(dated.groupBy("month").agg((F.sum("logs") / F.sum("txn_count")).alias("usual")), ["month"])
+    level = F.exp(F.col("logs") / F.col("txn_count") - F.col("usual"))
+    compared = months.attach(dated).select("stored_at", "txn_count", "total_vnd", level.alias("level"))
+    return compared.where(F.col("level") < 1 / factor)
+
+
+def arrival_delays(payments: DataFrame, limits: tuple[int, ...] = _DELAY_LIMITS) -> DataFrame:
+    """Per month of arrival and limit in minutes: the payments whose message came more than that after their moment.
+
+    A stream that waited only that long for late messages would lose them.
+    """
+    delay = seconds_between(F.col("txn_ts"), F.col("arrived_at"))
+    exceeded = sum((delay > 60 * limit).cast("int") for limit in limits).alias("exceeded")
+    bands = (
+        having(payments, "txn_ts")
+        .groupBy(*year_and_month("arrived_at"), exceeded)
+        .agg(F.count("*").alias("payments"), F.sum("amount_usd").alias("usd"))
+    )
+    is_late = F.col("exceeded") > F.col("place")
+    return (
+        bands.select("*", F.posexplode(F.lit(sorted(limits))).alias("place", "limit_minutes"))
+        .groupBy("year", "month", "limit_minutes")
+        .agg(
+            F.sum("payments").alias("txn_count"),
+            F.sum(F.when(is_late, F.col("payments")).otherwise(0)).alias("late_count"),
+            total(F.when(is_late, F.col("usd"))).alias("late_usd"),
+        )
+    )

@@ -47,7 +47,8 @@ def daily_summary(fetches: DataFrame) -> DataFrame:
         F.max("rate").alias("high_rate"),
     )
     every_day = fill_calendar(days, "rate_date").fillna(0, ["fetch_count", "failed_count"])
-    return every_day.withColumn("carried_rate", F.last("close_rate", ignorenulls=True).over(Window.orderBy("rate_date")))
+    so_far = Window.orderBy("rate_date")
+    return every_day.withColumn("carried_rate", F.last("close_rate", ignorenulls=True).over(so_far))
 
 
 def with_baseline(fetches: DataFrame, history: int = 9, block_size: int = _FETCHES_PER_BLOCK) -> DataFrame:
@@ -90,7 +91,9 @@ def outages(history: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _with_affected(incidents: DataFrame, payments: DataFrame, key: str) -> DataFrame:
-    affected = payments.groupBy(key).agg(F.count("*").alias("affected_count"), F.sum("amount_usd").alias("affected_usd"))
+    affected = payments.groupBy(key).agg(
+        F.count("*").alias("affected_count"), F.sum("amount_usd").alias("affected_usd")
+    )
     joined = incidents.join(affected, key, "left")
     return joined.fillna(0, ["affected_count"]).withColumn("affected_usd", or_zero("affected_usd"))
 

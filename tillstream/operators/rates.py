@@ -13,6 +13,7 @@ from tillstream.operators.payments import computed_once, convert
 
 # The class of the span in which a page shows the rate.
 RATE_CLASS = "text-success"
+_COMMAS_AND_OUTER_SPACE = r"(?U)\A[\s,]+|[\s,]+\z|,"
 
 
 def extract(pages: DataFrame, css_class: str = RATE_CLASS) -> DataFrame:
@@ -23,7 +24,7 @@ def extract(pages: DataFrame, css_class: str = RATE_CLASS) -> DataFrame:
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
     found = computed_once(pages, fragment=F.when(answered, from_first_span(F.col("html"), css_class)))
     shown = computed_once(found, shown=F.when(F.col("fragment") != "", span_text(F.col("fragment"))))
-    bare = computed_once(shown, figure=F.regexp_replace(decode_entities(F.col("shown")), r"(?U)\A[\s,]+|[\s,]+\z|,", ""))
+    bare = computed_once(shown, figure=F.regexp_replace(decode_entities(F.col("shown")), _COMMAS_AND_OUTER_SPACE, ""))
     outcome = (
         F.when(~answered, "fetch_failed")
         .when(F.isnull("shown"), "no_element")

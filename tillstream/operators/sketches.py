@@ -31,10 +31,11 @@ def active_cards(daily_sketches: DataFrame) -> DataFrame:
     """Payments and estimated distinct cards per day, month and year, from the daily sketches alone."""
     starts = [F.col("txn_date"), F.trunc("txn_date", "month"), F.trunc("txn_date", "year")]
     periods = F.explode(F.map_from_arrays(F.lit(["day", "month", "year"]), F.array(*starts)))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("cards"))
     return (
         daily_sketches.select(periods.alias("level", "period_start"), "txn_count", "cards")
         .groupBy("level", "period_start")
-        .agg(F.sum("txn_count").alias("txn_count"), F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("card_estimate"))
+        .agg(F.sum("txn_count").alias("txn_count"), estimate.alias("card_estimate"))
     )
 
 

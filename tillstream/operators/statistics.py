@@ -42,18 +42,17 @@ def monthly(payments: DataFrame) -> DataFrame:
     """Count and value per month, and the value relative to the month before and to a year earlier."""
     months = payments.groupBy(period_keys("year", "month")).agg(*count_and_value())
     number = F.when(F.col("month").between(1, 12), F.col("year").cast("bigint") * 12 + F.col("month"))
-    report = numbered = months.withColumn("number", number)
+    report = months.withColumn("number", number)
     for name, distance in {"month_ratio": 1, "year_ratio": 12}.items():
         earlier = F.max("total_vnd").over(Window.orderBy("number").rangeBetween(-distance, -distance))
-        report = report.withColumn(name, F.when(numbered["number"].isNotNull(), ratio(F.col("total_vnd"), earlier)))
+        report = report.withColumn(name, F.when(F.isnotnull("number"), ratio(F.col("total_vnd"), earlier)))
     return report.drop("number")
 
 
 def yearly(payments: DataFrame) -> DataFrame:
     """Count and value per year, with the mean payment, the number of merchants and trading days, and the best day."""
-    rows = typed(payments, "txn_date").select(
-        *period_keys("year"), "txn_date", F.when(known("merchant_name"), F.col("merchant_name")).alias("merchant"), "vnd"
-    )
+    merchant = F.when(known("merchant_name"), F.col("merchant_name")).alias("merchant")
+    rows = typed(payments, "txn_date").select(*period_keys("year"), "txn_date", merchant, "vnd")
     # One scan gives a row per day and a row per merchant; the rows of days carry the year's figures.
     cells = rows.groupingSets([["year", "txn_date"], ["year", "merchant"]], "year", "txn_date", "merchant").agg(
         F.when(F.grouping("merchant") == 1, F.count("*")).alias("txn_count"),
@@ -93,9 +92,10 @@ def running_totals(payments: DataFrame) -> DataFrame:
 
 def weekday_hour_profile(payments: DataFrame) -> DataFrame:
     """Count and value for each of the week's 168 hours, with the days it was active and its busiest day's count."""
-    hours = having(payments, "txn_ts").groupBy(F.col("txn_ts").cast("date").alias("date"), F.hour("txn_ts").alias("hour"))
     cells = (
-        hours.agg(*count_and_value())
+        having(payments, "txn_ts")
+        .groupBy(F.col("txn_ts").cast("date").alias("date"), F.hour("txn_ts").alias("hour"))
+        .agg(*count_and_value())
         .groupBy((F.weekday("date") + 1).alias("weekday"), "hour")
         .agg(*added_up(), F.count("*").alias("active_days"), F.max("txn_count").alias("peak_count"))
     )

@@ -92,6 +92,11 @@ def export_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.reconcile(export, topic, scratch_folder(spark))
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's payments reach the topic later than two minutes, an hour, a day and so on."""
+    return quality.arrival_delays(payments.accepted(messages.parse(read_table(spark, data_dir, "topic_messages"))))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that the topic lacks."""
     return offsets.gaps(read_table(spark, data_dir, "topic_messages"))

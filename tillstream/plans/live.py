@@ -31,7 +31,7 @@ def _arrivals(spark: SparkSession, data_dir: str, count: int) -> list[DataFrame]
     return split_into_loads(read_table(spark, data_dir, "topic_messages"), epoch_micros("arrived_at"), count)
 
 
-def _storage_job(spark: SparkSession, data_dir: str, kind: type[StorageJob] = StorageJob):
+def _storage_job(spark: SparkSession, data_dir: str, kind: type[StorageJob] = StorageJob) -> StorageJob:
     folder = scratch_folder(spark)
     return kind(folder / "job", PaymentStore(folder / "store"), lambda: read_table(spark, data_dir, "rate_pages"))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import epoch_micros, timestamp
 from tillstream.jobs.chain import run_chain
 from tillstream.jobs.store import CompactStore, MonthlyStore, Report, backfill, publish_snapshot
+from tillstream.operators import quality
 from tillstream.operators.payments import with_exact_amount
-from tillstream.operators.quality import replayed_batches
 from tillstream.operators.skew import shuffle_width
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import STORE_CSV, Parquet
@@ -69,7 +69,17 @@ def files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appends that a retry wrote to the store a second time."""
-    return replayed_batches(read_table(spark, data_dir, "stored_payments"))
+    return quality.replayed_batches(read_table(spark, data_dir, "stored_payments"))
+
+
+def stats_net_of_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's count and value as reported, and without the appends that were written twice."""
+    return quality.net_of_replays(read_table(spark, data_dir, "stored_payments"))
+
+
+def store_misread_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appends whose payments are all far too small, because they were converted at a misread rate."""
+    return quality.misread_appends(read_table(spark, data_dir, "stored_payments"))
 
 
 def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ STORE_CSV = Csv(STORE_HEADER)
 EXPORT_CSV = Csv(HEADER_NAMES)
 
 
-def read_csv(spark: SparkSession, path: str, header: dict[str, str] = HEADER_NAMES, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, header: dict[str, str] = HEADER_NAMES, multiline: bool = True
+) -> DataFrame:
     """CSV files from elsewhere that share one header, by default a transaction export, with '' for empty cells.
 
     Columns bind by name and may stand in any order; others are ignored. If no cell holds a line break,

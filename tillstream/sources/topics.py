@@ -56,7 +56,8 @@ class KafkaTopic:
 
     def _subscribe(self, reader):
         # With more tasks than partitions, Spark cuts a busy partition into ranges of offsets.
-        return self._connect(reader).options(subscribe=self.name, minPartitions=self.spark.sparkContext.defaultParallelism)
+        tasks = self.spark.sparkContext.defaultParallelism
+        return self._connect(reader).options(subscribe=self.name, minPartitions=tasks)
 
     def _connect(self, reader_or_writer):
         return reader_or_writer.format("kafka").option("kafka.bootstrap.servers", self.servers)

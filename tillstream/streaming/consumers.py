@@ -18,6 +18,9 @@ from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.storage import AccountingJob
 
+_DELIVERED = Parquet(f"group_id string, {MESSAGE_ID_SCHEMA}, message_text string")
+_POSITIONS = Parquet("group_id string, partition_no bigint, next_offset bigint")
+
 
 class ArchiveJob(StreamJob):
     """Keep a topic's raw messages in `archive`, a folder that other jobs can subscribe to in the topic's place."""
@@ -36,10 +39,8 @@ class ReplayJob(StreamJob):
     def __init__(self, folder: Folder, positions: DataFrame):
         super().__init__(folder)
         self.starting_positions = positions
-        self.delivered = AppendTable(
-            folder / "delivered", Parquet(f"group_id string, {MESSAGE_ID_SCHEMA}, message_text string")
-        )
-        self.commits = AppendTable(folder / "commits", Parquet("group_id string, partition_no bigint, next_offset bigint"))
+        self.delivered = AppendTable(folder / "delivered", _DELIVERED)
+        self.commits = AppendTable(folder / "commits", _POSITIONS)
 
     @classmethod
     def from_earliest(cls, folder: Folder, group_id: str = "replay") -> Self:

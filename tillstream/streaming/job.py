@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.folder import Folder
 from tillstream.sources.scratch import scratch_scope
@@ -33,16 +33,16 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, seconds: float = BATCH_SECONDS) -> StreamingQuery:
         """Run a batch every few seconds until the query is stopped."""
-        return self._writer(source).trigger(processingTime=f"{seconds} seconds").start()
+        return self._launch(source, processingTime=f"{seconds} seconds")
 
     def drain(self, source: DataFrame) -> Self:
         """Process everything that is there now, and return."""
-        self._writer(source).trigger(availableNow=True).start().awaitTermination()
+        self._launch(source, availableNow=True).awaitTermination()
         return self
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
+    def _launch(self, source: DataFrame, **trigger) -> StreamingQuery:
         writer = self.transform(source).writeStream.outputMode("update").foreachBatch(self._run_batch)
-        return writer.option("checkpointLocation", (self.folder / "progress").path)
+        return writer.option("checkpointLocation", (self.folder / "progress").path).trigger(**trigger).start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id is saved with its progress. It keeps apart the batches of two jobs that share a store.

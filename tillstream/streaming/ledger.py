@@ -39,9 +39,9 @@ class LedgeredStorageJob(StorageJob):
         with cached(messages):
             super().write_priced(messages, label)
             rejected = messages.where(F.col("status") != "accepted").drop("rate")
-            payments = self.priced.read_batch(label)
+            handled = self.priced.read_batch(label).unionByName(rejected, allowMissingColumns=True)
             stamp = {"batch_id": F.lit(batch_number(label)), "written_at": F.localtimestamp()}
-            self.ledger.append(label, _entries(payments.unionByName(rejected, allowMissingColumns=True)).withColumns(stamp))
+            self.ledger.append(label, _entries(handled).withColumns(stamp))
 
     def backlog_alerts(self, seconds: float = 10 * BATCH_SECONDS) -> DataFrame:
         """The batches that were written more than `seconds` after some of their messages were due."""

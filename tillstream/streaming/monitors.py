@@ -142,14 +142,17 @@ class MerchantErrorMonitor(Monitor):
     """
 
     keys = ["merchant_name", "window_start"]
-    schema = "merchant_name string, window_start timestamp_ntz, message_count bigint, failed_count bigint, raised boolean"
+    schema = """
+        merchant_name string, window_start timestamp_ntz, message_count bigint, failed_count bigint, raised boolean
+    """
 
     def __init__(self, folder: Folder, minutes: int = 60, slide_minutes: int = 15, min_failed: int = 3):
         if minutes % slide_minutes:
             raise ValueError("minutes must be a multiple of slide_minutes")
         super().__init__(folder)
         self.minutes, self.slide_minutes, self.min_failed = minutes, slide_minutes, min_failed
-        self.tallies = self._log("tallies", "merchant_name string, slot timestamp_ntz, messages bigint, failures bigint")
+        tally = "merchant_name string, slot timestamp_ntz, messages bigint, failures bigint"
+        self.tallies = self._log("tallies", tally)
 
     def record(self, messages: DataFrame, label: str) -> range:
         tallies = (

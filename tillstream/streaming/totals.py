@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.dates import FIRST_YEAR, LAST_YEAR, month_name
 from tillstream.functions.money import DEFAULT_RATE, TOTAL, VND, in_vnd, or_zero, total
@@ -44,6 +45,8 @@ class _LiveTotals(StreamJob):
 
     keys: list[str]
     schema: str
+    # Every partition of the state saves a file in every batch, so a small state should not be cut cluster-wide.
+    state_partitions = 4
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -55,6 +58,16 @@ class _LiveTotals(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read().drop("period")
 
+    def _launch(self, source: DataFrame, **trigger) -> StreamingQuery:
+        # A query copies this setting when it starts, and has no option of its own for it.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, min(int(usual), self.state_partitions))
+        try:
+            return super()._launch(source, **trigger)
+        finally:
+            self.spark.conf.set(setting, usual)
+
 
 class DailyTotalsJob(_LiveTotals):
     """Count and value of the accepted messages per day of the transaction."""
@@ -93,6 +106,7 @@ class CityCardsJob(_LiveTotals):
 
     keys = ["month_start", "merchant_city"]
     schema = "month_start date, merchant_city string, txn_count bigint, card_estimate bigint"
+    state_partitions = 64
 
     def transform(self, source: DataFrame) -> DataFrame:
         return (
