@@ -1,6 +1,8 @@
 """Builders of small tables, and the comparison of Spark's results with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -95,17 +97,27 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
-def ask(data_dir: Path, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run a statement, which may use the specifications' views, over the tables in a folder."""
+def _run_sql(data_dir: Path, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in TABLES:
         connection.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
-    return connection.sql(statement if statement.startswith("WITH v_") else with_views(statement))
+    return connection.sql(statement)
+
+
+def ask(data_dir: Path, statement: str) -> duckdb.DuckDBPyRelation:
+    """Run a statement, which may use the specifications' views, over the tables in a folder."""
+    return _run_sql(data_dir, with_views(statement))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def assert_as_specified(result: DataFrame, name: str, data_dir: Path) -> None:
     """The result has the columns, types and bag of rows that the query's SQL gives."""
-    relation = ask(data_dir, specification(name))
+    relation = _run_sql(data_dir, specification(name))
     types = [str(kind).lower() for kind in relation.types]
     assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(relation.columns, types)]
 

@@ -1,6 +1,7 @@
 """The building blocks for hot keys give what a plain window or join gives, and do spread the work."""
 
 import random
+import re
 from bisect import bisect_right
 from datetime import datetime
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import after, frame, rows_of
+from tests.support import after, frame, plan_of, rows_of
 from tillstream.functions.dates import timestamp
 from tillstream.operators.asof import join_latest, join_next
 from tillstream.operators.ordered import ordered
@@ -66,7 +67,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, lopsided, at_scale, how):
     )
     joined = Lookup(names, ["key"]).attach(lopsided.repartition(8), how)
     assert rows_of(joined) == rows_of(lopsided.join(names, "key", how))
-    assert "salt" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "salt" in plan_of(joined)
 
 
 def test_the_broadcast_limit_counts_bytes_not_rows(spark):
@@ -107,5 +108,5 @@ def test_a_burst_of_entries_does_not_meet_a_burst_of_rows_pair_by_pair(spark):
     entry = F.col("id")
     timeline = spark.range(120_000).withColumn("since", instant(F.when(entry < 40_000, entry).otherwise(entry * 10**8)))
     joined = join_latest(spark.range(300_000).select(instant(F.lit(777)).alias("at")), "at", timeline, "since")
-    assert "_stop" not in joined._jdf.queryExecution().optimizedPlan().toString().partition("Relation")[0]
+    assert not re.search(r"Join condition: .*_stop", plan_of(joined))
     assert rows_of(joined.groupBy("id").count()) == [(777, 300_000)]

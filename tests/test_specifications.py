@@ -1,8 +1,10 @@
 """Every named query against the SQL that specifies it."""
 
+import re
+
 import pytest
 
-from tests.support import assert_as_specified
+from tests.support import assert_as_specified, plan_of
 from tillstream.plans.catalog import queries, specification
 
 QUERIES = queries()
@@ -12,7 +14,9 @@ SPECIFIED = [name for name in QUERIES if specification(name)]
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_the_sample_tables(spark, data_root, name):
     data_dir = data_root / "sf0.01"
-    assert_as_specified(QUERIES[name](spark, str(data_dir)), name, data_dir)
+    result = QUERIES[name](spark, str(data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_as_specified(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)

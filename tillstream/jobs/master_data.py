@@ -1,6 +1,7 @@
 """Tables that are kept up to date load by load: the directory of outlets and the history of the rate."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,15 +79,15 @@ class RateHistory:
         stored, valid_from = self.intervals.read(), F.col("valid_from")
         opening = F.coalesce(F.max(F.when(valid_from < first, valid_from)), first)
         start, stop = stored.agg(opening, F.min(F.when(valid_from > last, F.col("valid_to")))).first()
-
-        def affected(moment: str) -> Column:
-            since = (F.col("month") >= f"{start:%Y-%m}") & (F.col(moment) >= timestamp(start))
-            return since & (F.col("month") <= f"{stop:%Y-%m}") & (F.col(moment) < timestamp(stop)) if stop else since
-
-        rebuilt = intervals(self.fetches.read().where(affected("fetched_at")))
-        if stop:
-            rebuilt = rebuilt.withColumn("valid_to", F.coalesce("valid_to", timestamp(stop)))
-        with cached(rebuilt.withColumn("month", month_name("valid_from"))) as new:
-            touched = self.intervals.partitions_of(stored.where(affected("valid_from")).unionByName(new))
-            kept = self.intervals.read(touched).where(~affected("valid_from"))
-            self.intervals.replace_partitions(label, kept.unionByName(new), emptied=touched)
+        first_month, last_month = (moment.isoformat()[: len("yyyy-MM")] for moment in (start, stop or datetime.max))
+        months = [(month,) for (month,) in self.fetches.partitions() if first_month <= month <= last_month]
+        end = timestamp(stop) if stop else F.lit(None).cast("timestamp_ntz")
+
+        def affected(moment: Column) -> Column:
+            return (moment >= timestamp(start)) & F.coalesce(moment < end, F.lit(True))
+
+        rebuilt = intervals(self.fetches.read(months).where(affected(F.col("fetched_at")))).withColumns(
+            {"valid_to": F.coalesce("valid_to", end), "month": month_name("valid_from")}
+        )
+        kept = self.intervals.read(months).where(~affected(valid_from))
+        self.intervals.replace_partitions(label, kept.unionByName(rebuilt), emptied=months)

@@ -1,4 +1,4 @@
-"""A transaction as a list of plain facts, such as 'hour=3' or 'mcc=7362', which the models weigh.
+"""A transaction as plain facts, each of a kind and with a value such as hour 3, which the models weigh.
 
 No fact uses the record's id, its errors or its fraud label. A missing or unreadable value is a fact like any
 other, so every transaction can be scored.
@@ -11,9 +11,6 @@ from tillstream.functions.dates import hour_of_day
 from tillstream.operators.payments import computed_once, typed
 from tillstream.schema import CARD
 
-# A model's vocabulary travels to every executor, so a longer value stands in it as a digest.
-_LONGEST_VALUE = 128
-
 
 def _amount_band() -> Column:
     """Bands that double in width, as in '$64-128'."""
@@ -41,12 +38,7 @@ def fact_values() -> dict[str, Column]:
     }
 
 
-def _fact(kind: str, value: Column) -> Column:
-    shown = F.when(F.octet_length(value) > _LONGEST_VALUE, F.sha2(value, 256)).otherwise(value)
-    return F.concat(F.lit(f"{kind}="), F.coalesce(shown, F.lit("unknown")))
-
-
 def with_facts(txns: DataFrame) -> DataFrame:
-    """Add a column `fact_<kind>` for each kind of fact."""
-    facts = {f"fact_{kind}": _fact(kind, value) for kind, value in fact_values().items()}
+    """Add a column `fact_<kind>` with the value of each kind of fact."""
+    facts = {f"fact_{kind}": F.coalesce(value, F.lit("unknown")) for kind, value in fact_values().items()}
     return computed_once(typed(txns, "amount_usd"), **facts)

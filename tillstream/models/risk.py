@@ -29,10 +29,13 @@ _TIERS = {
     "merchant": ["merchant"],
     "card": ["card"],
 }
-_WEIGHTS = Parquet("fact string, weight double")
+_FACT = ["kind", "value"]
+_WEIGHTS = Parquet("kind string, value string, weight double")
 _BASELINE = "baseline"
 # Weights are drawn towards neutral as if by this many outcomes, which matters for rarely seen values.
 _PRIOR_STRENGTH = {"common": 3.0, "merchant": 3.0, "card": 10.0}
+# The regression's vocabulary goes to every executor. It has at most 2^18 facts, and none longer than this.
+_LONGEST_COMMON_FACT = 200
 _SCORE_BINS = 10_000
 
 
@@ -58,20 +61,18 @@ class RiskModel:
         """Learn from transactions that have a `label` of 0 or 1."""
         facts = [f"fact_{kind}" for kinds in _TIERS.values() for kind in kinds]
         examples = materialize(with_facts(labelled).select(*facts, "label"))
-        weights = _regress(examples)
-        table = pa.table({"fact": list(weights), "weight": list(weights.values())})
-        common = Lookup(labelled.sparkSession.createDataFrame(table), ["fact"], stored=True)
-        model = cls(weights[_BASELINE], {"common": common})
+        baseline, weights = _regress(examples)
+        model = cls(baseline, {"common": Lookup(weights, _FACT, stored=True)})
         for kind in ("merchant", "card"):
             effects = _effects(model._weigh(examples), kind)
-            model = cls(model.baseline, model.tiers | {kind: Lookup(effects, ["fact"])})
+            model = cls(model.baseline, model.tiers | {kind: Lookup(effects, _FACT)})
         return model
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
         tables = {tier: _WEIGHTS.load(folder.spark.read, (folder / tier).path) for tier in _TIERS}
-        baseline = tables["common"].where(F.col("fact") == _BASELINE).first().weight
-        return cls(baseline, {tier: Lookup(table, ["fact"], stored=True) for tier, table in tables.items()})
+        baseline = tables["common"].where(F.col("kind") == _BASELINE).first().weight
+        return cls(baseline, {tier: Lookup(table, _FACT, stored=True) for tier, table in tables.items()})
 
     def save(self, folder: Folder) -> None:
         for tier, weights in self.tiers.items():
@@ -85,26 +86,39 @@ class RiskModel:
         weights = {}
         for tier, lookup in self.tiers.items():
             for kind in _TIERS[tier]:
-                found = lookup.attach(rows.withColumn("fact", F.col(f"fact_{kind}")), "left")
+                found = lookup.attach(rows.withColumns(_fact_of(kind)), "left")
                 rows = found.withColumnRenamed("weight", f"weight_{kind}")
-                weights[f"fact_{kind}"] = F.coalesce(f"weight_{kind}", F.lit(0.0))
-        evidence = (F.struct(weight.alias("weight"), F.col(fact).alias("fact")) for fact, weight in weights.items())
+                weights[kind] = F.coalesce(f"weight_{kind}", F.lit(0.0))
+        evidence = (F.struct(weight.alias("weight"), _in_words(kind).alias("fact")) for kind, weight in weights.items())
         log_odds = sum(weights.values(), F.lit(self.baseline))
         return rows.withColumns({"score": 1 / (1 + F.exp(-log_odds)), "evidence": F.array(*evidence)})
 
 
-def _regress(examples: DataFrame) -> dict[str, float]:
-    """The baseline and the common facts' weights. The encoder's vocabulary limit of 2^18 bounds their number."""
-    facts = [f"fact_{kind}" for kind in _TIERS["common"]]
-    counts = examples.groupBy(*facts, "label").count().select(F.array(*facts).alias("facts"), "label", "count")
+def _fact_of(kind: str) -> dict[str, Column]:
+    return {"kind": F.lit(kind), "value": F.col(f"fact_{kind}")}
+
+
+def _in_words(kind: str) -> Column:
+    return F.concat(F.lit(f"{kind}="), f"fact_{kind}")
+
+
+def _regress(examples: DataFrame) -> tuple[float, DataFrame]:
+    """The baseline, and the table of the common facts' weights, in which the baseline has a row too."""
+    spark = examples.sparkSession
+    counts = examples.groupBy(*(f"fact_{kind}" for kind in _TIERS["common"]), "label").count()
+    facts = F.filter(F.array(*map(_in_words, _TIERS["common"])), lambda fact: F.length(fact) <= _LONGEST_COMMON_FACT)
     # One neutral example of each label keeps the fit finite when the data has only one label, or no rows.
-    neutral = examples.sparkSession.range(2, numPartitions=1).select(F.lit(["neutral"]), "id", F.lit(1))
-    cells = materialize(counts.union(neutral))
+    neutral = spark.range(2, numPartitions=1).select(F.lit(["neutral="]), "id", F.lit(1))
+    cells = materialize(counts.select(facts.alias("facts"), "label", "count").union(neutral))
+
     encoder = CountVectorizer(inputCol="facts", outputCol="features").fit(cells)
     penalty = _PRIOR_STRENGTH["common"] / cells.agg(F.sum("count")).first()[0]
     regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30)
     fitted = regression.fit(encoder.transform(cells))
-    return dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist())) | {_BASELINE: fitted.intercept}
+
+    kinds, values = zip(*(fact.split("=", 1) for fact in [*encoder.vocabulary, f"{_BASELINE}="]))
+    table = pa.table({"kind": kinds, "value": values, "weight": [*fitted.coefficients.toArray(), fitted.intercept]})
+    return fitted.intercept, spark.createDataFrame(table)
 
 
 def _effects(scored: DataFrame, kind: str) -> DataFrame:
@@ -115,7 +129,7 @@ def _effects(scored: DataFrame, kind: str) -> DataFrame:
         return F.ln((F.sum(observed) + prior) / (F.sum(expected) + prior))
 
     weight = excess(label, score) - excess(1 - label, 1 - score)
-    return scored.groupBy(F.col(f"fact_{kind}").alias("fact")).agg(weight.alias("weight"))
+    return scored.withColumns(_fact_of(kind)).groupBy(_FACT).agg(weight.alias("weight"))
 
 
 def reasons(scored: DataFrame, count: int = 3) -> DataFrame:

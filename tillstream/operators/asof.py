@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import epoch_micros
 from tillstream.operators.ordered import Ordered, ordered
-from tillstream.operators.skew import fits_broadcast, fits_one_task, hot_keys
+from tillstream.operators.skew import broadcast_limit, fits_one_task, hot_keys, row_bytes
 from tillstream.sources.scratch import materialize
 
 _BEFORE_ALL, _AFTER_ALL = -(2**62), 2**62
@@ -34,14 +34,14 @@ def join_next(rows: DataFrame, at: str, timeline: DataFrame, due: str) -> DataFr
 
 def _join_spans(rows: DataFrame, position: Column, timeline: DataFrame, start: Column) -> DataFrame:
     entries = materialize(timeline.select(start.alias("_start"), F.struct(*timeline.columns).alias("_entry")))
-    count, quartiles = entries.agg(F.count("*"), F.percentile_approx("_start", [0.25, 0.75], 100)).first()
+    measures = F.count("*"), F.max(row_bytes(entries)), F.percentile_approx("_start", [0.25, 0.75], 100)
+    count, widest, quartiles = entries.agg(*measures).first()
     bucket = _bucketing(count, *(quartiles or (0, 0)))
-    pieces = materialize(
-        _spans(entries, count).withColumn("_bucket", F.explode(F.sequence(bucket("_start"), bucket("_stop"))))
-    )
+    pieces = _spans(entries, count).withColumn("_bucket", F.explode(F.sequence(bucket("_start"), bucket("_stop"))))
     placed = rows.withColumn("_at", F.coalesce(position, F.lit(_BEFORE_ALL))).withColumn("_bucket", bucket("_at"))
 
-    if fits_broadcast(pieces) and hot_keys(pieces.select("_bucket"), _CROWDED_BUCKET) is None:
+    small = 2 * count * (widest or 0) <= broadcast_limit(rows)
+    if small and hot_keys(entries.select(bucket("_start").alias("_bucket")), _CROWDED_BUCKET) is None:
         inside = (F.col("_start") <= F.col("_at")) & (F.col("_at") < F.col("_stop"))
         found = placed.join(F.broadcast(pieces), "_bucket").where(inside)
     else:

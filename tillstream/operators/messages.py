@@ -1,10 +1,12 @@
 """Transactions in and out of message payloads."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import payloads
-from tillstream.operators.payments import computed_once
+from tillstream.operators.payments import in_steps
 from tillstream.schema import FIELDS, HEADER_NAMES
 
 
@@ -13,18 +15,25 @@ def encode(txns: DataFrame) -> DataFrame:
     return txns.withColumn("payload", payloads.json_payload()).drop(*FIELDS)
 
 
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """From `text` to `transaction`. A stream parses in every batch, so the expressions are built only once."""
+    text = F.col("text")
+    is_usual = F.col("lines") != text
+    by_place = F.struct(*(F.get("values", place).alias(header) for place, header in enumerate(HEADER_NAMES.values())))
+    return [
+        {"lines": payloads.usual_values(text)},
+        {
+            "values": F.when(is_usual, F.split("lines", "\n")),
+            "envelope": F.when(~is_usual, payloads.parse_envelope(text)),
+        },
+        {"transaction": F.when(F.isnotnull("values"), by_place).otherwise(payloads.sole_object(F.col("envelope")))},
+    ]
+
+
 def with_transaction(messages: DataFrame, text: Column) -> DataFrame:
     """Add the struct `transaction`, which holds the fields by header name, or null if the text is unreadable."""
-    matched = computed_once(computed_once(messages, text=text), lines=payloads.usual_values(F.col("text")))
-    is_usual = F.col("lines") != F.col("text")
-    parsed = computed_once(
-        matched,
-        values=F.when(is_usual, F.split("lines", "\n")),
-        envelope=F.when(~is_usual, payloads.parse_envelope(F.col("text"))),
-    )
-    by_place = F.struct(*(F.get("values", place).alias(header) for place, header in enumerate(HEADER_NAMES.values())))
-    transaction = F.when(F.isnotnull("values"), by_place).otherwise(payloads.sole_object(F.col("envelope")))
-    return computed_once(parsed, transaction=transaction).select(*messages.columns, "transaction")
+    return in_steps(messages, [{"text": text}, *_parsing_steps()]).select(*messages.columns, "transaction")
 
 
 def flatten(messages: DataFrame) -> DataFrame:

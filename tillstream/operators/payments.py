@@ -23,6 +23,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def in_steps(rows: DataFrame, steps: list[dict[str, Column]]) -> DataFrame:
+    """Add costly columns step by step, where each step may use the columns of those before."""
+    for columns in steps:
+        rows = computed_once(rows, **columns)
+    return rows
+
+
 def typed(rows: DataFrame, *names: str) -> DataFrame:
     """Add any of `txn_date`, `txn_ts`, `amount_usd` and `vnd`, parsed from the raw text; null where unreadable."""
     return computed_once(rows, **{name: _TYPED_COLUMNS[name]() for name in names})

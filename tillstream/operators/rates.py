@@ -1,38 +1,47 @@
 """Exchange rates: reading them off fetched pages, and giving each payment the one that applies."""
 
 from decimal import Decimal
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.html import decode_entities, from_first_span, span_text
 from tillstream.functions.money import RATE
 from tillstream.functions.numbers import to_decimal
 from tillstream.operators.asof import join_latest, join_next
-from tillstream.operators.payments import computed_once, convert
+from tillstream.operators.payments import convert, in_steps
 
 # The class of the span in which a page shows the rate.
 RATE_CLASS = "text-success"
 _COMMAS_AND_OUTER_SPACE = r"(?U)\A[\s,]+|[\s,]+\z|,"
 
 
-def extract(pages: DataFrame, css_class: str = RATE_CLASS) -> DataFrame:
-    """Per fetch: the page's `rate`, and an `outcome` that says why if it has none.
-
-    Commas are taken for thousands separators, so '24.500,50' reads as 24.5005. `rate_checks.spikes` finds those.
-    """
+@cache
+def _reading_steps(css_class: str) -> list[dict[str, Column]]:
+    """From `html` to `rate`. A stream reads pages in every batch, so the expressions are built only once."""
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    found = computed_once(pages, fragment=F.when(answered, from_first_span(F.col("html"), css_class)))
-    shown = computed_once(found, shown=F.when(F.col("fragment") != "", span_text(F.col("fragment"))))
-    bare = computed_once(shown, figure=F.regexp_replace(decode_entities(F.col("shown")), _COMMAS_AND_OUTER_SPACE, ""))
     outcome = (
         F.when(~answered, "fetch_failed")
         .when(F.isnull("shown"), "no_element")
         .when(F.isnull("rate"), "not_a_number")
         .otherwise("ok")
     )
-    parsed = computed_once(bare, rate=to_decimal(F.col("figure"), RATE))
-    return parsed.select("fetch_id", "fetched_at", outcome.alias("outcome"), "rate")
+    return [
+        {"fragment": F.when(answered, from_first_span(F.col("html"), css_class))},
+        {"shown": F.when(F.col("fragment") != "", span_text(F.col("fragment")))},
+        {"figure": F.regexp_replace(decode_entities(F.col("shown")), _COMMAS_AND_OUTER_SPACE, "")},
+        {"rate": to_decimal(F.col("figure"), RATE)},
+        {"outcome": outcome},
+    ]
+
+
+def extract(pages: DataFrame, css_class: str = RATE_CLASS) -> DataFrame:
+    """Per fetch: the page's `rate`, and an `outcome` that says why if it has none.
+
+    Commas are taken for thousands separators, so '24.500,50' reads as 24.5005. `rate_checks.spikes` finds those.
+    """
+    return in_steps(pages, _reading_steps(css_class)).select("fetch_id", "fetched_at", "outcome", "rate")
 
 
 def one_per_instant(fetches: DataFrame) -> DataFrame:

@@ -42,13 +42,22 @@ def hot_keys(keys: DataFrame, threshold: int | None = None) -> Column | None:
     return digest.isin([row.digest for row in hottest]) if hottest else None
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether the rows, uncompressed and with their place in a hash table, are within the limit."""
+def row_bytes(rows: DataFrame) -> Column:
+    """A row's size, uncompressed and with its place in a hash table."""
     size = F.lit(48 + 16 * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= _setting(rows, BROADCAST_BYTES)
+    return size
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    return _setting(rows, BROADCAST_BYTES)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are within the limit."""
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Column | None, how="inner") -> DataFrame:
@@ -61,7 +70,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Column
         return rows.join(lookup, keys, how)
     salts = F.when(hot, 4 * shuffle_width(rows)).otherwise(1)
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Both sides must agree on what is hot, and a key's hash depends on its type.
+    alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    copies = alike.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
@@ -69,7 +80,7 @@ class Lookup:
     """A table with few rows per key, computed once: broadcast if it is measured to be small, else salted."""
 
     def __init__(self, table: DataFrame, keys: list[str], stored: bool = False):
-        """`stored` says that the table is read from files already, and needs no copy."""
+        """`stored` says that the table is cheap to read again as it is, and needs no copy."""
         self.keys = keys
         self.table = table if stored else materialize(table)
         self.small = fits_broadcast(self.table)

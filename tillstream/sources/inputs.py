@@ -24,7 +24,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """The CSV files that land in a folder, as a stream with the columns of the table `txn_files`."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    # By default Spark would pass over a file that is dated a week before the newest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="3650d")
     return reader.text(inbox, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),

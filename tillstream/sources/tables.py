@@ -6,7 +6,7 @@ Each table takes one writer at a time, on a file system that renames folders ato
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -102,6 +102,10 @@ class PartitionedTable(_Table):
     come from a bounded domain such as the calendar.
     """
 
+    def __init__(self, folder: Folder, files: Parquet):
+        super().__init__(folder, files)
+        self._partitions_in: dict[str, list[str]] = {}
+
     def has(self, label: str) -> bool:
         return quote(label, safe="") in (name.partition("-")[2] for name in self.folder.glob("version=*"))
 
@@ -111,10 +115,14 @@ class PartitionedTable(_Table):
         wanted = current if partitions is None else map(self._subfolder, partitions)
         return self._load([current[name] for name in wanted if name in current])
 
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The partitions that the table has, with their values as text."""
+        return [tuple(level.partition("=")[2] for level in name.split("/")) for name in self._current()]
+
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
         return [tuple(row) for row in rows.select(*self.files.partition_by).distinct().collect()]
 
-    def replace_partitions(self, label: str, rows: DataFrame, emptied: list[tuple] = ()) -> None:
+    def replace_partitions(self, label: str, rows: DataFrame, emptied: Iterable[tuple] = ()) -> None:
         """Replace, all at once, the partitions that occur in `rows`; those in `emptied` go even if they don't.
 
         An update whose label is already published is skipped.
@@ -152,7 +160,12 @@ class PartitionedTable(_Table):
         return "/".join(f"{name}={value}" for name, value in zip(self.files.partition_by, partition))
 
     def _written(self) -> list[str]:
-        return self.folder.glob("/".join(f"{name}=*" for name in ("version", *self.files.partition_by)))
+        """Every partition of every update, oldest first. An update never changes, so it is listed only once."""
+        versions = self.folder.glob("version=*")
+        any_partition = self._subfolder(("*",) * len(self.files.partition_by))
+        for version in set(versions).difference(self._partitions_in):
+            self._partitions_in[version] = (self.folder / version).glob(any_partition)
+        return [f"{version}/{partition}" for version in versions for partition in self._partitions_in[version]]
 
     def _current(self) -> dict[str, str]:
         return {path.partition("/")[2]: path for path in self._written()}
