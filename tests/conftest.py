@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.dense_data import write_dense_tables
 from tests.rough_data import write_empty_copy, write_rough_copy
-from tillstream.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
+from tests.support import AT_SCALE
 from tillstream.session import build_session
 from tillstream.sources.folder import Folder
 
@@ -38,15 +39,23 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small tables take the paths meant for large ones: keys are hot early, and nothing is broadcast."""
-    settings = {HOT_KEY_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in AT_SCALE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AT_SCALE:
         spark.conf.unset(name)
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def dense_dir(tmp_path_factory) -> Path:
+    return write_dense_tables(tmp_path_factory.mktemp("dense"))
+
+
 @pytest.fixture(scope="session")
 def rough_dir(data_root, tmp_path_factory) -> Path:
     return write_rough_copy(data_root / "sf0.001", tmp_path_factory.mktemp("rough"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstream.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from tillstream.plans.catalog import specification, with_views
 from tillstream.schema import FIELDS, HEADER_NAMES, MESSAGE_SCHEMA, STORE_COLUMNS, text_schema
 
@@ -39,6 +40,9 @@ PURCHASE = {
     "is_fraud": "No",
 }
 
+# Settings that make small tables take the paths meant for large ones: keys are hot early, and nothing is broadcast.
+AT_SCALE = {HOT_KEY_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -1,33 +1,55 @@
-"""Every named query against the SQL that specifies it."""
+"""Every named query against the SQL that specifies it, on four sets of tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_as_specified, plan_of
+from tests.support import AT_SCALE, assert_as_specified, plan_of
 from tillstream.plans.catalog import queries, specification
 
 QUERIES = queries()
 SPECIFIED = [name for name in QUERIES if specification(name)]
 
-
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    result = QUERIES[name](spark, str(data_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_as_specified(result, name, data_dir)
+# The fixture that gives each set of tables, and the session settings under which it is read.
+SETTINGS = {
+    "sample_dir": {},
+    "rough_dir": AT_SCALE,
+    "dense_dir": {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty_dir": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, empty_dir):
+    """Run the selected cases side by side, each in its own session. One at a time would leave most cores idle."""
+
+    def compare(name, data_dir, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, str(data_dir))
+        assert_as_specified(result, name, data_dir)
+        return result
+
+    # PySpark sets up its callbacks with the first stream, which must not happen in two threads at once.
+    QUERIES["topic_stream_source"](spark, str(empty_dir))
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables), SETTINGS[tables])
+            for name, tables in ((case["name"], case["tables"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_rough_tables_by_the_paths_for_large_data(spark, rough_dir, at_scale, name):
-    assert_as_specified(QUERIES[name](spark, str(rough_dir)), name, rough_dir)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_a_query_gives_what_its_sql_gives(comparisons, tables, name):
+    result = comparisons[name, tables].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, str(empty_dir))
-    if name in SPECIFIED:
-        assert_as_specified(result, name, empty_dir)
-    else:
-        assert result.count() == (28 if name == "daily_forecast" else 0)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECIFIED])
+def test_a_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, str(empty_dir)).count() == (28 if name == "daily_forecast" else 0)

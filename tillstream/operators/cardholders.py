@@ -64,7 +64,8 @@ def recurring_charges(txns: DataFrame, min_months: int = 4) -> DataFrame:
     # Within a run, the month and its place in the list rise together.
     run = F.col("month") - F.row_number().over(Window.partitionBy(charge).orderBy("month"))
     runs = (
-        months.withColumn("run", run)
+        months.withColumns({"run": run, "months": F.count("*").over(Window.partitionBy(charge))})
+        .where(F.col("months") >= min_months)
         .groupBy(*charge, "run")
         .agg(
             F.min("first").alias("first_date"),

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import rules
 from tillstream.functions.dates import epoch_minutes, minutes_between
-from tillstream.functions.money import or_zero, positive_usd, total, usd
+from tillstream.functions.money import positive_usd, total, usd
 from tillstream.functions.numbers import ratio
 from tillstream.functions.text import known
 from tillstream.operators.ordered import ordered
@@ -17,7 +17,6 @@ from tillstream.schema import CARD
 from tillstream.sources.scratch import materialize
 
 _IN_TIME = ["txn_ts", "record_id"]
-_MINUTES_PER_DAY = 24 * 60
 
 
 def _card_uses(txns: DataFrame) -> DataFrame:
@@ -45,46 +44,52 @@ def rate_cube(txns: DataFrame, dimensions: tuple[str, ...] = ("use_chip", "mcc",
 def velocity_alerts(txns: DataFrame, minutes: int = 30, min_uses: int = 5) -> DataFrame:
     """The records made when their card had been used at least `min_uses` times within the last `minutes`.
 
-    Each day of a card is worked on separately, with a copy of the last uses of the day before, and uses are
-    added up by minute first. A window thus never holds much more than a day's 1,440 minutes.
+    A card's time is cut into stretches of a few windows, each with a copy of the uses that reach into it. One
+    count finds the few stretches with enough uses, and only those are looked at minute by minute.
     """
-    minute, card_day = F.col("minute"), [*CARD, "day"]
-    own_day = F.floor(minute / _MINUTES_PER_DAY)
+    minute, stretch = F.col("minute"), [*CARD, "stretch"]
+    own_stretch, last_stretch = (F.floor((minute + reach) / (8 * (minutes + 1))) for reach in (0, minutes))
     uses = (
-        typed(_card_uses(txns), "amount_usd")
-        .select("record_id", *CARD, "txn_ts", "merchant_name", "amount_usd", epoch_minutes("txn_ts").alias("minute"))
-        .withColumn("day", F.explode(F.sequence(own_day, F.floor((minute + minutes) / _MINUTES_PER_DAY))))
+        _card_uses(txns)
+        .select("record_id", *CARD, "txn_ts", "merchant_name", "amount", epoch_minutes("txn_ts").alias("minute"))
+        .withColumn("stretch", F.explode(F.sequence(own_stretch, last_stretch)))
     )
-    in_day = Window.partitionBy(card_day).orderBy(minute)
-    recent = in_day.rangeBetween(-minutes, 0)
-    busy = materialize(
-        uses.groupBy(*card_day, minute)
-        .agg(F.count("*").alias("uses"), F.sum(positive_usd()).alias("usd"))
-        .select(*card_day, minute, F.sum("uses").over(recent).alias("uses"), F.sum("usd").over(recent).alias("usd"))
-        .where((F.col("uses") >= min_uses) & (F.col("day") == own_day))
-    )
-    on_busy_days = materialize(Lookup(busy.select(card_day).distinct(), card_day).attach(uses))
-
-    figures = (
-        _merchant_turnover(on_busy_days, card_day, minutes)
-        .unionByName(busy, allowMissingColumns=True)
-        .groupBy(*card_day, minute)
-        .agg(F.sum("change").alias("change"), F.max("uses").alias("window_count"), F.max("usd").alias("usd"))
-        .withColumn("merchant_count", F.coalesce(F.sum("change").over(in_day), F.lit(0)))
-        .where(F.isnotnull("window_count"))
-    )
-    alerts = Lookup(figures, [*card_day, "minute"]).attach(on_busy_days)
-    window_usd = or_zero("usd").alias("window_usd")
-    return alerts.select("record_id", *CARD, "txn_ts", "window_count", "merchant_count", window_usd)
+    busy = Lookup(uses.groupBy(stretch).count().where(F.col("count") >= min_uses).drop("count"), stretch)
+    candidates = materialize(typed(busy.attach(uses), "amount_usd"))
+
+    windows = _trailing_windows(candidates, stretch, minutes)
+    full = windows.where((F.col("window_count") >= min_uses) & (F.col("stretch") == own_stretch))
+    alerts = Lookup(full, [*stretch, "minute"]).attach(candidates)
+    return alerts.select("record_id", *CARD, "txn_ts", "window_count", "merchant_count", "window_usd")
 
 
-def _merchant_turnover(uses: DataFrame, keys: list[str], minutes: int) -> DataFrame:
-    """+1 in the minute a merchant enters the trailing window and -1 when it leaves, to count them without sets."""
-    minute = F.col("minute")
-    visits = uses.where(known("merchant_name")).select(*keys, "merchant_name", minute).distinct()
+def _trailing_windows(uses: DataFrame, keys: list[str], minutes: int) -> DataFrame:
+    """Per key and minute with a change: the uses, distinct merchants and dollars of the last `minutes`.
+
+    Each is a running sum of what enters and leaves the window. A merchant leaves when its visit expires or when
+    its next visit takes over, so merchants are counted without keeping sets of them.
+    """
+    minute, figures = F.col("minute"), ["window_count", "merchant_count", "window_usd"]
+    visits = uses.groupBy(*keys, "merchant_name", minute).agg(
+        F.count("*").alias("window_count"),
+        F.least(F.count_if(known("merchant_name")), F.lit(1)).alias("merchant_count"),
+        total(positive_usd()).alias("window_usd"),
+    )
+    expiry = minute + minutes + 1
     next_visit = F.lead(minute).over(Window.partitionBy(*keys, "merchant_name").orderBy(minute))
-    stays = visits.withColumn("leaves", F.least(next_visit, minute + minutes + 1))
-    return stays.select(*keys, F.stack(F.lit(2), minute, F.lit(1), "leaves", F.lit(-1)).alias("minute", "change"))
+
+    def change(at: Column, signs: tuple[int, int, int]) -> Column:
+        return F.struct(at.alias("minute"), *((F.col(name) * sign).alias(name) for name, sign in zip(figures, signs)))
+
+    changes = F.array(change(minute, (1, 1, 1)), change(expiry, (-1, 0, -1)), change(F.col("leaves"), (0, -1, 0)))
+    so_far = Window.partitionBy(keys).orderBy(minute)
+    return (
+        visits.withColumn("leaves", F.least(next_visit, expiry))
+        .select(*keys, F.inline(changes))
+        .groupBy(*keys, minute)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .withColumns({name: F.sum(name).over(so_far) for name in figures})
+    )
 
 
 def duplicate_charges(txns: DataFrame, minutes: int = 5) -> DataFrame:

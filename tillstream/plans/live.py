@@ -27,6 +27,14 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
 
 
+def _whole_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic for jobs that look at all the time a batch spans.
+
+    A finished table's files are in no order. Each of several batches would span all time and repeat that work.
+    """
+    return stream_table(spark, data_dir, "topic_messages", batch_bytes=None)
+
+
 def _arrivals(spark: SparkSession, data_dir: str, count: int) -> list[DataFrame]:
     return split_into_loads(read_table(spark, data_dir, "topic_messages"), epoch_micros("arrived_at"), count)
 
@@ -54,19 +62,19 @@ def stream_fixed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_live_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV store after the storage job converted each payment at the rate current on its arrival."""
-    return with_exact_amount(_storage_job(spark, data_dir).drain(_topic(spark, data_dir)).store.read())
+    return with_exact_amount(_storage_job(spark, data_dir).drain(_whole_topic(spark, data_dir)).store.read())
 
 
 def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that the storage job's batches looked up for each accepted message, and what became of it."""
-    job = _storage_job(spark, data_dir).drain(_topic(spark, data_dir))
+    job = _storage_job(spark, data_dir).drain(_whole_topic(spark, data_dir))
     return job.priced.read().select(*MESSAGE_ID, "state", "rate", "amount_vnd")
 
 
 def stream_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV store after the storage job ran on its six-second timer until it had caught up."""
     job = _storage_job(spark, data_dir)
-    query = job.start(_topic(spark, data_dir))
+    query = job.start(_whole_topic(spark, data_dir))
     try:
         query.processAllAvailable()
     finally:
@@ -113,7 +121,7 @@ def stream_event_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage job's audit trail: offsets, counts, rates and delays per six-second interval and partition."""
-    job = _storage_job(spark, data_dir, LedgeredStorageJob).drain(_topic(spark, data_dir))
+    job = _storage_job(spark, data_dir, LedgeredStorageJob).drain(_whole_topic(spark, data_dir))
     return job.ledger.read().drop("written_at")
 
 
@@ -139,24 +147,24 @@ def stream_approx_city_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merchant_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which at least half of a merchant's transactions failed."""
-    return monitors.MerchantErrorMonitor(scratch_folder(spark)).drain(_topic(spark, data_dir)).result()
+    return monitors.MerchantErrorMonitor(scratch_folder(spark)).drain(_whole_topic(spark, data_dir)).result()
 
 
 def stream_resend_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that repeat a payload within two minutes."""
-    return monitors.ResendMonitor(scratch_folder(spark)).drain(_topic(spark, data_dir)).result()
+    return monitors.ResendMonitor(scratch_folder(spark)).drain(_whole_topic(spark, data_dir)).result()
 
 
 def stream_retry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed purchase with its successful retry, if one came within ten minutes."""
-    return monitors.RetryMonitor(scratch_folder(spark)).drain(_topic(spark, data_dir)).result()
+    return monitors.RetryMonitor(scratch_folder(spark)).drain(_whole_topic(spark, data_dir)).result()
 
 
 def stream_post_fraud_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments accepted on a card within 30 days after a fraud on it."""
-    return monitors.PostFraudMonitor(scratch_folder(spark)).drain(_topic(spark, data_dir)).result()
+    return monitors.PostFraudMonitor(scratch_folder(spark)).drain(_whole_topic(spark, data_dir)).result()
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity. They are filed by month, as a replay's batches span many days."""
-    return SessionJob(scratch_folder(spark), periods=MONTHS).drain(_topic(spark, data_dir)).result()
+    return SessionJob(scratch_folder(spark), periods=MONTHS).drain(_whole_topic(spark, data_dir)).result()

@@ -44,7 +44,7 @@ def pending_rate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that the storage job held for want of a rate, each with its release if there has been one."""
     folder = scratch_folder(spark)
     job = StorageJob(folder / "job", PaymentStore(folder / "store"), lambda: read_table(spark, data_dir, "rate_pages"))
-    job.drain(stream_table(spark, data_dir, "topic_messages")).release()
+    job.drain(stream_table(spark, data_dir, "topic_messages", batch_bytes=None)).release()
     held = job.released.read().unionByName(job.pending(), allowMissingColumns=True)
     return held.select(*MESSAGE_ID, "arrived_at", "amount_usd", "released_at", "rate", "amount_vnd")
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # Upper limit on the files of one micro-batch, so that a long backlog is worked off in steps that each commit.
 BATCH_BYTES = 100 * 2**30
@@ -15,17 +16,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A reader of files in micro-batches of at most `batch_bytes`; with None, each batch takes all there is."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The table as a stream of its files, read where they lie."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = file_stream(spark, batch_bytes).schema(read_table(spark, data_dir, name).schema)
     # A file stream takes a folder or a pattern; the braces make a pattern that also matches a single file.
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """The CSV files that land in a folder, as a stream with the columns of the table `txn_files`."""
     # By default Spark would pass over a file that is dated a week before the newest one.
-    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="3650d")
+    reader = file_stream(spark).option("maxFileAge", "3650d")
     return reader.text(inbox, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),

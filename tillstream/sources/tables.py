@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import STORE_CSV, Csv, Parquet, no_rows
-from tillstream.sources.inputs import BATCH_BYTES
+from tillstream.sources.inputs import BATCH_BYTES, file_stream
 from tillstream.sources.scratch import cached
 
 
@@ -59,10 +59,7 @@ class AppendTable(_Table):
 
     def stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         """The rows there are and those still to come, in micro-batches of at most `batch_bytes`."""
-        reader = self.spark.readStream
-        if batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return self.files.load(reader, (self.folder / "batch=*").path)
+        return self.files.load(file_stream(self.spark, batch_bytes), (self.folder / "batch=*").path)
 
     @staticmethod
     def _name(label: str) -> str:
