@@ -80,6 +80,27 @@ def test_an_export_can_be_published_or_backfilled(run, spark, tmp_path, folder):
     assert spark.read.parquet(str(tmp_path / "topic")).count() == 2
 
 
+def test_an_archived_topic_is_scored_with_a_trained_model(run, spark, tmp_path):
+    sales = [
+        {"year": year} | change for year in ("2023", "2024") for change in [{}, {"mcc": "1", "is_fraud": "Yes"}] * 9
+    ]
+    write_csv(tmp_path / "export.csv", HEADER_NAMES, sales)
+    run("train --export @export.csv --model @model --cutoff 2024-01-01")
+    run("publish-export --export @export.csv --topic @topic")
+    run("archive --topic @topic --state @keeper --once")
+    run("score --topic @keeper/archive --model @model --state @scorer --once")
+    scores = spark.read.parquet(str(tmp_path / "scorer" / "scores"))
+    assert rows_of(scores.selectExpr("label", "score > 0.5 AS high")) == [(0, False)] * 18 + [(1, True)] * 18
+
+
+def test_a_file_sent_again_is_ingested_once(run, spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for day in ("monday", "tuesday"):
+        write_csv(tmp_path / "inbox" / day / "a.csv", HEADER_NAMES, [{}, {}])
+        run("ingest-files --inbox @inbox --state @ingest --once")
+    assert spark.read.parquet(str(tmp_path / "ingest" / "landing")).count() == 2
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -72,6 +72,7 @@ def test_a_flaw_anywhere_makes_all_fields_null(spark):
     flawed += [
         r"{'User': '7', 'Zip': '\xa0'}", r"{'User': '7', 'Other': '\xa0'}", r"{'User': '7', 'Zip': '\x, 'a': 'b'}"
     ]
+    flawed += [f"{whole}]}} junk", f"{whole}], 'other': [{{}}", f"{whole}, {{'User': ''}}]}}"]
     assert read(spark, flawed, "readable", *FIELDS) == [(False, *[None] * 15)] * len(flawed)
 
 

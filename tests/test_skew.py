@@ -14,6 +14,7 @@ from tillstream.functions.dates import timestamp
 from tillstream.operators.asof import join_latest, join_next
 from tillstream.operators.ordered import ordered
 from tillstream.operators.skew import BROADCAST_BYTES, Lookup, fits_broadcast, hot_keys
+from tillstream.session import temporary_setting
 
 
 @pytest.fixture
@@ -71,12 +72,10 @@ def test_a_salted_lookup_equals_a_plain_join(spark, lopsided, at_scale, how):
 
 
 def test_the_broadcast_limit_counts_bytes_not_rows(spark):
-    spark.conf.set(BROADCAST_BYTES, "10000")
-    try:
+    with temporary_setting(spark, BROADCAST_BYTES, 10_000):
         assert fits_broadcast(spark.range(10).withColumn("name", F.lit("x")))
         assert not fits_broadcast(spark.range(10).withColumn("name", F.lit("x" * 1000)))
-    finally:
-        spark.conf.unset(BROADCAST_BYTES)
+    assert BROADCAST_BYTES not in spark.conf.getAll
 
 
 @pytest.mark.parametrize("large", [False, True])

@@ -5,6 +5,7 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import DEFAULT_RATE
 from tillstream.jobs import store as store_jobs
 from tillstream.jobs.chain import run_chain
+from tillstream.jobs.training import ModelFolder
+from tillstream.models.risk import fraud_label
 from tillstream.operators.messages import encode
 from tillstream.plans.catalog import queries
 from tillstream.schema import STORE_HEADER
@@ -24,10 +27,11 @@ from tillstream.sources.pages import fetch_page, read_pages
 from tillstream.sources.tables import PaymentStore, payment_snapshot
 from tillstream.sources.topics import open_topic
 from tillstream.streaming import monitors, totals
-from tillstream.streaming.consumers import PrintingReplayJob
-from tillstream.streaming.ingest import PublishJob
+from tillstream.streaming.consumers import ArchiveJob, PrintingReplayJob
+from tillstream.streaming.ingest import IngestOnceJob, PublishJob
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.ledger import LedgeredStorageJob
+from tillstream.streaming.scoring import ScoringJob
 from tillstream.streaming.sessions import SessionJob
 from tillstream.streaming.storage import ConsoleJob, StorageJob
 
@@ -57,6 +61,8 @@ OPTIONS = {
     "pages": {"help": "Parquet file or folder with the fetched rate pages"},
     "target": {"help": "folder to write to"},
     "rate": {"type": Decimal, "help": "VND per USD"},
+    "model": {"help": "folder of one fraud model"},
+    "cutoff": {"type": date.fromisoformat, "help": "first date that is held out of training"},
     "url": {"help": "address of the page that shows the rate"},
     "once": {"action": "store_true", "help": "process what is there and stop, instead of running every 6 seconds"},
     "ledger": {"action": "store_true", "help": "keep an audit trail of the batches"},
@@ -89,6 +95,16 @@ def publish_export(spark: SparkSession, export: str, topic: str, splittable: boo
     open_topic(spark, topic).publish(_label(export), messages)
 
 
+def ingest_files(spark: SparkSession, inbox: str, state: str, once: bool = False) -> None:
+    """Load CSV deliveries into a landing table as they land, skipping those that were sent before."""
+    _follow(IngestOnceJob(Folder(spark, state)), stream_deliveries(spark, inbox), once)
+
+
+def archive(spark: SparkSession, topic: str, state: str, once: bool = False) -> None:
+    """Keep the topic's raw messages in the folder `archive` under the state, which can stand in for the topic."""
+    _follow(ArchiveJob(Folder(spark, state)), open_topic(spark, topic).stream(), once)
+
+
 def fetch_rate(spark: SparkSession, url: str, pages: str) -> None:
     """Fetch the rate page once and add it to the table of pages."""
     fetch_page(url, Folder(spark, pages))
@@ -195,6 +211,22 @@ def show(spark: SparkSession, table: str, state: str, target: str | None = None)
     _deliver(LIVE_TABLES[table](Folder(spark, state)).result(), target)
 
 
+def train(spark: SparkSession, export: str, model: str, cutoff: date, splittable: bool = False) -> None:
+    """Fit the fraud model on an export's records before a date, and print its quality on those from then on."""
+    records = read_csv(spark, export, multiline=not splittable).withColumn("record_id", F.monotonically_increasing_id())
+    home = ModelFolder(Folder(spark, model))
+    home.backtest(records, fraud_label(), cutoff)
+    home.quality.read().show()
+
+
+def score(
+    spark: SparkSession, topic: str, model: str, state: str, starting: str = "latest", once: bool = False
+) -> None:
+    """Score the topic's transactions for fraud with a model that train has saved."""
+    job = ScoringJob(Folder(spark, state), ModelFolder(Folder(spark, model)).load())
+    _follow(job, open_topic(spark, topic, starting).stream(), once)
+
+
 def query(spark: SparkSession, name: str, data: str, target: str | None = None) -> None:
     """Run a named query on the input tables; print its first rows, or write all of it as Parquet."""
     _deliver(queries()[name](spark, data), target)
@@ -214,8 +246,9 @@ def _deliver(result: DataFrame, target: str | None) -> None:
 
 
 COMMANDS: list[Callable] = [
-    *(publish_files, publish_export, fetch_rate, replay, console, store_payments, release, backfill, adopt),
-    *(snapshot, report, refresh, compact, chain, watch, show, query, catalog),
+    *(publish_files, publish_export, ingest_files, archive, fetch_rate, replay, console),
+    *(store_payments, release, backfill, adopt, snapshot, report, refresh, compact, chain),
+    *(watch, show, train, score, query, catalog),
 ]
 
 

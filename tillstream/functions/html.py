@@ -34,16 +34,20 @@ _TAG = rf"</?[A-Za-z][^\s/>]*+{_REST_OF_TAG}>?+"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))|<[!?][^>]*+>?"
 _RAW_TEXT = "|".join(rf"(?i:<{name}[\s/>].*?(?:</{name}(?:[\s/][^>]*+)?>|\z))" for name in _RAW_TEXT_ELEMENTS)
 _UNSEEN = f"{_COMMENT}|{_RAW_TEXT}"
-_PLAIN_SPAN = rf"\A{_TAG}([^<]*+)</(?i:span)>"
+_PLAIN_SPAN = rf"{_TAG}([^<]*+)</(?i:span)>"
 
 
 def from_first_span(html: Column, css_class: str) -> Column:
-    """The page from its first `span` of that class onwards; '' if there is none outside comments and scripts."""
+    """The page from its first `span` of that class onwards; '' if there is none outside comments and scripts.
+
+    If the span holds nothing but text, the rest of the page has no bearing on it and is left off.
+    """
     name = re.escape(css_class)
     classes = rf"""(?:"(?:[^"]*\s)?{name}[\s"]|'(?:[^']*\s)?{name}[\s']|{name}[\s>])"""
     other_attributes = rf"(?:[\s/]*+(?!(?i:class)[\s/>=]){_ATTRIBUTE})*+[\s/]*+"
     span = rf"<(?i:span)[\s/](?={other_attributes}(?i:class)\s*+=\s*+{classes}){_REST_OF_TAG}>"
-    return F.regexp_extract(html, rf"(?s)\A(?:[^<]++|{_UNSEEN}|(?!{span})(?:{_TAG}|<))*+(.*)", 1)
+    before = rf"(?:[^<]++|{_UNSEEN}|(?!{span})(?:{_TAG}|<))*+"
+    return F.regexp_extract(html, rf"(?s)\A{before}({_PLAIN_SPAN}|.*)", 1)
 
 
 def span_text(fragment: Column) -> Column:
@@ -52,7 +56,8 @@ def span_text(fragment: Column) -> Column:
     nothing_open = F.array().cast("array<string>")
     start = F.struct(nothing_open.alias("open"), F.lit("").alias("text"), F.lit(False).alias("ended"))
     nested = F.aggregate(tokens, start, _read_token)["text"]
-    return F.when(fragment.rlike(_PLAIN_SPAN), F.regexp_extract(fragment, _PLAIN_SPAN, 1)).otherwise(nested)
+    plain = rf"\A{_PLAIN_SPAN}"
+    return F.when(fragment.rlike(plain), F.regexp_extract(fragment, plain, 1)).otherwise(nested)
 
 
 def _read_token(state: Column, token: Column) -> Column:

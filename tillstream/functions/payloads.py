@@ -11,9 +11,10 @@ from tillstream.schema import HEADER_NAMES, text_schema
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _FIELD_KEY = rf"""["'](?:{"|".join(map(re.escape, HEADER_NAMES.values()))})["']\s*+:\s*+"""
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Steps over whole strings up to the next field whose value is a bare number.
 _NEXT_BARE_NUMBER = rf"""(?s)\G((?:(?!{_FIELD_KEY}[-0-9])(?:{_STRING})|[^"']++)*+{_FIELD_KEY})({_JSON_NUMBER})"""
 
-_ENVELOPE = f"objects array<struct<{text_schema(HEADER_NAMES.values())}>>, closed boolean, flaw string"
+_ENVELOPE = f"objects array<struct<{text_schema(HEADER_NAMES.values())}>>, flaw string"
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
@@ -45,19 +46,24 @@ def usual_values(text: Column) -> Column:
 def parse_envelope(text: Column) -> Column:
     """Parse a payload's text; `sole_object` takes the transaction out of the result.
 
-    `from_json` stops after the first value and would overlook whatever follows it. Inside an envelope, the
-    parser has to get through the whole payload to reach `closed`.
+    `from_json` stops after the first value and would overlook whatever follows it. The payload is therefore put
+    in a list before an object with its own digest, which the parser reaches only by getting through all of it.
     """
     # The parser would also reprint a bare 12.50 as 12.5. Quoted, a number keeps its text.
     quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
-    text = F.when(text.rlike(r":\s*+(?:-|[0-9]++[.eE])"), quoted).otherwise(text)
-    return F.from_json(F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')), _ENVELOPE, _JSON_OPTIONS)
+    body = F.when(text.rlike(r":\s*+(?:-|[0-9]++[.eE])"), quoted).otherwise(text)
+    envelope = F.concat(F.lit('{"objects":['), body, F.lit(',{"User":"'), _digest(text), F.lit('"}]}'))
+    return F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS)
 
 
-def sole_object(envelope: Column) -> Column:
-    """The fields by header name; null unless the payload held exactly one flawless object."""
+def sole_object(envelope: Column, text: Column) -> Column:
+    """The fields by header name; null unless the payload's text held exactly one flawless object."""
     objects = envelope["objects"]
-    return F.when(envelope["flaw"].isNull() & envelope["closed"] & (F.size(objects) == 1), F.get(objects, 0))
+    return F.when(envelope["flaw"].isNull() & (F.get(objects, 1)["User"] == _digest(text)), F.get(objects, 0))
+
+
+def _digest(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
 
 
 def repair_dict_text(text: Column) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import epoch_micros
 from tillstream.operators.ordered import Ordered, ordered
-from tillstream.operators.skew import broadcast_limit, fits_one_task, hot_keys, row_bytes
+from tillstream.operators.skew import broadcast_limit, hot_key_rows, hot_keys, row_bytes
 from tillstream.sources.scratch import materialize
 
 _BEFORE_ALL, _AFTER_ALL = -(2**62), 2**62
+# A row is compared with every span in its bucket, so from this many on, sorting is the cheaper way.
 _CROWDED_BUCKET = 200
 
 
@@ -53,8 +54,11 @@ def _spans(entries: DataFrame, count: int) -> DataFrame:
     """Each entry with its `_stop`, and an empty one for the time before the first."""
     prelude = entries.sparkSession.range(1, numPartitions=1).select(F.lit(_BEFORE_ALL).alias("_start"))
     starts = entries.unionByName(prelude, allowMissingColumns=True)
-    in_order = (Ordered if fits_one_task(entries, count) else ordered)(starts, [], ["_start"])
-    return in_order.reversed().previous("_stop", F.col("_start")).rows().fillna({"_stop": _AFTER_ALL})
+    # The entries are counted already, so a short timeline needs no sample to show that one window will do.
+    arrange = Ordered if count < hot_key_rows(entries) else ordered
+    return arrange(starts, [], ["_start"]).reversed().previous(
+        "_stop", F.col("_start")
+    ).rows().fillna({"_stop": _AFTER_ALL})
 
 
 def _bucketing(count: int, lower_quartile: int, upper_quartile: int) -> Callable[[str], Column]:

@@ -24,11 +24,11 @@ def _opened(files: DataFrame) -> DataFrame:
     ).drop("content", "records")
 
 
-def _one_row_per_record(opened: DataFrame, names: Column) -> DataFrame:
+def _one_row_per_record(files: DataFrame, names: Column) -> DataFrame:
     """Give each record its `cells`, and the `positions` of the `names` among them, found once per file."""
-    bound = opened.withColumns({"names": names, "positions": last_positions(F.col("header"), names)})
-    records = bound.withColumn("record", F.explode("body"))
-    return computed_once(records, cells=split_cells(F.col("record"))).drop("header", "body", "record")
+    bound = _opened(files).withColumns({"names": names, "positions": last_positions(F.col("header"), names)})
+    lines = bound.withColumn("record", F.explode("body"))
+    return computed_once(lines, cells=split_cells(F.col("record"))).drop("header", "body", "record")
 
 
 def records(files: DataFrame) -> DataFrame:
@@ -36,14 +36,14 @@ def records(files: DataFrame) -> DataFrame:
 
     An empty cell is ''. A cell that the record or the header lacks is null.
     """
-    rows = _one_row_per_record(_opened(files), _titles(FIELDS))
+    rows = _one_row_per_record(files, _titles(FIELDS))
     fields = {field: F.get("cells", F.get("positions", index)) for index, field in enumerate(FIELDS)}
     return rows.withColumns(fields).drop("names", "positions", "cells")
 
 
 def to_messages(files: DataFrame) -> DataFrame:
     """One message per record: a JSON object keyed by its file's header, which arrives when the file did."""
-    rows = _one_row_per_record(_opened(files), F.array_distinct("header"))
+    rows = _one_row_per_record(files, F.array_distinct("header"))
     by_name = F.map_from_arrays("names", F.transform("positions", lambda position: F.get("cells", position)))
     return rows.select(F.col("received_at").alias("arrived_at"), F.to_json(by_name).cast("binary").alias("payload"))
 

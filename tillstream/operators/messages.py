@@ -21,13 +21,12 @@ def _parsing_steps() -> list[dict[str, Column]]:
     text = F.col("text")
     is_usual = F.col("lines") != text
     by_place = F.struct(*(F.get("values", place).alias(header) for place, header in enumerate(HEADER_NAMES.values())))
+    by_name = payloads.sole_object(F.col("envelope"), text)
+    envelope = F.when(~is_usual, payloads.parse_envelope(text))
     return [
         {"lines": payloads.usual_values(text)},
-        {
-            "values": F.when(is_usual, F.split("lines", "\n")),
-            "envelope": F.when(~is_usual, payloads.parse_envelope(text)),
-        },
-        {"transaction": F.when(F.isnotnull("values"), by_place).otherwise(payloads.sole_object(F.col("envelope")))},
+        {"values": F.when(is_usual, F.split("lines", "\n")), "envelope": envelope},
+        {"transaction": F.when(F.isnotnull("values"), by_place).otherwise(by_name)},
     ]
 
 

@@ -12,6 +12,7 @@ from tillstream.sources.scratch import materialize
 
 # 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 _REGISTER_BITS = 14
+_SKETCH_SHARDS = 512
 # A double tells apart all amounts with two decimals below this size.
 _EXACT_IN_A_DOUBLE = 1e13
 
@@ -65,11 +66,28 @@ def heavy_merchants(txns: DataFrame, share: float = 0.005) -> DataFrame:
     """Per year: every merchant with at least `share` of the records, and none with less than half of that.
 
     A frequent-items sketch with 20 / `share` counters is off by less than a quarter of `share`, in any order of
-    the records. Merchants are therefore reported from three quarters of `share` on.
+    the records. Merchants are therefore reported from three quarters of `share` on. The tasks' sketches are merged
+    in two steps, since there are too few years to share that work.
     """
-    named = having(txns.where(known("merchant_name")), "txn_date")
-    frequent = F.call_function("approx_top_k", F.col("merchant_name"), F.lit(int(2 / share)), F.lit(int(20 / share)))
-    years = named.groupBy(F.year("txn_date").alias("year")).agg(F.count("*").alias("year_count"), frequent.alias("top"))
+    counters = F.lit(int(20 / share))
+    shards = (
+        having(txns.where(known("merchant_name")), "txn_date")
+        .select(F.year("txn_date").alias("year"), "merchant_name")
+        .withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
+        .groupBy("year", "shard")
+        .agg(
+            F.count("*").alias("records"),
+            F.call_function("approx_top_k_accumulate", F.col("merchant_name"), counters).alias("sketch"),
+        )
+    )
+    years = (
+        shards.groupBy("year")
+        .agg(
+            F.sum("records").alias("year_count"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        )
+        .withColumn("top", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share))))
+    )
     candidates = years.select("year", "year_count", F.inline("top").alias("merchant_name", "count_estimate"))
     heavy = candidates.where(F.col("count_estimate") >= F.col("year_count") * share * 0.75)
     return heavy.select("year", "merchant_name", "year_count", "count_estimate")

@@ -9,24 +9,22 @@ from tillstream.sources.scratch import materialize
 # Session settings: from how many rows on a key is hot, and how many bytes may be broadcast.
 HOT_KEY_ROWS = "spark.tillstream.hotKeyRows"
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 64 * 2**20}
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # A key outside the largest thousand holds under 0.1% of the rows, and is processed whole like any other.
 _MOST_HOT_KEYS = 1000
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "50000"))
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
-def fits_one_task(rows: DataFrame, count: int) -> bool:
-    """Whether a table that was counted has too few rows for any key to be hot."""
-    return count < _setting(rows, HOT_KEY_ROWS)
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_keys(keys: DataFrame, threshold: int | None = None) -> Column | None:
@@ -34,7 +32,7 @@ def hot_keys(keys: DataFrame, threshold: int | None = None) -> Column | None:
 
     The keys are found in a sample. That only steers how work is spread, never what is computed.
     """
-    threshold = threshold or _setting(keys, HOT_KEY_ROWS)
+    threshold = threshold or hot_key_rows(keys)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     digest = F.xxhash64(F.lit(0), *keys.columns)
     counts = keys.sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
@@ -51,16 +49,14 @@ def row_bytes(rows: DataFrame) -> Column:
     return size
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    return _setting(rows, BROADCAST_BYTES)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are within the limit."""
     return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Column | None, how="inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Column | None, how: str = "inner"
+) -> DataFrame:
     """An inner or left join by shuffle that spreads the rows of hot keys over all tasks.
 
     Only the lookup rows of those keys are copied. A row's salt is the number of the task that reads it, so even

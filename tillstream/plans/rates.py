@@ -20,7 +20,8 @@ def _topic_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export_at_book_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = typed(accepted(read_table(spark, data_dir, "card_txns")), "txn_ts")
-    return gate_on_rate(rates.with_book_rate(payments, read_table(spark, data_dir, "usd_vnd_rates")))
+    timed = payments.select("record_id", "txn_ts", "amount_usd")
+    return gate_on_rate(rates.with_book_rate(timed, read_table(spark, data_dir, "usd_vnd_rates")))
 
 
 def rate_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT coalesce(COLUMNS(* EXCLUDE record_id), '') FROM card_txns
+SELECT file_id, ${fields} FROM v_records

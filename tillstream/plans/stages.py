@@ -1,4 +1,4 @@
-"""The stages between the export and the store, one at a time, for seeing what each does to the data."""
+"""The stages between the CSV files and the store, one at a time, for seeing what each does to the data."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,8 @@ from tillstream.functions import rules
 from tillstream.functions.money import bare_amount
 from tillstream.functions.payloads import payload_text
 from tillstream.jobs.store import backfill
-from tillstream.operators import messages, payments
+from tillstream.operators import deliveries, messages, payments
 from tillstream.schema import FIELDS, MESSAGE_ID
-from tillstream.sources.formats import EXPORT_CSV, read_csv
 from tillstream.sources.inputs import read_table, split_into_loads
 from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.tables import PaymentStore
@@ -17,10 +16,8 @@ from tillstream.sources.topics import FolderTopic
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export read from headered CSV files: all 15 fields as text, with '' for an empty cell."""
-    path = (scratch_folder(spark) / "export").path
-    EXPORT_CSV.write(read_table(spark, data_dir, "card_txns"), path)
-    return read_csv(spark, path)
+    """The records of the delivered CSV files: all 15 fields as text, with '' for an empty cell."""
+    return deliveries.records(read_table(spark, data_dir, "txn_files")).select("file_id", *FIELDS)
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """A Spark session with the defaults that suit these jobs. The library also runs on any other session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -13,3 +16,17 @@ DEFAULTS = {
 def build_session(name: str = "tillstream", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, the sizing and the time zone are left to `spark-submit`."""
     return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the length of a block, and leave it exactly as it was."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

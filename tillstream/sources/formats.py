@@ -59,7 +59,6 @@ class Csv:
 
 
 STORE_CSV = Csv(STORE_HEADER)
-EXPORT_CSV = Csv(HEADER_NAMES)
 
 
 def read_csv(

@@ -20,6 +20,7 @@ from tillstream.operators.payments import accepted, classify, having
 from tillstream.operators.sketches import card_sketch
 from tillstream.operators.statistics import PERIOD
 from tillstream.schema import CARD, MESSAGE_ID, MESSAGE_ID_SCHEMA
+from tillstream.session import temporary_setting
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
 from tillstream.sources.scratch import cached
@@ -61,12 +62,8 @@ class _LiveTotals(StreamJob):
     def _launch(self, source: DataFrame, **trigger) -> StreamingQuery:
         # A query copies this setting when it starts, and has no option of its own for it.
         setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, min(int(usual), self.state_partitions))
-        try:
+        with temporary_setting(self.spark, setting, min(int(self.spark.conf.get(setting)), self.state_partitions)):
             return super()._launch(source, **trigger)
-        finally:
-            self.spark.conf.set(setting, usual)
 
 
 class DailyTotalsJob(_LiveTotals):
