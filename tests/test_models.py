@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, after, ask, export, frame, made_at, payload, rows_of, stored, topic
+from tillstream.functions.dates import txn_date
 from tillstream.jobs.training import ModelFolder
 from tillstream.models import anomalies, segments
 from tillstream.models.forecast import forecast
@@ -51,6 +52,16 @@ def test_risk_models_on_the_later_period(spark, data_root, folder, label, truth,
     assert home.quality.read().first().roc_area == pytest.approx(roc_area(scored), abs=1e-3)
 
 
+def test_the_labels_of_the_later_period_change_no_score(spark, data_root, folder):
+    txns = read_table(spark, str(data_root / "sf0.001"), "card_txns")
+    swapped = F.when(txn_date() >= learning.BACKTEST_FROM, 1 - fraud_label()).otherwise(fraud_label())
+    first, second = (
+        rows_of(ModelFolder(folder / name).backtest(txns, label, learning.BACKTEST_FROM))
+        for name, label in {"true": fraud_label(), "swapped": swapped}.items()
+    )
+    assert first == [(record_id, 1 - label, score) for record_id, label, score in second]
+
+
 def test_live_scores_separate_fraud(spark, data_root):
     data_dir = data_root / "sf0.01"
     scored = table_of(learning.stream_fraud_scoring(spark, str(data_dir)))

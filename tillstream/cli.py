@@ -29,7 +29,7 @@ from tillstream.sources.topics import open_topic
 from tillstream.streaming import monitors, totals
 from tillstream.streaming.consumers import ArchiveJob, PrintingReplayJob
 from tillstream.streaming.ingest import IngestOnceJob, PublishJob
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import BATCH_SECONDS, StreamJob
 from tillstream.streaming.ledger import LedgeredStorageJob
 from tillstream.streaming.scoring import ScoringJob
 from tillstream.streaming.sessions import SessionJob
@@ -65,6 +65,7 @@ OPTIONS = {
     "cutoff": {"type": date.fromisoformat, "help": "first date that is held out of training"},
     "url": {"help": "address of the page that shows the rate"},
     "once": {"action": "store_true", "help": "process what is there and stop, instead of running every 6 seconds"},
+    "seconds": {"type": float, "help": "time between batches"},
     "ledger": {"action": "store_true", "help": "keep an audit trail of the batches"},
     "table": {"choices": list(LIVE_TABLES), "help": "the live table"},
     "name": {"choices": list(queries()), "metavar": "NAME", "help": "a query that the command 'catalog' lists"},
@@ -77,11 +78,11 @@ def _label(path: str) -> str:
     return f"file-{uuid.uuid5(uuid.NAMESPACE_URL, path)}"
 
 
-def _follow(job: StreamJob, source: DataFrame, once: bool) -> None:
+def _follow(job: StreamJob, source: DataFrame, once: bool, seconds: float = BATCH_SECONDS) -> None:
     if once:
         job.drain(source)
     else:
-        job.start(source).awaitTermination()
+        job.start(source, seconds).awaitTermination()
 
 
 def publish_files(spark: SparkSession, inbox: str, topic: str, state: str, once: bool = False) -> None:
@@ -200,10 +201,16 @@ def chain(spark: SparkSession, inbox: str, pages: str, state: str) -> None:
 
 
 def watch(
-    spark: SparkSession, table: str, topic: str, state: str, starting: str = "earliest", once: bool = False
+    spark: SparkSession,
+    table: str,
+    topic: str,
+    state: str,
+    starting: str = "earliest",
+    seconds: float = BATCH_SECONDS,
+    once: bool = False,
 ) -> None:
     """Keep one of the live tables up to date from the topic."""
-    _follow(LIVE_TABLES[table](Folder(spark, state)), open_topic(spark, topic, starting).stream(), once)
+    _follow(LIVE_TABLES[table](Folder(spark, state)), open_topic(spark, topic, starting).stream(), once, seconds)
 
 
 def show(spark: SparkSession, table: str, state: str, target: str | None = None) -> None:

@@ -36,6 +36,8 @@ _BASELINE = "baseline"
 _PRIOR_STRENGTH = {"common": 3.0, "merchant": 3.0, "card": 10.0}
 # The regression's vocabulary goes to every executor. It has at most 2^18 facts, and none longer than this.
 _LONGEST_COMMON_FACT = 200
+# Weights are rounded, so that the order in which tasks add up their sums leaves no trace in the scores.
+_DECIMALS = 5
 _SCORE_BINS = 10_000
 
 
@@ -117,8 +119,8 @@ def _regress(examples: DataFrame) -> tuple[float, DataFrame]:
     fitted = regression.fit(encoder.transform(cells))
 
     kinds, values = zip(*(fact.split("=", 1) for fact in [*encoder.vocabulary, f"{_BASELINE}="]))
-    table = pa.table({"kind": kinds, "value": values, "weight": [*fitted.coefficients.toArray(), fitted.intercept]})
-    return fitted.intercept, spark.createDataFrame(table)
+    weights = [round(float(weight), _DECIMALS) for weight in [*fitted.coefficients.toArray(), fitted.intercept]]
+    return weights[-1], spark.createDataFrame(pa.table({"kind": kinds, "value": values, "weight": weights}))
 
 
 def _effects(scored: DataFrame, kind: str) -> DataFrame:
@@ -128,7 +130,7 @@ def _effects(scored: DataFrame, kind: str) -> DataFrame:
     def excess(observed: Column, expected: Column) -> Column:
         return F.ln((F.sum(observed) + prior) / (F.sum(expected) + prior))
 
-    weight = excess(label, score) - excess(1 - label, 1 - score)
+    weight = F.round(excess(label, score) - excess(1 - label, 1 - score), _DECIMALS)
     return scored.withColumns(_fact_of(kind)).groupBy(_FACT).agg(weight.alias("weight"))
 
 

@@ -17,6 +17,8 @@ from tillstream.schema import CARD
 from tillstream.sources.scratch import materialize
 
 _IN_TIME = ["txn_ts", "record_id"]
+# Longer stretches copy fewer uses across their ends; shorter ones let fewer pass as busy.
+_WINDOWS_PER_STRETCH = 8
 
 
 def _card_uses(txns: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def velocity_alerts(txns: DataFrame, minutes: int = 30, min_uses: int = 5) -> Da
     count finds the few stretches with enough uses, and only those are looked at minute by minute.
     """
     minute, stretch = F.col("minute"), [*CARD, "stretch"]
-    own_stretch, last_stretch = (F.floor((minute + reach) / (8 * (minutes + 1))) for reach in (0, minutes))
+    length = _WINDOWS_PER_STRETCH * (minutes + 1)
+    own_stretch, last_stretch = (F.floor((minute + reach) / length) for reach in (0, minutes))
     uses = (
         _card_uses(txns)
         .select("record_id", *CARD, "txn_ts", "merchant_name", "amount", epoch_minutes("txn_ts").alias("minute"))

@@ -10,7 +10,7 @@ from tillstream.functions.text import city_name, known, merchant_key
 from tillstream.operators.ordered import Ordered, ordered
 from tillstream.operators.payments import computed_once, having
 from tillstream.operators.skew import Lookup
-from tillstream.operators.statistics import added_up, count_and_value
+from tillstream.operators.statistics import added_up, count_and_value, daily, roll_up
 from tillstream.sources.scratch import materialize
 
 OUTLET = ["merchant_name", "merchant_city"]
@@ -23,6 +23,12 @@ def _by_value(totals: DataFrame, keys: list[str]) -> Ordered:
     return ordered(rows, keys, ["falling", "merchant_name"]).numbered("merchant_rank")
 
 
+def period_totals(payments: DataFrame) -> DataFrame:
+    """Each merchant's count and value by day, month and year."""
+    merchant = ("merchant_name",)
+    return roll_up(daily(payments.where(known(*merchant)), by=merchant), by=merchant)
+
+
 def top_by_month(payments: DataFrame, top: int = 10) -> DataFrame:
     """Each month's most valuable merchants, with the rank they had among all merchants the month before."""
     dated = having(payments.where(known("merchant_name")), "txn_date")

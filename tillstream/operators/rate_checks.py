@@ -47,6 +47,7 @@ def daily_summary(fetches: DataFrame) -> DataFrame:
         F.max("rate").alias("high_rate"),
     )
     every_day = fill_calendar(days, "rate_date").fillna(0, ["fetch_count", "failed_count"])
+    # There is a row per day here, however many fetches there were.
     so_far = Window.orderBy("rate_date")
     return every_day.withColumn("carried_rate", F.last("close_rate", ignorenulls=True).over(so_far))
 

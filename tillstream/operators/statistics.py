@@ -26,15 +26,16 @@ def added_up() -> list[Column]:
     return [F.sum("txn_count").alias("txn_count"), total("total_vnd").alias("total_vnd")]
 
 
-def daily(payments: DataFrame, *more: Column) -> DataFrame:
+def daily(payments: DataFrame, *more: Column, by: tuple[str, ...] = ()) -> DataFrame:
     """Count, value and further aggregates per day as written: February 30 has its row, as has an unreadable day."""
-    return payments.groupBy(period_keys(*PERIOD)).agg(*count_and_value(), *more)
+    return payments.groupBy(*by, *period_keys(*PERIOD)).agg(*count_and_value(), *more)
 
 
-def roll_up(days: DataFrame, *more: Column) -> DataFrame:
+def roll_up(days: DataFrame, *more: Column, by: tuple[str, ...] = ()) -> DataFrame:
     """Daily figures with their months and years in one table. `level` tells a subtotal from an unreadable period."""
     level = F.when(F.grouping("day") == 0, "day").when(F.grouping("month") == 0, "month").otherwise("year")
-    report = days.groupingSets([PERIOD, PERIOD[:2], PERIOD[:1]], *PERIOD).agg(level.alias("level"), *added_up(), *more)
+    levels = days.groupingSets([[*by, *PERIOD[:depth]] for depth in (3, 2, 1)], *by, *PERIOD)
+    report = levels.agg(level.alias("level"), *added_up(), *more)
     return report.select("level", *report.drop("level").columns)
 
 

@@ -44,6 +44,11 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.payment_quantiles(_stored_payments(spark, data_dir))
 
 
+def merchant_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day, month and year report for each merchant, for the dashboard to drill into."""
+    return merchants.period_totals(_stored_payments(spark, data_dir))
+
+
 def top_merchants_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten most valuable merchants, and their rank the month before."""
     return merchants.top_by_month(_stored_payments(spark, data_dir))

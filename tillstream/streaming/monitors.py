@@ -18,6 +18,7 @@ from tillstream.functions.text import known
 from tillstream.operators import activity
 from tillstream.operators.messages import parse
 from tillstream.operators.payments import typed
+from tillstream.operators.skew import Lookup
 from tillstream.schema import CARD, MESSAGE_ID, MESSAGE_ID_SCHEMA, text_schema
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
@@ -131,8 +132,11 @@ class PostFraudMonitor(Monitor):
         return range(min(watched.start, paid.start), max(watched.stop, paid.stop))
 
     def find(self, span: range) -> DataFrame:
-        frauds = self.watch_list.read(_widened(span, back=self.within))
-        return activity.use_after_fraud(self.payments.read(span), frauds, self.within)
+        payments = self.payments.read(span)
+        # The watch list covers weeks and a live batch seconds, so only the frauds of its cards are shuffled.
+        cards = Lookup(payments.select(CARD).distinct(), CARD)
+        frauds = cards.attach(self.watch_list.read(_widened(span, back=self.within)))
+        return activity.use_after_fraud(payments, frauds, self.within)
 
 
 class MerchantErrorMonitor(Monitor):
