@@ -20,6 +20,7 @@ from tillstream.streaming.totals import RefreshJob
 
 FIRST_PUBLICATION = datetime(2020, 1, 1)
 RESTATED_QUARTER = (date(2023, 1, 1), date(2023, 3, 31))
+_FEWEST_APPENDS = 32
 
 
 def _as_csv_store(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -86,7 +87,7 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of the typed table and its quarantine, compacted from the store's many CSV files."""
     folder, rows = scratch_folder(spark), read_table(spark, data_dir, "stored_payments")
     compact = CompactStore(folder / "compact")
-    compact.rebuild(_as_csv_store(rows.repartition(4 * shuffle_width(rows)), folder / "store"))
+    compact.rebuild(_as_csv_store(rows.repartition(max(shuffle_width(rows), _FEWEST_APPENDS)), folder / "store"))
     return compact.inventory()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import STORE_CSV, Csv, Parquet, no_rows
 from tillstream.sources.inputs import BATCH_BYTES, file_stream
-from tillstream.sources.scratch import cached
+from tillstream.sources.scratch import materialize, scratch_scope
 
 
 class _Table:
@@ -134,7 +134,8 @@ class PartitionedTable(_Table):
 
     def merge(self, label: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `changes` fall in by `combine(their stored rows, changes)`."""
-        with cached(changes):
+        with scratch_scope(self.spark):
+            changes = materialize(changes)
             touched = self.partitions_of(changes)
             if touched:
                 self.replace_partitions(label, combine(self.read(touched), changes))
