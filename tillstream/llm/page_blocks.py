@@ -13,7 +13,9 @@ _BLOCKS = HEADINGS | set(
     footer form header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _ENDED_BY_NEXT = {"dd", "dt", "li", "td", "th"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "menu", "nav"}
 
