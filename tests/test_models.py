@@ -96,6 +96,25 @@ def test_scores_ignore_labels_and_reasons_name_the_strongest_facts(spark, night_
     assert found[0][1] == "hour=3" and found[0][2] > found[2][2] > 1
 
 
+def test_the_length_of_a_fact_does_not_change_its_weight(spark):
+    frauds = [{"merchant_state": state, "is_fraud": "Yes"} for state in ("A", "B" * 5000)]
+    model = RiskModel.fit(export(spark, [{}] * 40 + frauds * 10).withColumn("label", fraud_label()))
+    short, long = rows_of(model.score(export(spark, frauds)), "score")
+    assert short == long > (0.5,)
+
+
+def test_facts_beyond_the_regression_are_weighed_too(spark, night_frauds):
+    weights = RiskModel.fit(night_frauds, regressed_facts=4).tiers["common"].table
+    assert weights.where("weight IS NULL").isEmpty()
+    assert weights.where("kind = 'hour' AND value = '3'").first().weight > 1
+
+
+def test_a_rare_value_is_never_taken_for_a_common_one(spark):
+    common = [{"mcc": f"common {n}"} for n in range(1000)] * 2
+    scored = anomalies.surprise(export(spark, [{"mcc": f"rare {n}"} for n in range(500)] + common))
+    assert [count for _, count in rows_of(scored.groupBy("score").count())] == [2000, 500]
+
+
 def test_a_restarted_scorer_keeps_its_model(spark, folder, night_frauds):
     source = FolderTopic(folder / "topic")
     for offset, training in enumerate([night_frauds, night_frauds.withColumn("label", 1 - F.col("label"))]):
@@ -174,3 +193,13 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_the_future(spark):
         for day in range(7)
     ]
     assert rows_of(days.drop("actual_vnd")) == expected
+
+
+@pytest.mark.parametrize(("quiet_days", "busy_days"), [(280, 120), (60, 350)])
+def test_the_forecast_follows_twentyfold_growth_but_not_one_absurd_amount(spark, quiet_days, busy_days):
+    ages = [age for age in range(1, quiet_days + busy_days + 1) for _ in range(20 if age <= busy_days else 1)]
+    past = [made_at(after(days=-age)) for age in ages]
+    past[0] |= {"amount_vnd": "1e12"}
+    days = table_of(forecast(having(stored(spark, past), "vnd"), NOON.date()))
+    assert days.forecast_count.mean() == pytest.approx(20, rel=0.25)
+    assert days.forecast_vnd.mean() == pytest.approx(2000, rel=0.25)

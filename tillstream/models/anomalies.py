@@ -1,6 +1,6 @@
 """How unusual a transaction is for its cardholder, learned without labels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import rules
@@ -12,8 +12,6 @@ from tillstream.operators.skew import Lookup
 from tillstream.sources.scratch import materialize
 
 _HABITS = ["amount", "hour", "channel", "mcc", "state"]
-# Values are hashed into this many slots per habit, which bounds a user's profile whatever the fields contain.
-_SLOTS = 4096
 # How many transactions' worth of everybody's behaviour each user starts out with.
 _PRIOR_STRENGTH = 20.0
 
@@ -25,24 +23,20 @@ def surprise(txns: DataFrame) -> DataFrame:
     smoothed towards the share among all users, so that a short history makes nothing look rare by itself.
     """
     values = fact_values()
-    slots = (F.pmod(F.xxhash64(values[habit]), F.lit(_SLOTS)) + n * _SLOTS for n, habit in enumerate(_HABITS))
     rows = having(txns.where(known("user_id")), "txn_ts", "amount_usd").where(rules.positive_amount())
-    purchases = materialize(rows.select("record_id", "user_id", F.array(*slots).cast("array<int>").alias("slots")))
-
-    habits = materialize(purchases.withColumn("slot", F.explode("slots")).groupBy("user_id", "slot").count())
-    count = F.col("count")
-    shares = habits.groupBy("slot").agg((F.sum(count) / max(purchases.count(), 1)).alias("share"))
-    own_purchases = F.sum(count).over(Window.partitionBy("user_id")) / len(_HABITS)
-    probability = (count - 1 + _PRIOR_STRENGTH * F.col("share")) / (own_purchases - 1 + _PRIOR_STRENGTH)
-    # There is one share per slot, which bounds this broadcast.
-    profiles = (
-        habits.join(F.broadcast(shares), "slot")
-        .withColumn("surprise", -F.ln(probability))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "surprise"))).alias("profile"))
-    )
-    score = sum(F.col("profile")[F.col("slots")[n]] for n in range(len(_HABITS)))
-    return Lookup(profiles, ["user_id"]).attach(purchases).select("record_id", score.alias("score"))
+    # Inside a struct, a missing value is a value like any other.
+    habits = (F.struct(F.lit(n).alias("kind"), values[habit].alias("value")) for n, habit in enumerate(_HABITS))
+    purchases = materialize(rows.select("record_id", "user_id", F.array(*habits).alias("habits")))
+    shown = purchases.select("record_id", "user_id", F.explode("habits").alias("habit"))
+
+    counts, count = materialize(shown.groupBy("user_id", "habit").count()), F.col("count")
+    shares = Lookup(counts.groupBy("habit").agg((F.sum(count) / max(purchases.count(), 1)).alias("share")), ["habit"])
+    users = Lookup(counts.groupBy("user_id").agg((F.sum(count) / len(_HABITS)).alias("purchases")), ["user_id"])
+    probability = (count - 1 + _PRIOR_STRENGTH * F.col("share")) / (F.col("purchases") - 1 + _PRIOR_STRENGTH)
+    # Decimals add up to the same in any order, so equal purchases score equally.
+    term = (-F.ln(probability)).cast("decimal(16,12)").alias("term")
+    terms = Lookup(users.attach(shares.attach(counts)).select("user_id", "habit", term), ["user_id", "habit"])
+    return terms.attach(shown).groupBy("record_id").agg(F.sum("term").cast("double").alias("score"))
 
 
 def flag_highest(scored: DataFrame, percent: int = 1) -> DataFrame:

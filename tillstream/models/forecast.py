@@ -14,9 +14,10 @@ from tillstream.sources.scratch import materialize
 _LEVEL_DAYS = 28
 # 52 weeks, so that a day is compared with the same weekday a year earlier.
 _YEAR_DAYS = 364
-_YEARS_OF_HISTORY = 3
-# A day counts with at most this many times the median day, so that one absurd amount does not set the level.
-_MAX_DAY_TO_MEDIAN = 5
+# A day's mean payment counts with at most this many times that of the days around it, so that one absurd amount
+# does not set the level. Counts are taken as they are.
+_MAX_MEAN_TO_USUAL = 5
+_DAYS_AROUND = 7
 
 
 def forecast(payments: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -53,16 +54,16 @@ def forecast(payments: DataFrame, start: date, days: int = 28) -> DataFrame:
 
 def _history(daily: DataFrame, start: date) -> DataFrame:
     """A row per `measure` and day with payments, where `age` 1 is the day before the start."""
-    measures = daily.select(
+    past = daily.withColumn("age", F.datediff(F.lit(start), "txn_date")).where(F.col("age") >= 1)
+    mean = ratio(F.col("total_vnd"), F.col("txn_count"))
+    usual = F.median(mean).over(Window.orderBy("age").rowsBetween(-_DAYS_AROUND, _DAYS_AROUND))
+    measures = past.select(
         F.weekday("txn_date").alias("weekday"),
-        F.datediff(F.lit(start), "txn_date").alias("age"),
+        "age",
         F.col("txn_count").cast("double").alias("forecast_count"),
-        F.col("total_vnd").cast("double").alias("forecast_vnd"),
+        (F.col("txn_count") * F.least(mean, usual * _MAX_MEAN_TO_USUAL)).alias("forecast_vnd"),
     )
-    past = measures.where(F.col("age").between(1, _YEARS_OF_HISTORY * _YEAR_DAYS + _LEVEL_DAYS))
-    values = past.unpivot(["weekday", "age"], None, "measure", "value").where(F.col("value") > 0)
-    ceiling = F.percentile("value", 0.5).over(Window.partitionBy("measure")) * _MAX_DAY_TO_MEDIAN
-    return values.withColumn("value", F.least("value", ceiling))
+    return measures.unpivot(["weekday", "age"], None, "measure", "value").where(F.col("value") > 0)
 
 
 def _level(history: DataFrame) -> DataFrame:
@@ -78,7 +79,10 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
 
 
 def _seasonal_step(history: DataFrame, days: int) -> DataFrame:
-    """How the coming days compared with the four weeks before them in earlier years that traded through both."""
+    """How the coming days compared with the four weeks before them in earlier years that traded through both.
+
+    A season passes. Whatever part of a change was still there a year later was growth, and is not expected again.
+    """
     shifted = F.col("age") + days - 1
     place = shifted % _YEAR_DAYS
 
@@ -89,4 +93,8 @@ def _seasonal_step(history: DataFrame, days: int) -> DataFrame:
         mean_day(place < days, days).alias("after"),
         mean_day(place.between(days, days + _LEVEL_DAYS - 1), _LEVEL_DAYS).alias("before"),
     )
-    return years.dropna().groupBy("measure").agg(ratio(F.sum("after"), F.sum("before")).alias("step"))
+    lasting = F.lag("before").over(Window.partitionBy("measure").orderBy("years_ago"))
+    low, high = F.least("before", lasting), F.greatest("before", lasting)
+    without_season = F.greatest(low, F.least("after", high))
+    seasons = years.withColumn("base", without_season).dropna()
+    return seasons.groupBy("measure").agg(ratio(F.sum("after"), F.sum("base")).alias("step"))

@@ -2,8 +2,9 @@
 
 Facts with few values, such as the hour, are weighed by logistic regression on the counts of their combinations,
 so the iterations never touch single records. Merchants, and then cards, are too many for that. Each gets its
-weight from one aggregation that compares its outcomes with what the weights so far expected. Since every fact
-has one weight, a score can be explained by the facts that raised it most.
+weight from one aggregation that compares its outcomes with what the weights so far expected. So do the rarest
+of the other facts, if they are too many for the regression. Since every fact has one weight, a score can be
+explained by the facts that raised it most.
 """
 
 from dataclasses import dataclass
@@ -34,8 +35,6 @@ _WEIGHTS = Parquet("kind string, value string, weight double")
 _BASELINE = "baseline"
 # Weights are drawn towards neutral as if by this many outcomes, which matters for rarely seen values.
 _PRIOR_STRENGTH = {"common": 3.0, "merchant": 3.0, "card": 10.0}
-# The regression's vocabulary goes to every executor. It has at most 2^18 facts, and none longer than this.
-_LONGEST_COMMON_FACT = 200
 # Weights are rounded, so that the order in which tasks add up their sums leaves no trace in the scores.
 _DECIMALS = 5
 _SCORE_BINS = 10_000
@@ -59,12 +58,21 @@ class RiskModel:
     tiers: dict[str, Lookup]
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> Self:
-        """Learn from transactions that have a `label` of 0 or 1."""
+    def fit(cls, labelled: DataFrame, regressed_facts: int = 2**18) -> Self:
+        """Learn from transactions that have a `label` of 0 or 1.
+
+        The regression sends the digests of its facts to every executor, and takes the `regressed_facts` most frequent.
+        """
         facts = [f"fact_{kind}" for kinds in _TIERS.values() for kind in kinds]
         examples = materialize(with_facts(labelled).select(*facts, "label"))
-        baseline, weights = _regress(examples)
-        model = cls(baseline, {"common": Lookup(weights, _FACT, stored=True)})
+        baseline, weights = _regress(examples, regressed_facts)
+        model = cls(baseline, {"common": Lookup(weights, _FACT)})
+        left_out = model.tiers["common"].table.where(F.isnull("weight")).select("kind").distinct()
+        for (kind,) in sorted(left_out.collect()):
+            effects = _effects(model._weigh(examples), kind).withColumnRenamed("weight", "effect")
+            weights = model.tiers["common"].table.join(effects, _FACT, "left")
+            completed = weights.select(*_FACT, F.coalesce("weight", "effect").alias("weight"))
+            model = cls(baseline, {"common": Lookup(completed, _FACT)})
         for kind in ("merchant", "card"):
             effects = _effects(model._weigh(examples), kind)
             model = cls(model.baseline, model.tiers | {kind: Lookup(effects, _FACT)})
@@ -104,23 +112,26 @@ def _in_words(kind: str) -> Column:
     return F.concat(F.lit(f"{kind}="), f"fact_{kind}")
 
 
-def _regress(examples: DataFrame) -> tuple[float, DataFrame]:
-    """The baseline, and the table of the common facts' weights, in which the baseline has a row too."""
+def _regress(examples: DataFrame, most_facts: int) -> tuple[float, DataFrame]:
+    """The baseline, and a table of it and of all common facts, whose weight is null if they were left out."""
     spark = examples.sparkSession
-    counts = examples.groupBy(*(f"fact_{kind}" for kind in _TIERS["common"]), "label").count()
-    facts = F.filter(F.array(*map(_in_words, _TIERS["common"])), lambda fact: F.length(fact) <= _LONGEST_COMMON_FACT)
+    counts = materialize(examples.groupBy(*(f"fact_{kind}" for kind in _TIERS["common"]), "label").count())
+    digests = {kind: F.sha2(_in_words(kind), 256) for kind in _TIERS["common"]}
     # One neutral example of each label keeps the fit finite when the data has only one label, or no rows.
-    neutral = spark.range(2, numPartitions=1).select(F.lit(["neutral="]), "id", F.lit(1))
-    cells = materialize(counts.select(facts.alias("facts"), "label", "count").union(neutral))
+    neutral = spark.range(2, numPartitions=1).select(F.lit(["neutral"]), "id", F.lit(1))
+    cells = counts.select(F.array(*digests.values()).alias("facts"), "label", "count").union(neutral)
 
-    encoder = CountVectorizer(inputCol="facts", outputCol="features").fit(cells)
+    encoder = CountVectorizer(inputCol="facts", outputCol="features", vocabSize=most_facts).fit(cells)
     penalty = _PRIOR_STRENGTH["common"] / cells.agg(F.sum("count")).first()[0]
     regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30)
     fitted = regression.fit(encoder.transform(cells))
 
-    kinds, values = zip(*(fact.split("=", 1) for fact in [*encoder.vocabulary, f"{_BASELINE}="]))
-    weights = [round(float(weight), _DECIMALS) for weight in [*fitted.coefficients.toArray(), fitted.intercept]]
-    return weights[-1], spark.createDataFrame(pa.table({"kind": kinds, "value": values, "weight": weights}))
+    *weights, baseline = (round(float(w), _DECIMALS) for w in [*fitted.coefficients.toArray(), fitted.intercept])
+    regressed = spark.createDataFrame(pa.table({"digest": encoder.vocabulary, "weight": weights}))
+    triples = (part for kind, digest in digests.items() for part in (*_fact_of(kind).values(), digest))
+    facts = counts.select(F.stack(F.lit(len(digests)), *triples).alias(*_FACT, "digest")).distinct()
+    table = facts.join(F.broadcast(regressed), "digest", "left").drop("digest")
+    return baseline, table.union(spark.range(1, numPartitions=1).select(F.lit(_BASELINE), F.lit(""), F.lit(baseline)))
 
 
 def _effects(scored: DataFrame, kind: str) -> DataFrame:

@@ -8,6 +8,7 @@ from bisect import bisect_left, bisect_right
 from functools import reduce
 from itertools import accumulate
 from math import isqrt, sqrt
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +37,11 @@ def _moments(weight: Column) -> list[Column]:
 
 
 def _product(*factors: Column) -> Column:
-    """An exact product; null beyond 38 digits."""
-    return reduce(F.try_multiply, map(_wide, factors))
+    return reduce(mul, map(_wide, factors))
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
 
 
 def user_outliers(txns: DataFrame, days: int = 90, min_history: int = 10, deviations: int = 4) -> DataFrame:
@@ -54,15 +58,19 @@ def user_outliers(txns: DataFrame, days: int = 90, min_history: int = 10, deviat
     )
 
     n, total, squares = map(F.col, _MOMENTS)
-    # n(n - 1) times the variance. Where 38 digits cannot hold it, doubles take over.
-    history = history.where(n >= min_history).withColumn("spread", _product(n, squares) - _product(total, total))
-    spread = F.coalesce(F.col("spread").cast("double"), n * squares.cast("double") - F.pow(total, 2))
-    history = history.where(spread > 0).withColumn("stddev", F.sqrt(spread / n / (n - 1)))
-
-    excess = _product(n, F.col("cents")) - total
-    z_score = ratio(ratio(excess, n), F.col("stddev"))
-    beyond = _product(excess, excess, n - 1) > _product(F.lit(deviations**2), n, F.col("spread"))
-    is_outlier = (excess > 0) & F.coalesce(beyond, z_score > deviations)
+    # Amounts are measured from the whole cent at or below the mean, which is `rest` / n above it. No term then has
+    # over 38 digits, up to a history of 10^12 purchases of any amount.
+    centre, rest, scatter = map(F.col, ["centre", "rest", "scatter"])
+    history = history.where(n >= min_history).withColumns({"centre": _quotient(total, n), "rest": total % n})
+    history = history.withColumn("scatter", squares - _product(centre, total + rest)).where(scatter > 0)
+    history = history.withColumn("stddev", F.sqrt((scatter - rest + ratio(_product(rest, n - rest), n)) / (n - 1)))
+
+    above, limit = F.col("cents") - centre, F.lit(deviations**2)
+    z_score = ratio(above - ratio(rest, n), F.col("stddev"))
+    # (n - 1) (above - rest / n)^2 - limit (scatter - rest^2 / n) is `whole` + `fraction` / n^2.
+    whole = _product(n - 1, above, above) - _product(2 * above, rest) - _product(limit, scatter)
+    fraction = _product(2 * above, rest, n) + _product(rest, rest, n - 1 + limit * n)
+    is_outlier = (above > 0) & (whole + _quotient(fraction + _product(n, n) - 1, _product(n, n)) > 0)
 
     # Only the few days whose largest purchase stands out are joined back to the purchases.
     unusual_days = Lookup(history.where(is_outlier).drop("cents"), ["user_id", "txn_date"])
