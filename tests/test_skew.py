@@ -35,10 +35,21 @@ def lopsided(spark):
 
 def test_only_frequent_keys_are_hot(spark):
     rows = spark.range(400_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100).alias("key"))
-    assert rows_of(rows.where(hot_keys(rows)).distinct()) == [(-1,)]
+    assert rows_of(hot_keys(rows).split(rows)[0].distinct()) == [(-1,)]
     assert hot_keys(rows.where(F.col("key") >= 0)) is None
 
 
+def test_thousands_of_hot_keys_are_all_split(spark, at_scale):
+    rows = spark.range(60_000).select((F.col("id") % 3000).alias("key"))
+    assert [part.count() for part in hot_keys(rows).split(rows)] == [60_000, 0]
+
+
+def test_independent_steps_share_one_summary_of_the_slices(lopsided, at_scale):
+    value = F.col("value")
+    rows = ordered(lopsided, [], ["place"]).numbered("nth").running_sum("so_far", value).key_sum("all", value).rows()
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(rows), re.MULTILINE)) == 2
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("backwards", [False, True])
 def test_sliced_windows_equal_plain_ones(lopsided, at_scale, keys, backwards):

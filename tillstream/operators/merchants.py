@@ -33,13 +33,14 @@ def top_by_month(payments: DataFrame, top: int = 10) -> DataFrame:
     """Each month's most valuable merchants, with the rank they had among all merchants the month before."""
     dated = having(payments.where(known("merchant_name")), "txn_date")
     totals = dated.groupBy(*year_and_month("txn_date"), "merchant_name").agg(*count_and_value())
-    month_before = Window.partitionBy("merchant_name").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-1, -1)
-    return (
-        _by_value(totals, ["year", "month"])
-        .rows()
-        .withColumn("previous_rank", F.max("merchant_rank").over(month_before))
-        .where(F.col("merchant_rank") <= top)
-        .select("year", "month", "merchant_rank", "merchant_name", "txn_count", "total_vnd", "previous_rank")
+    month, rank = F.col("year") * 12 + F.col("month"), F.col("merchant_rank")
+    ranked = materialize(_by_value(totals, ["year", "month"]).rows().drop("falling"))
+    # The leaders are `top` rows for each month of the calendar, and only their earlier ranks are joined to them.
+    keys = ["merchant_name", "month_before"]
+    leaders = Lookup(ranked.where(rank <= top).withColumn("month_before", month - 1), keys, stored=True)
+    earlier = leaders.attach(ranked.select("merchant_name", month.alias("month_before"), rank.alias("previous_rank")))
+    return leaders.table.join(earlier.select(*keys, "previous_rank"), keys, "left").select(
+        "year", "month", "merchant_rank", "merchant_name", "txn_count", "total_vnd", "previous_rank"
     )
 
 

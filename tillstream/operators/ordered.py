@@ -2,11 +2,13 @@
 
 A plain window sorts all rows of a key in one task. Here the rows of hot keys are first cut into slices by range,
 and each slice is a window of its own. What a slice needs from those before it, such as their sum or their last
-value, comes from a summary with one row per slice. All other keys take the plain window and its single shuffle.
+value, comes from a summary with one row per slice, which serves all steps that do not use each other's results.
+All other keys take the plain window and its single shuffle.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,11 +25,22 @@ def ordered(rows: DataFrame, keys: list[str], order: list[str], census: DataFram
     hot = hot_keys(rows.select(keys) if census is None else census)
     if hot is None:
         return Ordered(rows, keys, order)
-    slices = rows.where(hot).repartitionByRange(4 * shuffle_width(rows), *keys, *order)
+    crowded, others = hot.split(rows)
+    slices = crowded.repartitionByRange(4 * shuffle_width(rows), *keys, *order)
     # Range boundaries come from a sample. Writing the slices down fixes them for every later step and retry.
     sliced = materialize(slices.withColumn("_slice", F.spark_partition_id()))
     # Inside a struct, null keys are equal to each other in joins as they are in windows.
-    return Ordered(rows.where(~hot), keys, order, sliced.withColumn("_key", F.struct(F.lit(0), *keys)))
+    return Ordered(others, keys, order, sliced.withColumn("_key", F.struct(F.lit(0), *keys)))
+
+
+class _Step(NamedTuple):
+    """A column still to add to the slices: its `own` result in each, combined with a `carry` from the summaries."""
+
+    name: str
+    own: Column
+    summary: Column
+    carry: Column
+    combine: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -40,9 +53,10 @@ class Ordered:
     sliced: DataFrame | None = None
     backwards: bool = False
     placed_by: list[str] | None = None
+    steps: tuple[_Step, ...] = ()
 
     def rows(self) -> DataFrame:
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_key", "_slice"))
+        return self.whole if self.sliced is None else self.whole.unionByName(self._stepped().drop("_key", "_slice"))
 
     def reversed(self) -> "Ordered":
         """The same rows in the opposite order, so that the other methods look ahead instead of back."""
@@ -50,8 +64,8 @@ class Ordered:
 
     def with_column(self, name: str, value: Column) -> "Ordered":
         """A column that depends on its own row only."""
-        sliced = None if self.sliced is None else self.sliced.withColumn(name, value)
-        return replace(self, whole=self.whole.withColumn(name, value), sliced=sliced)
+        sliced = None if self.sliced is None else self._stepped().withColumn(name, value)
+        return replace(self, whole=self.whole.withColumn(name, value), sliced=sliced, steps=())
 
     def previous(self, name: str, value: Column, within: tuple[str, ...] = ()) -> "Ordered":
         """The value of the row before; with `within`, of the last one that agrees in these non-null columns."""
@@ -128,20 +142,27 @@ class Ordered:
         if self.sliced is None:
             return replace(self, whole=whole)
 
-        slice_keys = ["_key", *within, "_slice"]
-        summaries = self.sliced.groupBy(slice_keys).agg(of_slice.alias("_summary"))
-        carry = across_slices(F.col("_summary"), self._window(["_key", *within], ["_slice"]))
+        sliced, steps, slice_keys = self.sliced, self.steps, ["_key", *within, "_slice"]
+        if slice_keys != self.placed_by or any(step.name in f"{name} {of_slice}" for step in steps):
+            sliced, steps = self._stepped(), ()
+        carry = across_slices(F.col(f"_{name}"), self._window(["_key", *within], ["_slice"]))
+        step = _Step(name, in_window(self._window(slice_keys, self.order)), of_slice, carry, combine)
+        return replace(self, whole=whole, sliced=sliced, placed_by=slice_keys, steps=(*steps, step))
+
+    def _stepped(self) -> DataFrame:
+        """The slices with the columns of all waiting steps."""
+        if not self.steps:
+            return self.sliced
+        carried = {f"_{step.name}": step for step in self.steps}
+        summaries = self.sliced.groupBy(self.placed_by).agg(*(s.summary.alias(name) for name, s in carried.items()))
         # A hot key's rows compress so well that Spark would merge its slices again, were the task count not fixed.
-        placed = self.sliced
-        if self.placed_by != slice_keys:
-            placed = placed.repartition(shuffle_width(placed), *slice_keys)
-        sliced = (
-            placed.withColumn(name, in_window(self._window(slice_keys, self.order)))
-            .join(summaries.select(*slice_keys, carry.alias("_carried")), slice_keys, "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_carried")
+        return (
+            self.sliced.repartition(shuffle_width(self.sliced), *self.placed_by)
+            .withColumns({step.name: step.own for step in self.steps})
+            .join(summaries.withColumns({name: step.carry for name, step in carried.items()}), self.placed_by, "left")
+            .withColumns({step.name: step.combine(F.col(step.name), F.col(name)) for name, step in carried.items()})
+            .drop(*carried)
         )
-        return replace(self, whole=whole, sliced=sliced, placed_by=slice_keys)
 
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:

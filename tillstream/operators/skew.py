@@ -1,5 +1,7 @@
 """Joins that hold up when the lookup side is large, or when one key has a third of all rows."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -11,8 +13,8 @@ HOT_KEY_ROWS = "spark.tillstream.hotKeyRows"
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-# A key outside the largest thousand holds under 0.1% of the rows, and is processed whole like any other.
-_MOST_HOT_KEYS = 1000
+# A hot key also has more than this share of all rows, which bounds the table of them to a million rows of 12 bytes.
+_LEAST_HOT_SHARE = 2**-20
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -27,17 +29,43 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(keys: DataFrame, threshold: int | None = None) -> Column | None:
-    """A test for the rows whose values in these columns are very frequent; None if no values are.
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored table of the very frequent values of some columns, by digest, with the `_parts` to cut each into."""
+
+    columns: list[str]
+    table: DataFrame
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add `_parts`, which is null for the rows of all other keys."""
+        return rows.join(F.broadcast(self.table), _digest(self.columns) == F.col("_digest"), "left").drop("_digest")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and the others. Without columns, all rows have the one hot key."""
+        if not self.columns:
+            return rows, rows.limit(0)
+        marked, hot = self.with_parts(rows), F.isnotnull("_parts")
+        return marked.where(hot).drop("_parts"), marked.where(~hot).drop("_parts")
+
+
+def hot_keys(keys: DataFrame, threshold: int | None = None) -> HotKeys | None:
+    """The very frequent values of these columns, however many; None if there are none.
 
     The keys are found in a sample. That only steers how work is spread, never what is computed.
     """
     threshold = threshold or hot_key_rows(keys)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    digest = F.xxhash64(F.lit(0), *keys.columns)
-    counts = keys.sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
-    hottest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return digest.isin([row.digest for row in hottest]) if hottest else None
+    counts = keys.sample(fraction, seed=0).groupBy(_digest(keys.columns).alias("_digest")).count()
+    hottest, sampled = counts.agg(F.max("count"), F.sum("count")).first()
+    least = max(threshold * fraction, (sampled or 0) * _LEAST_HOT_SHARE)
+    if (hottest or 0) < least:
+        return None
+    parts = F.ceil(2 * F.col("count") / least).cast("int").alias("_parts")
+    return HotKeys(keys.columns, materialize(counts.where(F.col("count") >= least).select("_digest", parts)))
+
+
+def _digest(columns: list[str]) -> Column:
+    return F.xxhash64(F.lit(0), *columns)
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -55,20 +83,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: Column | None, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: HotKeys | None, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join by shuffle that spreads the rows of hot keys over all tasks.
+    """An inner or left join by shuffle that spreads the rows of each hot key over as many tasks as it needs.
 
     Only the lookup rows of those keys are copied. A row's salt is the number of the task that reads it, so even
     identical rows are spread out, and a task that is run again sends its rows the same way.
     """
     if hot is None:
         return rows.join(lookup, keys, how)
-    salts = F.when(hot, 4 * shuffle_width(rows)).otherwise(1)
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    salts = F.coalesce("_parts", F.lit(1))
+    salted = hot.with_parts(rows).withColumn("salt", F.spark_partition_id() % salts).drop("_parts")
     # Both sides must agree on what is hot, and a key's hash depends on its type.
     alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    copies = alike.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = hot.with_parts(alike).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_parts")
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
