@@ -10,6 +10,7 @@ from tillstream.functions.text import rewrite_tokens
 # Elements whose content is not markup, and elements whose end also ends a span left open inside them.
 _RAW_TEXT_ELEMENTS = ["script", "style", "textarea", "title"]
 _BLOCK_ELEMENTS = "article aside dd div dt footer h1 h2 h3 h4 h5 h6 header li main nav p section td th".split()
+_NESTING_ELEMENTS = ["span", *_BLOCK_ELEMENTS]
 
 # The named entities that can stand in or around a number. Any other makes the text no number, decoded or not.
 _ENTITIES = {
@@ -31,6 +32,7 @@ _ENTITIES = {
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))?+"""
 _REST_OF_TAG = rf"(?:[\s/]*+{_ATTRIBUTE})*+[\s/]*+"
 _TAG = rf"</?[A-Za-z][^\s/>]*+{_REST_OF_TAG}>?+"
+_NESTING_TAG = rf"(?=</?(?i:{'|'.join(_NESTING_ELEMENTS)})(?![^\s/>])){_TAG}"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))|<[!?][^>]*+>?"
 _RAW_TEXT = "|".join(rf"(?i:<{name}[\s/>].*?(?:</{name}(?:[\s/][^>]*+)?>|\z))" for name in _RAW_TEXT_ELEMENTS)
 _UNSEEN = f"{_COMMENT}|{_RAW_TEXT}"
@@ -52,29 +54,33 @@ def from_first_span(html: Column, css_class: str) -> Column:
 
 def span_text(fragment: Column) -> Column:
     """The text of the span with which a fragment begins, without the tags and comments inside it."""
-    tokens = F.regexp_extract_all(fragment, F.lit(rf"(?s){_UNSEEN}|({_TAG}|[^<]++|<)"), 1)
-    nothing_open = F.array().cast("array<string>")
-    start = F.struct(nothing_open.alias("open"), F.lit("").alias("text"), F.lit(False).alias("ended"))
-    nested = F.aggregate(tokens, start, _read_token)["text"]
+    tokens = F.regexp_extract_all(fragment, F.lit(rf"(?s){_UNSEEN}|({_NESTING_TAG}|[^<]++|(?!{_TAG})<)|{_TAG}"), 1)
+    nested = F.transform(F.array(F.array_remove(tokens, "")), _text_up_to_closing)[0]
     plain = rf"\A{_PLAIN_SPAN}"
     return F.when(fragment.rlike(plain), F.regexp_extract(fragment, plain, 1)).otherwise(nested)
 
 
-def _read_token(state: Column, token: Column) -> Column:
-    """Gather text and keep the open elements, innermost first, until the outermost one is closed."""
-    tag = F.lower(F.regexp_extract(token, r"\A</?([A-Za-z][^\s/>]*)", 1))
-    opened = state["open"]
-    depth = F.array_position(opened, tag).cast("int")
-    still_open = (
-        F.when(tag == "", opened)
-        .when(~token.startswith("</"), F.concat(F.array(tag), opened))
-        .when(depth > 0, F.slice(opened, depth + 1, F.size(opened)))
-        .when(tag.isin(_BLOCK_ELEMENTS), F.array())
-        .otherwise(opened)
-    )
-    text = F.when(tag == "", F.concat(state["text"], token)).otherwise(state["text"])
-    after = F.struct(still_open.alias("open"), text.alias("text"), (F.size(still_open) == 0).alias("ended"))
-    return F.when(state["ended"], state).otherwise(after)
+def _text_up_to_closing(tokens: Column) -> Column:
+    """Count the tokens until the first span is closed, and then join the texts among them."""
+
+    def kind(token: Column) -> Column:
+        return F.array_position(F.lit(_NESTING_ELEMENTS), F.lower(F.regexp_extract(token, r"\A</?(\w+)", 1))) - 1
+
+    def as_step(token: Column) -> Column:
+        return F.struct(kind(token).alias("kind"), F.when(token.startswith("</"), -1).otherwise(1).alias("change"))
+
+    start = F.struct(F.array_repeat(F.lit(0), len(_NESTING_ELEMENTS)).alias("open"), F.lit(0).alias("taken"))
+    taken = F.aggregate(F.transform(tokens, as_step), start, _take_step)["taken"]
+    return F.array_join(F.filter(F.slice(tokens, 1, taken), lambda token: ~token.rlike(r"\A</?\w")), "")
+
+
+def _take_step(state: Column, step: Column) -> Column:
+    """Keep a count of the open elements of each kind. The span ends with the last span, or with a block around it."""
+    counts = state["open"]
+    ended = (state["taken"] > 0) & ((counts[0] == 0) | (F.array_min(counts) < 0))
+    changed = F.transform(counts, lambda count, kind: count + F.when(kind == step["kind"], step["change"]).otherwise(0))
+    after = F.when(step["kind"] < 0, counts).otherwise(changed)
+    return F.when(ended, state).otherwise(F.struct(after.alias("open"), (state["taken"] + 1).alias("taken")))
 
 
 def decode_entities(text: Column) -> Column:

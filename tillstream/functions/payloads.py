@@ -1,6 +1,7 @@
 """Message payloads: one object keyed by header names, as JSON or as a Python dict printed with single quotes."""
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from tillstream.functions.text import rewrite_tokens
 from tillstream.schema import HEADER_NAMES, text_schema
 
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
-_FIELD_KEY = rf"""["'](?:{"|".join(map(re.escape, HEADER_NAMES.values()))})["']\s*+:\s*+"""
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-# Steps over whole strings up to the next field whose value is a bare number.
-_NEXT_BARE_NUMBER = rf"""(?s)\G((?:(?!{_FIELD_KEY}[-0-9])(?:{_STRING})|[^"']++)*+{_FIELD_KEY})({_JSON_NUMBER})"""
+# A list or object with all that is in it. A pattern cannot call itself, so this one is spelled out 64 levels deep.
+_NESTED = reduce(lambda inner, _: rf"""[\[{{](?:{_STRING}|[^"'\[\]{{}}]++|{inner})*+[\]}}]""", range(64), "(?!)")
+# The parts of an object: its opening, strings, other values with their colon, and the rest. From a value that is
+# nested deeper still, the rest is left to the parser.
+_OBJECT_PARTS = rf"""(?s)\A\s*+\{{|{_STRING}|:\s*+(?:[-0-9][-+.0-9eE]*+|{_NESTED})|[\[{{].*+|[^"':\[{{]++|."""
 
 _ENVELOPE = f"objects array<struct<{text_schema(HEADER_NAMES.values())}>>, flaw string"
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
@@ -49,13 +51,21 @@ def parse_envelope(text: Column) -> Column:
     `from_json` stops after the first value and would overlook whatever follows it. The payload is therefore put
     in a list before an object with its own digest, which the parser reaches only by getting through all of it.
     """
-    # The parser would also reprint a bare 12.50 as 12.5. Quoted, a number keeps its text.
-    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
-    body = F.when(text.rlike(r":\s*+(?:-|[0-9]++[.eE])"), quoted).otherwise(text)
+    # The parser would also reprint a bare 12.50 as 12.5. Quoted, a value keeps its text.
+    quoted = rewrite_tokens(text, _OBJECT_PARTS, _quoted_value)
+    body = F.when(text.rlike(r":\s*+(?:[-\[{]|[0-9]++[.eE])"), quoted).otherwise(text)
     envelope = F.concat(F.lit('{"objects":['), body, F.lit(',{"User":"'), _digest(text), F.lit('"}]}'))
     return F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS)
 
 
+def _quoted_value(part: Column) -> Column:
+    """A bare value as a string. The value follows once more under an unused key, so that the parser still checks it."""
+    in_list = F.to_json(F.array(F.regexp_replace(part, r"\A:\s*+", "")))
+    as_string = F.substring(in_list, 2, F.length(in_list) - 2)
+    is_value = part.startswith(":") & (part != ":")
+    return F.when(is_value, F.concat(F.lit(":"), as_string, F.lit(',""'), part)).otherwise(part)
+
+
 def sole_object(envelope: Column, text: Column) -> Column:
     """The fields by header name; null unless the payload's text held exactly one flawless object."""
     objects = envelope["objects"]

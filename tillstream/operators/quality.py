@@ -11,7 +11,6 @@ from tillstream.functions import rules
 from tillstream.functions.dates import (
     epoch_micros,
     micros,
-    month_name,
     period_keys,
     seconds_between,
     txn_date,
@@ -164,17 +163,16 @@ def net_of_replays(store: DataFrame) -> DataFrame:
 
 
 def misread_appends(store: DataFrame, factor: int = 100) -> DataFrame:
-    """The appends whose payments are typically more than `factor` times smaller than those of their month.
+    """The appends whose payments are typically more than `factor` times smaller than those of the median append.
 
     All payments of an append were converted at one rate, so a misread separator shrinks them all a thousandfold.
-    `level` is the append's geometric mean over that of the month in which it was stored.
+    `level` is the append's geometric mean over the median of those means, which bad appends cannot pull down.
     """
     payments = having(store, "vnd").where(F.col("vnd") > 0)
-    appends = materialize(payments.groupBy("stored_at").agg(*count_and_value(), F.sum(F.ln("vnd")).alias("logs")))
-    dated = appends.withColumn("month", month_name("stored_at"))
-    months = Lookup(dated.groupBy("month").agg((F.sum("logs") / F.sum("txn_count")).alias("usual")), ["month"])
-    level = F.exp(F.col("logs") / F.col("txn_count") - F.col("usual"))
-    compared = months.attach(dated).select("stored_at", "txn_count", "total_vnd", level.alias("level"))
+    appends = materialize(payments.groupBy("stored_at").agg(*count_and_value(), F.avg(F.ln("vnd")).alias("log")))
+    # Rounded, the logarithms have a few thousand values at most, which bounds the median's state.
+    usual = appends.agg(F.median(F.round("log", 2))).scalar()
+    compared = appends.select("stored_at", "txn_count", "total_vnd", F.exp(F.col("log") - usual).alias("level"))
     return compared.where(F.col("level") < 1 / factor)
 
 

@@ -1,6 +1,6 @@
-WITH payments AS (
-    SELECT stored_at, vnd, avg(ln(vnd)) OVER (PARTITION BY date_trunc('month', stored_at)) AS usual
-    FROM v_payments WHERE vnd > 0
+WITH appends AS (
+    SELECT stored_at, count(*) AS txn_count, sum(vnd) AS total_vnd, avg(ln(vnd)) AS log
+    FROM v_payments WHERE vnd > 0 GROUP BY stored_at
 )
-SELECT stored_at, count(*) AS txn_count, sum(vnd) AS total_vnd, exp(avg(ln(vnd) - usual)) AS level
-FROM payments GROUP BY stored_at HAVING level < 0.01
+SELECT stored_at, txn_count, total_vnd, exp(log - median(round(log, 2)) OVER ()) AS level
+FROM appends QUALIFY level < 0.01
