@@ -125,10 +125,11 @@ def assert_as_specified(result: DataFrame, name: str, data_dir: Path) -> None:
     types = [str(kind).lower() for kind in relation.types]
     assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(relation.columns, types)]
 
-    def exact_part(row: tuple) -> list:
-        return [(value is not None, value) for value, kind in zip(row, types) if kind != "double"]
+    def exact_first(row: tuple) -> list:
+        cells = sorted(zip(row, types), key=lambda cell: cell[1] == "double")
+        return [(value is not None, value) for value, _ in cells]
 
-    found, expected = sorted(map(tuple, result.collect()), key=exact_part), sorted(relation.fetchall(), key=exact_part)
+    found, expected = (sorted(map(tuple, rows), key=exact_first) for rows in (result.collect(), relation.fetchall()))
     for ours, theirs in zip(found, expected):
         assert all(map(_same, ours, theirs)), f"{ours} != {theirs}"
     assert len(found) == len(expected)

@@ -1,6 +1,8 @@
 """The commands, chained over real CSV files as an operator would run them."""
 
 import csv
+import os
+import re
 
 import pytest
 
@@ -55,7 +57,7 @@ def test_from_deliveries_to_reports_step_by_step(run, tmp_path, folder, capsys):
 
     for line, shown in {
         "replay --topic @topic --state @replay --once": '"Is Fraud?":"Yes"',
-        "console --topic @topic --state @console --pages @pages --once": "2000.00",
+        "console --topic @topic --state @console --pages @pages --starting earliest --once": "2000.00",
         "watch --table daily-totals --topic @topic --state @totals --once": "",
         "show --table daily-totals --state @totals": "73500.00",
     }.items():
@@ -63,6 +65,38 @@ def test_from_deliveries_to_reports_step_by_step(run, tmp_path, folder, capsys):
         assert shown in capsys.readouterr().out
 
 
+def test_a_late_file_dated_1970_is_taken_once_by_inbox_topic_and_refresh(run, tmp_path, folder):
+    def backdate(name: str) -> None:
+        for path in set((tmp_path / name).rglob("*.*")) - seen:
+            os.utime(path, (0, 0))
+
+    (tmp_path / "rate.html").write_text('<span class="text-success">100</span>')
+    run("fetch-rate --url file://@rate.html --pages @pages")
+    for delivery in ("first", "late"):
+        seen = set(tmp_path.rglob("*"))
+        write_csv(tmp_path / "inbox" / f"{delivery}.csv", HEADER_NAMES, [{}])
+        for source, line in {
+            "inbox": "publish-files --inbox @inbox --topic @topic --state @publisher --once",
+            "topic": "store-payments --topic @topic --pages @pages --store @store --state @storage --once",
+            "pages": "release --pages @pages --store @store --state @storage",
+            "store": "refresh --store @store --state @refresh",
+        }.items():
+            if delivery == "late":
+                backdate(source)
+            run(line)
+    assert years(RefreshJob(folder / "refresh").result()) == [(2024, 2, 26818)]
+
+
+def test_a_console_group_starts_at_the_latest_message_and_resumes_at_the_current_rate(run, tmp_path, capsys):
+    for rate, shown in [(1, []), (2, ["268.18"]), (3, ["402.27"])]:
+        (tmp_path / "rate.html").write_text(f'<span class="text-success">{rate}</span>')
+        write_csv(tmp_path / f"{rate}.csv", HEADER_NAMES, [{}])
+        run("fetch-rate --url file://@rate.html --pages @pages")
+        run(f"publish-export --export @{rate}.csv --topic @topic")
+        run("console --topic @topic --state @console --pages @pages --group desk --once")
+        assert re.findall(r"\d+\.\d\d", capsys.readouterr().out) == shown
+
+
 def test_the_chain_takes_in_each_delivery_once(run, tmp_path, folder):
     (tmp_path / "rate.html").write_text('<span class="text-success">100</span>')
     run("fetch-rate --url file://@rate.html --pages @pages")
@@ -88,7 +122,7 @@ def test_an_archived_topic_is_scored_with_a_trained_model(run, spark, tmp_path):
     run("train --export @export.csv --model @model --cutoff 2024-01-01")
     run("publish-export --export @export.csv --topic @topic")
     run("archive --topic @topic --state @keeper --once")
-    run("score --topic @keeper/archive --model @model --state @scorer --once")
+    run("score --topic @keeper/archive --model @model --state @scorer --starting earliest --once")
     scores = spark.read.parquet(str(tmp_path / "scorer" / "scores"))
     assert rows_of(scores.selectExpr("label", "score > 0.5 AS high")) == [(0, False)] * 18 + [(1, True)] * 18
 

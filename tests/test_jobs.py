@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, and that running them again does no harm."""
 
+import csv
 import json
 from datetime import date, datetime
 from decimal import Decimal
@@ -30,6 +31,16 @@ def test_the_shared_copy_stays_if_there_is_no_store(spark, folder):
     assert publish_snapshot(PaymentStore(folder / "absent"), folder / "shared").read().count() == 1
 
 
+def test_any_csv_reader_finds_the_current_copy_and_an_unchanged_store_is_not_copied(spark, folder, tmp_path):
+    store = PaymentStore(folder / "store")
+    for label in "ab":
+        store.append(label, stored(spark, [{"card": label}]))
+        files = publish_snapshot(store, folder / "shared").read().inputFiles()
+    lines = (path.read_text(encoding="utf-8").splitlines() for path in (tmp_path / "shared").rglob("*.csv"))
+    assert sorted(row["Card"] for part in lines for row in csv.DictReader(part)) == ["a", "b"]
+    assert publish_snapshot(store, folder / "shared").read().inputFiles() == files
+
+
 def test_a_report_replaces_the_last_one_and_sets_unreadable_amounts_aside(spark, folder):
     report = Report(folder)
     report.rebuild(stored(spark, [{"year": "1999"}]))
@@ -40,6 +51,7 @@ def test_a_report_replaces_the_last_one_and_sets_unreadable_amounts_aside(spark,
         ("month", 2024, 1, None, 2, 200),
         ("year", 2024, None, None, 2, 200),
     ]
+    assert rows_of(spark.read.parquet(report.table.folder.path)) == rows_of(report.table.read())
     assert rows_of(report.set_aside.read(), "amount_vnd") == [("nan",)]
 
 
@@ -47,7 +59,7 @@ def test_compaction_gathers_a_month_in_one_file_and_keeps_all_text(spark, folder
     compact = CompactStore(folder)
     for _ in range(2):
         compact.rebuild(stored(spark, [{"month": "01"}] * 20 + [{"month": "13"}, {"amount_vnd": "inf"}]).repartition(8))
-    written = compact.table.read()
+    written = spark.read.parquet(folder.path)
     assert len([path for path in written.inputFiles() if "/area=table/year=2024/month=1/" in path]) == 1
     assert rows_of(written.groupBy("area", "month_text", "amount_vnd").count()) == [
         ("quarantine", "1", "inf", 1),
@@ -78,7 +90,7 @@ def test_a_late_or_repeated_load_does_not_overwrite_an_outlets_details(spark, fo
 
 def test_records_are_routed_by_status(spark, folder):
     routing.route_by_status(export(spark, [{}, {"is_fraud": "Yes"}, {"errors": "Bad PIN"}]), folder)
-    assert [path.rpartition("=")[2] for path in folder.glob("version=*/status=*")] == ["accepted", "error", "fraud"]
+    assert [path.rpartition("=")[2] for path in folder.glob("status=*")] == ["accepted", "error", "fraud"]
 
 
 def test_unreadable_payloads_are_quarantined_and_repairable_ones_sent_again(spark, folder):

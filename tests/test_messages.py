@@ -1,6 +1,7 @@
 """Payloads in both wire formats. The broken ones are made up for the tests."""
 
 import json
+from collections import Counter
 import random
 
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ def test_readable_payloads(spark):
         '{"Amount":1E2}': "1E2",
         '{"Amount": -0}': "-0",
         '{"Amount": 123456789012345678901234567890}': "123456789012345678901234567890",
+        '{"\\u0041mount": 12.50}': "12.50",
+        '{"Amount": [1.50, 1E2, {"a": "]"}], "Zip": {}}': '[1.50, 1E2, {"a": "]"}]',
         '{"Amount": true}': "true",
         '{"Amount": [1,"a"]}': '[1,"a"]',
         """{"Amount": "'Year': 1.50", "Zip": 1.0}""": "'Year': 1.50",
@@ -110,13 +113,13 @@ def test_a_folder_topic_gives_unique_rising_offsets_and_takes_a_label_once(spark
     for label in ("a/1", "b", "a/1"):
         published.publish(label, outbox)
     assert len(set(rows_of(published.read(), "partition_no", "offset_no"))) == published.read().count() == 20
-    assert max(rows_of(published.read_batch("a/1"), "offset_no")) < min(rows_of(published.read_batch("b"), "offset_no"))
+    first, second = (rows_of(published.read_batch(label), "partition_no", "offset_no") for label in ("a/1", "b"))
+    sizes = Counter(partition for partition, _ in first)
+    assert second == [(partition, offset + sizes[partition]) for partition, offset in first]
 
 
 def test_kafka_addresses_and_columns(spark, tmp_path):
-    assert open_topic(
-        spark, "kafka://one:9092,two:9092/cards", "latest"
-    ) == KafkaTopic(spark, "one:9092,two:9092", "cards")
+    assert open_topic(spark, "kafka://one:9092,two:9092/cards") == KafkaTopic(spark, "one:9092,two:9092", "cards")
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
     records = frame(
         spark, [(None, b"{}", 3, 41, NOON)], "key binary, value binary, partition int, offset bigint, at timestamp_ntz"

@@ -1,14 +1,18 @@
 """Rates on pages, and their history. The pages are made up for the tests."""
 
 import random
+import time
 from decimal import Decimal
 from itertools import groupby
 from statistics import median_low
 
 from tests.support import NOON, after, frame, pages, rows_of, topic
+from tillstream.functions.dates import epoch_micros
 from tillstream.jobs.master_data import RateHistory
 from tillstream.operators import rate_checks, rates
-from tillstream.sources.pages import fetch_page, read_pages
+from tillstream.session import temporary_setting
+from tillstream.sources.logs import LOOSE_BATCHES, span_of
+from tillstream.sources.pages import fetch_page, log_pages, read_pages
 
 SPAN = '<span class="text-success">'
 SEVEN = f"{SPAN}7</span>"
@@ -66,7 +70,26 @@ def test_a_failed_fetch_has_no_rate_whatever_it_shows(spark):
 def test_a_batch_needs_only_the_pages_in_force_while_it_arrived(spark):
     fetched = pages(spark, [(after(minutes=minute), "1") for minute in (0, 10, 10, 20, 30, 40)])
     batch = topic(spark, [(after(minutes=15), None), (after(minutes=30), None)])
-    assert rows_of(rates.pages_in_force(fetched, batch), "fetch_id") == [(1,), (2,), (3,), (4,)]
+    span = span_of(batch, epoch_micros("arrived_at"))
+    assert rows_of(rates.pages_in_force(fetched, span), "fetch_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_the_log_of_pages_finds_the_one_in_force_after_a_long_pause(spark, folder):
+    with temporary_setting(spark, LOOSE_BATCHES, 1):
+        for number, day in enumerate((-20, -9, 5, 6)):
+            log_pages(folder, str(number), pages(spark, [(after(days=day), "1")], number))
+    span = span_of(topic(spark, [(NOON, None)]), epoch_micros("arrived_at"))
+    assert rows_of(rates.pages_in_force(read_pages(folder, span), span), "fetch_id") == [(1,)]
+
+
+def test_the_time_for_an_unclosed_span_grows_in_step_with_its_tags(spark):
+    def seconds(tags: int) -> float:
+        fetched = frame(spark, [(0, NOON, 200, f"{SPAN}1{'<br><b><p>,' * (tags // 3)}2")], _SCHEMA)
+        began = time.perf_counter()
+        assert rows_of(rates.extract(fetched), "rate") == [(12,)]
+        return time.perf_counter() - began
+
+    assert 20 * seconds(20_000) > seconds(200_000)
 
 
 def test_baselines_carry_across_blocks(spark, at_scale):

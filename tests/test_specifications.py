@@ -4,9 +4,12 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import AT_SCALE, assert_as_specified, plan_of
 from tillstream.plans.catalog import queries, specification
+from tillstream.sources.inputs import BATCH_BYTES
+from tillstream.streaming.job import StreamJob
 
 QUERIES = queries()
 SPECIFIED = [name for name in QUERIES if specification(name)]
@@ -18,10 +21,31 @@ SETTINGS = {
     "dense_dir": {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"},
     "empty_dir": {},
 }
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+
+# The queries whose jobs need their table replayed in order.
+REPLAYS = """
+    stream_store_live_rate stream_foreach_batch stream_trigger pending_rate_release stream_merchant_error_alerts
+    stream_resend_flags stream_retry_match stream_post_fraud_use stream_card_sessions stream_file_ingest_once
+""".split()
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Hold every frame that a job writes to the same plans as the frames that queries return."""
+    start_writing = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        assert not re.search(UNSCALABLE, rows._jdf.queryExecution().sparkPlan().toString())
+        start_writing(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, empty_dir):
+def comparisons(request, spark, empty_dir, checked_writes):
     """Run the selected cases side by side, each in its own session. One at a time would leave most cores idle."""
 
     def compare(name, data_dir, settings):
@@ -47,7 +71,22 @@ def comparisons(request, spark, empty_dir):
 @pytest.mark.parametrize("tables", SETTINGS)
 def test_a_query_gives_what_its_sql_gives(comparisons, tables, name):
     result = comparisons[name, tables].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not re.search(UNSCALABLE, plan_of(result))
+
+
+def test_under_a_small_limit_replays_take_several_batches_to_the_same_rows(spark, data_root, empty_dir, monkeypatch):
+    data_dir, run_batch, batches = data_root / "sf0.001", StreamJob._run_batch, []
+
+    def compare(name):
+        session, table = spark.newSession(), "txn_files" if name == "stream_file_ingest_once" else "topic_messages"
+        session.conf.set(BATCH_BYTES, (data_dir / f"{table}.parquet").stat().st_size // 3 + 1)
+        assert_as_specified(QUERIES[name](session, str(data_dir)), name, data_dir)
+        assert batches.count(session) == 3
+
+    QUERIES["topic_stream_source"](spark, str(empty_dir))
+    monkeypatch.setattr(StreamJob, "_run_batch", lambda job, *args: batches.append(job.spark) or run_batch(job, *args))
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(compare, REPLAYS))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECIFIED])

@@ -1,27 +1,48 @@
 """Streaming jobs under late messages, crashes and restarts."""
 
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-
-from tests.support import NOON, after, assert_as_specified, frame, made_at, pages, payload, rows_of, stored, topic
+from pyspark.sql.streaming import DataStreamWriter
+
+from tests.support import (
+    NOON,
+    after,
+    assert_as_specified,
+    export,
+    frame,
+    made_at,
+    pages,
+    payload,
+    rows_of,
+    stored,
+    topic,
+)
 from tillstream.functions.dates import epoch_micros
-from tillstream.operators.offsets import latest_commits
+from tillstream.jobs.store import Report, backfill
+from tillstream.operators.offsets import gaps, latest_commits
 from tillstream.operators.payments import with_exact_amount
 from tillstream.schema import MESSAGE_ID
+from tillstream.session import temporary_setting
+from tillstream.sources.folder import Folder
 from tillstream.sources.formats import STORE_CSV, Parquet
 from tillstream.sources.inputs import read_table, split_into_loads
+from tillstream.sources.logs import LOOSE_BATCHES
+from tillstream.sources.pages import log_pages, read_pages
 from tillstream.sources.tables import AppendTable, PaymentStore
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import monitors, totals
 from tillstream.streaming.consumers import ReplayJob, Subscriber
 from tillstream.streaming.drill import drain_until_first_write
 from tillstream.streaming.ingest import IngestOnceJob
-from tillstream.streaming.ledger import LedgeredStorageJob
+from tillstream.streaming.ledger import LedgeredStorageJob, ReplayedStorageJob
 from tillstream.streaming.sessions import SessionJob
 from tillstream.streaming.storage import AccountingJob, ConsoleJob, EventTimeRateJob, StorageJob
 
+DELIVERY = "file_id bigint, file_name string, received_at timestamp_ntz, content string"
+
 
 def run_with_crashes(make_job, source: AppendTable, loads):
     """Give each load to a job that crashes after writing it, and to a new job; then restart once more."""
@@ -74,7 +95,7 @@ def test_live_tables_survive_disorder_and_crashes(spark, folder, rough_dir, name
 def test_the_store_and_its_ledger_survive_disorder_and_crashes(spark, folder, rough_dir):
     store, fetched = PaymentStore(folder / "store"), read_table(spark, str(rough_dir), "rate_pages")
     source, loads = FolderTopic(folder / "topic"), disordered_loads(spark, rough_dir)
-    job = run_with_crashes(lambda: LedgeredStorageJob(folder / "job", store, lambda: fetched), source, loads)
+    job = run_with_crashes(lambda: LedgeredStorageJob(folder / "job", store, lambda span: fetched), source, loads)
     payments = with_exact_amount(store.read())
     assert_as_specified(payments, "stream_store_live_rate", rough_dir)
 
@@ -105,7 +126,7 @@ def test_a_replay_from_the_recorded_positions_delivers_nothing_again(spark, fold
     assert ReplayJob(folder / "next", job.positions()).drain(source.stream()).delivered.read().isEmpty()
 
 
-def test_a_refresh_counts_nothing_twice_and_leaves_other_months_alone(spark, folder):
+def test_a_refresh_counts_nothing_twice_and_leaves_other_months_alone(spark, folder, tmp_path):
     appends = AppendTable(folder / "store", Parquet(f"stored_at timestamp_ntz, {STORE_CSV.schema}"))
     loads = [
         stored(spark, [{}, {"month": "2"}, {"year": "x"}]),
@@ -114,17 +135,70 @@ def test_a_refresh_counts_nothing_twice_and_leaves_other_months_alone(spark, fol
     job = run_with_crashes(lambda: totals.RefreshJob(folder / "job"), appends, loads)
     months = rows_of(job.result().where("level = 'month'"), "year", "month", "txn_count", "last_stored_at")
     assert months == [(None, 1, 1, NOON), (2024, 1, 2, after(days=90)), (2024, 2, 1, NOON)]
-    assert [path.rpartition("/")[2] for path in job.table.superseded()] == ["period=2024", "period=2024-01"]
+    files = sorted((tmp_path / "job" / "statistics").rglob("part-*"), key=os.path.getmtime)
+    assert {path.parent.name for path in files[2:]} == {"period=2024", "period=2024-01"}
+
+
+def test_a_refresh_equals_the_report_after_backfills_and_appends(spark, folder):
+    store = PaymentStore(folder / "store")
+    for change in (
+        lambda: backfill(export(spark, [{}, {"year": "2020"}]), store.folder, Decimal(1)),
+        lambda: store.append("live", stored(spark, [{}, {"month": "2"}])),
+        lambda: backfill(export(spark, [{}, {"day": "x"}]), store.folder, Decimal(2)),
+        lambda: None,
+    ):
+        change()
+        refreshed = totals.RefreshJob(folder / "job").refresh(store).result().drop("last_stored_at")
+        assert rows_of(refreshed) == rows_of(Report(folder / "report").rebuild(store.read()))
+
+
+def test_offsets_go_on_from_one_publication_to_the_next(spark, folder):
+    source, messages = FolderTopic(folder / "topic"), topic(spark, [(NOON, b"x")] * 3).coalesce(1)
+    for label in "aabc":
+        source.publish(label, messages)
+    source.append("d", topic(spark, [(NOON, b"y")], first_offset=9))
+    source.publish("e", messages)
+    assert rows_of(source.read(), *MESSAGE_ID) == [(0, offset) for offset in range(13)]
+    assert gaps(source.read()).isEmpty()
+
+
+@pytest.mark.parametrize("kind", ["post-fraud", "sessions", "ingest", "storage"])
+def test_what_a_batch_lists_and_opens_does_not_grow_with_the_jobs_age(spark, folder, monkeypatch, kind):
+    job = {
+        "post-fraud": monitors.PostFraudMonitor(folder),
+        "sessions": SessionJob(folder),
+        "ingest": IngestOnceJob(folder, buckets=1),
+        "storage": StorageJob(folder, PaymentStore(folder / "store"), lambda span: read_pages(folder / "pages", span)),
+    }[kind]
+    glob, load, touched = Folder.glob, Parquet.load, []
+
+    def counted(paths):
+        touched[-1] += len(paths) if isinstance(paths, list) else 1
+        return paths
+
+    monkeypatch.setattr(Folder, "glob", lambda self, pattern: counted(glob(self, pattern)))
+    monkeypatch.setattr(Parquet, "load", lambda self, reader, paths: load(self, reader, counted(paths)))
+    with temporary_setting(spark, LOOSE_BATCHES, 1):
+        for number in range(6):
+            now = after(days=40 * number)
+            touched.append(0)
+            batch = topic(spark, [(now, payload(is_fraud=label, **made_at(now))) for label in ("Yes", "No")])
+            if kind == "storage":
+                log_pages(folder / "pages", str(number), pages(spark, [(now, "1")], number))
+            if kind == "ingest":
+                batch = frame(spark, [(number, "a", now, f"User\n{number}")], DELIVERY)
+            job.write_batch(batch, f"{number}-test")
+    assert max(touched[4:]) <= max(touched[:4])
 
 
 def test_deliveries_are_recognised_across_crashes(spark, folder):
-    schema = "file_id bigint, file_name string, received_at timestamp_ntz, content string"
     loads = [
         [(2, "a", NOON, "User\n1\n1"), (1, "a", NOON, "User\n1\n1"), (3, "b", NOON, "User\n")],
         [(0, "a", after(days=1), "User\n1\n1"), (4, "a", after(days=1), "User\n2"), (5, "b", after(days=1), "User\n")],
     ]
-    inbox = AppendTable(folder / "inbox", Parquet(schema))
-    job = run_with_crashes(lambda: IngestOnceJob(folder / "job"), inbox, [frame(spark, load, schema) for load in loads])
+    inbox = AppendTable(folder / "inbox", Parquet(DELIVERY))
+    deliveries = [frame(spark, load, DELIVERY) for load in loads]
+    job = run_with_crashes(lambda: IngestOnceJob(folder / "job"), inbox, deliveries)
     assert rows_of(job.outcomes()) == [
         (0, "duplicate", 1, 0),
         (1, "loaded", None, 2),
@@ -145,7 +219,7 @@ def test_a_card_seen_before_a_restart_counts_once(spark, folder):
 
 def test_each_batch_sees_new_pages_and_held_payments_are_released_once(spark, folder, feed):
     fetched = [(after(minutes=-1), None)]
-    job = StorageJob(folder / "job", PaymentStore(folder / "store"), lambda: pages(spark, fetched))
+    job = StorageJob(folder / "job", PaymentStore(folder / "store"), lambda span: pages(spark, fetched))
     feed(job, [(NOON, payload(amount="$1"))]).release()
     assert (job.store.read().count(), job.pending().count()) == (0, 1)
 
@@ -163,7 +237,7 @@ def test_a_page_that_turns_up_before_a_retry_does_not_store_a_held_payment_too(s
 
     fetched, source = [], FolderTopic(folder / "topic")
     source.append("0", topic(spark, [(NOON, payload(amount="$1"))]))
-    job = StorageJob(folder / "job", PaymentStore(folder / "store"), lambda: pages(spark, fetched))
+    job = StorageJob(folder / "job", PaymentStore(folder / "store"), lambda span: pages(spark, fetched))
     for step in (lambda: job.drain(source.stream()), job.release):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
             patch.setattr(job.store, "append", out_of_space)
@@ -176,20 +250,40 @@ def test_a_page_that_turns_up_before_a_retry_does_not_store_a_held_payment_too(s
 def test_two_jobs_can_share_a_store(spark, folder, feed):
     store = PaymentStore(folder / "store")
     for name in ("first", "second"):
-        feed(StorageJob(folder / name, store, lambda: pages(spark, [(NOON, "1")])), [(NOON, payload())])
+        feed(StorageJob(folder / name, store, lambda span: pages(spark, [(NOON, "1")])), [(NOON, payload())])
     assert store.read().count() == 1 + 2
 
 
 def test_a_ledger_entry(spark, folder, feed):
-    job = LedgeredStorageJob(
-        folder / "job", PaymentStore(folder / "store"), lambda: pages(spark, [(after(seconds=2), "3")])
+    job = ReplayedStorageJob(
+        folder / "job", PaymentStore(folder / "store"), lambda span: pages(spark, [(after(seconds=2), "3")])
     )
     sale = payload(amount="$2", **made_at(NOON))
     feed(job, [(after(seconds=1), sale), (after(seconds=2), sale), (after(seconds=5), None), (after(seconds=6), None)])
-    assert rows_of(job.ledger.read().drop("written_at")) == [
-        (0, after(seconds=6), 0, 0, 2, 3, 1, 1, 1, 3, 3, 6, 5.0, 2.0),
-        (0, after(seconds=12), 0, 3, 3, 1, 0, 0, 1, None, None, 0, 6.0, None),
+    feed(job, [(after(seconds=13), None)])
+    assert rows_of(job.ledger.read()) == [
+        (0, after(seconds=12), 0, 0, 3, 4, 1, 1, 2, 3, 3, 6, 11.0, 2.0),
+        (1, after(seconds=18), 0, 4, 4, 1, 0, 0, 1, None, None, 0, 5.0, None),
     ]
+    assert rows_of(job.backlog_alerts(seconds=6)) == [(0, 4, 11.0)]
+
+
+def test_floats_are_stored_with_all_their_digits(spark, folder, feed):
+    store, fetched = PaymentStore(folder / "store"), pages(spark, [(NOON, "24,500")])
+    amounts = ["$1234.56", "6.3753", "0.004f", "$NaN", "Infinity", "1e38", "-1", "n/a"]
+    job = StorageJob(folder / "job", store, lambda span: fetched, floats=True)
+    feed(job, [(NOON, payload(amount=amount)) for amount in amounts])
+    assert rows_of(store.read(), "amount_vnd") == [
+        ("156194.84375",), ("30246722.0",), ("98.00000762939453",), ("inf",), ("inf",), ("nan",)
+    ]
+
+
+def test_a_job_is_triggered_every_six_seconds(spark, folder, monkeypatch):
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: None)
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda writer, **trigger: triggers.append(trigger) or writer)
+    triggers = []
+    AccountingJob(folder / "job").start(FolderTopic(folder / "topic").stream())
+    assert triggers == [{"processingTime": "6 seconds"}]
 
 
 def test_the_console_job_prints_and_needs_a_rate(spark, folder, feed, capsys, caplog):
@@ -260,12 +354,13 @@ def test_a_retry_in_a_later_batch_is_matched(folder, feed):
     assert rows_of(job.result(), "offset_no", "retry_offset_no") == [(0, None), (1, 4), (2, 4), (3, None)]
 
 
-def test_a_flagged_payment_is_written_once(folder, feed):
+def test_a_flagged_payment_is_written_once(spark, folder, feed):
     sales = [(moment, payload()) for moment in (NOON, after(days=30), after(days=30, microseconds=1))]
     job = feed(monitors.PostFraudMonitor(folder / "job"), sales)
     feed(job, [(NOON, payload(is_fraud="Yes"))])
-    feed(job, [(NOON, payload(is_fraud="Yes", card="2"))])
-    assert rows_of(job.findings.read(), "offset_no", "last_fraud_at", "fraud_count") == [(1, NOON, 1)]
+    feed(job, [(NOON, payload(is_fraud="Yes", card="2")), (NOON, payload(is_fraud="Yes"))])
+    written = spark.read.parquet(job.findings.folder.path)
+    assert rows_of(written, "offset_no", "last_fraud_at", "fraud_count") == [(1, NOON, 2)]
 
 
 def test_later_successes_lift_an_alert(folder, feed):

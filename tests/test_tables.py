@@ -1,21 +1,44 @@
 """Output tables: nothing half-written shows, nothing is written twice, and nothing else is touched."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from tillstream.jobs.checks import RowCountError, expect_rows
-from tillstream.sources import scratch
+from tillstream.session import temporary_setting
+from tillstream.sources import scratch, tables
+from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
 from tillstream.sources.inputs import split_into_loads, stream_table
-from tillstream.sources.tables import AppendTable, PartitionedTable, Snapshot, TimeLog
+from tillstream.sources.logs import LOOSE_BATCHES, TimeLog
+from tillstream.sources.tables import AppendTable, PartitionedTable, Snapshot
 from tillstream.streaming.consumers import ArchiveJob
 
 IDS = Parquet("id bigint")
 PARTS = "key string, value int, part string"
 
 
+def stopped_at_rename(monkeypatch, number: int, write) -> bool:
+    """Run a write that fails at its rename of this number, and say whether it had that many."""
+    rename, allowed = Folder.rename_to, iter(range(number))
+
+    def failing(source: Folder, target: Folder) -> None:
+        if next(allowed, None) is None:
+            raise InterruptedError
+        rename(source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "rename_to", failing)
+        try:
+            write()
+        except InterruptedError:
+            return True
+    return False
+
+
 def test_a_failed_write_stays_invisible_and_can_be_repeated(spark, folder):
     table = AppendTable(folder / "with space, and comma", IDS)
     with pytest.raises(PySparkException):
@@ -30,14 +53,52 @@ def test_a_failed_write_stays_invisible_and_can_be_repeated(spark, folder):
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, folder):
     table = Snapshot(folder, IDS)
     table.replace(spark.range(5))
-    early_reader = table.read()
     with pytest.raises(RowCountError):
         table.replace(spark.range(3), check=expect_rows(4))
     assert table.read().count() == 5
     table.replace(spark.range(7, 9), check=expect_rows(2))
-    assert rows_of(table.read()) == [(7,), (8,)]
-    assert early_reader.count() == 5
-    assert table.superseded() == [f"{folder.path}/version=0000000001"]
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(folder.path)) == [(7,), (8,)]
+
+
+def test_ten_replacements_leave_two_copies_on_disk(spark, folder, tmp_path):
+    for number in range(10):
+        Snapshot(folder / "table", IDS).replace(spark.range(number + 1, numPartitions=1))
+    assert len(list(tmp_path.rglob("part-*"))) == 2
+
+
+def test_the_files_of_other_runs_and_other_writers_are_never_removed(spark, folder, tmp_path, monkeypatch):
+    table = Snapshot(folder / "table", IDS)
+    table.replace(spark.range(1))
+    monkeypatch.setattr(tables, "_OWN", "_run-later")
+    for _ in range(3):
+        table.replace(spark.range(2))
+    assert [rows_of(spark.read.parquet(path)) for path in table.retired()] == [[(0,)]]
+
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        Snapshot(folder, IDS).replace(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("renames", range(2))
+def test_a_stop_while_publishing_leaves_a_complete_copy(spark, folder, monkeypatch, renames):
+    table = Snapshot(folder / "table", IDS)
+    table.replace(spark.range(5))
+    assert stopped_at_rename(monkeypatch, renames, lambda: table.replace(spark.range(3)))
+    assert table.read().count() == 5
+    table.replace(spark.range(3))
+    assert spark.read.parquet(table.folder.path).count() == 3
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_an_update_that_stops_counts_in_full_or_not_at_all(spark, folder, monkeypatch, renames):
+    table = PartitionedTable(folder, Parquet(PARTS, ("part",)))
+    before, after = ([("a", value, "x"), ("b", value, "y")] for value in (1, 2))
+    table.replace_partitions("1", frame(spark, before, PARTS))
+    assert stopped_at_rename(monkeypatch, renames, lambda: table.replace_partitions("2", frame(spark, after, PARTS)))
+    assert rows_of(table.read()) == (after if table.has("2") else before)
+    table.replace_partitions("2", frame(spark, after, PARTS))
+    assert rows_of(spark.read.parquet(folder.path)) == after
 
 
 def test_an_upsert_rewrites_only_its_partitions(spark, folder):
@@ -48,19 +109,38 @@ def test_an_upsert_rewrites_only_its_partitions(spark, folder):
     table.upsert("1", frame(spark, [("a", 3, "x")], PARTS), ["key"])
     assert rows_of(table.read()) == [(None, 2, "y"), ("a", 1, "x"), ("b", 1, "y"), ("c", 2, "2023")]
     assert table.read([("x",)]).inputFiles() == untouched
-    assert table.superseded() == [f"{folder.path}/version=0000000001-1/part=y"]
+    assert rows_of(spark.read.parquet(folder.path)) == rows_of(table.read())
 
     table.replace_partitions("3", frame(spark, [], PARTS), emptied=[("y",), ("never",)])
     assert rows_of(table.read(), "key") == [("a",), ("c",)]
 
 
-def test_a_time_log_opens_only_the_batches_that_overlap(spark, folder):
-    log = TimeLog(folder, Parquet("at bigint"))
-    for label, span in [("a", range(-5, 10)), ("b", range(10, 20)), ("c", range(0)), ("a", range(-5, 10))]:
-        assert log.append(label, spark.range(span.start, span.stop, numPartitions=1).toDF("at")) == span
-    assert rows_of(log.read(range(9, 11))) == [(9,), (10,)]
-    assert len(log.read(range(10, 99)).inputFiles()) == 1
-    assert log.read().count() == 25
+def test_a_time_log_opens_few_files_however_many_batches_it_has(spark, folder):
+    log = TimeLog(folder, "value bigint", timedelta(microseconds=40))
+    with temporary_setting(spark, LOOSE_BATCHES, 3):
+        for number, start in enumerate(range(-25, 100, 10)):
+            span, rows = range(start, start + 10), spark.range(start, start + 10, numPartitions=1)
+            for _ in range(2):
+                assert log.extend(f"{number:02d}", rows.selectExpr("id AS at", "id AS value")) == span
+            assert len(log.during(span).inputFiles()) <= 4
+    assert rows_of(log.during(range(-1, 1)), "at") == [(-1,), (0,)]
+    assert rows_of(log.during(range(-(2**60), 2**60)), "at") == [(at,) for at in range(-25, 105)]
+
+
+@pytest.mark.parametrize("renames", [1, 3, 4, 5])
+def test_a_stop_while_filing_a_log_repeats_and_loses_nothing(spark, folder, monkeypatch, renames):
+    log = TimeLog(folder, "value bigint", timedelta(days=1))
+
+    def append(at: int) -> None:
+        log.append(str(at), frame(spark, [(at, at)], "at bigint, value bigint"))
+
+    with temporary_setting(spark, LOOSE_BATCHES, 2):
+        append(0)
+        append(1)
+        assert stopped_at_rename(monkeypatch, renames, lambda: append(2))
+        assert rows_of(log.read(), "at") == [(0,), (1,)]
+        append(2)
+    assert rows_of(log.read(), "at") == [(0,), (1,), (2,)]
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_clears_only_its_own(spark):

@@ -5,8 +5,9 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import DEFAULT_RATE
 from tillstream.jobs import store as store_jobs
 from tillstream.jobs.chain import run_chain
+from tillstream.jobs.console import open_console, progress_folder
 from tillstream.jobs.training import ModelFolder
 from tillstream.models.risk import fraud_label
 from tillstream.operators.messages import encode
@@ -22,7 +24,7 @@ from tillstream.schema import STORE_HEADER
 from tillstream.session import build_session
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import read_csv
-from tillstream.sources.inputs import stream_deliveries, written_at
+from tillstream.sources.inputs import stream_deliveries
 from tillstream.sources.pages import fetch_page, read_pages
 from tillstream.sources.tables import PaymentStore, payment_snapshot
 from tillstream.sources.topics import open_topic
@@ -54,7 +56,10 @@ OPTIONS = {
     "splittable": {"action": "store_true", "help": "no cell holds a line break, so tasks may share a large file"},
     "payments": {"help": "CSV file or folder with payments under the store header"},
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for a topic"},
-    "starting": {"choices": ["earliest", "latest"], "help": "where a new Kafka subscription begins"},
+    "starting": {"choices": ["earliest", "latest"], "help": "where a subscription without saved progress begins"},
+    "group": {"help": "consumer group, which goes on where its last run stopped"},
+    "start": {"type": datetime.fromisoformat, "help": "moment whose rate is used; now by default"},
+    "floats": {"action": "store_true", "help": "compute and print amounts as 32-bit floats, as older stores have them"},
     "state": {"help": "folder for this job's progress and tables; reuse it to resume"},
     "store": {"help": "folder of the CSV payment store"},
     "shared": {"help": "folder of the store's shared copy"},
@@ -78,6 +83,11 @@ def _label(path: str) -> str:
     return f"file-{uuid.uuid5(uuid.NAMESPACE_URL, path)}"
 
 
+def _now(spark: SparkSession) -> datetime:
+    """The time on the terminals' clock, which is that of the session's zone."""
+    return spark.range(1).select(F.localtimestamp()).first()[0]
+
+
 def _follow(job: StreamJob, source: DataFrame, once: bool, seconds: float = BATCH_SECONDS) -> None:
     if once:
         job.drain(source)
@@ -111,9 +121,10 @@ def fetch_rate(spark: SparkSession, url: str, pages: str) -> None:
     fetch_page(url, Folder(spark, pages))
 
 
-def replay(spark: SparkSession, topic: str, state: str, once: bool = False) -> None:
-    """Print the topic's raw messages, from the earliest or from where the last run stopped."""
-    _follow(PrintingReplayJob.from_earliest(Folder(spark, state)), open_topic(spark, topic).stream(), once)
+def replay(spark: SparkSession, topic: str, state: str, group: str = "replay", once: bool = False) -> None:
+    """Print the topic's raw messages, from the earliest or from where the group's last run stopped."""
+    job = PrintingReplayJob.from_earliest(progress_folder(Folder(spark, state), _now(spark), group), group)
+    _follow(job, open_topic(spark, topic).stream(), once)
 
 
 def console(
@@ -122,15 +133,20 @@ def console(
     state: str,
     pages: str | None = None,
     rate: Decimal = DEFAULT_RATE,
+    start: datetime | None = None,
     starting: str = "latest",
+    group: str | None = None,
     once: bool = False,
 ) -> None:
-    """Print the topic's payments, converted at the pages' first rate or else at the given one."""
-    folder = Folder(spark, state)
-    job = ConsoleJob.at_first_rate(folder, read_pages(Folder(spark, pages))) if pages else ConsoleJob(folder, rate)
-    if job is None:
+    """Print the topic's payments, converted at the rate that the pages show at the start or else at the given one."""
+    source, folder, start = open_topic(spark, topic), Folder(spark, state), start or _now(spark)
+    if not pages:
+        job = ConsoleJob(progress_folder(folder, start, group), rate)
+        _follow(job, source.subscribe(job.folder, starting), once)
+    elif run := open_console(source, read_pages(Folder(spark, pages)), folder, start, starting, group):
+        _follow(*run, once)
+    else:
         raise SystemExit(1)
-    _follow(job, open_topic(spark, topic, starting).stream(), once)
 
 
 def store_payments(
@@ -139,20 +155,21 @@ def store_payments(
     pages: str,
     store: str,
     state: str,
-    starting: str = "latest",
+    starting: str = "earliest",
     ledger: bool = False,
+    floats: bool = False,
     once: bool = False,
 ) -> None:
     """Append the topic's payments to the store, at the rate current when they arrived."""
-    kind = LedgeredStorageJob if ledger else StorageJob
-    job = kind(Folder(spark, state), PaymentStore(Folder(spark, store)), lambda: read_pages(Folder(spark, pages)))
-    _follow(job, open_topic(spark, topic, starting).stream(), once)
+    kind, fetched = LedgeredStorageJob if ledger else StorageJob, partial(read_pages, Folder(spark, pages))
+    job = kind(Folder(spark, state), PaymentStore(Folder(spark, store)), fetched, floats)
+    _follow(job, open_topic(spark, topic).subscribe(job.folder, starting), once)
 
 
-def release(spark: SparkSession, pages: str, store: str, state: str) -> None:
+def release(spark: SparkSession, pages: str, store: str, state: str, floats: bool = False) -> None:
     """Store the payments that store-payments has held for want of a rate."""
-    job = StorageJob(Folder(spark, state), PaymentStore(Folder(spark, store)), lambda: read_pages(Folder(spark, pages)))
-    job.release()
+    fetched = partial(read_pages, Folder(spark, pages))
+    StorageJob(Folder(spark, state), PaymentStore(Folder(spark, store)), fetched, floats).release()
 
 
 def backfill(
@@ -177,13 +194,12 @@ def report(spark: SparkSession, shared: str, target: str) -> None:
     copy = payment_snapshot(Folder(spark, shared))
     if not copy.exists():
         raise SystemExit(f"no shared copy has been published at {shared}")
-    store_jobs.Report(Folder(spark, target)).rebuild(copy.read())
+    store_jobs.Report(Folder(spark, target)).follow(copy)
 
 
 def refresh(spark: SparkSession, store: str, state: str) -> None:
-    """Add the store's new appends to the stored statistics, and stop. Meant for a daily schedule."""
-    appends = PaymentStore(Folder(spark, store)).stream()
-    totals.RefreshJob(Folder(spark, state)).drain(appends.withColumn("stored_at", written_at()))
+    """Bring the stored statistics up to date with the store's appends and backfill. Meant for a daily schedule."""
+    totals.RefreshJob(Folder(spark, state)).refresh(PaymentStore(Folder(spark, store)))
 
 
 def compact(spark: SparkSession, store: str, target: str) -> None:
@@ -196,7 +212,7 @@ def compact(spark: SparkSession, store: str, target: str) -> None:
 
 def chain(spark: SparkSession, inbox: str, pages: str, state: str) -> None:
     """Take new deliveries through topic, store and shared copy, and print the report's years."""
-    result = run_chain(stream_deliveries(spark, inbox), lambda: read_pages(Folder(spark, pages)), Folder(spark, state))
+    result = run_chain(stream_deliveries(spark, inbox), partial(read_pages, Folder(spark, pages)), Folder(spark, state))
     result.where(F.col("level") == "year").orderBy("year").show()
 
 
@@ -210,7 +226,8 @@ def watch(
     once: bool = False,
 ) -> None:
     """Keep one of the live tables up to date from the topic."""
-    _follow(LIVE_TABLES[table](Folder(spark, state)), open_topic(spark, topic, starting).stream(), once, seconds)
+    job = LIVE_TABLES[table](Folder(spark, state))
+    _follow(job, open_topic(spark, topic).subscribe(job.folder, starting), once, seconds)
 
 
 def show(spark: SparkSession, table: str, state: str, target: str | None = None) -> None:
@@ -231,7 +248,7 @@ def score(
 ) -> None:
     """Score the topic's transactions for fraud with a model that train has saved."""
     job = ScoringJob(Folder(spark, state), ModelFolder(Folder(spark, model)).load())
-    _follow(job, open_topic(spark, topic, starting).stream(), once)
+    _follow(job, open_topic(spark, topic).subscribe(job.folder, starting), once)
 
 
 def query(spark: SparkSession, name: str, data: str, target: str | None = None) -> None:

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.functions.numbers import to_decimal
+from tillstream.functions.numbers import to_decimal, to_float
 
 USD = "decimal(12,2)"
 VND = "decimal(20,2)"
@@ -36,6 +36,23 @@ def in_vnd(rate: Column | Decimal) -> Column:
     return (F.col("amount_usd") * F.lit(rate).cast(RATE)).cast(VND)
 
 
+def float_usd() -> Column:
+    """A transaction's `amount` as a 32-bit float, as older stores read it."""
+    return to_float(bare_amount())
+
+
+def float_vnd(dollars: Column, rate: Column | Decimal) -> Column:
+    """A float of dollars converted in double precision, and rounded to 32 bits again."""
+    return (dollars.cast("double") * F.lit(rate).cast("double")).cast("float")
+
+
+def float_text(value: Column) -> Column:
+    """A 32-bit float with enough digits to read back as the same double: '156194.390625', or 'nan' or 'inf'."""
+    finite = value.cast("double").cast("string")
+    plain = F.when(value.between(1e7, 1e16), value.cast("double").cast("decimal(18,1)").cast("string"))
+    return F.when(F.isnan(value), "nan").when(value == float("inf"), "inf").otherwise(F.coalesce(plain, finite))
+
+
 def positive_usd() -> Column:
     """`amount_usd` for purchases; null for refunds and zero amounts."""
     return F.when(F.col("amount_usd") > 0, F.col("amount_usd"))

@@ -38,6 +38,12 @@ def to_float(text: Column) -> Column:
     return F.when(is_padded_match(text, pattern), text.try_cast("float"))
 
 
+def to_double(name: str) -> Column:
+    """A column's text as a double; null unless it is a finite number."""
+    value = F.when(is_padded_match(F.col(name), rf"{_DIGITS}(?:{_EXPONENT})?+"), F.col(name).try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """A quotient in double precision; null where `whole` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

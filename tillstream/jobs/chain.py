@@ -1,27 +1,24 @@
 """The whole way from delivered CSV files to the report."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from tillstream.jobs.store import Report, publish_snapshot
 from tillstream.sources.folder import Folder
+from tillstream.sources.pages import PageSource
 from tillstream.sources.tables import PaymentStore
 from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.streaming.ingest import PublishJob
 from tillstream.streaming.storage import StorageJob
 
 
-def run_chain(
-    deliveries: DataFrame, read_pages: Callable[[], DataFrame], folder: Folder, topic: Topic | None = None
-) -> DataFrame:
+def run_chain(deliveries: DataFrame, read_pages: PageSource, folder: Folder, topic: Topic | None = None) -> DataFrame:
     """Publish a stream of deliveries, store their payments, share the store and return the report on the copy.
 
-    Each stage reads what the one before wrote under `folder`. A later run takes in only the new deliveries.
+    Each stage reads what the one before wrote under `folder`, and so the topic from its earliest message. A later
+    run takes in only the new deliveries, and without any it copies nothing.
     """
     topic = topic or FolderTopic(folder / "topic")
     store = PaymentStore(folder / "store")
     PublishJob(folder / "publisher", topic).drain(deliveries)
     StorageJob(folder / "storage", store, read_pages).drain(topic.stream())
-    shared = publish_snapshot(store, folder / "shared")
-    return Report(folder / "report").rebuild(shared.read())
+    return Report(folder / "report").follow(publish_snapshot(store, folder / "shared"))

@@ -19,11 +19,14 @@ from tillstream.sources.tables import PartitionedTable
 
 
 class OutletDirectory:
-    """One entry per merchant and city, with its newest details. A late record never overwrites newer ones."""
+    """One entry per merchant and city, with its newest details. A late record never overwrites newer ones.
 
-    _BUCKETS = 8
+    A load rewrites the buckets that it touches. Give a large directory several times as many `buckets` as a load
+    has outlets, and always the same number.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, buckets: int = 8):
+        self.buckets = buckets
         detail = "struct<txn_ts timestamp_ntz, record_id bigint, value string>"
         schema = f"""
             {text_schema(OUTLET)}, first_seen timestamp_ntz, last_seen timestamp_ntz, txn_count bigint,
@@ -35,7 +38,7 @@ class OutletDirectory:
         """Merge a load into the buckets that it touches. A load whose id was applied before changes nothing."""
 
         def merged(entries: DataFrame) -> DataFrame:
-            return merge_outlets(entries).withColumn("bucket", F.pmod(F.xxhash64(*OUTLET), F.lit(self._BUCKETS)))
+            return merge_outlets(entries).withColumn("bucket", F.pmod(F.xxhash64(*OUTLET), F.lit(self.buckets)))
 
         if not self.table.has(load_id):
             changes = merged(outlet_sightings(txns))

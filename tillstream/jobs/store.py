@@ -16,6 +16,7 @@ from tillstream.operators.rates import with_book_rate
 from tillstream.schema import FIELDS, STORE_COLUMNS, require_columns, text_schema
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
+from tillstream.sources.scratch import materialize, scratch_scope
 from tillstream.sources.tables import PartitionedTable, PaymentStore, Snapshot, payment_snapshot
 
 
@@ -28,10 +29,10 @@ def backfill(export: DataFrame, target: Folder, rate: Decimal = DEFAULT_RATE) ->
 
 
 def publish_snapshot(store: PaymentStore, target: Folder) -> Snapshot:
-    """Replace the shared copy by the store's current contents. Without a store, the copy stays as it is."""
-    shared = payment_snapshot(target)
-    if store.exists():
-        shared.replace(store.read())
+    """Replace the shared copy by the store's current contents. Without a store or a change, it stays as it is."""
+    shared, stamp = payment_snapshot(target), store.stamp()
+    if stamp != shared.stamp() and store.exists():
+        shared.replace(store.read(), stamp=stamp)
     return shared
 
 
@@ -43,12 +44,20 @@ class Report:
         self.table = Snapshot(folder / "statistics", Parquet(schema))
         self.set_aside = payment_snapshot(folder / "set_aside")
 
-    def rebuild(self, stored: DataFrame) -> DataFrame:
-        """Replace both tables from the store's rows, and return the new report."""
-        self.set_aside.replace(typed(stored, "vnd").where(F.isnull("vnd")))
-        self.table.replace(statistics.roll_up(statistics.daily(having(stored, "vnd"))))
+    def rebuild(self, stored: DataFrame, stamp: str = "") -> DataFrame:
+        """Replace both tables from the store's rows, which are parsed once, and return the new report."""
+        unreadable = F.when(F.isnull("vnd"), F.struct(*STORE_COLUMNS)).alias("unreadable")
+        with scratch_scope(stored.sparkSession):
+            parsed = materialize(typed(stored, "vnd").select(*statistics.PERIOD, "vnd", unreadable))
+            self.set_aside.replace(parsed.where(F.isnull("vnd")).select("unreadable.*"))
+            self.table.replace(statistics.roll_up(statistics.daily(parsed.where(F.isnotnull("vnd")))), stamp=stamp)
         return self.table.read()
 
+    def follow(self, shared: Snapshot) -> DataFrame:
+        """The report on a shared copy. It is rebuilt only if that has been replaced since the last time."""
+        stamp = shared.stamp() or ""
+        return self.table.read() if stamp == self.table.stamp() else self.rebuild(shared.read(), stamp)
+
 
 class CompactStore:
     """The store as typed Parquet in `area=table`, by year and month; rows that don't fit in `area=quarantine`.

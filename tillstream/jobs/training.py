@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.models.features import FEATURE_SCHEMA, point_in_time_features
 from tillstream.models.risk import RiskModel, quality
 from tillstream.operators.payments import having
 from tillstream.sources.folder import Folder
@@ -22,6 +23,13 @@ def split_by_date(txns: DataFrame, label: Column, cutoff: date) -> tuple[DataFra
     return labelled.where(F.col("txn_date") < cutoff), labelled.where(F.col("txn_date") >= cutoff)
 
 
+def write_features(txns: DataFrame, target: Folder) -> Snapshot:
+    """Replace the feature table by that of these transactions."""
+    table = Snapshot(target, Parquet(FEATURE_SCHEMA))
+    table.replace(point_in_time_features(txns))
+    return table
+
+
 class ModelFolder:
     """The home of one model, with its `scores` and `quality` on a later period. A new model takes a new folder."""
 

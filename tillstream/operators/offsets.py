@@ -1,9 +1,11 @@
 """Offsets of the topic, and the positions that its consumers keep."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import epoch_minutes
+from tillstream.functions.dates import epoch_minutes, timestamp
 from tillstream.operators.ordered import ordered
 from tillstream.operators.skew import Lookup
 from tillstream.sources.scratch import materialize
@@ -67,6 +69,17 @@ def last_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition_no").agg(F.max("offset_no").alias("start_after"))
 
 
+def backlogs(messages: DataFrame, moments: list[datetime]) -> list[DataFrame]:
+    """The messages that the topic held at the first moment, those it gained by each later one, and the rest.
+
+    At a moment, a partition reaches up to the highest offset that arrived before it.
+    """
+    ends = (F.max(F.when(F.col("arrived_at") < timestamp(moment), F.col("offset_no"))) for moment in moments)
+    partitions = Lookup(messages.groupBy("partition_no").agg(F.array(*ends).alias("ends")), ["partition_no"])
+    missed = F.size(F.filter("ends", lambda end: end.isNull() | (end < F.col("offset_no"))))
+    return [partitions.attach(messages).where(missed == count).drop("ends") for count in range(len(moments) + 1)]
+
+
 def daily_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Each consumer's last commit of each day, how far the partition had got by then, and whether it rewound."""
     dated = commits.withColumn("commit_date", F.col("committed_at").cast("date"))

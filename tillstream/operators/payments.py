@@ -1,5 +1,6 @@
 """From raw transactions to payments: parse, filter, convert, project."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import rules
 from tillstream.functions.dates import period_keys, txn_date, txn_moment
-from tillstream.functions.money import DEFAULT_RATE, bare_amount, in_vnd, stored_vnd, usd
-from tillstream.functions.numbers import to_float
+from tillstream.functions.money import DEFAULT_RATE, float_text, float_usd, float_vnd, in_vnd, stored_vnd, usd
 from tillstream.schema import STORE_COLUMNS
 
 _TYPED_COLUMNS = {"txn_date": txn_date, "txn_ts": txn_moment, "amount_usd": usd, "vnd": stored_vnd}
@@ -45,6 +45,11 @@ def accepted(txns: DataFrame) -> DataFrame:
     return typed(txns.where(rules.passes_label_rules()), "amount_usd").where(rules.positive_amount())
 
 
+def accepted_as_floats(txns: DataFrame) -> DataFrame:
+    """Like `accepted`, but `amount_usd` is a 32-bit float. Spark orders NaN above every number, so it passes."""
+    return computed_once(txns.where(rules.passes_label_rules()), amount_usd=float_usd()).where(rules.positive_amount())
+
+
 def classify(txns: DataFrame) -> DataFrame:
     """Every transaction with `amount_usd` and a `status` that says why it is rejected, if it is."""
     return typed(txns, "amount_usd").withColumn("status", rules.status())
@@ -55,6 +60,11 @@ def convert(txns: DataFrame, rate: Column | Decimal = DEFAULT_RATE) -> DataFrame
     return txns.withColumn("amount_vnd", in_vnd(rate))
 
 
+def convert_as_floats(txns: DataFrame, rate: Column | Decimal = DEFAULT_RATE) -> DataFrame:
+    """Like `convert`, but in 32-bit floats, and `amount_vnd` is the text that older stores have for them."""
+    return txns.withColumn("amount_vnd", float_text(float_vnd(F.col("amount_usd"), rate)))
+
+
 def process(txns: DataFrame, rate: Decimal = DEFAULT_RATE) -> DataFrame:
     """The whole transform at a fixed rate: raw transactions in, rows of the payment store out."""
     return convert(accepted(txns), rate).select(STORE_COLUMNS)
@@ -65,10 +75,10 @@ def with_exact_amount(stored: DataFrame) -> DataFrame:
     return stored.withColumn("amount_vnd", stored_vnd())
 
 
-def gate_on_rate(payments: DataFrame) -> DataFrame:
+def gate_on_rate(payments: DataFrame, conversion: Callable[[DataFrame, Column], DataFrame] = convert) -> DataFrame:
     """Convert payments at their `rate` and add a `state`: 'converted', or 'pending' for those that have none."""
     state = F.when(F.isnull("rate"), "pending").otherwise("converted")
-    return convert(payments, F.col("rate")).withColumn("state", state)
+    return conversion(payments, F.col("rate")).withColumn("state", state)
 
 
 def calendar_keys(txns: DataFrame) -> DataFrame:
@@ -82,8 +92,8 @@ def float_drift(txns: DataFrame, rate: Decimal = DEFAULT_RATE) -> DataFrame:
 
     Floats lose digits, and they let through amounts such as 'NaN' and '0.004' that are no payment in cents.
     """
-    rows = computed_once(txns.where(rules.passes_label_rules()), amount_usd=usd(), as_float=to_float(bare_amount()))
-    product = (F.col("as_float").cast("double") * float(rate)).cast("float")
+    rows = computed_once(txns.where(rules.passes_label_rules()), amount_usd=usd(), as_float=float_usd())
+    product = float_vnd(F.col("as_float"), rate)
     # Spark orders NaN above every number, so it passes the filter and fails the test for a finite product.
     converted = rows.where(F.col("as_float") > 0).select(
         "record_id",

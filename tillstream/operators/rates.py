@@ -1,20 +1,22 @@
 """Exchange rates: reading them off fetched pages, and giving each payment the one that applies."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.dates import timestamp
 from tillstream.functions.html import decode_entities, from_first_span, span_text
 from tillstream.functions.money import RATE
 from tillstream.functions.numbers import to_decimal
 from tillstream.operators.asof import join_latest, join_next
-from tillstream.operators.payments import convert, in_steps
+from tillstream.operators.payments import in_steps
 
 # The class of the span in which a page shows the rate.
 RATE_CLASS = "text-success"
-_COMMAS_AND_OUTER_SPACE = r"(?U)\A[\s,]+|[\s,]+\z|,"
+_COMMAS_AND_OUTER_SPACE = r"(?U)\A[\s,]++|(?<![\s,])[\s,]++\z|,"
 
 
 @cache
@@ -60,10 +62,15 @@ def first_rate(pages: DataFrame) -> Decimal | None:
     return None
 
 
-def pages_in_force(pages: DataFrame, messages: DataFrame) -> DataFrame:
-    """Only the pages that were the latest at some time during the messages' arrival, so that few are parsed."""
-    first, last = messages.agg(F.min("arrived_at").cast("string"), F.max("arrived_at").cast("string")).first()
-    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in (first, last))
+def rate_at(pages: DataFrame, moment: datetime) -> Decimal | None:
+    """The rate of the latest page fetched at or before a moment. A failed fetch has no fallback."""
+    latest = pages.where(F.col("fetched_at") <= timestamp(moment)).orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    return next((fetch.rate for fetch in extract(latest.limit(1)).collect()), None)
+
+
+def pages_in_force(pages: DataFrame, span: range) -> DataFrame:
+    """Only the pages that were the latest at some time in a span of microseconds, so that few are parsed."""
+    first, last = (timestamp(datetime(1970, 1, 1) + timedelta(microseconds=at)) for at in (span.start, span.stop - 1))
     opening = pages.where(F.col("fetched_at") <= first).agg(F.max("fetched_at")).scalar()
     return pages.where(F.col("fetched_at").between(F.coalesce(opening, first), last))
 
@@ -79,7 +86,7 @@ def with_book_rate(rows: DataFrame, book: DataFrame, at: str = "txn_ts") -> Data
 
 
 def with_release(pending: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add `released_at`, `rate` and `amount_vnd` from the first successful fetch after `arrived_at`, if any yet."""
+    """Add `released_at` and `rate` from the first successful fetch after `arrived_at`, if any yet."""
     successes = one_per_instant(fetches.where(F.isnotnull("rate")))
     releases = successes.select(F.col("fetched_at").alias("released_at"), "rate")
-    return convert(join_next(pending, "arrived_at", releases, "released_at"), F.col("rate"))
+    return join_next(pending, "arrived_at", releases, "released_at")

@@ -33,7 +33,8 @@ def specification(name: str) -> str | None:
 def with_views(statement: str) -> str:
     """Make a statement self-contained with the files of `sql/views`.
 
-    `${name}` stands for the text of a file, and a table called `v_...` is a view that is defined in one.
+    `${name}` stands for the text of such a file or of another query, and a table called `v_...` is a view that is
+    defined in one.
     """
     statement = _expanded(statement)
     views = ",\n".join(f"{view} AS MATERIALIZED (\n{text})" for view, text in _views_behind(statement).items())
@@ -45,7 +46,8 @@ def _expanded(text: str) -> str:
 
 
 def _view_file(name: str) -> str:
-    return _expanded((_SQL / "views" / f"{name}.sql").read_text(encoding="utf-8"))
+    view, query = _SQL / "views" / f"{name}.sql", _SQL / f"{name}.sql"
+    return _expanded((view if view.is_file() else query).read_text(encoding="utf-8"))
 
 
 def _views_behind(statement: str) -> dict[str, str]:

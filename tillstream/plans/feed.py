@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import epoch_micros
 from tillstream.jobs import routing
 from tillstream.operators import deliveries, messages, offsets, payments, quality
 from tillstream.schema import FIELDS, MESSAGE_ID
-from tillstream.sources.formats import Parquet
-from tillstream.sources.inputs import read_table, split_into_loads, stream_table
+from tillstream.sources.inputs import read_table, replay_table, stream_table
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.tables import AppendTable
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.consumers import ArchiveJob, ReplayJob
 from tillstream.streaming.ingest import IngestOnceJob, PublishJob
 
-_DELIVERIES = Parquet("file_id bigint, file_name string, received_at timestamp_ntz, content string")
-
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's header and record widths, checked before it is published."""
@@ -33,13 +28,8 @@ def csv_files_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each delivery as the files landed in order: loaded, skipped as a resend, or empty."""
-    folder, files = scratch_folder(spark), read_table(spark, data_dir, "txn_files")
-    inbox, job = AppendTable(folder / "inbox", _DELIVERIES), IngestOnceJob(folder / "ingest")
-    for number, load in enumerate(split_into_loads(files, epoch_micros("received_at"), 2)):
-        inbox.append(str(number), load)
-        # The files of one load are in no order, so each load has to be taken as one batch.
-        job.drain(inbox.stream(batch_bytes=None))
-    return job.outcomes()
+    landing = replay_table(spark, data_dir, "txn_files", ["received_at", "file_id"], min_batches=2)
+    return IngestOnceJob(scratch_folder(spark)).drain(landing).outcomes()
 
 
 def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:

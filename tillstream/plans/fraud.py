@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.jobs.review import rule_quality, write_review_queue
 from tillstream.operators import fraud_signals, graphs, outliers
 from tillstream.sources.inputs import read_table
+from tillstream.sources.scratch import scratch_folder
 
 
 def fraud_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,12 @@ def user_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.user_outliers(read_table(spark, data_dir, "card_txns"))
 
 
+def fraud_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many frauds each alert in the review queue catches each year, and at how many false alarms."""
+    txns = read_table(spark, data_dir, "card_txns")
+    return rule_quality(txns, write_review_queue(txns, scratch_folder(spark)).read())
+
+
 def usual_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's usual range of amounts, once outliers have been removed until none is left."""
     return outliers.usual_limits(read_table(spark, data_dir, "card_txns"))

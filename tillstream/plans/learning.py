@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.jobs.training import ModelFolder, split_by_date
+from tillstream.jobs.training import ModelFolder, split_by_date, write_features
 from tillstream.models import anomalies, segments
 from tillstream.models.forecast import forecast
 from tillstream.models.risk import RiskModel, decline_label, fraud_label, reasons
@@ -21,6 +21,11 @@ FORECAST_FROM = date(2021, 3, 1)
 HIGH_SCORE = 0.2
 
 
+def fraud_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each record's card and merchant just before it, read back from the feature table."""
+    return write_features(read_table(spark, data_dir, "card_txns"), scratch_folder(spark)).read()
+
+
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of fraud for each record from July 2023 on, learned from the records before."""
     txns = read_table(spark, data_dir, "card_txns")

@@ -1,38 +1,53 @@
 """The streaming jobs, run over the recorded topic until it is drained."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import epoch_micros, timestamp
+from tillstream.functions.money import RATE, VND
+from tillstream.functions.numbers import to_double
+from tillstream.jobs.console import open_console
+from tillstream.operators.offsets import backlogs
 from tillstream.operators.payments import with_exact_amount
-from tillstream.schema import MESSAGE_ID
+from tillstream.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from tillstream.sources.formats import no_rows
-from tillstream.sources.inputs import read_table, split_into_loads, stream_table
+from tillstream.sources.inputs import batch_count, read_table, replay_table, split_into_loads, stream_table
+from tillstream.sources.logs import span_of
 from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.tables import PaymentStore
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import monitors, totals
 from tillstream.streaming.consumers import Subscriber
 from tillstream.streaming.drill import drain_until_first_write
-from tillstream.streaming.ledger import LedgeredStorageJob
-from tillstream.streaming.sessions import MONTHS, SessionJob
+from tillstream.streaming.ledger import ReplayedStorageJob
+from tillstream.streaming.sessions import DAYS, MONTHS, SessionJob
 from tillstream.streaming.storage import PAYMENT_SCHEMA, AccountingJob, ConsoleJob, EventTimeRateJob, StorageJob
 
 SUBSCRIBED_AT = datetime(2024, 1, 22)
+CONSOLE_STARTS = [datetime(2023, 10, 1), datetime(2023, 11, 1), datetime(2024, 2, 1)]
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
 
 
-def _whole_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic for jobs that look at all the time a batch spans.
+def _topic_in_order(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+    """The topic as it arrived, for jobs that look at all the time a batch spans."""
+    return replay_table(spark, data_dir, "topic_messages", ["arrived_at", *MESSAGE_ID], min_batches)
 
-    A finished table's files are in no order. Each of several batches would span all time and repeat that work.
-    """
-    return stream_table(spark, data_dir, "topic_messages", batch_bytes=None)
+
+def _batch_span(spark: SparkSession, data_dir: str) -> timedelta:
+    """About how much time one batch of the topic in order covers."""
+    span = span_of(read_table(spark, data_dir, "topic_messages"), epoch_micros("arrived_at"))
+    return timedelta(microseconds=len(span)) / batch_count(spark, data_dir, "topic_messages")
+
+
+def _findings(spark: SparkSession, data_dir: str, kind: type[monitors.Monitor]) -> DataFrame:
+    monitor = kind(scratch_folder(spark), period=max(monitors.HOUR, _batch_span(spark, data_dir)))
+    return monitor.drain(_topic_in_order(spark, data_dir)).result()
 
 
 def _arrivals(spark: SparkSession, data_dir: str, count: int) -> list[DataFrame]:
@@ -41,18 +56,39 @@ def _arrivals(spark: SparkSession, data_dir: str, count: int) -> list[DataFrame]
 
 def _storage_job(spark: SparkSession, data_dir: str, kind: type[StorageJob] = StorageJob) -> StorageJob:
     folder = scratch_folder(spark)
-    return kind(folder / "job", PaymentStore(folder / "store"), lambda: read_table(spark, data_dir, "rate_pages"))
+    return kind(folder / "job", PaymentStore(folder / "store"), lambda span: read_table(spark, data_dir, "rate_pages"))
 
 
 def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of the batches that the console job prints when it is given the default rate."""
-    return ConsoleJob(scratch_folder(spark)).drain(_topic(spark, data_dir)).shown.read()
+    return ConsoleJob(scratch_folder(spark)).drain(_topic(spark, data_dir)).shown.read().drop(*MESSAGE_ID)
 
 
 def stream_console_fixed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of the console job at the first rate ever fetched; none if no page shows a rate."""
     job = ConsoleJob.at_first_rate(scratch_folder(spark), read_table(spark, data_dir, "rate_pages"))
-    return job.drain(_topic(spark, data_dir)).shown.read() if job else no_rows(spark, PAYMENT_SCHEMA)
+    return job.drain(_topic(spark, data_dir)).shown.read().drop(*MESSAGE_ID) if job else no_rows(spark, PAYMENT_SCHEMA)
+
+
+def stream_console_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three runs of the console job print, each from the latest message and from where its group stopped."""
+    folder, pages = scratch_folder(spark), read_table(spark, data_dir, "rate_pages")
+    topic = FolderTopic(folder / "topic")
+    modes = {"latest": {"starting": "latest"}, "group": {"starting": "earliest", "group": "console"}}
+    schema = f"mode string, {MESSAGE_ID_SCHEMA}, started_at timestamp_ntz, rate {RATE}, amount_vnd {VND}"
+    printed = [no_rows(spark, schema)]
+
+    backlog, *arrivals = backlogs(read_table(spark, data_dir, "topic_messages"), CONSOLE_STARTS)
+    topic.append("backlog", backlog)
+    for start, messages in zip(CONSOLE_STARTS, arrivals):
+        runs = {mode: open_console(topic, pages, folder / mode, start, **options) for mode, options in modes.items()}
+        topic.append(f"{start:%F}", messages)
+        for mode, (job, source) in ((mode, run) for mode, run in runs.items() if run):
+            earlier = job.shown.labels()
+            shown = job.shown.read_batch(*set(job.drain(source).shown.labels()).difference(earlier))
+            rate = F.lit(job.rate).cast(RATE)
+            printed.append(shown.select(F.lit(mode), *MESSAGE_ID, timestamp(start), rate, "amount_vnd"))
+    return reduce(DataFrame.union, printed)
 
 
 def stream_fixed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +98,28 @@ def stream_fixed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_live_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV store after the storage job converted each payment at the rate current on its arrival."""
-    return with_exact_amount(_storage_job(spark, data_dir).drain(_whole_topic(spark, data_dir)).store.read())
+    return with_exact_amount(_storage_job(spark, data_dir).drain(_topic_in_order(spark, data_dir)).store.read())
+
+
+def store_float_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inherited CSV store after the topic's payments were appended in its own format, 32-bit floats."""
+    folder = scratch_folder(spark)
+    store = PaymentStore(folder / "store")
+    store.append("inherited", read_table(spark, data_dir, "stored_payments"))
+    job = StorageJob(folder / "job", store, lambda span: read_table(spark, data_dir, "rate_pages"), floats=True)
+    return job.drain(_topic_in_order(spark, data_dir)).store.read().withColumn("amount_vnd", to_double("amount_vnd"))
 
 
 def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that the storage job's batches looked up for each accepted message, and what became of it."""
-    job = _storage_job(spark, data_dir).drain(_whole_topic(spark, data_dir))
+    job = _storage_job(spark, data_dir).drain(_topic_in_order(spark, data_dir))
     return job.priced.read().select(*MESSAGE_ID, "state", "rate", "amount_vnd")
 
 
 def stream_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV store after the storage job ran on its six-second timer until it had caught up."""
     job = _storage_job(spark, data_dir)
-    query = job.start(_whole_topic(spark, data_dir))
+    query = job.start(_topic_in_order(spark, data_dir))
     try:
         query.processAllAvailable()
     finally:
@@ -120,9 +165,9 @@ def stream_event_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The storage job's audit trail: offsets, counts, rates and delays per six-second interval and partition."""
-    job = _storage_job(spark, data_dir, LedgeredStorageJob).drain(_whole_topic(spark, data_dir))
-    return job.ledger.read().drop("written_at")
+    """The storage job's audit trail as it works off the topic: offsets, counts, rates and waits per batch."""
+    job = _storage_job(spark, data_dir, ReplayedStorageJob)
+    return job.drain(_topic_in_order(spark, data_dir, min_batches=4)).ledger.read()
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,24 +192,27 @@ def stream_approx_city_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merchant_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which at least half of a merchant's transactions failed."""
-    return monitors.MerchantErrorMonitor(scratch_folder(spark)).drain(_whole_topic(spark, data_dir)).result()
+    return _findings(spark, data_dir, monitors.MerchantErrorMonitor)
 
 
 def stream_resend_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that repeat a payload within two minutes."""
-    return monitors.ResendMonitor(scratch_folder(spark)).drain(_whole_topic(spark, data_dir)).result()
+    return _findings(spark, data_dir, monitors.ResendMonitor)
 
 
 def stream_retry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed purchase with its successful retry, if one came within ten minutes."""
-    return monitors.RetryMonitor(scratch_folder(spark)).drain(_whole_topic(spark, data_dir)).result()
+    return _findings(spark, data_dir, monitors.RetryMonitor)
 
 
 def stream_post_fraud_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments accepted on a card within 30 days after a fraud on it."""
-    return monitors.PostFraudMonitor(scratch_folder(spark)).drain(_whole_topic(spark, data_dir)).result()
+    return _findings(spark, data_dir, monitors.PostFraudMonitor)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's bursts of activity. They are filed by month, as a replay's batches span many days."""
-    return SessionJob(scratch_folder(spark), periods=MONTHS).drain(_whole_topic(spark, data_dir)).result()
+    """Each card's bursts of activity."""
+    # Every batch of a replay has nearly all cards, and it may span many days.
+    periods = MONTHS if _batch_span(spark, data_dir) > timedelta(days=7) else DAYS
+    job = SessionJob(scratch_folder(spark), periods=periods, buckets=1)
+    return job.drain(_topic_in_order(spark, data_dir)).result()

@@ -8,7 +8,7 @@ from tillstream.operators import rate_checks, rates
 from tillstream.operators.messages import parse
 from tillstream.operators.payments import accepted, gate_on_rate, typed
 from tillstream.schema import MESSAGE_ID
-from tillstream.sources.inputs import read_table, split_into_loads, stream_table
+from tillstream.sources.inputs import read_table, replay_table, split_into_loads
 from tillstream.sources.scratch import materialize, scratch_folder
 from tillstream.sources.tables import PaymentStore
 from tillstream.streaming.storage import StorageJob
@@ -43,9 +43,9 @@ def missing_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_rate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that the storage job held for want of a rate, each with its release if there has been one."""
-    folder = scratch_folder(spark)
-    job = StorageJob(folder / "job", PaymentStore(folder / "store"), lambda: read_table(spark, data_dir, "rate_pages"))
-    job.drain(stream_table(spark, data_dir, "topic_messages", batch_bytes=None)).release()
+    folder, pages = scratch_folder(spark), read_table(spark, data_dir, "rate_pages")
+    job = StorageJob(folder / "job", PaymentStore(folder / "store"), lambda span: pages)
+    job.drain(replay_table(spark, data_dir, "topic_messages", ["arrived_at", *MESSAGE_ID])).release()
     held = job.released.read().unionByName(job.pending(), allowMissingColumns=True)
     return held.select(*MESSAGE_ID, "arrived_at", "amount_usd", "released_at", "rate", "amount_vnd")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.jobs.master_data import OutletDirectory
 from tillstream.operators import merchants, sketches, statistics
 from tillstream.operators.payments import having, process
+from tillstream.operators.skew import shuffle_width
 from tillstream.sources.inputs import read_table, split_into_loads
 from tillstream.sources.scratch import scratch_folder
 
@@ -81,8 +82,9 @@ def merchant_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of outlets after the export came in three loads."""
-    directory = OutletDirectory(scratch_folder(spark))
-    for number, load in enumerate(split_into_loads(read_table(spark, data_dir, "card_txns"), F.col("record_id"))):
+    export = read_table(spark, data_dir, "card_txns")
+    directory = OutletDirectory(scratch_folder(spark), buckets=shuffle_width(export))
+    for number, load in enumerate(split_into_loads(export, F.col("record_id"))):
         directory.apply(f"load-{number}", load)
     return directory.read()
 

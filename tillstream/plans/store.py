@@ -1,25 +1,31 @@
 """Filling, sharing and looking after the payment store."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import epoch_micros, timestamp
+from tillstream.functions.money import DEFAULT_RATE
 from tillstream.jobs.chain import run_chain
+from tillstream.jobs.cutover import CutoverJob
 from tillstream.jobs.store import CompactStore, MonthlyStore, Report, backfill, publish_snapshot
 from tillstream.operators import quality
 from tillstream.operators.payments import with_exact_amount
 from tillstream.operators.skew import shuffle_width
+from tillstream.schema import MESSAGE_ID
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import STORE_CSV, Parquet
-from tillstream.sources.inputs import read_table, split_into_loads, stream_table
+from tillstream.sources.inputs import read_table, replay_table, split_into_loads, stream_table
 from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.tables import AppendTable, PaymentStore
 from tillstream.streaming.totals import RefreshJob
 
 FIRST_PUBLICATION = datetime(2020, 1, 1)
 RESTATED_QUARTER = (date(2023, 1, 1), date(2023, 3, 31))
+CUTOVER = date(2023, 10, 1)
+PROVISIONAL_RATE = Decimal(24000)
 _FEWEST_APPENDS = 32
 
 
@@ -65,7 +71,21 @@ def stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report at the end of the whole chain: delivered files, topic, stream, store and shared copy."""
     deliveries = stream_table(spark, data_dir, "txn_files")
-    return run_chain(deliveries, lambda: read_table(spark, data_dir, "rate_pages"), scratch_folder(spark))
+    return run_chain(deliveries, lambda span: read_table(spark, data_dir, "rate_pages"), scratch_folder(spark))
+
+
+def store_cutover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored statistics after a backfill, the live payments from October 2023 on, and a corrected backfill."""
+    folder = scratch_folder(spark)
+    export, pages = read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "rate_pages")
+    job = CutoverJob(folder / "job", PaymentStore(folder / "store"), lambda span: pages, CUTOVER)
+    targets = folder / "shared", folder / "refresh"
+    job.backfill(export, PROVISIONAL_RATE)
+    job.publish(*targets)
+    job.drain(replay_table(spark, data_dir, "topic_messages", ["arrived_at", *MESSAGE_ID]))
+    job.publish(*targets)
+    job.backfill(export, DEFAULT_RATE)
+    return job.publish(*targets).drop("last_stored_at")
 
 
 def store_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path.rstrip("/"))
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".")
+
     def hadoop(self):
         """The Hadoop `FileSystem` and `Path` objects behind this folder."""
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
@@ -31,6 +40,19 @@ class Folder:
         file_system, path = self.hadoop()
         file_system.mkdirs(path)
 
+    def remove(self) -> None:
+        """Remove a folder that this run made, with all that is in it."""
+        file_system, path = self.hadoop()
+        file_system.delete(path, True)
+
+    def size(self) -> int:
+        file_system, path = self.hadoop()
+        return file_system.getContentSummary(path).getLength()
+
+    def set_time(self, milliseconds: int) -> None:
+        file_system, path = self.hadoop()
+        file_system.setTimes(path, milliseconds, -1)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted and relative to this folder."""
         file_system, path = self.hadoop()
@@ -44,6 +66,7 @@ class Folder:
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that nothing has yet."""
-        file_system, path = self.hadoop()
-        if target.exists() or not file_system.rename(path, target.hadoop()[1]):
+        (file_system, path), (_, new_path) = self.hadoop(), target.hadoop()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
             raise OSError(f"cannot rename {self.path} to {target.path}; is another job writing there?")

@@ -1,11 +1,20 @@
 """The input tables: one Parquet file or folder called `<table>.parquet` each, side by side in a data folder."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-# Upper limit on the files of one micro-batch, so that a long backlog is worked off in steps that each commit.
-BATCH_BYTES = 100 * 2**30
+from tillstream.sources.folder import Folder
+from tillstream.sources.scratch import scratch_folder
+
+# Session setting: the most bytes of files in one micro-batch, so that a backlog is worked off in steps that commit.
+BATCH_BYTES = "spark.tillstream.batchBytes"
+
+# By default Spark would pass over a file that is dated a week before the newest one. No file is this old.
+_ANY_AGE = f"{2**62}ms"
+_REPLAYED_FILE_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,23 +25,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
-    """A reader of files in micro-batches of at most `batch_bytes`; with None, each batch takes all there is."""
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES, str(100 * 2**30)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of files in micro-batches of bounded size. It takes every file, whatever its date."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge=_ANY_AGE)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, read where they lie."""
-    reader = file_stream(spark, batch_bytes).schema(read_table(spark, data_dir, name).schema)
+    reader = file_stream(spark).schema(read_table(spark, data_dir, name).schema)
     # A file stream takes a folder or a pattern; the braces make a pattern that also matches a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def batch_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """About how many micro-batches it takes to stream the table."""
+    return max(1, math.ceil(Folder(spark, table_path(data_dir, name)).size() / batch_bytes(spark)))
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, order: list[str], min_batches: int = 1) -> DataFrame:
+    """The table as a stream whose micro-batches follow each other in the order of some columns.
+
+    A finished table's files are in no order. The table is sorted into new files once, and as a stream takes files
+    by their dates, those are dated a second apart.
+    """
+    rows, copy = read_table(spark, data_dir, name), scratch_folder(spark)
+    batches = max(min_batches, batch_count(spark, data_dir, name))
+    files_per_batch = 1 + Folder(spark, table_path(data_dir, name)).size() // batches // _REPLAYED_FILE_BYTES
+    if batches == 1:
+        return stream_table(spark, data_dir, name)
+    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(copy.path)
+    for file in copy.glob("part-*"):
+        (copy / file).set_time(1000 * (1 + int(file.split("-")[1])))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(rows.schema).parquet(copy.path)
+
+
 def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """The CSV files that land in a folder, as a stream with the columns of the table `txn_files`."""
-    # By default Spark would pass over a file that is dated a week before the newest one.
-    reader = file_stream(spark).option("maxFileAge", "3650d")
-    return reader.text(inbox, wholetext=True, recursiveFileLookup=True).select(
+    return file_stream(spark).text(inbox, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         written_at().alias("received_at"),

@@ -1,25 +1,40 @@
 """The table of fetched rate pages."""
 
 import time
-from datetime import UTC, datetime
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.dates import epoch_micros, micros
 from tillstream.sources.folder import Folder
-from tillstream.sources.formats import Parquet, no_rows
-from tillstream.sources.tables import AppendTable
+from tillstream.sources.formats import Parquet
+from tillstream.sources.logs import TimeLog, periods_in
 
-_PAGES = Parquet("fetch_id bigint, fetched_at timestamp_ntz, http_status int, html string")
+_PAGES = "fetch_id bigint, fetched_at timestamp_ntz, http_status int, html string"
+_DAY = timedelta(days=1)
 
+# Gives at least the pages that were the latest at some time in a span of microseconds.
+PageSource = Callable[[range], DataFrame]
 
-def read_pages(folder: Folder) -> DataFrame:
-    """The pages in a Parquet file or folder; none if nothing has been fetched yet."""
-    if not folder.exists():
-        return no_rows(folder.spark, _PAGES.schema)
-    return _PAGES.load(folder.spark.read, folder.path)
+
+def read_pages(folder: Folder, span: range | None = None) -> DataFrame:
+    """The pages that `fetch_page` logged in a folder, if any yet, or those in a plain Parquet file or folder.
+
+    Given a span, only the log's days with a page that was the latest at some time in it are opened.
+    """
+    log = TimeLog(folder, _PAGES, _DAY)
+    if folder.exists() and not log.loose.folder.exists():
+        return Parquet(_PAGES).load(folder.spark.read, folder.path)
+    if span is None:
+        return log.read().drop("at")
+    eve, days = span.start // micros(_DAY) - 1, periods_in(span, _DAY, log.filed)
+    if not log.filed.read([(eve,)]).inputFiles() and log.during(range(eve * micros(_DAY), span.start + 1)).isEmpty():
+        eve = max((int(day) for (day,) in log.filed.partitions() if int(day) < eve), default=eve)
+    return log.read([(eve,), *days]).drop("at")
 
 
 def fetch_page(url: str, folder: Folder, timeout_seconds: float = 10) -> None:
@@ -35,4 +50,8 @@ def fetch_page(url: str, folder: Folder, timeout_seconds: float = 10) -> None:
         status, html = None, None
     values = {"fetch_id": time.time_ns(), "fetched_at": now, "http_status": status, "html": html}
     row = folder.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
-    AppendTable(folder, _PAGES).append(str(values["fetch_id"]), row)
+    log_pages(folder, str(values["fetch_id"]), row.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")))
+
+
+def log_pages(folder: Folder, label: str, pages: DataFrame) -> None:
+    TimeLog(folder, _PAGES, _DAY).append(label, pages.withColumn("at", epoch_micros("fetched_at")))

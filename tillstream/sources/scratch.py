@@ -1,7 +1,7 @@
 """Working space in the folder that the cluster shares, named by `spark.checkpoint.dir`.
 
 Intermediate results are written there, so that they outlive any executor. Each folder gets a new random name,
-and those folders are the only thing that this library ever removes.
+and is removed by the run that made it.
 """
 
 import tempfile
@@ -27,12 +27,12 @@ def _shared_root(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder that lasts until the application ends."""
+    """A new place for a folder, which lasts with all beside it until the application ends."""
     folder = _shared_root(spark) / f"tillstream-{uuid.uuid4().hex}"
     file_system, path = folder.hadoop()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return folder
+    return folder / "data"
 
 
 @contextmanager
@@ -44,8 +44,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        file_system, path = folder.hadoop()
-        file_system.delete(path, True)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

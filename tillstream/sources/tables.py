@@ -1,8 +1,10 @@
-"""Output folders that can be written again after a crash without losing or repeating a row.
+"""Output folders that any reader can open, and that can be written again after a crash without repeating a row.
 
-Spark writes each piece under a hidden name, and one rename publishes it. Readers therefore never see half a
-piece, and a piece whose label is already published is not written twice. Nothing is overwritten or removed.
-Each table takes one writer at a time, on a file system that renames folders atomically, such as HDFS.
+Spark writes each piece under a hidden name, and a rename publishes it, so a table's folder holds its current rows
+and nothing else. Each table takes one writer at a time, on a file system that renames atomically, such as HDFS.
+
+Replaced files are removed only if the same run wrote them. Those of earlier runs are set aside in a hidden folder
+next to the table, and `retired` lists them for the operator's retention policy.
 """
 
 import uuid
@@ -10,30 +12,48 @@ from collections.abc import Callable, Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import STORE_CSV, Csv, Parquet, no_rows
-from tillstream.sources.inputs import BATCH_BYTES, file_stream
+from tillstream.sources.inputs import file_stream
 from tillstream.sources.scratch import materialize, scratch_scope
 
+# An entry of this name marks the folders that this run wrote.
+_OWN = f"_run-{uuid.uuid4().hex}"
+
+
+def _quoted(label: str) -> str:
+    return quote(label, safe="")
+
 
 class _Table:
     def __init__(self, folder: Folder, files: Parquet | Csv):
         self.folder = folder
         self.files = files
         self.spark = folder.spark
+        self._work = folder.parent / f"_{folder.name}.work"
+
+    def retired(self) -> list[str]:
+        """The paths of replaced files from earlier runs, which no reader will open again."""
+        return [(self._work / name).path for name in self._work.glob("retired/*")]
 
     def _stage(self, rows: DataFrame) -> Folder:
-        staged = self.folder / "_staging" / uuid.uuid4().hex
+        staged = self._work / f"staged-{uuid.uuid4().hex}"
         self.files.write(rows, staged.path)
+        (staged / _OWN).create()
         return staged
 
-    def _load(self, names: list[str]) -> DataFrame:
+    def _retire(self, replaced: Folder) -> None:
+        own, retired = (replaced / _OWN).exists(), self._work / "retired" / uuid.uuid4().hex
+        replaced.rename_to(retired)
+        if own:
+            retired.remove()
+
+    def _load(self, names: list[str], base: Folder | None = None) -> DataFrame:
         if not names:
             return no_rows(self.spark, self.files.schema)
-        reader = self.spark.read.option("basePath", self.folder.path)
-        return self.files.load(reader, [(self.folder / name).path for name in names])
+        base = base or self.folder
+        return self.files.load(self.spark.read.option("basePath", base.path), [(base / name).path for name in names])
 
 
 class AppendTable(_Table):
@@ -45,76 +65,91 @@ class AppendTable(_Table):
     def labels(self) -> list[str]:
         return [unquote(name.removeprefix("batch=")) for name in self.folder.glob("batch=*")]
 
+    def has(self, label: str) -> bool:
+        return (self.folder / self._name(label)).exists()
+
     def append(self, label: str, rows: DataFrame) -> None:
         """Add a batch, unless one with this label is there already."""
-        target = self.folder / self._name(label)
-        if not target.exists():
-            self._stage(rows).rename_to(target)
+        if not self.has(label):
+            self._stage(rows).rename_to(self.folder / self._name(label))
+
+    def withdraw(self, label: str) -> None:
+        self._retire(self.folder / self._name(label))
 
     def read(self) -> DataFrame:
         return self._load(self.folder.glob("batch=*"))
 
-    def read_batch(self, label: str) -> DataFrame:
-        return self._load([self._name(label)])
+    def read_batch(self, *labels: str) -> DataFrame:
+        return self._load(list(map(self._name, labels)))
 
-    def stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-        """The rows there are and those still to come, in micro-batches of at most `batch_bytes`."""
-        return self.files.load(file_stream(self.spark, batch_bytes), (self.folder / "batch=*").path)
+    def stream(self) -> DataFrame:
+        """The rows there are and those still to come, in micro-batches of bounded size."""
+        return self.files.load(file_stream(self.spark), (self.folder / "batch=*").path)
 
     @staticmethod
     def _name(label: str) -> str:
-        return f"batch={quote(label, safe='')}"
+        return f"batch={_quoted(label)}"
 
 
 class Snapshot(_Table):
-    """A table that is replaced as a whole. Its contents are the folder `version=<n>` with the highest number."""
+    """A table that is replaced as a whole, with its files directly in its folder.
+
+    The copy before the current one is kept under a hidden name. It stands in if a job stops in the instant between
+    the two renames of a replacement.
+    """
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, stamp: str = "") -> None:
         """Publish new contents. If `check` raises on what was written, the previous contents stay in force."""
-        staged = self._stage(rows)
+        if self.folder.glob("*") and not self.folder.glob("_stamp-*"):
+            raise FileExistsError(f"{self.folder.path} holds other files than a published table")
+        staged, previous = self._stage(rows), self._work / "previous"
         if check:
             check(self.files.load(self.spark.read, staged.path))
-        number = max((int(name.removeprefix("version=")) for name in self._versions()), default=0) + 1
-        staged.rename_to(self.folder / f"version={number:010d}")
+        (staged / f"_stamp-{_quoted(stamp or uuid.uuid4().hex)}").create()
+        if self.folder.exists():
+            if previous.exists():
+                self._retire(previous)
+            self.folder.rename_to(previous)
+        staged.rename_to(self.folder)
+
+    def stamp(self) -> str | None:
+        """What the contents were stamped with, by default a random name; None if there are none yet."""
+        return next((unquote(name.removeprefix("_stamp-")) for name in self._current().glob("_stamp-*")), None)
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self.stamp() is not None
 
     def read(self) -> DataFrame:
-        return self._load(self._versions()[-1:])
-
-    def superseded(self) -> list[str]:
-        """The paths that no new reader will open, for the operator's retention policy to clear."""
-        return [(self.folder / name).path for name in self._versions()[:-1]]
+        return self.files.load(self.spark.read, self._current().path) if self.exists() else self._load([])
 
-    def _versions(self) -> list[str]:
-        return self.folder.glob("version=*")
+    def _current(self) -> Folder:
+        return self.folder if self.folder.exists() else self._work / "previous"
 
 
 class PartitionedTable(_Table):
     """A table whose partitions are replaced a few at a time, while the files of all others stay untouched.
 
-    Each update is a folder `version=<n>-<label>` holding the partitions it changed, and a partition's contents
-    are those in the latest update that has it. Partition values are integers or plain words, never null, and
-    come from a bounded domain such as the calendar.
+    An update counts from the moment it is complete in a hidden folder. Its partitions are then moved into place,
+    if need be by the next update. Partition values are integers or plain words, never null, and come from a bounded
+    domain such as the calendar.
     """
 
-    def __init__(self, folder: Folder, files: Parquet):
-        super().__init__(folder, files)
-        self._partitions_in: dict[str, list[str]] = {}
-
     def has(self, label: str) -> bool:
-        return quote(label, safe="") in (name.partition("-")[2] for name in self.folder.glob("version=*"))
+        return any((self._work / state / _quoted(label)).exists() for state in ("applied", "pending"))
 
-    def read(self, partitions: list[tuple] | None = None) -> DataFrame:
-        """The whole table, or only some partitions."""
-        current = self._current()
-        wanted = current if partitions is None else map(self._subfolder, partitions)
-        return self._load([current[name] for name in wanted if name in current])
+    def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
+        """The whole table, or only some partitions. In that case, no other partition is even listed."""
+        wanted = None if partitions is None else set(map(self._subfolder, partitions))
+        placed = self._held(self.folder, wanted)
+        for update in self._pending():
+            unplaced = self._held(update, wanted)
+            return self._load(sorted(placed - unplaced)).union(self._load(sorted(unplaced), update))
+        return self._load(sorted(placed))
 
     def partitions(self) -> list[tuple[str, ...]]:
         """The partitions that the table has, with their values as text."""
-        return [tuple(level.partition("=")[2] for level in name.split("/")) for name in self._current()]
+        names = set().union(*(self._held(base) for base in (self.folder, *self._pending())))
+        return [tuple(level.partition("=")[2] for level in name.split("/")) for name in sorted(names)]
 
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
         return [tuple(row) for row in rows.select(*self.files.partition_by).distinct().collect()]
@@ -124,21 +159,21 @@ class PartitionedTable(_Table):
 
         An update whose label is already published is skipped.
         """
-        if self.has(label):
-            return
-        staged = self._stage(rows.hint("rebalance", *self.files.partition_by))
-        for name in set(map(self._subfolder, emptied)).intersection(self._current()):
-            (staged / name).create()
-        numbers = (int(name.removeprefix("version=").partition("-")[0]) for name in self.folder.glob("version=*"))
-        staged.rename_to(self.folder / f"version={max(numbers, default=0) + 1:010d}-{quote(label, safe='')}")
+        if not self.has(label):
+            staged = self._stage(rows.hint("rebalance", *self.files.partition_by))
+            self._place_pending()
+            for name in self._held(self.folder, set(map(self._subfolder, emptied)) - self._held(staged)):
+                (staged / name).create()
+            staged.rename_to(self._work / "pending" / _quoted(label))
+        self._place_pending()
 
     def merge(self, label: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `changes` fall in by `combine(their stored rows, changes)`."""
         with scratch_scope(self.spark):
+            # This is done even for a known label, as a streaming aggregation saves its state only if it is read.
             changes = materialize(changes)
-            touched = self.partitions_of(changes)
-            if touched:
-                self.replace_partitions(label, combine(self.read(touched), changes))
+            if touched := self.partitions_of(changes):
+                self.replace_partitions(label, combine(self.read(touched), changes), emptied=touched)
 
     def upsert(self, label: str, changes: DataFrame, keys: list[str]) -> None:
         """Insert rows, replacing the stored ones that have the same keys. Null keys match each other."""
@@ -149,56 +184,29 @@ class PartitionedTable(_Table):
 
         self.merge(label, changes, prefer_changes)
 
-    def superseded(self) -> list[str]:
-        """The paths that no new reader will open, for the operator's retention policy to clear."""
-        current = set(self._current().values())
-        return [(self.folder / path).path for path in self._written() if path not in current]
-
     def _subfolder(self, partition: tuple) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.files.partition_by, partition))
 
-    def _written(self) -> list[str]:
-        """Every partition of every update, oldest first. An update never changes, so it is listed only once."""
-        versions = self.folder.glob("version=*")
-        any_partition = self._subfolder(("*",) * len(self.files.partition_by))
-        for version in set(versions).difference(self._partitions_in):
-            self._partitions_in[version] = (self.folder / version).glob(any_partition)
-        return [f"{version}/{partition}" for version in versions for partition in self._partitions_in[version]]
-
-    def _current(self) -> dict[str, str]:
-        return {path.partition("/")[2]: path for path in self._written()}
+    def _held(self, base: Folder, wanted: set[str] | None = None) -> set[str]:
+        """The subfolders of all partitions under a folder, or of those among the wanted ones."""
+        if wanted is None:
+            return set(base.glob(self._subfolder(("*",) * len(self.files.partition_by))))
+        return {name for name in wanted if (base / name).exists()}
 
+    def _pending(self) -> list[Folder]:
+        """The one update that counts but is not all in place, if a job stopped at such a moment."""
+        return [self._work / name for name in self._work.glob("pending/*")]
 
-class TimeLog(_Table):
-    """An append-only table that is looked up by time, held in its column `at` as microseconds.
-
-    A batch's folder is named after its first and last time, so a lookup opens only the batches it overlaps.
-    """
-
-    def append(self, label: str, rows: DataFrame) -> range:
-        """Add a batch, unless one with this label is there already. Returns the times that the batch spans."""
-        name = f"batch={quote(label, safe='')}"
-        for published in self.folder.glob(f"{name}@*"):
-            return self._span(published)
-        staged = self._stage(rows)
-        first, last = self.files.load(self.spark.read, staged.path).agg(F.min("at"), F.max("at")).first()
-        span = range(0) if first is None else range(first, last + 1)
-        staged.rename_to(self.folder / f"{name}@{span.start}@{span.stop}")
-        return span
-
-    def read(self, span: range | None = None) -> DataFrame:
-        """The whole table, or the rows whose time lies in a span."""
-        names = self.folder.glob("batch=*")
-        if span is None:
-            return self._load(names)
-        spans = {name: self._span(name) for name in names}
-        overlapping = [name for name, held in spans.items() if held.start < span.stop and span.start < held.stop]
-        return self._load(overlapping).where(F.col("at").between(span.start, span.stop - 1))
-
-    @staticmethod
-    def _span(name: str) -> range:
-        _, start, stop = name.split("@")
-        return range(int(start), int(stop))
+    def _place_pending(self) -> None:
+        for update in self._pending():
+            own = (update / _OWN).exists()
+            for name in self._held(update):
+                if own:
+                    (update / name / _OWN).create()
+                if (self.folder / name).exists():
+                    self._retire(self.folder / name)
+                (update / name).rename_to(self.folder / name)
+            update.rename_to(self._work / "applied" / update.name)
 
 
 class PaymentStore(AppendTable):
@@ -214,6 +222,10 @@ class PaymentStore(AppendTable):
     def exists(self) -> bool:
         return super().exists() or self.backfill.exists()
 
+    def stamp(self) -> str:
+        """A name that changes whenever the contents do."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, repr([self.folder.path, self.backfill.stamp(), *self.labels()])).hex
+
     def read(self) -> DataFrame:
         return super().read().union(self.backfill.read())
 

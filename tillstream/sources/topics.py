@@ -5,13 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schema import MESSAGE_SCHEMA
+from tillstream.operators.offsets import last_offsets
+from tillstream.operators.skew import Lookup
+from tillstream.schema import MESSAGE_ID, MESSAGE_SCHEMA
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
-from tillstream.sources.tables import AppendTable
+from tillstream.sources.tables import AppendTable, Snapshot
 
 # `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
-_OFFSETS_PER_PUBLICATION = 2**33
+_ROW_IN_TASK = 2**33 - 1
+
+LAST_OFFSETS = Parquet("partition_no bigint, start_after bigint")
 
 
 class FolderTopic(AppendTable):
@@ -19,16 +23,44 @@ class FolderTopic(AppendTable):
 
     def __init__(self, folder: Folder):
         super().__init__(folder, Parquet(MESSAGE_SCHEMA))
+        # The last offsets before the batch whose label it is stamped with. It spares a publisher the older batches.
+        self._ends = Snapshot(self._work / "ends", LAST_OFFSETS)
 
     def publish(self, label: str, messages: DataFrame) -> None:
         """Send rows of `payload` and `arrived_at` as keyless messages, once per label.
 
-        Each task writes its own partition. Offsets rise by one within a publication and leap between two.
+        Each task writes its own partition, whose offsets go on from its last one.
         """
-        first_offset = len(self.labels()) * _OFFSETS_PER_PUBLICATION
-        position = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_PUBLICATION - 1)
-        place = {"partition_no": F.spark_partition_id(), "offset_no": position + first_offset}
-        self.append(label, messages.withColumns(place))
+        if self.has(label):
+            return
+        position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        placed = messages.withColumns({"partition_no": F.spark_partition_id().cast("bigint"), "offset_no": position})
+        if self.folder.exists():
+            self._note_ends(label)
+            placed = Lookup(self._ends.read(), ["partition_no"], stored=True).attach(placed, "left")
+            placed = placed.withColumn("offset_no", F.col("offset_no") + F.coalesce(F.col("start_after") + 1, F.lit(0)))
+        super().append(label, placed)
+
+    def append(self, label: str, rows: DataFrame) -> None:
+        if self._ends.exists():
+            self._note_ends(label)
+        super().append(label, rows)
+
+    def subscribe(self, state: Folder, starting: str = "earliest") -> DataFrame:
+        """The stream from the 'earliest' message, or from after the 'latest' one at the first use of `state`."""
+        starts = Snapshot(state / "starts", LAST_OFFSETS)
+        if not starts.exists():
+            starts.replace(last_offsets(self.read()).where(F.lit(starting == "latest")))
+        placed = self.stream().join(starts.read(), "partition_no", "left")
+        return placed.where("start_after IS NULL OR offset_no > start_after").drop("start_after")
+
+    def _note_ends(self, label: str) -> None:
+        latest = self._ends.stamp()
+        if latest is None:
+            self._ends.replace(last_offsets(self.read()), stamp=label)
+        else:
+            added = self.read_batch(*filter(self.has, [latest])).select(MESSAGE_ID)
+            self._ends.replace(last_offsets(added.union(self._ends.read())), stamp=label)
 
 
 @dataclass(frozen=True)
@@ -38,7 +70,6 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
-    starting: str = "latest"
     batch_messages: int = 100_000_000
 
     def publish(self, label: str, messages: DataFrame) -> None:
@@ -47,14 +78,18 @@ class KafkaTopic:
         self._connect(records.write).option("topic", self.name).save()
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self._subscribe(self.spark.read).load())
+        return from_kafka_records(self._reader(self.spark.read).load())
+
+    def stream(self, starting: str = "earliest") -> DataFrame:
+        """The stream from the 'earliest' or the 'latest' message; saved progress overrides either."""
+        reader = self._reader(self.spark.readStream)
+        return from_kafka_records(reader.load(startingOffsets=starting, maxOffsetsPerTrigger=self.batch_messages))
 
-    def stream(self) -> DataFrame:
-        """Subscribe from the 'latest' or the 'earliest' message; saved progress overrides either."""
-        reader = self._subscribe(self.spark.readStream)
-        return from_kafka_records(reader.load(startingOffsets=self.starting, maxOffsetsPerTrigger=self.batch_messages))
+    def subscribe(self, state: Folder, starting: str = "earliest") -> DataFrame:
+        """Like `stream`. Spark itself keeps the first offsets with the job's progress under `state`."""
+        return self.stream(starting)
 
-    def _subscribe(self, reader):
+    def _reader(self, reader):
         # With more tasks than partitions, Spark cuts a busy partition into ranges of offsets.
         tasks = self.spark.sparkContext.defaultParallelism
         return self._connect(reader).options(subscribe=self.name, minPartitions=tasks)
@@ -76,11 +111,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str, starting: str = "earliest") -> Topic:
-    """The topic at `kafka://host:port/name`, or else the folder at that path, which is always read in full."""
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at `kafka://host:port/name`, or else the folder at that path."""
     if not address.startswith("kafka://"):
         return FolderTopic(Folder(spark, address))
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not (servers and name):
         raise ValueError(f"expected kafka://host:port/name, got {address}")
-    return KafkaTopic(spark, servers, name, starting)
+    return KafkaTopic(spark, servers, name)

@@ -14,7 +14,7 @@ from tillstream.schema import MESSAGE_ID_SCHEMA
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
 from tillstream.sources.tables import AppendTable, Snapshot
-from tillstream.sources.topics import FolderTopic
+from tillstream.sources.topics import LAST_OFFSETS, FolderTopic
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.storage import AccountingJob
 
@@ -80,7 +80,7 @@ class Subscriber(AccountingJob):
             raise ValueError(f"starting must be 'latest' or 'earliest', got {starting!r}")
         super().__init__(folder, rate)
         self.skipped = AppendTable(folder / "skipped", Parquet("partition_no bigint, count bigint"))
-        self.starts = Snapshot(folder / "starts", Parquet("partition_no bigint, start_after bigint"))
+        self.starts = Snapshot(folder / "starts", LAST_OFFSETS)
         if not self.starts.exists():
             self.starts.replace(last_offsets(backlog).where(F.lit(starting == "latest")))
 

@@ -8,6 +8,7 @@ from tillstream.operators.skew import Lookup
 from tillstream.schema import FIELDS, text_schema
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
+from tillstream.sources.logs import Log
 from tillstream.sources.scratch import materialize
 from tillstream.sources.tables import AppendTable
 from tillstream.sources.topics import Topic
@@ -32,24 +33,26 @@ class PublishJob(StreamJob):
 class IngestOnceJob(StreamJob):
     """Load each delivery into `landing`, unless the same name and content came before. `ledger` has the verdicts.
 
-    Contents are compared by SHA-256 digest, so only digests are shuffled and remembered.
+    Contents are compared by SHA-256 digest, so only digests are shuffled and remembered. The ledger is filed by
+    digest in a fixed number of `buckets`, and a batch opens only those of its own deliveries.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, buckets: int = 256):
         super().__init__(folder)
         self.landing = AppendTable(folder / "landing", Parquet(f"file_id bigint, {text_schema(FIELDS)}"))
-        self.ledger = AppendTable(folder / "ledger", Parquet(_LEDGER))
+        self.ledger = Log(folder / "ledger", _LEDGER, F.pmod(F.xxhash64("digest"), F.lit(buckets)))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.ledger.append(label, self._verdicts(batch))
-        loaded = self.ledger.read_batch(label).where(F.col("outcome") == "loaded").select("file_id")
+        verdicts = self.ledger.append(label, self._verdicts(batch))
+        loaded = verdicts.where(F.col("outcome") == "loaded").select("file_id")
         self.landing.append(label, deliveries.records(Lookup(loaded, ["file_id"], stored=True).attach(batch)))
 
     def _verdicts(self, batch: DataFrame) -> DataFrame:
         identity, arrival = ["file_name", "digest"], ["received_at", "file_id"]
         marks = {"digest": F.sha2("content", 256), "is_empty": deliveries.record_count() == 0}
         new = materialize(batch.withColumns(marks).drop("content"))
-        seen = self.ledger.read().where(F.col("outcome") == "loaded").join(new.select(identity).distinct(), identity)
+        known = self.ledger.read(self.ledger.filed.partitions_of(new.withColumn("part", self.ledger.part)))
+        seen = known.where(F.col("outcome") == "loaded").join(new.select(identity).distinct(), identity)
         # A file that is loaded already stays the original, even if an older copy of it is picked up afterwards.
         copies = new.select(*identity, *arrival, F.lit(True).alias("is_new")).union(
             seen.select(*identity, *arrival, F.lit(False))

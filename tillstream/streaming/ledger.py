@@ -1,68 +1,76 @@
 """The storage job with an audit trail."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import seconds_between
-from tillstream.functions.money import RATE, TOTAL, total
+from tillstream.functions.money import RATE, TOTAL, VND, or_zero
 from tillstream.operators.payments import typed
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
-from tillstream.sources.scratch import cached
+from tillstream.sources.pages import PageSource
 from tillstream.sources.tables import AppendTable, PaymentStore
 from tillstream.streaming.job import BATCH_SECONDS, batch_number
 from tillstream.streaming.storage import StorageJob
 
 _ENTRY = f"""
-    batch_id bigint, due_at timestamp_ntz, partition_no bigint, first_offset bigint, last_offset bigint,
+    batch_id bigint, ended_at timestamp_ntz, partition_no bigint, first_offset bigint, last_offset bigint,
     message_count bigint, stored_count bigint, pending_count bigint, rejected_count bigint,
-    low_rate {RATE}, high_rate {RATE}, total_vnd {TOTAL}, max_wait_seconds double, max_delay_seconds double,
-    written_at timestamp_ntz
+    low_rate {RATE}, high_rate {RATE}, total_vnd {TOTAL}, max_wait_seconds double, max_delay_seconds double
 """
 
 
 class LedgeredStorageJob(StorageJob):
     """Store payments, and note in `ledger` what each batch did with each partition.
 
-    Entries are kept per trigger interval of arrival, whose end is `due_at`. A job that keeps up writes about one
-    interval per batch; one that works off a backlog writes many, and the trail stays just as fine. A message's
-    wait runs from its arrival to `due_at`, and its delay from the transaction to its arrival.
+    A message's wait runs from its arrival to the end of its batch, so a backlog shows as a wait of more than one
+    trigger interval. Its delay runs from the transaction to its arrival.
     """
 
-    def __init__(self, folder: Folder, store: PaymentStore, read_pages: Callable[[], DataFrame]):
-        super().__init__(folder, store, read_pages)
+    def __init__(self, folder: Folder, store: PaymentStore, read_pages: PageSource, floats: bool = False):
+        super().__init__(folder, store, read_pages, floats)
         self.ledger = AppendTable(folder / "ledger", Parquet(_ENTRY))
 
-    def write_priced(self, messages: DataFrame, label: str) -> None:
-        with cached(messages):
-            super().write_priced(messages, label)
-            rejected = messages.where(F.col("status") != "accepted").drop("rate")
-            handled = self.priced.read_batch(label).unionByName(rejected, allowMissingColumns=True)
-            stamp = {"batch_id": F.lit(batch_number(label)), "written_at": F.localtimestamp()}
-            self.ledger.append(label, _entries(handled).withColumns(stamp))
+    def batch_end(self, batch: DataFrame) -> Column:
+        """When a batch's payments were in the store: now."""
+        return F.localtimestamp()
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        super().write_batch(batch, label)
+        read = batch.groupBy("partition_no").agg(
+            F.min("offset_no").alias("first_offset"),
+            F.max("offset_no").alias("last_offset"),
+            F.count("*").alias("message_count"),
+            F.min("arrived_at").alias("first_arrival"),
+        )
+        priced = typed(self.priced.read_batch(label), "txn_ts").groupBy("partition_no")
+        written = priced.agg(
+            F.count_if(F.col("state") == "converted").alias("stored_count"),
+            F.count_if(F.col("state") == "pending").alias("pending_count"),
+            F.min("rate").alias("low_rate"),
+            F.max("rate").alias("high_rate"),
+            F.sum(F.col("amount_vnd").try_cast(VND)).alias("total_vnd"),
+            F.max(seconds_between(F.col("txn_ts"), F.col("arrived_at"))).alias("max_delay_seconds"),
+        )
+        entries = read.join(written, "partition_no", "left").fillna(0, ["stored_count", "pending_count"])
+        figures = {
+            "batch_id": F.lit(batch_number(label)),
+            "rejected_count": F.col("message_count") - F.col("stored_count") - F.col("pending_count"),
+            "total_vnd": or_zero("total_vnd"),
+            "max_wait_seconds": seconds_between(F.col("first_arrival"), F.col("ended_at")),
+        }
+        self.ledger.append(label, entries.withColumn("ended_at", self.batch_end(batch)).withColumns(figures))
 
     def backlog_alerts(self, seconds: float = 10 * BATCH_SECONDS) -> DataFrame:
-        """The batches that were written more than `seconds` after some of their messages were due."""
-        behind = F.max(seconds_between(F.col("due_at"), F.col("written_at"))).alias("seconds_behind")
+        """The batches in which a message waited for more than `seconds`."""
+        behind = F.max("max_wait_seconds").alias("seconds_behind")
         batches = self.ledger.read().groupBy("batch_id").agg(F.sum("message_count").alias("message_count"), behind)
         return batches.where(F.col("seconds_behind") > seconds)
 
 
-def _entries(handled: DataFrame) -> DataFrame:
-    arrived_at = F.col("arrived_at")
-    due = typed(handled, "txn_ts").withColumn("due_at", F.window(arrived_at, f"{BATCH_SECONDS} seconds")["end"])
-    return due.groupBy("due_at", "partition_no").agg(
-        F.min("offset_no").alias("first_offset"),
-        F.max("offset_no").alias("last_offset"),
-        F.count("*").alias("message_count"),
-        F.count_if(F.col("state") == "converted").alias("stored_count"),
-        F.count_if(F.col("state") == "pending").alias("pending_count"),
-        F.count("status").alias("rejected_count"),
-        F.min("rate").alias("low_rate"),
-        F.max("rate").alias("high_rate"),
-        total("amount_vnd").alias("total_vnd"),
-        F.max(seconds_between(arrived_at, F.col("due_at"))).alias("max_wait_seconds"),
-        F.max(seconds_between(F.col("txn_ts"), arrived_at)).alias("max_delay_seconds"),
-    )
+class ReplayedStorageJob(LedgeredStorageJob):
+    """The job over a recorded topic, on the topic's own clock: a batch ends at the trigger after its last message."""
+
+    def batch_end(self, batch: DataFrame) -> Column:
+        triggers = batch.select(F.window("arrived_at", f"{BATCH_SECONDS} seconds")["end"].alias("end"))
+        return F.lit(triggers.agg(F.max("end").cast("string")).first()[0]).cast("timestamp_ntz")

@@ -22,9 +22,12 @@ from tillstream.operators.skew import Lookup
 from tillstream.schema import CARD, MESSAGE_ID, MESSAGE_ID_SCHEMA, text_schema
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
+from tillstream.sources.logs import TimeLog, is_during, period_number, periods_in
 from tillstream.sources.scratch import cached
-from tillstream.sources.tables import TimeLog
-from tillstream.streaming.job import StreamJob, batch_number
+from tillstream.sources.tables import PartitionedTable
+from tillstream.streaming.job import StreamJob
+
+HOUR = timedelta(hours=1)
 
 _CARD_MESSAGE = f"{MESSAGE_ID_SCHEMA}, {text_schema(CARD)}, arrived_at timestamp_ntz"
 
@@ -34,14 +37,19 @@ def _widened(span: range, back: timedelta = timedelta(0), ahead: timedelta = tim
 
 
 class Monitor(StreamJob):
-    """A job whose findings are appended once, and again only if a late message changes them."""
+    """A job that keeps one row per finding in `findings`, and corrects it if a late message changes it.
+
+    Events and findings are filed by `period`, which should not be much shorter than the time that a batch spans.
+    """
 
     keys: list[str] = MESSAGE_ID
     schema: str
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, period: timedelta):
         super().__init__(folder)
-        self.findings = self._log("findings", f"{self.schema}, revision bigint")
+        self.period = period
+        finding = Parquet(f"{self.schema}, at bigint, part bigint", ("part",))
+        self.findings = PartitionedTable(folder / "findings", finding)
 
     @abstractmethod
     def record(self, messages: DataFrame, label: str) -> range:
@@ -54,20 +62,17 @@ class Monitor(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         span = self.record(batch.withColumn("at", epoch_micros("arrived_at")), label)
         if span:
-            written = self.findings.read(span).drop("revision")
-            found = self.find(span).where(F.col("at").between(span.start, span.stop - 1))
-            # Events are only ever added, so a finding never returns to a state that it had before.
-            news = found.join(written, [found[name].eqNullSafe(written[name]) for name in written.columns], "left_anti")
-            self.findings.append(label, news.withColumn("revision", F.lit(batch_number(label))))
+            written = self.findings.read(periods_in(span, self.period, self.findings)).where(is_during(span))
+            found = self.find(span).where(is_during(span))
+            news = found.join(written, [found[name].eqNullSafe(written[name]) for name in found.columns], "left_anti")
+            self.findings.upsert(label, news.withColumn("part", period_number(self.period)), self.keys)
 
     def result(self) -> DataFrame:
         """Each finding as it stands now."""
-        log = self.findings.read()
-        figures = F.struct(*log.drop("at", "revision", *self.keys).columns)
-        return log.groupBy(self.keys).agg(F.max_by(figures, "revision").alias("latest")).select(*self.keys, "latest.*")
+        return self.findings.read().drop("at", "part")
 
     def _log(self, name: str, schema: str) -> TimeLog:
-        return TimeLog(self.folder / name, Parquet(f"at bigint, {schema}"))
+        return TimeLog(self.folder / name, schema, self.period)
 
 
 class ResendMonitor(Monitor):
@@ -75,17 +80,17 @@ class ResendMonitor(Monitor):
 
     schema = f"{MESSAGE_ID_SCHEMA}, previous_partition_no bigint, previous_offset_no bigint, gap_micros bigint"
 
-    def __init__(self, folder: Folder, within: timedelta = timedelta(seconds=120)):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, within: timedelta = timedelta(seconds=120), period: timedelta = HOUR):
+        super().__init__(folder, period)
         self.within = within
         self.sightings = self._log("sightings", f"{MESSAGE_ID_SCHEMA}, digest binary")
 
     def record(self, messages: DataFrame, label: str) -> range:
         sightings = messages.where(F.length("payload") > 0).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        return _widened(self.sightings.append(label, sightings), ahead=self.within)
+        return _widened(self.sightings.extend(label, sightings), ahead=self.within)
 
     def find(self, span: range) -> DataFrame:
-        return activity.resends(self.sightings.read(_widened(span, back=self.within)), self.within)
+        return activity.resends(self.sightings.during(_widened(span, back=self.within)), self.within)
 
 
 class RetryMonitor(Monitor):
@@ -95,8 +100,8 @@ class RetryMonitor(Monitor):
         {MESSAGE_ID_SCHEMA}, amount_usd {USD}, retry_partition_no bigint, retry_offset_no bigint, retry_at timestamp_ntz
     """
 
-    def __init__(self, folder: Folder, within: timedelta = timedelta(minutes=10)):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, within: timedelta = timedelta(minutes=10), period: timedelta = HOUR):
+        super().__init__(folder, period)
         self.within = within
         attempt = f"{_CARD_MESSAGE}, merchant_name string, amount_usd {USD}, succeeded boolean"
         self.attempts = self._log("attempts", attempt)
@@ -104,10 +109,10 @@ class RetryMonitor(Monitor):
     def record(self, messages: DataFrame, label: str) -> range:
         complete = typed(parse(messages).where(known(*CARD, "merchant_name") & F.isnotnull("errors")), "amount_usd")
         attempts = complete.where(rules.positive_amount()).withColumn("succeeded", rules.error_free())
-        return _widened(self.attempts.append(label, attempts), back=self.within)
+        return _widened(self.attempts.extend(label, attempts), back=self.within)
 
     def find(self, span: range) -> DataFrame:
-        return activity.retries(self.attempts.read(_widened(span, ahead=self.within)), self.within)
+        return activity.retries(self.attempts.during(_widened(span, ahead=self.within)), self.within)
 
 
 class PostFraudMonitor(Monitor):
@@ -115,27 +120,29 @@ class PostFraudMonitor(Monitor):
 
     schema = f"{_CARD_MESSAGE}, amount_usd {USD}, last_fraud_at timestamp_ntz, fraud_count bigint"
 
-    def __init__(self, folder: Folder, within: timedelta = timedelta(days=30)):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, within: timedelta = timedelta(days=30), period: timedelta = HOUR):
+        super().__init__(folder, period)
         self.within = within
-        self.watch_list = self._log("watch_list", _CARD_MESSAGE)
+        # Every batch looks back over the whole list, so that is filed in few parts.
+        self.watch_list = TimeLog(folder / "watch_list", _CARD_MESSAGE, max(period, within / 15))
         self.payments = self._log("payments", f"{_CARD_MESSAGE}, amount_usd {USD}")
 
     def record(self, messages: DataFrame, label: str) -> range:
         with_card = typed(parse(messages).where(known(*CARD)), "amount_usd")
         relevant = with_card.where(rules.is_fraud() | rules.is_accepted())
         with cached(relevant.select("at", *MESSAGE_ID, *CARD, "arrived_at", "amount_usd", "is_fraud")) as events:
-            watched = _widened(self.watch_list.append(label, events.where(rules.is_fraud())), ahead=self.within)
-            paid = self.payments.append(label, events.where(rules.not_fraud()))
+            watched = _widened(self.watch_list.extend(label, events.where(rules.is_fraud())), ahead=self.within)
+            paid = self.payments.extend(label, events.where(rules.not_fraud()))
+        watched = self.payments.so_far(watched)
         if not (watched and paid):
             return watched or paid
         return range(min(watched.start, paid.start), max(watched.stop, paid.stop))
 
     def find(self, span: range) -> DataFrame:
-        payments = self.payments.read(span)
+        payments = self.payments.during(span)
         # The watch list covers weeks and a live batch seconds, so only the frauds of its cards are shuffled.
         cards = Lookup(payments.select(CARD).distinct(), CARD)
-        frauds = cards.attach(self.watch_list.read(_widened(span, back=self.within)))
+        frauds = cards.attach(self.watch_list.during(_widened(span, back=self.within)))
         return activity.use_after_fraud(payments, frauds, self.within)
 
 
@@ -150,10 +157,12 @@ class MerchantErrorMonitor(Monitor):
         merchant_name string, window_start timestamp_ntz, message_count bigint, failed_count bigint, raised boolean
     """
 
-    def __init__(self, folder: Folder, minutes: int = 60, slide_minutes: int = 15, min_failed: int = 3):
+    def __init__(
+        self, folder: Folder, minutes: int = 60, slide_minutes: int = 15, min_failed: int = 3, period: timedelta = HOUR
+    ):
         if minutes % slide_minutes:
             raise ValueError("minutes must be a multiple of slide_minutes")
-        super().__init__(folder)
+        super().__init__(folder, period)
         self.minutes, self.slide_minutes, self.min_failed = minutes, slide_minutes, min_failed
         tally = "merchant_name string, slot timestamp_ntz, messages bigint, failures bigint"
         self.tallies = self._log("tallies", tally)
@@ -167,12 +176,12 @@ class MerchantErrorMonitor(Monitor):
             .agg(F.count("*").alias("messages"), F.count_if(~rules.error_free()).alias("failures"))
             .withColumn("at", epoch_micros("slot"))
         )
-        return _widened(self.tallies.append(label, tallies), back=timedelta(minutes=self.minutes))
+        return _widened(self.tallies.extend(label, tallies), back=timedelta(minutes=self.minutes))
 
     def find(self, span: range) -> DataFrame:
         window = F.window("slot", f"{self.minutes} minutes", f"{self.slide_minutes} minutes")
         return (
-            self.tallies.read(_widened(span, ahead=timedelta(minutes=self.minutes)))
+            self.tallies.during(_widened(span, ahead=timedelta(minutes=self.minutes)))
             .withColumn("window_start", window["start"])
             .groupBy(self.keys)
             .agg(F.sum("messages").alias("message_count"), F.sum("failures").alias("failed_count"))

@@ -22,7 +22,7 @@ _ALL_TIME = "all"
 
 _SESSION = f"""
     {text_schema(CARD)}, started_at timestamp_ntz, ended_at timestamp_ntz,
-    txn_count bigint, failed_count bigint, total_usd {TOTAL}, period string
+    txn_count bigint, failed_count bigint, total_usd {TOTAL}, period string, bucket int
 """
 
 
@@ -30,27 +30,31 @@ class SessionJob(StreamJob):
     """Group each card's transactions into sessions without a pause of more than `gap_minutes`.
 
     A session is filed under the shortest period that holds it together with the gap on either side. A message
-    can then only join sessions filed under the periods of its own moment. A batch merges and rewrites just
-    those, and no session has to be kept in memory or closed by a watermark.
+    can then only join sessions filed under the periods of its own moment, in the one of a fixed number of
+    `buckets` that its card falls in. A batch merges and rewrites just those, and no session has to be kept in memory
+    or closed by a watermark.
     """
 
-    def __init__(self, folder: Folder, gap_minutes: int = 30, periods: tuple[str, ...] = DAYS):
+    def __init__(self, folder: Folder, gap_minutes: int = 30, periods: tuple[str, ...] = DAYS, buckets: int = 16):
         if not 0 < gap_minutes <= 24 * 60:
             raise ValueError("gap_minutes must be between 1 and a day")
         super().__init__(folder)
         self.gap_minutes = gap_minutes
         self.periods = periods
-        self.table = PartitionedTable(folder / "sessions", Parquet(_SESSION, ("period",)))
+        self.bucket = F.pmod(F.xxhash64(*CARD), F.lit(buckets))
+        self.table = PartitionedTable(folder / "sessions", Parquet(_SESSION, ("period", "bucket")))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         with cached(session_pieces(parse(batch), self.gap_minutes)) as pieces:
             reach = F.array(*self._periods_of(F.col("started_at")), *self._periods_of(F.col("ended_at")))
-            touched = self.table.partitions_of(pieces.select(F.explode(reach).alias("period")))
-            sessions = merge_sessions(self.table.read(touched).drop("period").unionByName(pieces), self.gap_minutes)
-            self.table.replace_partitions(label, sessions.withColumn("period", self._home()), emptied=touched)
+            reached = pieces.withColumns({"period": F.explode(reach), "bucket": self.bucket})
+            touched = self.table.partitions_of(reached)
+            sessions = merge_sessions(self.table.read(touched).select(pieces.columns).union(pieces), self.gap_minutes)
+            filed = sessions.withColumns({"period": self._home(), "bucket": self.bucket})
+            self.table.replace_partitions(label, filed, emptied=touched)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("period")
+        return self.table.read().drop("period", "bucket")
 
     def _periods_of(self, moment: Column) -> list[Column]:
         day = moment.cast("date").cast("string")

@@ -3,19 +3,31 @@
 import logging
 import uuid
 from collections.abc import Callable
+from datetime import datetime
 from decimal import Decimal
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.dates import epoch_micros
 from tillstream.functions.money import DEFAULT_RATE, RATE, USD, VND, total
 from tillstream.operators import rates
 from tillstream.operators.messages import parse
-from tillstream.operators.payments import accepted, classify, convert, gate_on_rate, process, typed
+from tillstream.operators.payments import (
+    accepted,
+    accepted_as_floats,
+    classify,
+    convert,
+    convert_as_floats,
+    gate_on_rate,
+    typed,
+)
 from tillstream.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, MESSAGE_SCHEMA, PAYMENT_FIELDS, STORE_COLUMNS, text_schema
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
+from tillstream.sources.logs import span_of
+from tillstream.sources.pages import PageSource
 from tillstream.sources.scratch import cached, materialize, scratch_scope
 from tillstream.sources.tables import AppendTable, PaymentStore
 from tillstream.streaming.job import StreamJob
@@ -23,7 +35,10 @@ from tillstream.streaming.job import StreamJob
 log = logging.getLogger(__name__)
 
 PAYMENT_SCHEMA = f"{text_schema(PAYMENT_FIELDS)}, amount_vnd {VND}"
-_PRICED = f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp_ntz, {PAYMENT_SCHEMA}, amount_usd {USD}, rate {RATE}"
+_ARRIVAL = f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp_ntz"
+_PRICED = f"{_ARRIVAL}, {PAYMENT_SCHEMA}, amount_usd {USD}, rate {RATE}"
+_PRICED_AS_FLOATS = f"{_ARRIVAL}, {text_schema(PAYMENT_FIELDS)}, amount_vnd string, amount_usd float, rate {RATE}"
+_END_OF_TIME = 2**62
 
 
 class ConsoleJob(StreamJob):
@@ -32,25 +47,33 @@ class ConsoleJob(StreamJob):
     def __init__(self, folder: Folder, rate: Decimal = DEFAULT_RATE):
         super().__init__(folder)
         self.rate = rate
-        self.shown = AppendTable(folder / "shown", Parquet(PAYMENT_SCHEMA))
+        self.shown = AppendTable(folder / "shown", Parquet(f"{MESSAGE_ID_SCHEMA}, {PAYMENT_SCHEMA}"))
 
     @classmethod
     def at_first_rate(cls, folder: Folder, pages: DataFrame) -> Self | None:
         """The job at the first rate that the pages show; None if they show none."""
-        rate = rates.first_rate(pages)
+        return cls._at_rate(folder, rates.first_rate(pages))
+
+    @classmethod
+    def at_start(cls, folder: Folder, pages: DataFrame, start: datetime) -> Self | None:
+        """The job at the rate that is current when it starts; None if the latest page by then shows none."""
+        return cls._at_rate(folder, rates.rate_at(pages, start))
+
+    @classmethod
+    def _at_rate(cls, folder: Folder, rate: Decimal | None) -> Self | None:
         if rate is None:
-            log.warning("No page shows an exchange rate, so the console job is not started.")
+            log.warning("There is no exchange rate, so the console job is not started.")
             return None
         log.info("Converting at %s VND per USD.", rate)
         return cls(folder, rate)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return process(parse(source), self.rate)
+        return convert(accepted(parse(source)), self.rate).select(*MESSAGE_ID, *STORE_COLUMNS)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         # Spark's own console sink would gather the whole batch on one machine to print twenty rows of it.
         self.shown.append(label, batch)
-        self.shown.read_batch(label).show()
+        self.shown.read_batch(label).select(STORE_COLUMNS).show()
 
 
 class StorageJob(StreamJob):
@@ -60,23 +83,28 @@ class StorageJob(StreamJob):
     rates than the first attempt. To keep its verdicts, a batch is first written to the table `priced`, as
     `state=converted` and `state=pending` in one step, and copied to the store from there. `release` stores the
     pending payments once there is a rate.
+
+    With `floats`, amounts are read, converted and printed as 32-bit floats, to continue a store that has such.
     """
 
-    def __init__(self, folder: Folder, store: PaymentStore, read_pages: Callable[[], DataFrame]):
+    def __init__(self, folder: Folder, store: PaymentStore, read_pages: PageSource, floats: bool = False):
         super().__init__(folder)
         self.store = store
         self.read_pages = read_pages
-        self.priced = AppendTable(folder / "priced", Parquet(f"{_PRICED}, state string", ("state",)))
-        self.released = AppendTable(folder / "released", Parquet(f"{_PRICED}, released_at timestamp_ntz"))
+        self._accepted, self._convert, schema = (
+            (accepted_as_floats, convert_as_floats, _PRICED_AS_FLOATS) if floats else (accepted, convert, _PRICED)
+        )
+        self.priced = AppendTable(folder / "priced", Parquet(f"{schema}, state string", ("state",)))
+        self.released = AppendTable(folder / "released", Parquet(f"{schema}, released_at timestamp_ntz"))
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        fetches = rates.extract(rates.pages_in_force(self.read_pages(), batch))
-        messages = classify(parse(batch)).select(*MESSAGE_ID, "arrived_at", *PAYMENT_FIELDS, "amount_usd", "status")
-        self.write_priced(rates.with_arrival_rate(messages, fetches), label)
+    def payments(self, batch: DataFrame) -> DataFrame:
+        """The messages to store. No other message goes into the join with the rates."""
+        return self._accepted(parse(batch)).select(*MESSAGE_ID, "arrived_at", *PAYMENT_FIELDS, "amount_usd")
 
-    def write_priced(self, messages: DataFrame, label: str) -> None:
-        """Write a batch whose messages have their `status` and `rate`."""
-        self.priced.append(label, gate_on_rate(messages.where(F.col("status") == "accepted")))
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        span = span_of(batch, epoch_micros("arrived_at"))
+        fetches = rates.extract(rates.pages_in_force(self.read_pages(span), span))
+        self.priced.append(label, gate_on_rate(rates.with_arrival_rate(self.payments(batch), fetches), self._convert))
         self.store.append(label, self.priced.read_batch(label).where(F.col("state") == "converted"))
 
     def pending(self) -> DataFrame:
@@ -92,10 +120,12 @@ class StorageJob(StreamJob):
         """
         with scratch_scope(self.spark):
             pending = materialize(self.pending())
-            later_pages = self.read_pages().where(F.col("fetched_at") > pending.agg(F.min("arrived_at")).scalar())
-            due = rates.with_release(pending, rates.extract(later_pages)).where(F.isnotnull("rate"))
-            if not due.isEmpty():
-                self.released.append(f"release-{uuid.uuid4().hex}", due)
+            if waiting := span_of(pending, epoch_micros("arrived_at")):
+                pages = self.read_pages(range(waiting.start, _END_OF_TIME))
+                fetches = rates.extract(pages.where(epoch_micros("fetched_at") > waiting.start))
+                due = rates.with_release(pending, fetches).where(F.isnotnull("rate"))
+                if not due.isEmpty():
+                    self.released.append(f"release-{uuid.uuid4().hex}", self._convert(due, F.col("rate")))
         for label in set(self.released.labels()).difference(self.store.labels()):
             self.store.append(label, self.released.read_batch(label))
 

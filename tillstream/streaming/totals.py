@@ -6,6 +6,7 @@ has a row per period, not per message. Each batch rewrites only the months that
 
 from datetime import timedelta
 from decimal import Decimal
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from tillstream.schema import CARD, MESSAGE_ID, MESSAGE_ID_SCHEMA
 from tillstream.session import temporary_setting
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
+from tillstream.sources.inputs import written_at
 from tillstream.sources.scratch import cached
-from tillstream.sources.tables import AppendTable, PartitionedTable
+from tillstream.sources.tables import AppendTable, PartitionedTable, PaymentStore
 from tillstream.streaming.job import StreamJob
 
 _PERIOD_TOTALS = f"year int, month int, day int, txn_count bigint, total_vnd {TOTAL}"
@@ -42,15 +44,18 @@ def _month_as_written() -> Column:
 
 
 class _LiveTotals(StreamJob):
-    """A streaming aggregation whose changed rows replace those with the same `keys` in a table."""
+    """A streaming aggregation whose changed rows replace those with the same `keys` in a table.
+
+    Each of the `state_partitions` saves a file in every batch, so a small state should not be cut cluster-wide.
+    With None there are as many as the session has shuffle partitions. The first run fixes the number.
+    """
 
     keys: list[str]
     schema: str
-    # Every partition of the state saves a file in every batch, so a small state should not be cut cluster-wide.
-    state_partitions = 4
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, state_partitions: int | None = 4):
         super().__init__(folder)
+        self.state_partitions = state_partitions
         self.table = _by_period(folder / "totals", self.schema)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
@@ -62,7 +67,7 @@ class _LiveTotals(StreamJob):
     def _launch(self, source: DataFrame, **trigger) -> StreamingQuery:
         # A query copies this setting when it starts, and has no option of its own for it.
         setting = "spark.sql.shuffle.partitions"
-        with temporary_setting(self.spark, setting, min(int(self.spark.conf.get(setting)), self.state_partitions)):
+        with temporary_setting(self.spark, setting, self.state_partitions or self.spark.conf.get(setting)):
             return super()._launch(source, **trigger)
 
 
@@ -72,8 +77,8 @@ class DailyTotalsJob(_LiveTotals):
     keys = PERIOD
     schema = f"{_PERIOD_TOTALS}, last_arrived_at timestamp_ntz"
 
-    def __init__(self, folder: Folder, rate: Decimal = DEFAULT_RATE):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, rate: Decimal = DEFAULT_RATE, state_partitions: int | None = 4):
+        super().__init__(folder, state_partitions)
         self.rate = rate
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -103,7 +108,9 @@ class CityCardsJob(_LiveTotals):
 
     keys = ["month_start", "merchant_city"]
     schema = "month_start date, merchant_city string, txn_count bigint, card_estimate bigint"
-    state_partitions = 64
+
+    def __init__(self, folder: Folder, state_partitions: int | None = None):
+        super().__init__(folder, state_partitions)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return (
@@ -156,24 +163,45 @@ class DailyCloseJob(StreamJob):
 
 
 class RefreshJob(StreamJob):
-    """Keep day, month and year statistics in step with the payment store. A scheduler calls `drain` once a day.
+    """Keep day, month and year statistics in step with the payment store. A scheduler calls `refresh` once a day.
 
     The source is the store's rows with their `stored_at`. Only new files are read, and their figures are added
-    to those of their own periods, so a run costs what was appended, not what is stored.
+    to those of their own periods, so a run costs what was appended, not what is stored. Each period also notes how
+    much of it is backfill, so that a new backfill can take the place of the old one.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.table = _by_period(folder / "statistics", f"level string, {_PERIOD_TOTALS}, last_stored_at timestamp_ntz")
+        figures = f"{_PERIOD_TOTALS}, last_stored_at timestamp_ntz, backfill_count bigint, backfill_vnd {TOTAL}"
+        self.table = _by_period(folder / "statistics", f"level string, {figures}")
+
+    def refresh(self, store: PaymentStore) -> Self:
+        """Take in the store's new appends, and its backfill if that has changed."""
+        self.drain(store.stream().withColumn("stored_at", written_at()))
+        if (stamp := store.backfill.stamp()) and not self.table.has(stamp):
+            count, value = F.col("backfill_count"), F.col("backfill_vnd")
+            old = self.table.read().where(count > 0).withColumns({"txn_count": -count, "total_vnd": -value})
+            new = _period_figures(store.backfill.read().withColumn("stored_at", written_at()))
+            changes = new.union(old.select(new.columns))
+            backfilled = {"backfill_count": F.col("txn_count"), "backfill_vnd": F.col("total_vnd")}
+            self.table.merge(stamp, changes.withColumns(backfilled), _add_figures)
+        return self
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        latest = F.max("last_stored_at").alias("last_stored_at")
+        self.table.merge(label, _period_figures(batch), _add_figures)
 
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new).groupBy("period", "level", *PERIOD).agg(*statistics.added_up(), latest)
+    def result(self) -> DataFrame:
+        return self.table.read().drop("period", "backfill_count", "backfill_vnd")
 
-        days = statistics.daily(having(batch, "vnd"), F.max("stored_at").alias("last_stored_at"))
-        self.table.merge(label, statistics.roll_up(days, latest).withColumn("period", _month_as_written()), add)
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("period")
+def _period_figures(stored: DataFrame) -> DataFrame:
+    days = statistics.daily(having(stored, "vnd"), F.max("stored_at").alias("last_stored_at"))
+    levels = statistics.roll_up(days, F.max("last_stored_at").alias("last_stored_at"))
+    return levels.withColumn("period", _month_as_written())
+
+
+def _add_figures(stored: DataFrame, new: DataFrame) -> DataFrame:
+    periods = stored.unionByName(new, allowMissingColumns=True).groupBy("period", "level", *PERIOD)
+    backfilled = (F.sum(name).alias(name) for name in ("backfill_count", "backfill_vnd"))
+    latest = F.max("last_stored_at").alias("last_stored_at")
+    return periods.agg(*statistics.added_up(), latest, *backfilled).where(F.col("txn_count") > 0)
