@@ -63,10 +63,10 @@ class SimHash:
         """Unrelated lines differ in nearly half their bits, and those that share half their words in a third."""
         return 3 * np.bitwise_count(a ^ b).sum(axis=1) <= 8 * a.shape[1]
 
-    def prepare(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
+    def prepare(self, text: bytes) -> str:
+        return text.decode()
 
-    def confirmed(self, a: np.ndarray, b: np.ndarray) -> bool:
+    def confirmed(self, a: str, b: str) -> bool:
         return within_edits(a, b, max(len(a), len(b)) * (100 - self.percent) // 100)
 
 
@@ -74,8 +74,8 @@ def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFram
     """Remove from each `text` the lines that repeat an earlier line of the corpus, or nearly do.
 
     Lines end at line feeds and are ordered by `doc_id`, then by their place in the text. They are compared in lower
-    case, as their runs of letters and digits. A line without any always stays. Adds `n_lines`, the lines that had
-    such runs, and `n_removed`. A null text stays null, with 0 and 0.
+    case, as their runs of letters and digits. A line without any always stays. Adds `n_removed`, the number of
+    lines that went. A null text stays null.
     """
     rows = keyed(docs)
     with workspace(docs.sparkSession) as keep:
@@ -85,18 +85,18 @@ def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFram
         rows.join(verdicts, DOC_KEY, "left"),
         docs,
         text=F.when(removed > 0, _without(F.split("text", "\n"), F.col("removed"))).otherwise(F.col("text")),
-        n_lines=F.coalesce("n_lines", F.lit(0)).cast("bigint"),
         n_removed=removed,
     )
 
 
 def drop_repeated_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """The documents with their texts after `deduplicate_lines`, less those that lost every line that had a word."""
-    return restored(deduplicate_lines(boxed(docs), simhash).where("n_removed = 0 OR n_removed < n_lines"), docs)
+    has_words = F.col("text").rlike(r"[\p{L}\p{M}\p{N}]")
+    return restored(deduplicate_lines(boxed(docs), simhash).where((F.col("n_removed") == 0) | has_words), docs)
 
 
 def _verdicts(texts: DataFrame, simhash: SimHash) -> DataFrame:
-    """For each document with words, its `n_lines` and the numbers of its `removed` lines, in order."""
+    """For each document that loses lines, the numbers of the `removed` ones, in order."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
@@ -117,8 +117,9 @@ def _verdicts(texts: DataFrame, simhash: SimHash) -> DataFrame:
         yield from (Words.normalised(chunk).joined() for chunk in in_chunks(batches))
 
     def with_texts(wanted: DataFrame) -> DataFrame:
-        every_line = texts.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        return wanted.join(every_line, _LINE_KEY).withColumn("text", normalise("text"))
+        by_doc = wanted.groupBy(DOC_KEY).agg(F.collect_list(F.struct(*wanted.columns)).alias("wanted"))
+        picked = texts.join(by_doc, DOC_KEY).select(F.inline(_picked(F.split("text", "\n"), F.col("wanted"))))
+        return picked.withColumn("text", normalise("text"))
 
     sketched = texts.mapInArrow(sketch, "doc bigint, version int, line_no int, digest binary, signature binary")
     lines = settle(sketched.select("*", row_number()))
@@ -129,12 +130,18 @@ def _verdicts(texts: DataFrame, simhash: SimHash) -> DataFrame:
     )
     repeated = first_of_groups(settle(distinct), with_texts, simhash).where("linked OR copies > 1")
 
-    judged = lookup(repeated.select("digest", "first"), "digest").attach(lines.drop("signature"), "left")
-    later = F.struct(*_LINE_KEY) != F.col("first").dropFields("row")
-    return judged.groupBy(DOC_KEY).agg(
-        F.size(F.collect_set("line_no")).alias("n_lines"),
-        F.sort_array(F.collect_set(F.when(later, F.col("line_no")))).alias("removed"),
-    )
+    judged = lookup(repeated.select("digest", "first"), "digest").attach(lines.drop("signature"))
+    later = judged.where(F.struct(*_LINE_KEY) != F.col("first").dropFields("row"))
+    return later.groupBy(DOC_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+
+
+def _picked(lines: Column, wanted: Column) -> Column:
+    """Give each of the wanted structs the `text` of its `line_no`. As a lambda's argument, lines are split once."""
+
+    def with_text(split: Column) -> Column:
+        return F.transform(wanted, lambda line: line.withField("text", split[line["line_no"]]))
+
+    return F.transform(F.array(lines), with_text)[0]
 
 
 def _without(lines: Column, removed: Column) -> Column:

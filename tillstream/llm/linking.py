@@ -55,9 +55,9 @@ def first_of_groups(distinct: DataFrame, with_texts: TextSource, similarity: Sim
     """
     nodes = distinct.withColumn("node", F.col("first.row"))
     components = _components(nodes.select("node", "signature", "first.*"), with_texts, similarity)
-    linked = settle(components.join(nodes.select("node", "first"), "node"))
+    linked = settle(Lookup(components, ["node"], stored=True).attach(nodes.select("node", "first")))
     leaders = lookup(linked.groupBy("component").agg(F.min("first").alias("leader")), "component")
-    led = nodes.join(leaders.attach(linked).select("node", "leader"), "node", "left")
+    led = lookup(leaders.attach(linked).select("node", "leader"), "node").attach(nodes, "left")
     return led.withColumns({"first": F.coalesce("leader", "first"), "linked": F.col("leader").isNotNull()})
 
 
@@ -73,7 +73,7 @@ def _components(signatures: DataFrame, with_texts: TextSource, similarity: Simil
     members = settle(shared.toDF("key", "node"))
     buckets = lookup(members.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("home")), "key")
     homes = buckets.attach(members).groupBy("node").agg(F.min(F.struct(-F.col("size"), "home"))["home"].alias("home"))
-    found = with_texts(signatures.join(homes, "node"))
+    found = with_texts(settle(lookup(homes, "node").attach(signatures)))
     texts = settle(found.select("node", "home", "signature", F.col("text").cast("binary")).dropDuplicates(["node"]))
 
     families = lookup(texts.groupBy("home").agg(_slice_count(texts, F.length("text"))), "home")
