@@ -5,7 +5,8 @@ they are known to be connected already. Pairs exist only inside a task, in tiles
 the task is one link per text.
 
 The first round compares each text with those that have the same home: the first text of its largest bucket. That
-settles a group of near copies, however large, in linear time. The second round makes all comparisons that are left.
+settles a group of near copies, however large, in linear time. The second round takes the buckets that are not
+settled by then, and compares the family with most members in each with all others there, and those with each other.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -76,53 +77,60 @@ def _components(signatures: DataFrame, with_texts: TextSource, similarity: Simil
     found = with_texts(settle(lookup(homes, "node").attach(signatures)))
     texts = settle(found.select("node", "home", "signature", F.col("text").cast("binary")).dropDuplicates(["node"]))
 
-    families = lookup(texts.groupBy("home").agg(_slice_count(texts, F.length("text"))), "home")
+    families = lookup(texts.groupBy("home").agg(_slice_count(texts, F.length("text")).alias("slices")), "home")
     first = settle(_compared(_home_tiles(texts, families), similarity))
 
-    # No two texts of a closed party need comparing: they met in one tile, or both are connected with their home.
-    closed = F.col("at_home") | (F.col("slices") == 1)
-    parties = families.attach(first.where("own")).select("node", "bytes", F.struct("home", closed.alias("closed")))
-    seats = _remaining_tiles(members, parties.toDF("node", "bytes", "party"))
+    # No two texts that are done with their home need comparing: they met in one tile, or are both connected with it.
+    done = (F.col("at_home") | (F.col("slices") == 1)).alias("done")
+    seats = _remaining_tiles(members, families.attach(first.where("own")).select("node", "bytes", "home", done))
     second = _compared(seats.join(texts, "node").withColumn("own", F.lit(False)), similarity)
 
     links = first.union(second).where(F.col("node") != F.col("root"))
     return connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
-def _slice_count(rows: DataFrame, size: Column) -> Column:
+def _slice_count(rows: DataFrame, size: Column, among: Column | bool = True) -> Column:
     least = _SLICE_BYTES // min(_SLICE_ROWS, hot_key_rows(rows))
-    return F.ceil(F.sum(F.greatest(size, F.lit(least))) / _SLICE_BYTES).alias("slices")
+    return F.ceil(F.sum(F.when(F.lit(among), F.greatest(size, F.lit(least))).otherwise(0)) / _SLICE_BYTES)
 
 
-def _own_slice(slices: str = "slices") -> Column:
+def _own_slice(slices: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(slices))
 
 
-def _every_slice(slices: str = "slices") -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(slices) - 1))
+def _every_slice(slices: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1))
 
 
 def _home_tiles(texts: DataFrame, families: Lookup) -> DataFrame:
-    """Each text in its `own` slice of its home's family, and the home itself as a guest in every slice."""
-    own = families.attach(texts).withColumns({"slice": _own_slice(), "own": F.lit(True)})
-    guests = families.table.where("slices > 1").join(texts.withColumn("home", F.col("node")), "home")
-    seats = own.unionByName(guests.withColumn("slice", _every_slice()).withColumn("own", F.lit(False)))
+    """Each text in its `own` slice of its home's family, and the home itself in every slice as well."""
+    own = families.attach(texts).withColumns({"slice": _own_slice("slices"), "own": F.lit(True)})
+    heads = families.table.where("slices > 1").join(texts.withColumn("home", F.col("node")), "home")
+    seats = own.unionByName(heads.withColumn("slice", _every_slice(F.col("slices"))).withColumn("own", F.lit(False)))
     return seats.withColumns({"tile": F.xxhash64("home", "slice"), "side": F.xxhash64("node")})
 
 
-def _remaining_tiles(members: DataFrame, parties: DataFrame) -> DataFrame:
-    """Seat each text with every slice of every party that it shares a bucket with, but for its own closed one."""
-    seated = settle(members.join(parties, "node"))
-    present = lookup(seated.select("key", F.col("party").alias("other")).distinct(), "key")
-    meetings = present.attach(seated).where((F.col("party") != F.col("other")) | ~F.col("party.closed"))
-    visits = settle(meetings.drop("key").distinct())
+def _remaining_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pool the unsettled buckets by their most common home, the `host`, and give each pool its tiles.
 
-    counts = settle(visits.groupBy("party", "other").agg(_slice_count(visits, F.col("bytes"))))
-    both = lookup(counts.join(counts.toDF("other", "party", "other_slices"), ["party", "other"]), "party", "other")
-    halves = F.xxhash64("party", _own_slice()), F.xxhash64("other", "other_slice")
-    side = F.when(F.col("party.closed"), F.xxhash64("party")).otherwise(F.xxhash64("node"))
-    seats = both.attach(visits).withColumn("other_slice", _every_slice("other_slices"))
-    return seats.select("node", F.xxhash64(F.least(*halves), F.greatest(*halves)).alias("tile"), side.alias("side"))
+    A pool's guests are the texts that are not done with that home. Each slice of guests meets every other slice.
+    """
+    seated = settle(members.join(nodes, "node"))
+    unsettled = (F.min("home") != F.max("home")) | ~F.bool_and("done")
+    buckets = seated.groupBy("key").agg(F.when(unsettled, F.mode("home", deterministic=True)).alias("host"))
+    pools = settle(lookup(buckets.dropna(), "key").attach(seated).drop("key").distinct())
+
+    is_guest, size = ~F.col("done") | (F.col("home") != F.col("host")), F.col("bytes")
+    counts = pools.groupBy("host").agg(
+        _slice_count(pools, size, is_guest).alias("guests"), _slice_count(pools, size, ~is_guest).alias("hosts")
+    )
+    own = F.when(is_guest, _own_slice("guests")).otherwise(F.col("guests") + _own_slice("hosts"))
+    every = F.col("guests") + F.col("hosts")
+    met = _every_slice(F.when(is_guest, every).otherwise(F.col("guests")))
+    seats = lookup(counts, "host").attach(pools).withColumn("met", met).where((F.col("met") != own) | (every == 1))
+    tile = F.xxhash64("host", F.least(own, "met"), F.greatest(own, "met"))
+    side = F.xxhash64("done", F.when(F.col("done"), F.col("home")).otherwise(F.col("node")))
+    return seats.select("node", tile.alias("tile"), side.alias("side"))
 
 
 def _compared(seats: DataFrame, similarity: Similarity) -> DataFrame:
