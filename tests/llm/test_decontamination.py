@@ -80,9 +80,10 @@ def test_walks_fall_back_into_step_after_an_insertion():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=80), st.lists(st.integers(0, 2), max_size=80))
-def test_edit_distances_equal_the_full_table(a, b):
+@given(st.lists(st.tuples(st.text("abé", min_size=1), st.text("ab"), st.text("aé")), min_size=1, max_size=6))
+def test_edit_distances_equal_the_full_table(parts):
+    a, b = ("".join(part[0] + part[own] for part in parts) for own in (1, 2))
     distance = brute_force.edit_distance(a, b)
-    assert within_edits(np.array(a), np.array(b), distance)
-    assert not within_edits(np.array(a), np.array(b), distance - 1)
+    assert within_edits(a, b, distance)
+    assert not within_edits(a, b, distance - 1)
     assert fewest_edits_inside(a, b) == brute_force.edit_distance(a, b, inside=True)

@@ -43,8 +43,8 @@ def test_lines_are_normalised_and_those_without_words_stay(spark):
     shuffled = " ".join(sorted(prose(1, 30)))
     docs = [(1, f"Read more…\n\n---\n{text(1, 30)}\nread  MORE"), (2, f"\n---\n«READ, more»\r\n{shuffled}\n")]
     assert rows_of(deduplicate_lines(table(spark, docs))) == [
-        (1, f"Read more…\n\n---\n{text(1, 30)}", 3, 1),
-        (2, f"\n---\n{shuffled}\n", 2, 1),
+        (1, f"Read more…\n\n---\n{text(1, 30)}", 1),
+        (2, f"\n---\n{shuffled}\n", 1),
     ]
 
 

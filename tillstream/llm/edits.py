@@ -1,24 +1,45 @@
 """Exact edit distances between sequences of characters or words."""
 
+from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
+from os.path import commonprefix
 
-import numpy as np
+_PIECE_CHARS = 8
+_DRIFT_CHARS = 24
 
 
-def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
-    """Whether at most `limit` insertions, deletions and substitutions turn one sequence into the other."""
+def within_edits(a: str, b: str, limit: int) -> bool:
+    """Whether at most `limit` insertions, deletions and substitutions turn one text into the other.
+
+    Cheap bounds from above and below settle most pairs, and the distance itself is worked out for the rest.
+    """
     if abs(len(a) - len(b)) > limit:
         return False
+    if _enough_edits(a, b) <= limit:
+        return True
+    if max(len(a), len(b)) - (Counter(a) & Counter(b)).total() > limit:
+        return False
     # Equal ends cost nothing. Each turn strips the front and reverses what is left.
     for _ in range(2):
-        common = np.append(a[: len(b)] != b[: len(a)], True).argmax()
+        common = len(commonprefix([a, b]))
         a, b = a[common:][::-1], b[common:][::-1]
     if max(len(a), len(b)) <= limit:
         return True
-    *_, distance = _last_row(a.tolist(), b.tolist(), anchored=True)
+    *_, distance = _last_row(a, b, anchored=True)
     return distance <= limit
 
 
+def _enough_edits(a: str, b: str) -> int:
+    """The cost of one alignment: the pieces of `a` that turn up in `b` in order stay, and the gaps are rewritten."""
+    edits = done_a = done_b = 0
+    for start in range(0, len(a) - _PIECE_CHARS + 1, _PIECE_CHARS):
+        reach = done_b + start - done_a + _PIECE_CHARS + _DRIFT_CHARS
+        if (found := b.find(a[start : start + _PIECE_CHARS], done_b, reach)) >= 0:
+            edits += max(start - done_a, found - done_b)
+            done_a, done_b = start + _PIECE_CHARS, found + _PIECE_CHARS
+    return edits + max(len(a) - done_a, len(b) - done_b)
+
+
 def fewest_edits_inside(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> int:
     """The edit distance from a pattern to the stretch of the text that is most like it."""
     return min(_last_row(pattern, text, anchored=False))
