@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillstream.llm.arrays import binary_array, mix, run_bounds
+from tillstream.llm.arrays import binary_array, mix, run_bounds, spread
 
 _RECORDS_PER_BUCKET = 2**18
 _RECORDS_PER_FLUSH = 2**19
+_LOW_BITS = 2**20 - 1
 
 
 def shared_keys(
@@ -28,8 +29,8 @@ def shared_keys(
     `records_of` turns batches of rows into columns of records: `key` and `owner`, of 64 bits, and the `details`,
     whose NumPy types are given. The `expected` number of records only sizes the buckets.
 
-    A key that is seen to be shared before the shuffle sends one witness to its bucket. Its other records go
-    wherever their owners' hashes say, so no bucket grows with a hot key.
+    A frequent key that is seen to be shared before the shuffle sends one witness to its bucket. Its other records
+    go wherever their owners' hashes say, so no bucket grows with a hot key.
     """
     fields = {"key": "i8", "owner": "i8"} | details
     layout = np.dtype([*fields.items(), ("shared", "?")])
@@ -37,18 +38,19 @@ def shared_keys(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _flushes(records_of(batches), layout):
-            records, bounds = _marked(records)
-            address = records["key"] + records["owner"] * records["shared"]
-            address[bounds[:-1]] = records["key"][bounds[:-1]]
+            address, spare = records["key"].copy(), _mark_shared(records, least=3)
+            address[spare] += records["owner"][spare]
             bucket = (mix(address) % buckets).astype(np.int64)
-            order = np.lexsort((records["owner"], bucket))
+            order = bucket.astype(np.min_scalar_type(buckets)).argsort(kind="stable")
             bounds = run_bounds(bucket[order])
             packed = binary_array(records.take(order), bounds)
             yield pa.record_batch({"bucket": bucket[order[bounds[:-1]]], "records": packed})
 
     def sift(bucket: pa.Table) -> pa.Table:
-        records, _ = _marked(np.frombuffer(b"".join(bucket["records"].to_numpy()), layout))
-        return pa.table({name: records[name][records["shared"]] for name in fields})
+        records = np.frombuffer(bytearray().join(bucket["records"].to_numpy()), layout)
+        _mark_shared(records, least=2)
+        shared = np.flatnonzero(records["shared"])
+        return pa.table({name: records[name][shared] for name in fields})
 
     schema = from_arrow_schema(pa.schema({name: pa.from_numpy_dtype(layout[name]) for name in fields}))
     return rows.mapInArrow(deal, "bucket bigint, records binary").groupBy("bucket").applyInArrow(sift, schema)
@@ -69,12 +71,21 @@ def _flushes(parts: Iterable[dict[str, np.ndarray]], layout: np.dtype) -> Iterat
         yield np.frombuffer(held, layout)
 
 
-def _marked(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The records in order of key, with `shared` set for every key known to be so, and the bounds of the keys."""
-    records = records.take(records["key"].argsort())
-    bounds = run_bounds(records["key"])
-    group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    shared = np.zeros(len(bounds) - 1, bool)
-    shared[group[records["shared"] | (records["owner"] != records["owner"][bounds[group]])]] = True
-    records["shared"] = shared[group]
-    return records, bounds
+def _mark_shared(records: np.ndarray, least: int) -> np.ndarray:
+    """Set `shared` for the keys with `least` records or more that are known to be so.
+
+    Returns the places of those records, but for one of each key.
+    """
+    keys = records["key"].copy()
+    in_order = np.sort(keys)
+    # A table by the keys' low bits rules out most records, so that only the rest need sorting with their places.
+    frequent = np.zeros(_LOW_BITS + 1, bool)
+    frequent[in_order[least - 1 :][in_order[least - 1 :] == in_order[: 1 - least]] & _LOW_BITS] = True
+    places = np.flatnonzero(frequent[keys & _LOW_BITS])
+    places = places[keys[places].argsort()]
+
+    group, nth = spread(np.diff(run_bounds(keys[places])))
+    owners, shared = records["owner"][places], np.zeros(len(places), bool)
+    shared[group[records["shared"][places] | (nth > 0) & (owners != np.roll(owners, 1))]] = True
+    records["shared"][places] = shared[group]
+    return places[shared[group] & (nth > 0)]
