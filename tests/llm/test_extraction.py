@@ -32,6 +32,12 @@ PAGES = {
         '<article><p>a<script>x="</p><p>"</script><style>p{}</style><!-- <p>c --><span hidden>h</span>b</article>',
         ["ab"],
     ),
+    "a title above the marked part": (
+        f"<div id=content><h1>Title</h1><div class=post-body><p>{LONG}</div><div>{OTHER}</div></div>",
+        ["Title", LONG],
+    ),
+    "a teaser": (f"<div><h1>Title</h1><p>{LONG}</div>{MENU}<article>Also today</article>", ["Title", LONG]),
+    "an article within the article": (f"<article><p>{LONG}</p><article>{OTHER}</article></article>", [LONG]),
     "a layout class": (f"<div class='page has-sidebar'><p>{LONG}</div>", [LONG]),
     "broken markup": ("</div><![odd[x]]><article><p><b>a</i><p>1 < 2 &am", ["a", "1 < 2 &am"]),
     "nothing but boilerplate": (f"<nav>{MENU}</nav><footer>{LONG}</footer>", []),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import in_chunks
-from tillstream.llm.page_blocks import HEADINGS, Block, page_blocks
+from tillstream.llm.page_blocks import HEADINGS, IN_ARTICLE, Block, page_blocks
 from tillstream.llm.steps import readable_text
 
 # The most common function words of English, German, French and Spanish.
@@ -62,16 +62,14 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = page_blocks(html)
-    marked = max((block.scope.content for block in blocks if not block.scope.furniture), default=0)
-    if marked:
-        # The ends of a marked article stand in for good neighbours, and an advert within it parts nothing.
-        blocks = [block for block in blocks if block.scope.content == marked and not block.scope.furniture]
-    labels = [_first_label(block, rules, bool(marked)) for block in blocks]
+    article = _marked_article(blocks)
+    blocks, in_article = article or blocks, bool(article)
+    labels = [_first_label(block, rules, in_article) for block in blocks]
     if _GOOD not in labels and _LIKELY in labels:
         labels[max(range(len(blocks)), key=lambda at: (labels[at] == _LIKELY, len(blocks[at].text)))] = _GOOD
 
     labelled = list(zip(blocks, labels))
-    before, after = _support(labelled, bool(marked)), _support(labelled[::-1], bool(marked))[::-1]
+    before, after = _support(labelled, in_article), _support(labelled[::-1], in_article)[::-1]
     return "\n".join(
         block.text
         for (block, label), left, right in zip(labelled, before, after)
@@ -79,6 +77,25 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     )
 
 
+def _marked_article(blocks: list[Block]) -> list[Block]:
+    """The blocks that markup most surely calls the main text, with their title and without adverts; else none.
+
+    A mark on a small part of the page is taken for a teaser, unless it is an `article` and no title stands outside.
+    """
+
+    def prose(part: list[Block]) -> int:
+        return sum(len(block.text) - block.link_chars for block in part)
+
+    candidates = [block for block in blocks if not block.scope.furniture]
+    for level in range(IN_ARTICLE, 0, -1):
+        marked = [block for block in candidates if block.scope.content >= level]
+        titles = [block for block in candidates if block.scope.block == "h1"]
+        title = [] if any(block.scope.content >= level for block in titles) else titles[-1:]
+        if marked and (4 * prose(marked) >= prose(candidates) or level == IN_ARTICLE and not title):
+            return [block for block in candidates if block.scope.content >= level or block in title]
+    return []
+
+
 def _first_label(block: Block, rules: BlockRules, in_article: bool) -> str:
     length = len(block.text)
     link_density = block.link_chars / (length - block.text.count(" "))
@@ -101,7 +118,7 @@ def _support(labelled: list[tuple[Block, str]], in_article: bool) -> list[int]:
     """How much the nearest decided block before each block speaks for it. It takes 2 from both sides together.
 
     A bad neighbour gives 0 and a good one 1. A good one is enough alone for a block that is likely itself or that
-    stands in the same element or article.
+    stands in the same element or article. The ends of a marked article stand in for good neighbours.
     """
     support, good, parent = [], in_article, None
     for block, label in labelled:

@@ -6,6 +6,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# How surely an `article` element marks the main text. Names do so less.
+IN_ARTICLE = 3
 
 # HTML elements, by how they bear on a page's text.
 _BLOCKS = HEADINGS | set(
@@ -19,13 +21,14 @@ _UNSEEN = set(
 _ENDED_BY_NEXT = {"dd", "dt", "li", "td", "th"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "menu", "nav"}
 
-# Words in a class, id or role that name a part of the page around the article, or the article itself.
+# Words in a class, id or role that name a part of the page around the article, or the article and how surely.
 _FURNITURE_NAMES = set(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog foot footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share side sidebar social sponsor sponsored subscribe widget""".split()
+    contentinfo cookie cookies copyright dialog discussion foot footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply respond share side sidebar signup social sponsor
+    sponsored subscribe topbar widget""".split()
 )
-_CONTENT_NAMES = {"article", "entry", "main", "post", "story"}
+_CONTENT_NAMES = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 # Classes such as "has-sidebar" describe a layout and not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
@@ -34,7 +37,7 @@ class Scope(NamedTuple):
     """An open element, with what holds for the text in it.
 
     `block` is the nearest block element, which has the number `element`; `parent` numbers the one around that, and
-    is 0 for the page itself. `content` is 2 in an `article` element, and 1 where a weaker sign marks the main part.
+    is 0 for the page itself. `content` says how surely it is marked as the main text, from 0 to `IN_ARTICLE`.
     """
 
     tag: str = ""
@@ -121,6 +124,9 @@ class _BlockReader(HTMLParser):
             return around._replace(tag=tag, unseen=unseen or furniture, link=link)
 
         self._elements += 1
-        content = max(around.content, 2 * (tag == "article"), tag == "main" or not names.isdisjoint(_CONTENT_NAMES))
-        furniture = tag != "main" and (around.furniture or furniture)
+        marks = (_CONTENT_NAMES.get(name, 0) for name in (tag, *names))
+        content = IN_ARTICLE if tag == "article" else max(around.content, *marks)
+        # An article within an article is a comment on it, or a pointer to another.
+        aside = tag == "article" and around.content == IN_ARTICLE
+        furniture = tag != "main" and (around.furniture or furniture or aside)
         return Scope(tag, tag, self._elements, around.element, content, furniture, unseen, around.link)
