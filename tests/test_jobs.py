@@ -20,6 +20,7 @@ def test_a_backfill_replaces_its_earlier_output_and_keeps_the_appends(spark, fol
     for rate in (1, 2):
         store = backfill(export(spark, [{}, {"is_fraud": "Yes"}]), folder, Decimal(rate))
     assert rows_of(store.read(), "amount_vnd") == [("100",), ("268.18",)]
+    assert rows_of(spark.read.csv(folder.path, header=True), "Amount_VND") == [("100",), ("268.18",)]
     with pytest.raises(ValueError, match="zip, mcc"):
         backfill(export(spark, []).drop("zip", "mcc"), folder)
 

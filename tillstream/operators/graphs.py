@@ -1,7 +1,7 @@
 """The network in which cards and merchants are joined by their transactions."""
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from tillstream.schema import CARD
 from tillstream.sources.scratch import materialize
 
 _RETURN_TRIPS_PER_PLAN = 3
+# With Spark's default size of Arrow batches, a task holds a million edges at a time.
+_BATCHES_AT_ONCE = 100
 
 
 def _links(txns: DataFrame, *more: Column) -> DataFrame:
@@ -57,25 +59,23 @@ def _renamed(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
 
 
 def _local_stars(edges: DataFrame) -> DataFrame:
-    """Tie each node straight to the lowest-ranked one that its partition's edges connect it with.
+    """Tie each node straight to the lowest-ranked one that nearby edges of its partition connect it with.
 
     This is the map-side combine of a pass: whole paths within a partition collapse at once, and fewer edges are
     shuffled.
     """
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        part = pa.Table.from_batches(batches)
-        ends = pa.chunked_array(part["a"].chunks + part["b"].chunks)
-        nodes = ends.take(np.concatenate([part["rank_a"], part["rank_b"]]).argsort()).unique()
-        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"a": nodes.take(root), "b": nodes})
+        for part in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+            ends = pa.chunked_array(part["a"].chunks + part["b"].chunks)
+            nodes = ends.take(np.concatenate([part["rank_a"], part["rank_b"]]).argsort()).unique()
+            a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"a": nodes.take(root), "b": nodes})
 
     return edges.mapInArrow(stars, edges.select("a", "b").schema)
 

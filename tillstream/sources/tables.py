@@ -21,6 +21,9 @@ from tillstream.sources.scratch import materialize, scratch_scope
 # An entry of this name marks the folders that this run wrote.
 _OWN = f"_run-{uuid.uuid4().hex}"
 
+# A quoted label has no plus sign. The backfill is thus a batch to any outside reader, and none to a stream.
+_APPENDED, _BACKFILL = "batch=[^+]*", "batch=+backfill"
+
 
 def _quoted(label: str) -> str:
     return quote(label, safe="")
@@ -31,7 +34,7 @@ class _Table:
         self.folder = folder
         self.files = files
         self.spark = folder.spark
-        self._work = folder.parent / f"_{folder.name}.work"
+        self._work = folder.parent / f".{folder.name}.work"
 
     def retired(self) -> list[str]:
         """The paths of replaced files from earlier runs, which no reader will open again."""
@@ -63,7 +66,7 @@ class AppendTable(_Table):
         return bool(self.labels())
 
     def labels(self) -> list[str]:
-        return [unquote(name.removeprefix("batch=")) for name in self.folder.glob("batch=*")]
+        return [unquote(name.removeprefix("batch=")) for name in self.folder.glob(_APPENDED)]
 
     def has(self, label: str) -> bool:
         return (self.folder / self._name(label)).exists()
@@ -77,14 +80,14 @@ class AppendTable(_Table):
         self._retire(self.folder / self._name(label))
 
     def read(self) -> DataFrame:
-        return self._load(self.folder.glob("batch=*"))
+        return self._load(self.folder.glob(_APPENDED))
 
     def read_batch(self, *labels: str) -> DataFrame:
         return self._load(list(map(self._name, labels)))
 
     def stream(self) -> DataFrame:
         """The rows there are and those still to come, in micro-batches of bounded size."""
-        return self.files.load(file_stream(self.spark), (self.folder / "batch=*").path)
+        return self.files.load(file_stream(self.spark), (self.folder / _APPENDED).path)
 
     @staticmethod
     def _name(label: str) -> str:
@@ -217,7 +220,7 @@ class PaymentStore(AppendTable):
 
     def __init__(self, folder: Folder):
         super().__init__(folder, STORE_CSV)
-        self.backfill = payment_snapshot(folder / "backfill")
+        self.backfill = payment_snapshot(folder / _BACKFILL)
 
     def exists(self) -> bool:
         return super().exists() or self.backfill.exists()
