@@ -56,7 +56,7 @@ def _history(daily: DataFrame, start: date) -> DataFrame:
     """A row per `measure` and day with payments, where `age` 1 is the day before the start."""
     past = daily.withColumn("age", F.datediff(F.lit(start), "txn_date")).where(F.col("age") >= 1)
     mean = ratio(F.col("total_vnd"), F.col("txn_count"))
-    usual = F.median(mean).over(Window.orderBy("age").rowsBetween(-_DAYS_AROUND, _DAYS_AROUND))
+    usual = F.percentile_approx(mean, 0.5).over(Window.orderBy("age").rowsBetween(-_DAYS_AROUND, _DAYS_AROUND))
     measures = past.select(
         F.weekday("txn_date").alias("weekday"),
         "age",

@@ -69,12 +69,12 @@ class RiskModel:
         model = cls(baseline, {"common": Lookup(weights, _FACT)})
         left_out = model.tiers["common"].table.where(F.isnull("weight")).select("kind").distinct()
         for (kind,) in sorted(left_out.collect()):
-            effects = _effects(model._weigh(examples), kind).withColumnRenamed("weight", "effect")
+            effects = _effects(model._weigh(examples), kind, "common").withColumnRenamed("weight", "effect")
             weights = model.tiers["common"].table.join(effects, _FACT, "left")
             completed = weights.select(*_FACT, F.coalesce("weight", "effect").alias("weight"))
             model = cls(baseline, {"common": Lookup(completed, _FACT)})
         for kind in ("merchant", "card"):
-            effects = _effects(model._weigh(examples), kind)
+            effects = _effects(model._weigh(examples), kind, tier=kind)
             model = cls(model.baseline, model.tiers | {kind: Lookup(effects, _FACT)})
         return model
 
@@ -134,9 +134,9 @@ def _regress(examples: DataFrame, most_facts: int) -> tuple[float, DataFrame]:
     return baseline, table.union(spark.range(1, numPartitions=1).select(F.lit(_BASELINE), F.lit(""), F.lit(baseline)))
 
 
-def _effects(scored: DataFrame, kind: str) -> DataFrame:
+def _effects(scored: DataFrame, kind: str, tier: str) -> DataFrame:
     """For each fact of a kind, the log of its observed odds over its expected odds, drawn towards 0."""
-    label, score, prior = F.col("label"), F.col("score"), _PRIOR_STRENGTH[kind]
+    label, score, prior = F.col("label"), F.col("score"), _PRIOR_STRENGTH[tier]
 
     def excess(observed: Column, expected: Column) -> Column:
         return F.ln((F.sum(observed) + prior) / (F.sum(expected) + prior))
