@@ -114,6 +114,18 @@ def test_an_export_can_be_published_or_backfilled(run, spark, tmp_path, folder):
     assert spark.read.parquet(str(tmp_path / "topic")).count() == 2
 
 
+def test_a_cutover_stores_each_payment_once_and_can_be_repeated(run, spark, tmp_path, folder):
+    (tmp_path / "rate.html").write_text('<span class="text-success">100</span>')
+    write_csv(tmp_path / "export.csv", HEADER_NAMES, [{"amount": "1", "year": "2023"}, {"amount": "1"}])
+    run("fetch-rate --url file://@rate.html --pages @pages")
+    run("publish-export --export @export.csv --topic @topic")
+    places = "--topic @topic --pages @pages --store @store --shared @shared --state @job --export @export.csv"
+    for rate in (7, 9):
+        run(f"cut-over --cutover 2024-01-01 {places} --rate {rate}")
+        assert years(RefreshJob(folder / "job" / "refresh").result()) == [(2023, 1, rate), (2024, 1, 100)]
+        assert spark.read.csv(str(tmp_path / "shared"), header=True).count() == 2
+
+
 def test_an_archived_topic_is_scored_with_a_trained_model(run, spark, tmp_path):
     sales = [
         {"year": year} | change for year in ("2023", "2024") for change in [{}, {"mcc": "1", "is_fraud": "Yes"}] * 9

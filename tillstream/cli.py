@@ -16,6 +16,7 @@ from tillstream.functions.money import DEFAULT_RATE
 from tillstream.jobs import store as store_jobs
 from tillstream.jobs.chain import run_chain
 from tillstream.jobs.console import open_console, progress_folder
+from tillstream.jobs.cutover import CutoverJob
 from tillstream.jobs.training import ModelFolder
 from tillstream.models.risk import fraud_label
 from tillstream.operators.messages import encode
@@ -68,6 +69,7 @@ OPTIONS = {
     "rate": {"type": Decimal, "help": "VND per USD"},
     "model": {"help": "folder of one fraud model"},
     "cutoff": {"type": date.fromisoformat, "help": "first date that is held out of training"},
+    "cutover": {"type": date.fromisoformat, "help": "first date whose payments come from the topic"},
     "url": {"help": "address of the page that shows the rate"},
     "once": {"action": "store_true", "help": "process what is there and stop, instead of running every 6 seconds"},
     "seconds": {"type": float, "help": "time between batches"},
@@ -179,6 +181,25 @@ def backfill(
     store_jobs.backfill(read_csv(spark, export, multiline=not splittable), Folder(spark, store), rate)
 
 
+def cut_over(
+    spark: SparkSession,
+    cutover: date,
+    topic: str,
+    pages: str,
+    store: str,
+    shared: str,
+    state: str,
+    export: str | None = None,
+    rate: Decimal = DEFAULT_RATE,
+) -> None:
+    """Store the topic's payments from a date on and any export's others; then share the store and refresh."""
+    folder, fetched = Folder(spark, state), partial(read_pages, Folder(spark, pages))
+    job = CutoverJob(folder / "storage", PaymentStore(Folder(spark, store)), fetched, cutover)
+    if export:
+        job.backfill(read_csv(spark, export), rate)
+    job.drain(open_topic(spark, topic).stream()).publish(Folder(spark, shared), folder / "refresh")
+
+
 def adopt(spark: SparkSession, payments: str, store: str) -> None:
     """Append an existing CSV file of payments under the store header to the store, once."""
     PaymentStore(Folder(spark, store)).append(_label(payments), read_csv(spark, payments, STORE_HEADER))
@@ -271,7 +292,7 @@ def _deliver(result: DataFrame, target: str | None) -> None:
 
 COMMANDS: list[Callable] = [
     *(publish_files, publish_export, ingest_files, archive, fetch_rate, replay, console),
-    *(store_payments, release, backfill, adopt, snapshot, report, refresh, compact, chain),
+    *(store_payments, release, backfill, cut_over, adopt, snapshot, report, refresh, compact, chain),
     *(watch, show, train, score, query, catalog),
 ]
 
