@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -67,3 +68,10 @@ def test_each_bit_is_the_majority_of_the_distinct_words():
         hashes = Words.as_written(pa.array(sorted(set(re.findall(r"\w+", line))))).hashes()
         bits = np.unpackbits(salted(hashes, np.zeros(1)).view(np.uint8)).reshape(-1, 64)
         assert np.bitwise_count(signature).sum() == (2 * bits.sum(axis=0) > len(bits)).sum()
+
+
+def test_very_long_lines_with_inserted_passages_are_compared_quickly():
+    parts = [text(seed, 30_000) for seed in range(4)]
+    began = time.process_time()
+    assert SimHash().confirmed(" ".join(parts), f" {text(9, 200)} ".join(parts))
+    assert time.process_time() - began < 10

@@ -31,12 +31,15 @@ def within_edits(a: str, b: str, limit: int) -> bool:
 
 def _enough_edits(a: str, b: str) -> int:
     """The cost of one alignment: the pieces of `a` that turn up in `b` in order stay, and the gaps are rewritten."""
-    edits = done_a = done_b = 0
-    for start in range(0, len(a) - _PIECE_CHARS + 1, _PIECE_CHARS):
-        reach = done_b + start - done_a + _PIECE_CHARS + _DRIFT_CHARS
-        if (found := b.find(a[start : start + _PIECE_CHARS], done_b, reach)) >= 0:
-            edits += max(start - done_a, found - done_b)
-            done_a, done_b = start + _PIECE_CHARS, found + _PIECE_CHARS
+    edits = done_a = done_b = start = 0
+    while start < len(a):
+        # As a gap grows, longer pieces are sought further ahead, which soon gets past an insertion of any length.
+        gap = start - done_a
+        piece = a[start : start + _PIECE_CHARS + gap // 8]
+        start += len(piece)
+        if (found := b.find(piece, done_b, done_b + 2 * gap + len(piece) + _DRIFT_CHARS)) >= 0:
+            edits += max(gap, found - done_b)
+            done_a, done_b = start, found + len(piece)
     return edits + max(len(a) - done_a, len(b) - done_b)
 
 
