@@ -26,7 +26,7 @@ from tillstream.llm.arrays import (
     window_minima,
 )
 from tillstream.llm.collisions import shared_keys
-from tillstream.llm.steps import DOC_KEY, settle, text_bytes
+from tillstream.llm.steps import DOC_KEY, settle, text_bytes, workspace
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -67,10 +67,11 @@ def suspect_runs(docs: DataFrame, tokenize: Tokenizer, token_bytes: int, window:
     texts = docs.select(*DOC_KEY, text_bytes().alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     expected = 2 * size / token_bytes / (window - anchor + 2)
-    shared = shared_keys(texts, runs, expected, version="i4", start="i4", count="i4")
-    run = F.struct("start", "count", F.col("key").alias("anchor"))
-    by_doc = shared.groupBy(F.col("owner").alias("doc"), "version").agg(F.collect_set(run).alias("runs"))
-    return texts.join(settle(by_doc), DOC_KEY)
+    with workspace(docs.sparkSession) as keep:
+        shared = settle(shared_keys(texts, runs, expected, version="i4", start="i4", count="i4"))
+        run = F.struct("start", "count", F.col("key").alias("anchor"))
+        by_doc = keep(shared.groupBy(F.col("owner").alias("doc"), "version").agg(F.collect_set(run).alias("runs")))
+    return texts.join(by_doc, DOC_KEY)
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
