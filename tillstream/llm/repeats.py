@@ -42,7 +42,7 @@ def suspect_runs(docs: DataFrame, tokenize: Tokenizer, token_bytes: int, window:
     """
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        for batch in in_chunks(batches):
+        for batch in in_chunks(_without_repeated_rows(batches)):
             tokens, bounds = tokenize(batch["text"])
             hashes = window_hashes(tokens, anchor)
             anchors = window_minima(hashes, window - anchor + 1)
@@ -56,10 +56,11 @@ def suspect_runs(docs: DataFrame, tokenize: Tokenizer, token_bytes: int, window:
             row = bounds.searchsorted(cuts[:-1], "right") - 1
             whole = cuts[:-1] - bounds[row] < windows[row]
             starts, row = cuts[:-1][whole], row[whole]
+            doc, version = (batch[name].to_numpy()[row] for name in DOC_KEY)
             yield {
                 "key": anchors[starts],
-                "owner": batch["doc"].to_numpy()[row],
-                "version": batch["version"].to_numpy()[row],
+                "owner": doc ^ version,
+                "version": version,
                 "start": starts - bounds[row],
                 "count": np.diff(cuts)[whole],
             }
@@ -70,8 +71,18 @@ def suspect_runs(docs: DataFrame, tokenize: Tokenizer, token_bytes: int, window:
     with workspace(docs.sparkSession) as keep:
         shared = settle(shared_keys(texts, runs, expected, version="i4", start="i4", count="i4"))
         run = F.struct("start", "count", F.col("key").alias("anchor"))
-        by_doc = keep(shared.groupBy(F.col("owner").alias("doc"), "version").agg(F.collect_set(run).alias("runs")))
-    return texts.join(by_doc, DOC_KEY)
+        owners = shared.groupBy(F.col("owner").bitwiseXOR(F.col("version")).alias("doc"), "version")
+        return texts.join(keep(owners.agg(F.collect_set(run).alias("runs"))), DOC_KEY)
+
+
+def _without_repeated_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document of a partition once. A row's many repeats would otherwise crowd the buckets of its anchors."""
+    seen = set()
+    for batch in batches:
+        keys = zip(*(batch[name].to_pylist() for name in DOC_KEY))
+        new = {key: row for row, key in enumerate(keys) if key not in seen}
+        seen.update(new)
+        yield batch if len(new) == len(batch) else batch.take(pa.array(new.values(), pa.int64()))
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
