@@ -48,16 +48,20 @@ class SimHash:
         counts = counts[counts > 0]
         # One 64-bit sum counts the votes on eight bits, a byte each, so a line is summed 255 words at a time.
         line, part = spread(-(-counts // 255))
-        starts, first_parts = bounds_of(counts)[line] + 255 * part, np.flatnonzero(part == 0)
-        columns = []
-        for salt in np.arange(self.blocks * self.block_bytes // 8)[:, None]:
-            hashes = salted(features, salt)
-            sums = [np.add.reduceat(hashes >> bit & _LOW_BIT_OF_EACH_BYTE, starts) for bit in range(8)]
-            votes = np.stack(sums, axis=1).view(np.uint8)
-            totals = votes[first_parts].astype(np.int32)
-            np.add.at(totals, line[part > 0], votes[part > 0])
-            columns.append(np.packbits(totals > (counts // 2).astype(np.int32)[:, None], axis=1))
-        return np.hstack(columns)
+        starts, bits = bounds_of(counts)[line] + 255 * part, np.empty_like(features)
+        sums = np.empty((self.blocks * self.block_bytes, len(starts)), np.uint64)
+        for number, row in enumerate(sums):
+            if number % 8 == 0:
+                hashes = salted(features, np.array([number // 8]))
+            np.add.reduceat(np.bitwise_and(hashes, _LOW_BIT_OF_EACH_BYTE, out=bits), starts, out=row)
+            hashes >>= 1
+
+        votes, half = np.ascontiguousarray(sums.T).view(np.uint8), counts[:, None] // 2
+        majority = votes[part == 0] > half.astype(np.uint8)
+        long = counts > 255
+        totals = np.add.reduceat(votes[long[line]], np.flatnonzero(part[long[line]] == 0), dtype=np.int32)
+        majority[long] = totals > half[long]
+        return np.packbits(majority, axis=1)
 
     def plausible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Unrelated lines differ in nearly half their bits, and those that share half their words in a third."""
