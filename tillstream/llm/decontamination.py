@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import in_chunks, merged_spans, ranges, run_bounds, salted, window_hashes
 from tillstream.llm.edits import fewest_edits_inside
-from tillstream.llm.steps import DOC_KEY, boxed, keyed, readable_text, restored, settle
+from tillstream.llm.steps import DOC_KEY, boxed, keyed, lookup, readable_text, restored, settle
 from tillstream.llm.words import Words
 
 # A longer item is searched in even parts. If the whole is within its share of edits, so is one of the parts.
@@ -56,7 +56,7 @@ def find_contamination(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")
     )
     return restored(
-        keyed(docs).join(found, DOC_KEY, "left"),
+        lookup(found, *DOC_KEY).attach(keyed(docs), "left"),
         docs,
         contaminated=F.col("edits").isNotNull(),
         item_ids=F.coalesce("item_ids", F.array()),

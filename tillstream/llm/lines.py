@@ -21,6 +21,7 @@ from tillstream.llm.edits import within_edits
 from tillstream.llm.linking import first_of_groups
 from tillstream.llm.steps import DOC_KEY, boxed, keyed, lookup, readable_text, restored, row_number, settle, workspace
 from tillstream.llm.words import Words
+from tillstream.operators.skew import Lookup
 
 _LINE_KEY = ["doc", "line_no", "version"]
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
@@ -86,7 +87,7 @@ def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFram
         verdicts = keep(_verdicts(rows.select(*DOC_KEY, readable_text().alias("text")), simhash))
     removed = F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint")
     return restored(
-        rows.join(verdicts, DOC_KEY, "left"),
+        Lookup(verdicts, DOC_KEY, stored=True).attach(rows, "left"),
         docs,
         text=F.when(removed > 0, _without(F.split("text", "\n"), F.col("removed"))).otherwise(F.col("text")),
         n_removed=removed,

@@ -27,6 +27,7 @@ from tillstream.llm.arrays import (
 from tillstream.llm.linking import first_of_groups
 from tillstream.llm.steps import DOC_KEY, keyed, lookup, restored, row_number, settle, text_bytes, workspace
 from tillstream.llm.words import Words
+from tillstream.operators.skew import Lookup
 
 # A candidate is dismissed only if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 6
@@ -144,6 +145,6 @@ def _grouped(docs: DataFrame, minhash: MinHash) -> DataFrame:
         rows = settle(sketched.select(*DOC_KEY, "doc_id", "digest", "sketch.*", row_number()))
         copies = rows.where("n_shingles > 0").groupBy("digest")
         distinct = settle(copies.agg(F.min(itself).alias("first"), F.first("signature").alias("signature")))
-        grouped = first_of_groups(distinct, lambda wanted: wanted.join(texts, DOC_KEY), minhash)
+        grouped = first_of_groups(distinct, lambda wanted: Lookup(wanted, DOC_KEY, stored=True).attach(texts), minhash)
         found = lookup(grouped.select("digest", "first"), "digest").attach(rows.drop("signature"), "left")
         return keep(found.drop("digest").withColumn("first", F.coalesce("first", itself)))
