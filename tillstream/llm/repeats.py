@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import (
@@ -87,8 +87,13 @@ def _without_repeated_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
     """Gather rows of a document key, `start` and `end` into one row of `spans` per document."""
-    span = F.struct(*(F.col(name).cast("bigint").alias(name) for name in ("start", "end")))
-    return spans.groupBy(DOC_KEY).agg(F.collect_set(span).alias("spans"))
+
+    def unpacked(span: Column) -> Column:
+        return F.struct(F.shiftright(span, 32).alias("start"), span.bitwiseAND(0xFFFFFFFF).alias("end"))
+
+    # A set of numbers is much cheaper to build than a set of structs.
+    packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
+    return spans.groupBy(DOC_KEY).agg(F.transform(F.collect_set(packed), unpacked).alias("spans"))
 
 
 class Spans:

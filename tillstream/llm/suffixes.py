@@ -24,8 +24,11 @@ from tillstream.llm.arrays import flat_bytes, in_chunks, struct_array
 from tillstream.llm.repeats import SPANS, Spans, spans_by_document, suspect_runs
 from tillstream.llm.steps import DOC_KEY, keyed, lookup, restored, row_number, settle, text_bytes, workspace
 from tillstream.operators.skew import Lookup, hot_key_rows
+from tillstream.session import temporary_setting
 
 _PIECES_PER_TASK = 20_000
+# Up to this measured size of their partitions, Spark joins by hashing and spares both sides a sort.
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, seed_bytes: int = 16) -> DataFrame:
@@ -58,7 +61,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, seed_bytes: int
 def _repeats(rows: DataFrame, width: int, seed_bytes: int) -> DataFrame:
     """Rows that each say: the `count` strings from `start` on in this document are in an earlier one."""
     place = [*DOC_KEY, "start", "count"]
-    with workspace(rows.sparkSession) as keep:
+    with workspace(rows.sparkSession) as keep, temporary_setting(rows.sparkSession, _HASH_JOIN_BYTES, "64m"):
         pieces = keep(_compared(_pieces(rows, width)))
     repeats = pieces.where("copy").select(place)
     distinct = settle(_with_bytes(pieces.where("NOT copy"), rows, width))
@@ -141,7 +144,9 @@ def _ranked(pieces: DataFrame, width: int, seed_bytes: int) -> DataFrame:
     tasks = math.ceil(pieces.count() / _PIECES_PER_TASK) or 1
     positions = F.explode(F.sequence(F.lit(0), F.length("bytes") - lengths[1])).alias("position")
     suffixes = pieces.repartition(tasks, "group").select("group", "row", "doc", "count", "bytes", positions)
-    rank, next_rank = (F.substring("bytes", F.col("position") + 1 + skip, lengths[0]) for skip in (0, offsets[0]))
+    # Spark orders strings by their bytes too, but compares them where they lie, while it copies binary values.
+    seeds = (F.substring("bytes", F.col("position") + 1 + skip, lengths[0]) for skip in (0, offsets[0]))
+    rank, next_rank = (seed.cast("string") for seed in seeds)
 
     in_piece = Window.partitionBy("group", "row").orderBy("position")
     by_pair = Window.partitionBy("group").orderBy("rank", "next_rank")
