@@ -31,8 +31,8 @@ from tillstream.llm.arrays import (
 )
 from tillstream.llm.steps import readable_text
 
-# A larger partition is indexed in parts of this much text.
-_INDEX_BYTES = 12 * 2**20
+# A larger partition is indexed in parts of this much text, which takes about twenty times as much memory.
+_INDEX_BYTES = 6 * 2**20
 _NO_PAIR = -1
 
 # The byte values that stand for themselves in a byte-level vocabulary. The others are numbered from U+0100 on.
@@ -83,6 +83,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No token crosses white space, so each distinct run between it is encoded once."""
+        # Arrow would keep what the last batch freed, and NumPy cannot use that.
+        pa.default_memory_pool().release_unused()
         runs = pc.ascii_split_whitespace(texts)
         distinct_runs = runs.flatten().dictionary_encode()
         words = self._words(distinct_runs.dictionary)
