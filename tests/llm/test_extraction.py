@@ -39,6 +39,15 @@ PAGES = {
     "a teaser": (f"<div><h1>Title</h1><p>{LONG}</div>{MENU}<article>Also today</article>", ["Title", LONG]),
     "an article within the article": (f"<article><p>{LONG}</p><article>{OTHER}</article></article>", [LONG]),
     "a layout class": (f"<div class='page has-sidebar'><p>{LONG}</div>", [LONG]),
+    "a form around the page": (
+        f"<form><nav>{MENU}</nav><div><h1>Title</h1><p>{LONG}</div><div id=comments>{OTHER}</div></form>",
+        ["Title", LONG],
+    ),
+    "a wrapper named after its sidebar": (
+        f"<div class=content-sidebar-wrap><article><h1>Title</h1><p>{LONG}</article><aside>{OTHER}</aside></div>",
+        ["Title", LONG],
+    ),
+    "a wordy header": (f"<header><h1>Site</h1><p>{OTHER}</header><article>Short.</article>", ["Short."]),
     "broken markup": ("</div><![odd[x]]><article><p><b>a</i><p>1 < 2 &am", ["a", "1 < 2 &am"]),
     "nothing but boilerplate": (f"<nav>{MENU}</nav><footer>{LONG}</footer>", []),
 }

@@ -61,7 +61,7 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks = page_blocks(html)
+    blocks = _unwrapped(page_blocks(html), rules)
     article = _marked_article(blocks)
     blocks, in_article = article or blocks, bool(article)
     labels = [_first_label(block, rules, in_article) for block in blocks]
@@ -77,6 +77,21 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     )
 
 
+def _unwrapped(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Overrule the mark of furniture on an element that wraps the article, as a form around a whole page does.
+
+    Such an element holds both a title and a long block, while nothing outside the furniture could be the article.
+    """
+    with_prose = {block.scope.furniture for block in blocks if len(block.text) - block.link_chars >= rules.long_length}
+    if 0 in with_prose or any(block.scope.content and not block.scope.furniture for block in blocks):
+        return blocks
+    wrappers = with_prose & {block.scope.furniture for block in blocks if block.scope.block == "h1"}
+    return [
+        block._replace(scope=block.scope._replace(furniture=0)) if block.scope.furniture in wrappers else block
+        for block in blocks
+    ]
+
+
 def _marked_article(blocks: list[Block]) -> list[Block]:
     """The blocks that markup most surely calls the main text, with their title and without adverts; else none.
 

@@ -38,6 +38,7 @@ class Scope(NamedTuple):
 
     `block` is the nearest block element, which has the number `element`; `parent` numbers the one around that, and
     is 0 for the page itself. `content` says how surely it is marked as the main text, from 0 to `IN_ARTICLE`.
+    `furniture` numbers the nearest element that is marked as a menu, a form or the like, and is 0 if there is none.
     """
 
     tag: str = ""
@@ -45,7 +46,7 @@ class Scope(NamedTuple):
     element: int = 0
     parent: int = 0
     content: int = 0
-    furniture: bool = False
+    furniture: int = 0
     unseen: bool = False
     link: bool = False
 
@@ -128,5 +129,5 @@ class _BlockReader(HTMLParser):
         content = IN_ARTICLE if tag == "article" else max(around.content, *marks)
         # An article within an article is a comment on it, or a pointer to another.
         aside = tag == "article" and around.content == IN_ARTICLE
-        furniture = tag != "main" and (around.furniture or furniture or aside)
-        return Scope(tag, tag, self._elements, around.element, content, furniture, unseen, around.link)
+        nearest = 0 if tag == "main" else self._elements if furniture or aside else around.furniture
+        return Scope(tag, tag, self._elements, around.element, content, nearest, unseen, around.link)
