@@ -30,7 +30,7 @@ _TRIALS = 1000
 _WALKS_AT_ONCE = 4096
 _FILTER_BITS = 20
 
-_HITS = "doc bigint, version int, item_id bigint, edits int"
+_HITS = "doc bigint, version bigint, item_id bigint, edits int"
 
 
 def find_contamination(

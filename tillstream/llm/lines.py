@@ -126,7 +126,7 @@ def _verdicts(texts: DataFrame, simhash: SimHash) -> DataFrame:
         picked = texts.join(by_doc, DOC_KEY).select(F.inline(_picked(F.split("text", "\n"), F.col("wanted"))))
         return picked.withColumn("text", normalise("text"))
 
-    sketched = texts.mapInArrow(sketch, "doc bigint, version int, line_no int, digest binary, signature binary")
+    sketched = texts.mapInArrow(sketch, "doc bigint, version bigint, line_no int, digest binary, signature binary")
     lines = settle(sketched.select("*", row_number()))
     distinct = lines.groupBy("digest").agg(
         F.min(F.struct(*_LINE_KEY, "row")).alias("first"),

@@ -39,6 +39,9 @@ def suspect_runs(docs: DataFrame, tokenize: Tokenizer, token_bytes: int, window:
 
     A run is `count` windows in a row, from token `start` on, that hold the same `anchor`. Every window that is
     also in another document is in a run. `token_bytes` is a low guess at a token's size, to size the shuffle.
+
+    To keep that shuffle small, a run names its text by the id and a `tag` of only 32 bits. So a text may get the runs
+    of another under the same id as well. Those do no harm, but can reach beyond its end.
     """
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -56,23 +59,23 @@ def suspect_runs(docs: DataFrame, tokenize: Tokenizer, token_bytes: int, window:
             row = bounds.searchsorted(cuts[:-1], "right") - 1
             whole = cuts[:-1] - bounds[row] < windows[row]
             starts, row = cuts[:-1][whole], row[whole]
-            doc, version = (batch[name].to_numpy()[row] for name in DOC_KEY)
+            doc, tag = (batch[name].to_numpy()[row] for name in ("doc", "tag"))
             yield {
                 "key": anchors[starts],
-                "owner": doc ^ version,
-                "version": version,
+                "owner": doc ^ tag,
+                "tag": tag,
                 "start": starts - bounds[row],
                 "count": np.diff(cuts)[whole],
             }
 
-    texts = docs.select(*DOC_KEY, text_bytes().alias("text"))
+    texts = docs.select(*DOC_KEY, F.hash("text").alias("tag"), text_bytes().alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     expected = 2 * size / token_bytes / (window - anchor + 2)
     with workspace(docs.sparkSession) as keep:
-        shared = settle(shared_keys(texts, runs, expected, version="i4", start="i4", count="i4"))
+        shared = settle(shared_keys(texts, runs, expected, tag="i4", start="i4", count="i4"))
         run = F.struct("start", "count", F.col("key").alias("anchor"))
-        owners = shared.groupBy(F.col("owner").bitwiseXOR(F.col("version")).alias("doc"), "version")
-        return texts.join(keep(owners.agg(F.collect_set(run).alias("runs"))), DOC_KEY)
+        owners = shared.groupBy(F.col("owner").bitwiseXOR(F.col("tag")).alias("doc"), "tag")
+        return texts.join(keep(owners.agg(F.collect_set(run).alias("runs"))), ["doc", "tag"]).drop("tag")
 
 
 def _without_repeated_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     rest = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name.lower() != "text"))
     return docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc"),
-        F.hash("text").alias("version"),
+        F.xxhash64("text").alias("version"),
         F.col("text").cast("string").alias("text"),
         rest.alias("rest"),
     )

@@ -66,19 +66,21 @@ def _walks(rows: DataFrame, window: int) -> DataFrame:
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words, spans = Words.as_written(chunk["text"]), Spans(chunk["spans"])
-            first = words.starts[words.bounds[spans.row] + spans.start]
-            sizes = words.ends[words.bounds[spans.row] + spans.end - 1] - first
-            texts = Words.as_written(binary_array(words.data[ranges(first, sizes)], bounds_of(sizes))).joined()
-            edges = (spans.end - spans.start - window + 1).astype(np.int32)
-            found = {"start": spans.start, "edges": edges, "text": texts}
-            yield pa.record_batch({name: chunk[name].take(spans.row) for name in DOC_KEY} | found)
+            end = np.minimum(spans.end, words.counts[spans.row])
+            if len(inside := np.flatnonzero(end - spans.start >= window)):
+                row, start, end = spans.row[inside], spans.start[inside], end[inside]
+                first = words.starts[words.bounds[row] + start]
+                sizes = words.ends[words.bounds[row] + end - 1] - first
+                texts = Words.as_written(binary_array(words.data[ranges(first, sizes)], bounds_of(sizes))).joined()
+                found = {"start": start, "edges": (end - start - window + 1).astype(np.int32), "text": texts}
+                yield pa.record_batch({name: chunk[name].take(row) for name in DOC_KEY} | found)
 
     def span(run: Column) -> Column:
         return F.struct(run["start"].alias("start"), (run["start"] + run["count"] + window - 1).alias("end"))
 
     suspects = suspect_runs(rows, _word_hashes, token_bytes=4, window=window, anchor=(window + 1) // 2)
     spanned = suspects.select(*DOC_KEY, "text", F.transform("runs", span).alias("spans"))
-    walks = spanned.mapInArrow(stretches, "doc bigint, version int, start bigint, edges int, text binary")
+    walks = spanned.mapInArrow(stretches, "doc bigint, version bigint, start bigint, edges int, text binary")
     return walks.select("*", row_number())
 
 
@@ -136,4 +138,4 @@ def _paths(walks: DataFrame, cuts: DataFrame, window: int) -> DataFrame:
     marked = walks.join(cuts, "row", "left").withColumn(
         "cuts", F.sort_array(F.array_union(F.coalesce("cuts", ends), ends))
     )
-    return marked.mapInArrow(spell, "doc bigint, version int, start bigint, end bigint, spelling binary")
+    return marked.mapInArrow(spell, "doc bigint, version bigint, start bigint, end bigint, spelling binary")

@@ -88,7 +88,8 @@ def _pieces(rows: DataFrame, width: int) -> DataFrame:
     """A stored row for each run of strings that may be repeated, with its anchor as `group` and a `content` hash."""
     with workspace(rows.sparkSession) as keep:
         suspects = suspect_runs(rows, flat_bytes, token_bytes=1, window=width, anchor=math.ceil(width * 3 / 5))
-        runs = suspects.select(*DOC_KEY, "text", F.inline("runs"))
+        inside = F.col("start") + F.col("count") + width - 1 <= F.length("text")
+        runs = suspects.select(*DOC_KEY, "text", F.inline("runs")).where(inside)
         content = F.xxhash64(_piece("text", F.col("start"), width)).alias("content")
         return keep(runs.select(*DOC_KEY, "start", "count", F.col("anchor").alias("group"), content))
 
