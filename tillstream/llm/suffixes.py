@@ -2,7 +2,7 @@
 
 A suffix's rank stands for its first n bytes. Spark sorts the pairs of a suffix's rank and the rank a further offset
 on, which ranks about 2n bytes, and so on up to the threshold (Manber and Myers, "Suffix arrays", 1993). A suffix
-leaves as soon as its rank is unique to one document. Those that are left at the end begin repeated strings.
+leaves as soon as its rank is unique. Those that are still tied at the end begin repeated strings.
 
 A row for every byte of a corpus would be fifty times its size, so three steps come first, none of which loses a
 match. Text whose anchors no other document has is left out. The rest is cut into pieces, one per anchor, and equal
@@ -36,8 +36,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, seed_bytes: int
 
     All strings are judged on the input, none crosses documents, and repeats within one document stay. Adds
     `n_removed`, `removed_spans`, which counts bytes from 0 and excludes each end, and `kept_bytes`. That is binary,
-    as a cut may fall inside a character. A null text is empty. The first ranks are up to `seed_bytes` of the
-    suffixes themselves, which saves the first rounds and changes no result.
+    as a cut may fall inside a character. A null text is empty. The first ranks are 64-bit hashes of up to
+    `seed_bytes`, which saves the first rounds: only ties matter, so any order of those seeds will do.
     """
     if min_bytes < 2 or seed_bytes < 1:
         raise ValueError("min_bytes must be at least 2, and seed_bytes at least 1")
@@ -74,7 +74,7 @@ def _repeats(rows: DataFrame, width: int, seed_bytes: int) -> DataFrame:
         distinct = distinct.where(~hot).union(_with_bytes(strings.where("NOT copy"), rows, width))
         distinct = settle(distinct.withColumn("row", row_number()))
 
-    found = _ranked(distinct, width, seed_bytes).where("first_doc < doc")
+    found = _ranked(distinct, width, seed_bytes)
     positions = found.groupBy("row").agg(F.collect_list("position").alias("positions")).join(distinct, "row")
     each = positions.withColumn("first", F.explode("starts")).withColumn("position", F.explode("positions"))
     return repeats.union(each.select(*DOC_KEY, F.col("first") + F.col("position"), F.lit(1)))
@@ -133,10 +133,7 @@ def _single_strings(pieces: DataFrame, width: int) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame, width: int, seed_bytes: int) -> DataFrame:
-    """The suffixes, by `row` and `position`, that share their first `width` bytes with another document's.
-
-    Each comes with the `first_doc` that has those bytes.
-    """
+    """The suffixes, by `row` and `position`, that share their first `width` bytes with an earlier document's."""
     lengths = [math.ceil(width / 2), width]
     while lengths[0] > seed_bytes:
         lengths.insert(0, math.ceil(lengths[0] / 2))
@@ -145,11 +142,11 @@ def _ranked(pieces: DataFrame, width: int, seed_bytes: int) -> DataFrame:
     tasks = math.ceil(pieces.count() / _PIECES_PER_TASK) or 1
     positions = F.explode(F.sequence(F.lit(0), F.length("bytes") - lengths[1])).alias("position")
     suffixes = pieces.repartition(tasks, "group").select("group", "row", "doc", "count", "bytes", positions)
-    # Spark orders strings by their bytes too, but compares them where they lie, while it copies binary values.
     seeds = (F.substring("bytes", F.col("position") + 1 + skip, lengths[0]) for skip in (0, offsets[0]))
-    rank, next_rank = (seed.cast("string") for seed in seeds)
+    rank, next_rank = map(F.xxhash64, seeds)
 
-    in_piece = Window.partitionBy("group", "row").orderBy("position")
+    # Spark sorts fastest by the first column, so the most telling one leads.
+    in_piece = Window.partitionBy("row", "group").orderBy("position")
     by_pair = Window.partitionBy("group").orderBy("rank", "next_rank")
     tied = by_pair.rangeBetween(Window.currentRow, Window.currentRow)
     for done, offset in enumerate(offsets):
@@ -158,9 +155,9 @@ def _ranked(pieces: DataFrame, width: int, seed_bytes: int) -> DataFrame:
         pairs = suffixes.select(
             "group", "row", "doc", "count", "position", rank.alias("rank"), next_rank.alias("next_rank")
         ).where(F.col("next_rank").isNotNull() & _needed(offsets[done + 1 :]))
-        docs = {"first_doc": F.min("doc").over(tied), "last_doc": F.max("doc").over(tied)}
-        suffixes = pairs.withColumns(docs | {"rank": F.rank().over(by_pair)}).where("first_doc < last_doc")
-    return suffixes
+        reranked = pairs.withColumns({"rank": F.rank().over(by_pair), "last_tied": F.count("*").over(by_pair)})
+        suffixes = reranked.where("rank < last_tied")
+    return pairs.withColumn("first_doc", F.min("doc").over(tied)).where("first_doc < doc")
 
 
 def _needed(offsets: list[int]) -> Column:
