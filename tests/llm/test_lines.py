@@ -1,9 +1,9 @@
 """Fuzzy line deduplication, against all pairs of lines."""
 
 import random
-import re
 import time
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,13 +11,21 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, changed, prose, table, text
 from tests.support import rows_of
-from tillstream.llm.arrays import salted
-from tillstream.llm.lines import SimHash, deduplicate_lines, drop_repeated_lines
-from tillstream.llm.words import Words
+from tillstream.llm.lines import deduplicate_lines, drop_repeated_lines
+from tillstream.llm.seeds import Seeds
 
 
-def blocks_of(lines: list[str], simhash: SimHash = SimHash()) -> np.ndarray:
-    return simhash.signatures(Words.normalised(pa.array(lines))).reshape(len(lines), simhash.blocks, -1)
+def meet(lines: list[str], others: list[str]) -> np.ndarray:
+    """For each line, whether its edit distance to its counterpart would be worked out."""
+    seeds, texts = Seeds(), pa.array(lines + others)
+    shared = np.equal(*np.split(seeds.keys(pa.record_batch({"text": texts})), 2)).any(axis=1)
+    return shared & seeds.plausible(*np.split(seeds.signatures(texts), 2))
+
+
+def mistyped(line: str, chance: random.Random, slips: tuple[str, ...] = ("", "x", "x{}")) -> str:
+    """A copy with typing errors, made up for the test, at 15% of its characters."""
+    places = set(chance.sample(range(len(line)), len(line) * 15 // 100))
+    return "".join(chance.choice(slips).format(one) if place in places else one for place, one in enumerate(line))
 
 
 @pytest.mark.parametrize("hot", [False, True])
@@ -26,12 +34,12 @@ def test_kept_lines_equal_brute_force(spark, request, hot):
         request.getfixturevalue("at_scale")
     chance, bases = random.Random(5), [prose(seed, 15) for seed in (1, 1, 1, 2, 3)]
     lines = [changed(chance.choice(bases), chance.sample(range(15), chance.randrange(4))) for _ in range(150)]
-    blocks = blocks_of(lines)
+    # DuckDB counts edits in bytes, so the one wide letter gives way to a narrow one that is not in use.
+    narrow = {"lines": [line.replace("é", "E") for line in lines]}
+    distances = duckdb.execute("SELECT [[levenshtein(a, b) FOR b IN $lines] FOR a IN $lines]", narrow).fetchone()[0]
 
     def linked(one: int, other: int) -> bool:
-        a, b = lines[one], lines[other]
-        candidates = (blocks[one] == blocks[other]).all(axis=1).any()
-        return candidates and 100 * brute_force.edit_distance(a, b) <= 15 * max(len(a), len(b))
+        return 100 * distances[one][other] <= 15 * max(len(lines[one]), len(lines[other]))
 
     roots = brute_force.components(len(lines), linked)
     assert len(set(roots)) < len(set(lines)) - 20
@@ -55,23 +63,30 @@ def test_only_documents_that_lose_all_their_lines_go(spark):
     assert rows_of(drop_repeated_lines(table(spark, ODD))) == rows_of(table(spark, expected))
 
 
-@pytest.mark.parametrize(("words", "recall"), [(13, 0.3), (35, 0.85), (70, 0.97)])
-def test_how_often_a_changed_word_leaves_a_block_alone(words, recall):
+@pytest.mark.parametrize("words", [13, 35, 70])
+def test_a_line_with_a_changed_word_meets_its_original(words):
     originals = [prose(seed, words) for seed in range(300)]
-    before, after = (blocks_of([changed(line, places) for line in originals]) for places in ([], [3]))
-    assert (before == after).all(axis=2).any(axis=1).mean() >= recall
+    assert meet(*([changed(line, places) for line in originals] for places in ([], [3]))).mean() >= 0.99
+
+
+@pytest.mark.parametrize("slips", [("", "x", "x{}"), ("",), ("x",), ("x{}",)])
+@pytest.mark.parametrize("length", [7, 14, 20, 40, 60, 100, 200, 400, 1000, 3000])
+def test_lines_right_at_the_threshold_meet_at_every_length(length, slips):
+    chance, lines = random.Random(length), [text(seed, length // 4 + 1)[:length] for seed in range(300)]
+    assert meet(lines, [mistyped(line, chance, slips) for line in lines]).mean() >= 0.9
 
 
-def test_each_bit_is_the_majority_of_the_distinct_words():
-    lines = ["a", "a b a", text(1, 2000)]
-    for line, signature in zip(lines, blocks_of(lines, SimHash(blocks=1, block_bytes=8))):
-        hashes = Words.as_written(pa.array(sorted(set(re.findall(r"\w+", line))))).hashes()
-        bits = np.unpackbits(salted(hashes, np.zeros(1)).view(np.uint8)).reshape(-1, 64)
-        assert np.bitwise_count(signature).sum() == (2 * bits.sum(axis=0) > len(bits)).sum()
+def test_mistyped_lines_go_however_many_turns_the_seeds_take(spark):
+    chance, lines = random.Random(1), [text(seed, 3 + seed // 2) for seed in range(200)]
+    docs = table(spark, [(1, "\n".join(lines)), (2, "\n".join(mistyped(line, chance, ("x",)) for line in lines))])
+    originals, copies = found = rows_of(deduplicate_lines(docs))
+    assert originals[2] == 0
+    assert copies[2] >= 180
+    assert rows_of(deduplicate_lines(docs, Seeds(lines_at_once=150))) == found
 
 
 def test_very_long_lines_with_inserted_passages_are_compared_quickly():
     parts = [text(seed, 30_000) for seed in range(4)]
     began = time.process_time()
-    assert SimHash().confirmed(" ".join(parts), f" {text(9, 200)} ".join(parts))
+    assert Seeds().confirmed(" ".join(parts), f" {text(9, 200)} ".join(parts))
     assert time.process_time() - began < 10

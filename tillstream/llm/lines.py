@@ -1,14 +1,12 @@
-"""Fuzzy line deduplication by SimHash (Charikar, "Similarity estimation techniques from rounding algorithms", 2002).
+"""Fuzzy line deduplication by edit similarity.
 
-Lines are normalised, and the distinct words of each vote on the bits of its SimHash. That is cut into blocks: by
-the pigeonhole principle, two lines that differ in fewer bits than there are blocks agree in a whole block, and many
-that differ in more do too. Such lines are linked if their edit distance is small, and each connected group keeps
-its first occurrence.
+Lines are normalised, and equal ones count once. Those that share a seed, a run of characters whose size follows from
+the similarity and their length, are linked if their edit distance is small. Each connected group keeps its first
+occurrence.
 """
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,66 +14,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import binary_array, bounds_of, distinct_per_text, in_chunks, salted, spread
-from tillstream.llm.edits import within_edits
+from tillstream.llm.arrays import binary_array, in_chunks, spread
 from tillstream.llm.linking import first_of_groups
+from tillstream.llm.seeds import Seeds
 from tillstream.llm.steps import DOC_KEY, boxed, keyed, lookup, readable_text, restored, row_number, settle, workspace
 from tillstream.llm.words import Words
 from tillstream.operators.skew import Lookup
 
 _LINE_KEY = ["doc", "line_no", "version"]
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
+# Signatures take arrays with an entry per character, which are much faster while they fit the processor's cache.
+_SIGNED_BYTES = 2**15
 
-@dataclass(frozen=True)
-class SimHash:
-    """When two normalised lines are linked: they agree in one of `blocks` blocks, and `percent` of the longer
-    one's characters need no edit.
 
-    More blocks find more of the similar pairs. Longer blocks bring fewer unrelated lines together.
-    """
-
-    percent: int = 85
-    blocks: int = 24
-    block_bytes: int = 4
-
-    def __post_init__(self) -> None:
-        if not 0 < self.block_bytes <= 8 or self.blocks * self.block_bytes % 8:
-            raise ValueError("blocks must have one to eight bytes, and fill a multiple of 64 bits")
-
-    def signatures(self, words: Words) -> np.ndarray:
-        """The SimHash of each line that has words, as a row of bytes."""
-        features, counts = distinct_per_text(words.hashes(), words.counts)
-        counts = counts[counts > 0]
-        # One 64-bit sum counts the votes on eight bits, a byte each, so a line is summed 255 words at a time.
-        line, part = spread(-(-counts // 255))
-        starts, bits = bounds_of(counts)[line] + 255 * part, np.empty_like(features)
-        sums = np.empty((self.blocks * self.block_bytes, len(starts)), np.uint64)
-        for number, row in enumerate(sums):
-            if number % 8 == 0:
-                hashes = salted(features, np.array([number // 8]))
-            np.add.reduceat(np.bitwise_and(hashes, _LOW_BIT_OF_EACH_BYTE, out=bits), starts, out=row)
-            hashes >>= 1
-
-        votes, half = np.ascontiguousarray(sums.T).view(np.uint8), counts[:, None] // 2
-        majority = votes[part == 0] > half.astype(np.uint8)
-        long = counts > 255
-        totals = np.add.reduceat(votes[long[line]], np.flatnonzero(part[long[line]] == 0), dtype=np.int32)
-        majority[long] = totals > half[long]
-        return np.packbits(majority, axis=1)
-
-    def plausible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Unrelated lines differ in nearly half their bits, and those that share half their words in a third."""
-        return 3 * np.bitwise_count(a ^ b).sum(axis=1) <= 8 * a.shape[1]
-
-    def prepare(self, text: bytes) -> str:
-        return text.decode()
-
-    def confirmed(self, a: str, b: str) -> bool:
-        return within_edits(a, b, max(len(a), len(b)) * (100 - self.percent) // 100)
-
-
-def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """Remove from each `text` the lines that repeat an earlier line of the corpus, or nearly do.
 
     Lines end at line feeds and are ordered by `doc_id`, then by their place in the text. They are compared in lower
@@ -84,7 +36,7 @@ def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFram
     """
     rows = keyed(docs)
     with workspace(docs.sparkSession) as keep:
-        verdicts = keep(_verdicts(rows.select(*DOC_KEY, readable_text().alias("text")), simhash))
+        verdicts = keep(_verdicts(rows.select(*DOC_KEY, readable_text().alias("text")), seeds))
     removed = F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint")
     return restored(
         Lookup(verdicts, DOC_KEY, stored=True).attach(rows, "left"),
@@ -94,16 +46,16 @@ def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFram
     )
 
 
-def drop_repeated_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """The documents with their texts after `deduplicate_lines`, less those that lost every line that had a word."""
     has_words = F.col("text").rlike(r"[\p{L}\p{M}\p{N}]")
-    return restored(deduplicate_lines(boxed(docs), simhash).where((F.col("n_removed") == 0) | has_words), docs)
+    return restored(deduplicate_lines(boxed(docs), seeds).where((F.col("n_removed") == 0) | has_words), docs)
 
 
-def _verdicts(texts: DataFrame, simhash: SimHash) -> DataFrame:
+def _verdicts(texts: DataFrame, seeds: Seeds) -> DataFrame:
     """For each document that loses lines, the numbers of the `removed` ones, in order."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             split = pc.split_pattern(batch["text"], "\n")
             words = Words.normalised(split.flatten())
@@ -113,29 +65,30 @@ def _verdicts(texts: DataFrame, simhash: SimHash) -> DataFrame:
                 found = {
                     "line_no": line_no[worded].astype(np.int32),
                     "digest": [hashlib.sha256(line).digest()[:16] for line in normalised],
-                    "signature": binary_array(simhash.signatures(words)),
                 }
                 yield pa.record_batch({name: batch[name].take(row[worded]) for name in DOC_KEY} | found)
 
-    @F.arrow_udf("binary")
-    def normalise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from (Words.normalised(chunk).joined() for chunk in in_chunks(batches))
-
-    def with_texts(wanted: DataFrame) -> DataFrame:
-        by_doc = wanted.groupBy(DOC_KEY).agg(F.collect_list(F.struct(*wanted.columns)).alias("wanted"))
-        picked = texts.join(by_doc, DOC_KEY).select(F.inline(_picked(F.split("text", "\n"), F.col("wanted"))))
-        return picked.withColumn("text", normalise("text"))
-
-    sketched = texts.mapInArrow(sketch, "doc bigint, version bigint, line_no int, digest binary, signature binary")
-    lines = settle(sketched.select("*", row_number()))
-    distinct = lines.groupBy("digest").agg(
-        F.min(F.struct(*_LINE_KEY, "row")).alias("first"),
-        F.count("*").alias("copies"),
-        F.first("signature").alias("signature"),
-    )
-    repeated = first_of_groups(settle(distinct), with_texts, simhash).where("linked OR copies > 1")
-
-    judged = lookup(repeated.select("digest", "first"), "digest").attach(lines.drop("signature"))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            normalised = Words.normalised(batch["text"]).joined()
+            signatures = np.vstack([seeds.signatures(part) for part in in_chunks([normalised], _SIGNED_BYTES)])
+            rest = batch.drop_columns("text")
+            yield rest.append_column("text", normalised).append_column("signature", binary_array(signatures))
+
+    digested = texts.mapInArrow(digest, "doc bigint, version bigint, line_no int, digest binary")
+    lines = settle(digested.select("*", row_number()))
+    first = F.min(F.struct(*_LINE_KEY, "row")).alias("first")
+    distinct = settle(lines.groupBy("digest").agg(first, F.count("*").alias("copies")))
+
+    wanted = F.collect_list(F.struct("line_no", *distinct.columns)).alias("wanted")
+    by_doc = distinct.select("*", "first.*").groupBy(DOC_KEY).agg(wanted)
+    holders = texts.repartition(*DOC_KEY).dropDuplicates(DOC_KEY).join(by_doc, DOC_KEY)
+    picked = holders.select(F.inline(_picked(F.split("text", "\n"), F.col("wanted"))))
+    schema = picked.drop("text").schema.add("text", "binary").add("signature", "binary")
+    signed = settle(picked.mapInArrow(sign, schema))
+    repeated = first_of_groups(signed, lambda rows: rows, seeds, blocking=seeds).where("linked OR copies > 1")
+
+    judged = lookup(repeated.select("digest", "first"), "digest").attach(lines)
     later = judged.where(F.struct(*_LINE_KEY) != F.col("first").dropFields("row"))
     return later.groupBy(DOC_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 

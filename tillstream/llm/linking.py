@@ -1,6 +1,6 @@
-"""Connected groups of similar texts, from signatures whose blocks say which texts to compare.
+"""Connected groups of similar texts, from blocks whose keys say which texts to compare.
 
-Texts that agree in a block of their signatures share a bucket. Every two texts in a bucket are compared, unless
+Texts that have the same key in any one block share a bucket. Every two texts in a bucket are compared, unless
 they are known to be connected already. Pairs exist only inside a task, in tiles of bounded size, and what leaves
 the task is one link per text.
 
@@ -10,6 +10,7 @@ settled by then, and compares the family with most members in each with all othe
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache
 from typing import Protocol
 
@@ -18,24 +19,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import byte_lengths, flat_bytes, run_bounds, salted, slices
+from tillstream.llm.arrays import byte_lengths, flat_bytes, mix, ranges, run_bounds, salted, slices
 from tillstream.llm.collisions import shared_keys
 from tillstream.llm.steps import lookup, settle
 from tillstream.operators.graphs import connected_components
-from tillstream.operators.skew import Lookup, hot_key_rows
+from tillstream.operators.skew import Lookup, hot_key_rows, hot_keys
 
 # A tile compares one or two slices of about this many texts or bytes.
 _SLICE_ROWS = 256
 _SLICE_BYTES = 2**20
 
+# A larger bucket is not sifted by one task, but goes to the tiles whole.
+_SIFTED_ROWS = 1000
+_PAIRS_AT_ONCE = 2**14
+
 TextSource = Callable[[DataFrame], DataFrame]
 
 
 class Similarity(Protocol):
-    """How signatures are cut into blocks of at most 8 bytes, and how two texts are compared."""
-
-    blocks: int
-    block_bytes: int
+    """How two texts are compared."""
 
     def plausible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """For pairs of signatures, a row of bytes each, whether their texts are worth comparing."""
@@ -47,43 +49,99 @@ class Similarity(Protocol):
         """Whether two prepared texts are linked."""
 
 
-def first_of_groups(distinct: DataFrame, with_texts: TextSource, similarity: Similarity) -> DataFrame:
+class Blocking(Protocol):
+    """Which texts share a bucket."""
+
+    def keys(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The 64-bit key of each row in each block."""
+
+    def members(self, signatures: DataFrame) -> DataFrame:
+        """The buckets that hold several texts, as rows of `key` and `node`."""
+
+
+@dataclass(frozen=True)
+class _SignatureBlocks:
+    """Buckets from signatures that are cut into blocks of at most 8 bytes."""
+
+    blocks: int
+    block_bytes: int
+
+    def keys(self, rows: pa.RecordBatch) -> np.ndarray:
+        padded = np.zeros((len(rows), self.blocks, 8), np.uint8)
+        padded[..., : self.block_bytes] = _matrix(rows["signature"]).reshape(len(rows), self.blocks, -1)
+        return salted(padded.view(np.uint64)[..., 0], np.arange(self.blocks))
+
+    def members(self, signatures: DataFrame) -> DataFrame:
+        def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                yield {"key": self.keys(batch).reshape(-1), "owner": np.repeat(batch["node"].to_numpy(), self.blocks)}
+
+        shared = shared_keys(signatures.select("node", "signature"), blocks, signatures.count() * self.blocks)
+        return shared.toDF("key", "node")
+
+
+def plausible_members(members: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sift stored buckets: a `node` leaves if it is plausible with no other there.
+
+    What is left of a bucket is keyed by its nodes, so that the many buckets of the same near copies become equal.
+    """
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, "key", "signature"):
+            bounds, matrix = run_bounds(batch["key"].to_numpy()), _matrix(batch["signature"])
+            sizes, rows, stays = np.diff(bounds), np.arange(len(batch)), np.zeros(len(batch), bool)
+            later = np.repeat(bounds[1:], sizes) - rows - 1
+            for part in slices(later, _PAIRS_AT_ONCE):
+                a, b = np.repeat(rows[part], later[part]), ranges(rows[part] + 1, later[part])
+                undecided = ~(stays[a] & stays[b])
+                a, b = a[undecided], b[undecided]
+                near = similarity.plausible(matrix.take(a, axis=0), matrix.take(b, axis=0))
+                stays[a[near]] = stays[b[near]] = True
+            nodes = batch["node"].to_numpy()
+            keys = np.repeat(np.add.reduceat(mix(~nodes) * stays, bounds[:-1]), sizes).view(np.int64)
+            yield pa.record_batch({"key": keys[stays], "node": nodes[stays]})
+
+    hot = hot_keys(members.select("key"), min(_SIFTED_ROWS, hot_key_rows(members)))
+    large, small = hot.split(members) if hot else (members.limit(0), members)
+    signed = small.join(signatures.select("node", "signature").hint("shuffle_hash"), "node")
+    return signed.repartition("key").sortWithinPartitions("key").mapInArrow(sift, members.schema).union(large)
+
+
+def first_of_groups(
+    distinct: DataFrame, with_texts: TextSource, similarity: Similarity, blocking: Blocking | None = None
+) -> DataFrame:
     """Replace each text's `first` by the least in its connected group, and say whether it is `linked` to any.
 
     `distinct` is a stored table with a row per text: its `signature` and `first`, a struct that says where it
     first occurs and has a unique field `row`. `with_texts` adds the `text` to rows that have the fields of `first`.
-    It is asked only for the texts that share a bucket.
+    It is asked only for the texts that share a bucket. Without a `blocking`, the buckets come from cutting each
+    signature into the similarity's `blocks` of `block_bytes`. With one, `distinct` may hold the `text` for it.
     """
+    blocking = blocking or _SignatureBlocks(similarity.blocks, similarity.block_bytes)
     nodes = distinct.withColumn("node", F.col("first.row"))
-    components = _components(nodes.select("node", "signature", "first.*"), with_texts, similarity)
+    described = [name for name in ("signature", "text") if name in nodes.columns]
+    components = _components(nodes.select("node", *described, "first.*"), with_texts, similarity, blocking)
     linked = settle(Lookup(components, ["node"], stored=True).attach(nodes.select("node", "first")))
     leaders = lookup(linked.groupBy("component").agg(F.min("first").alias("leader")), "component")
     led = lookup(leaders.attach(linked).select("node", "leader"), "node").attach(nodes, "left")
     return led.withColumns({"first": F.coalesce("leader", "first"), "linked": F.col("leader").isNotNull()})
 
 
-def _components(signatures: DataFrame, with_texts: TextSource, similarity: Similarity) -> DataFrame:
+def _components(signatures: DataFrame, with_texts: TextSource, similarity: Similarity, blocking: Blocking) -> DataFrame:
     """The `component` of each `node` that is linked to another."""
-
-    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        for batch in batches:
-            keys = _block_keys(_matrix(batch["signature"]), similarity)
-            yield {"key": keys.reshape(-1), "owner": np.repeat(batch["node"].to_numpy(), similarity.blocks)}
-
-    shared = shared_keys(signatures.select("node", "signature"), blocks, signatures.count() * similarity.blocks)
-    members = settle(shared.toDF("key", "node"))
+    members = settle(blocking.members(signatures))
     buckets = lookup(members.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("home")), "key")
     homes = buckets.attach(members).groupBy("node").agg(F.min(F.struct(-F.col("size"), "home"))["home"].alias("home"))
     found = with_texts(settle(lookup(homes, "node").attach(signatures)))
     texts = settle(found.select("node", "home", "signature", F.col("text").cast("binary")).dropDuplicates(["node"]))
 
     families = lookup(texts.groupBy("home").agg(_slice_count(texts, F.length("text")).alias("slices")), "home")
-    first = settle(_compared(_home_tiles(texts, families), similarity))
+    first = settle(_compared(_home_tiles(texts, families), similarity, blocking))
 
     # No two texts that are done with their home need comparing: they met in one tile, or are both connected with it.
     done = (F.col("at_home") | (F.col("slices") == 1)).alias("done")
     seats = _remaining_tiles(members, families.attach(first.where("own")).select("node", "bytes", "home", done))
-    second = _compared(seats.join(texts, "node").withColumn("own", F.lit(False)), similarity)
+    second = _compared(seats.join(texts, "node").withColumn("own", F.lit(False)), similarity, blocking)
 
     links = first.union(second).where(F.col("node") != F.col("root"))
     return connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -133,13 +191,13 @@ def _remaining_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return seats.select("node", tile.alias("tile"), side.alias("side"))
 
 
-def _compared(seats: DataFrame, similarity: Similarity) -> DataFrame:
+def _compared(seats: DataFrame, similarity: Similarity, blocking: Blocking) -> DataFrame:
     """Link the texts in each `tile` that are on different `side`s, and give each seat the `root` of its text."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
+        for tiles in _whole_groups(batches, "tile", "text"):
             nodes, first_seat, place = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
-            roots = nodes[_roots(tiles.take(first_seat), similarity)]
+            roots = nodes[_roots(tiles.take(first_seat), similarity, blocking)]
             homes = tiles["home"].to_numpy()
             home = np.minimum(nodes.searchsorted(homes), len(nodes) - 1)
             at_home = (nodes[home] == homes) & (roots[home] == roots[place])
@@ -151,31 +209,31 @@ def _compared(seats: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, schema)
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by tile into batches of whole tiles. Most tiles are tiny, and share a batch."""
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, payload: str) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by a key into batches of whole groups. Most are tiny, and share a batch."""
     unfinished = []
     for batch in batches:
         batch = pa.concat_batches([*unfinished, batch])
-        bounds = run_bounds(batch["tile"].to_numpy())
-        *finished, last = slices(np.add.reduceat(byte_lengths(batch["text"]), bounds[:-1]))
-        yield from (batch[bounds[tiles.start] : bounds[tiles.stop]] for tiles in finished)
+        bounds = run_bounds(batch[key].to_numpy())
+        *finished, last = slices(np.add.reduceat(byte_lengths(batch[payload]), bounds[:-1]))
+        yield from (batch[bounds[groups.start] : bounds[groups.stop]] for groups in finished)
         unfinished = [batch[bounds[last.start] :]]
     yield from unfinished
 
 
-def _roots(rows: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+def _roots(rows: pa.RecordBatch, similarity: Similarity, blocking: Blocking) -> np.ndarray:
     """For each row, the first row that it is connected with.
 
     The members of each bucket are lined up, and step n pairs each with the one n places on. A bucket drops out
     once all its members are connected.
     """
     signatures, side = _matrix(rows["signature"]), rows["side"].to_numpy()
-    keys = _block_keys(signatures, similarity)
+    keys = blocking.keys(rows)
     prepared = cache(lambda row: similarity.prepare(rows["text"][row].as_py()))
     root = np.arange(len(rows))
 
     order = keys.argsort(axis=None)
-    key, (member, block) = keys.take(order), np.divmod(order, similarity.blocks)
+    key, (member, block) = keys.take(order), np.divmod(order, keys.shape[1])
     for step in range(1, len(rows)):
         bounds = run_bounds(key)
         sizes = np.diff(bounds)
@@ -200,10 +258,3 @@ def _varies(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _matrix(signatures: pa.Array) -> np.ndarray:
     return flat_bytes(signatures)[0].reshape(len(signatures), -1)
-
-
-def _block_keys(signatures: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """A 64-bit key for each block of each signature."""
-    padded = np.zeros((len(signatures), similarity.blocks, 8), np.uint8)
-    padded[..., : similarity.block_bytes] = signatures.reshape(len(signatures), similarity.blocks, -1)
-    return salted(padded.view(np.uint64)[..., 0], np.arange(similarity.blocks))
