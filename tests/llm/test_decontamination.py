@@ -28,6 +28,11 @@ def edited(words: list[str], edits: int, chance: random.Random) -> list[str]:
     return words
 
 
+def excerpt_distance(item: list[str], doc: list[str]) -> int:
+    excerpts = [item[start : start + 13] for start in range(len(item) - 12)]
+    return min((brute_force.edit_distance(excerpt, doc, inside=True) for excerpt in excerpts), default=13)
+
+
 @pytest.mark.parametrize("block_passages", [8192, 20])
 def test_edited_items_are_found_with_their_exact_distance(spark, block_passages):
     chance = random.Random(2)
@@ -42,14 +47,28 @@ def test_edited_items_are_found_with_their_exact_distance(spark, block_passages)
         for n, ((item, _), distance) in enumerate(zip(planted, distances))
         if 100 * distance <= 15 * len(ITEMS[item])
     }
+    in_part = {
+        (n, item, distance)
+        for n, (item, _) in enumerate(planted)
+        if (n, item, distances[n]) not in expected and (distance := excerpt_distance(ITEMS[item], docs[n])) <= 1
+    }
     result = find_contamination(
         table(spark, list(enumerate(map(" ".join, docs)))),
         benchmark(spark, list(enumerate(map(" ".join, ITEMS)))),
         block_passages=block_passages,
     )
     found = {(row.doc_id, *row.item_ids, row.fewest_edits) for row in result.where("contaminated").collect()}
-    assert found <= expected
-    assert len(found) >= 0.99 * len(expected)
+    assert found <= expected | in_part
+    assert len(found & expected) >= 0.99 * len(expected)
+    assert len(found & in_part) >= 0.99 * len(in_part) > 0
+
+
+def test_any_thirteen_words_of_an_item_in_a_row_are_found(spark):
+    item = prose(1, 70)
+    parts = [item[start : start + size] for size in (13, 11) for start in range(58)]
+    docs = [(n, " ".join(prose(100 + n, 20) + part + prose(300 + n, 20))) for n, part in enumerate(parts)]
+    found = find_contamination(table(spark, docs), benchmark(spark, [(7, " ".join(item))])).where("contaminated")
+    assert rows_of(found, "doc_id", "item_ids", "fewest_edits") == [(n, [7], 0) for n in range(58)]
 
 
 def test_case_punctuation_length_and_place_do_not_hide_an_item(spark):

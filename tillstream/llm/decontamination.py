@@ -12,6 +12,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ from tillstream.llm.words import Words
 # A longer item is searched in even parts. If the whole is within its share of edits, so is one of the parts.
 _PASSAGE_WORDS = 63
 
+# Every stretch of this many words of an item is searched as well, as a text may hold only some of its lines.
+_EXCERPT_WORDS = 13
+
 _SAMPLED_STEPS = 4
 _TABLES_PER_WALK = 8
 _WALK_COUNTS = (4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
@@ -30,7 +34,7 @@ _TRIALS = 1000
 _WALKS_AT_ONCE = 4096
 _FILTER_BITS = 20
 
-_HITS = "doc bigint, version bigint, item_id bigint, edits int"
+_HITS = "doc bigint, version bigint, item_id bigint, excerpt boolean, edits int"
 
 
 def find_contamination(
@@ -44,8 +48,9 @@ def find_contamination(
     """Add `contaminated`, the `item_ids` found anywhere in each text, and the `fewest_edits` that any of them took.
 
     `benchmark` has an integer `item_id` and a `text`. Case, punctuation and spacing are ignored. An item is found if
-    a stretch of the text is within `max_edit_percent` of its words in edits. Unchanged items are always found, and
-    those with the most edits allowed with `target_recall`, as measured on trial edits. Nothing else is ever reported.
+    a stretch of the text is within `max_edit_percent` in word edits of the item, or of an excerpt: any 13 words of
+    it in a row. Unchanged ones are always found, and those with the most edits allowed with `target_recall`, as
+    measured on trial edits. Nothing else is ever reported. `fewest_edits` is an excerpt's if only excerpts are found.
 
     Items of fewer than `min_words` words, null ones included, would match clean text and are left out. An item of
     over 63 words counts if any of its parts does. A null text is clean. Each pass over the documents searches for
@@ -53,7 +58,8 @@ def find_contamination(
     """
     hits = _hits(docs, benchmark, max_edit_percent, target_recall, min_words, block_passages)
     found = hits.groupBy(DOC_KEY).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.min(F.struct("excerpt", "edits"))["edits"].alias("edits"),
     )
     return restored(
         lookup(found, *DOC_KEY).attach(keyed(docs), "left"),
@@ -80,14 +86,23 @@ def _hits(
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _HITS)
 
 
-def _passages(benchmark: DataFrame, min_words: int) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Each item's id with the hashes of its words, a partition of the benchmark at a time."""
+def _passages(benchmark: DataFrame, min_words: int) -> Iterator[tuple[int | None, np.ndarray, bytes | None]]:
+    """Each passage with its item's id, a partition of the benchmark at a time."""
     items = benchmark.select(F.col("item_id").cast("bigint"), readable_text().alias("text"))
     for rows in batched(items.toLocalIterator(), 1024):
         words = Words.normalised(pa.array([row.text for row in rows]))
         for row, hashes in zip(rows, np.split(words.hashes(), words.bounds[1:-1])):
             if len(hashes) >= max(min_words, 2):
-                yield from ((row.item_id, part) for part in np.array_split(hashes, -(-len(hashes) // _PASSAGE_WORDS)))
+                yield from ((row.item_id, *passage) for passage in _cut(hashes))
+
+
+def _cut(item: np.ndarray) -> Iterator[tuple[np.ndarray, bytes | None]]:
+    """An item's passages as hashes of words. An excerpt comes with the packed whole passage that holds its middle."""
+    parts = np.array_split(item, -(-len(item) // _PASSAGE_WORDS))
+    yield from ((part, None) for part in parts)
+    if len(item) > _EXCERPT_WORDS:
+        holders = [part.tobytes() for part in parts for _ in part]
+        yield from zip(sliding_window_view(item, _EXCERPT_WORDS), holders[_EXCERPT_WORDS // 2 :])
 
 
 def embed(windows: np.ndarray, walks: int) -> np.ndarray:
@@ -119,14 +134,16 @@ def table_keys(windows: np.ndarray, walks: int) -> np.ndarray:
 class PassageIndex:
     """The hash tables over a block of passages, and their search in batches of documents."""
 
-    def __init__(self, passages: Iterable[tuple[int | None, np.ndarray]], max_edit_percent: int, target_recall: float):
+    def __init__(self, passages: Iterable[tuple], max_edit_percent: int, target_recall: float):
         if not 0 <= max_edit_percent <= 30:
             raise ValueError("max_edit_percent must be from 0 to 30")
         self.percent = max_edit_percent
-        item_ids, self.passages = zip(*passages)
-        self.item_ids = pa.array(item_ids, pa.int64())
+        item_ids, self.passages, self.wholes = zip(*passages)
+        self.item_ids, excerpts = pa.array(item_ids, pa.int64()), list(map(bool, self.wholes))
         self.sizes = np.array([len(passage) for passage in self.passages])
-        self.walks, self.recall = self._calibrate(target_recall)
+        # Excerpts far outnumber items, so each kind must reach the recall by itself.
+        kinds = [[words for words, own in zip(self.passages, excerpts) if own == kind] for kind in set(excerpts)]
+        self.walks = max(self._calibrate(kind, target_recall) for kind in kinds)
 
         keys = self._keys(self.passages, self.walks).reshape(len(self.sizes), -1)
         order = keys.argsort(axis=None)
@@ -152,8 +169,9 @@ class PassageIndex:
                 for hit in self._verified(hashes, words.bounds, size, starts)
             ]
             if hits:
-                rows, passages, edits = map(list, zip(*hits))
+                rows, passages, excerpts, edits = map(list, zip(*hits))
                 found = batch.select(DOC_KEY).take(rows).append_column("item_id", self.item_ids.take(passages))
+                found = found.append_column("excerpt", pa.array(excerpts))
                 yield found.append_column("edits", pa.array(edits, pa.int32()))
 
     def _possible_windows(self, pair_sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -194,18 +212,22 @@ class PassageIndex:
             spans = merged_spans(*np.clip([near - slack, near + size + slack], bounds[text], bounds[text + 1]))
             edits = min(fewest_edits_inside(wanted, hashes[low:high].tolist()) for low, high in zip(*spans))
             if edits <= self.allowed(size):
-                yield text, passage[begin], edits
+                whole = np.frombuffer(self.wholes[passage[begin]] or b"", np.uint64).tolist()
+                yield text, passage[begin], bool(whole), edits
+                low, high = np.clip([near[0] - 2 * len(whole), near[-1] + 2 * len(whole)], *bounds[text : text + 2])
+                if whole and (edits := fewest_edits_inside(whole, hashes[low:high].tolist())) <= self.allowed(len(whole)):
+                    yield text, passage[begin], False, edits
 
-    def _calibrate(self, target: float) -> tuple[int, float]:
+    def _calibrate(self, passages: list[np.ndarray], target: float) -> int:
         """The fewest walks with which enough passages meet a copy of theirs that has all the edits allowed."""
         random = np.random.default_rng(0)
-        originals = [self.passages[number] for number in random.integers(len(self.passages), size=_TRIALS)]
+        originals = [passages[number] for number in random.integers(len(passages), size=_TRIALS)]
         copies = [_edited(passage, self.allowed(len(passage)), random) for passage in originals]
         for walks in _WALK_COUNTS:
             keys = self._keys(originals, walks)
             missed = np.flatnonzero(~((keys == self._keys(copies, walks)) & (keys != 0)).any(axis=(1, 2)))
             if (recall := 1 - len(missed) / _TRIALS) >= target:
-                return walks, recall
+                return walks
             originals, copies = [originals[trial] for trial in missed], [copies[trial] for trial in missed]
         raise ValueError(f"{walks} walks reach a recall of only {recall}; allow fewer edits or lower the target")
 
