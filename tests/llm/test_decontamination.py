@@ -88,6 +88,24 @@ def test_case_punctuation_length_and_place_do_not_hide_an_item(spark):
     assert rows_of(drop_contaminated(table(spark, docs), benchmark(spark, items))) == rows_of(table(spark, docs[3:]))
 
 
+def test_a_benchmark_too_large_to_broadcast_is_joined_without_more_scans(spark, request):
+    chance, read = random.Random(3), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(n, " ".join(prose(100 + n, n) + edited(item, n // 6, chance))) for n, item in enumerate(ITEMS)] + ODD
+    docs, items = table(spark, rows), benchmark(spark, list(enumerate(map(" ".join, ITEMS))))
+    expected = rows_of(find_contamination(docs, items).where("contaminated"))
+    request.getfixturevalue("at_scale")
+    joined = find_contamination(docs.mapInArrow(counted, docs.schema), items, block_passages=5)
+    assert rows_of(joined.where("contaminated")) == expected
+    assert len(expected) > 45
+    assert read.value <= 5 * len(rows)
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     assert drop_contaminated(table(spark, ODD), benchmark(spark, [])).count() == len(ODD)
 

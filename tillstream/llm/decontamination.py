@@ -6,8 +6,8 @@ and the word says. Two sequences a few edits apart soon fall into step again, so
 size are looked up in as many tables as the target recall takes, and every hit is checked by its edit distance.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -15,11 +15,23 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tillstream.llm.arrays import in_chunks, merged_spans, ranges, run_bounds, salted, window_hashes
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillstream.llm.arrays import (
+    bounds_of,
+    in_chunks,
+    list_array,
+    merged_spans,
+    ranges,
+    run_bounds,
+    salted,
+    window_hashes,
+)
 from tillstream.llm.edits import fewest_edits_inside
-from tillstream.llm.steps import DOC_KEY, boxed, keyed, lookup, readable_text, restored, settle
+from tillstream.llm.steps import DOC_KEY, boxed, keyed, lookup, readable_text, restored, row_number, settle, workspace
 from tillstream.llm.words import Words
+from tillstream.operators.skew import Lookup, broadcast_limit, shuffle_width
 
 # A longer item is searched in even parts. If the whole is within its share of edits, so is one of the parts.
 _PASSAGE_WORDS = 63
@@ -34,6 +46,11 @@ _TRIALS = 1000
 _WALKS_AT_ONCE = 4096
 _FILTER_BITS = 20
 
+# What a key takes in an index, and a passage at most.
+_KEY_BYTES = 12
+_PASSAGE_BYTES = 1024
+
+_PASSAGES = "item_id bigint, size int, words binary, whole binary, slots array<bigint>"
 _HITS = "doc bigint, version bigint, item_id bigint, excerpt boolean, edits int"
 
 
@@ -53,10 +70,13 @@ def find_contamination(
     measured on trial edits. Nothing else is ever reported. `fewest_edits` is an excerpt's if only excerpts are found.
 
     Items of fewer than `min_words` words, null ones included, would match clean text and are left out. An item of
-    over 63 words counts if any of its parts does. A null text is clean. Each pass over the documents searches for
-    `block_passages` items or parts, which bounds what is sent to the executors.
+    over 63 words counts if any of its parts does. A null text is clean. Tasks build the hash tables, cutting
+    `block_passages` passages at a time. The tables are broadcast if they are measured to be small, and else joined.
     """
-    hits = _hits(docs, benchmark, max_edit_percent, target_recall, min_words, block_passages)
+    if not 0 <= max_edit_percent <= 30:
+        raise ValueError("max_edit_percent must be from 0 to 30")
+    with workspace(docs.sparkSession) as keep:
+        hits = keep(_hits(docs, _passages(benchmark, min_words, block_passages), max_edit_percent, target_recall))
     found = hits.groupBy(DOC_KEY).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.min(F.struct("excerpt", "edits"))["edits"].alias("edits"),
@@ -75,25 +95,51 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return restored(find_contamination(boxed(docs), benchmark, **settings).where(~F.col("contaminated")), docs)
 
 
-def _hits(
-    docs: DataFrame, benchmark: DataFrame, percent: int, recall: float, min_words: int, block_passages: int
-) -> DataFrame:
+def _hits(docs: DataFrame, passages: DataFrame, percent: int, recall: float) -> DataFrame:
+    counts = dict(passages.groupBy("size").count().collect())
+    if not counts:
+        return docs.sparkSession.createDataFrame([], _HITS)
+    walks = _walks_by_size(passages, set(counts), percent, recall)
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            for size in np.unique(sizes).tolist():
+                for rows in batched(np.flatnonzero(sizes == size), _WALKS_AT_ONCE // walks[size]):
+                    part = batch.take(list(rows))
+                    keys = table_keys(np.stack(_unpacked(part["words"])), walks[size]).reshape(len(part), -1)
+                    bounds = np.arange(len(part) + 1) * keys.shape[1]
+                    yield part.append_column("keys", list_array(keys.ravel().view(np.int64), bounds))
+
+    dealt = passages.drop("slots").repartition(shuffle_width(passages))
+    tables = settle(dealt.mapInArrow(with_keys, f"{dealt.schema.toDDL()}, keys array<bigint>"))
+    windows = _Windows(percent, walks, _sizes_by_slot(passages))
     texts = keyed(docs).select(*DOC_KEY, readable_text().alias("text"))
-    found = [
-        settle(texts.mapInArrow(PassageIndex(block, percent, recall).search, _HITS))
-        for block in batched(_passages(benchmark, min_words), block_passages)
-    ]
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _HITS)
+    each = {size: walks[size] * _TABLES_PER_WALK * _KEY_BYTES + _PASSAGE_BYTES for size in counts}
+    if sum(counts[size] * each[size] for size in counts) > broadcast_limit(tables):
+        return _joined_hits(texts, tables, windows)
+    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(tables.toArrow(), windows))
+    return texts.mapInArrow(lambda batches: index.value.search(batches), _HITS)
+
+
+def _passages(benchmark: DataFrame, min_words: int, block_passages: int) -> DataFrame:
+    """A stored table of the items' passages: the packed hashes of their `words`, and the `slots` of their pairs."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in in_chunks(batches):
+            words = Words.normalised(batch["text"])
+            for item_id, hashes in zip(batch["item_id"].to_pylist(), np.split(words.hashes(), words.bounds[1:-1])):
+                if len(hashes) >= max(min_words, 2):
+                    for passage, whole in _cut(hashes):
+                        yield item_id, len(passage), passage.tobytes(), whole, _pair_slots(passage)
 
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batched(cut(batches), block_passages):
+            yield pa.record_batch(list(map(list, zip(*block))), schema=schema)
 
-def _passages(benchmark: DataFrame, min_words: int) -> Iterator[tuple[int | None, np.ndarray, bytes | None]]:
-    """Each passage with its item's id, a partition of the benchmark at a time."""
+    schema = to_arrow_schema(StructType.fromDDL(_PASSAGES))
     items = benchmark.select(F.col("item_id").cast("bigint"), readable_text().alias("text"))
-    for rows in batched(items.toLocalIterator(), 1024):
-        words = Words.normalised(pa.array([row.text for row in rows]))
-        for row, hashes in zip(rows, np.split(words.hashes(), words.bounds[1:-1])):
-            if len(hashes) >= max(min_words, 2):
-                yield from ((row.item_id, *passage) for passage in _cut(hashes))
+    return settle(items.repartition(shuffle_width(items)).mapInArrow(in_blocks, _PASSAGES).select("*", row_number()))
 
 
 def _cut(item: np.ndarray) -> Iterator[tuple[np.ndarray, bytes | None]]:
@@ -131,48 +177,45 @@ def table_keys(windows: np.ndarray, walks: int) -> np.ndarray:
     return np.concatenate(keys, axis=-1).transpose(2, 0, 1)
 
 
-class PassageIndex:
-    """The hash tables over a block of passages, and their search in batches of documents."""
-
-    def __init__(self, passages: Iterable[tuple], max_edit_percent: int, target_recall: float):
-        if not 0 <= max_edit_percent <= 30:
-            raise ValueError("max_edit_percent must be from 0 to 30")
-        self.percent = max_edit_percent
-        item_ids, self.passages, self.wholes = zip(*passages)
-        self.item_ids, excerpts = pa.array(item_ids, pa.int64()), list(map(bool, self.wholes))
-        self.sizes = np.array([len(passage) for passage in self.passages])
-        # Excerpts far outnumber items, so each kind must reach the recall by itself.
-        kinds = [[words for words, own in zip(self.passages, excerpts) if own == kind] for kind in set(excerpts)]
-        self.walks = max(self._calibrate(kind, target_recall) for kind in kinds)
-
-        keys = self._keys(self.passages, self.walks).reshape(len(self.sizes), -1)
-        order = keys.argsort(axis=None)
-        # A key of zero was sampled wholly beyond the end of its passage, and says nothing.
-        order = order[keys.take(order) != 0]
-        self.keys, self.key_passage = keys.take(order), (order // keys.shape[1]).astype(np.int32)
+@dataclass(frozen=True)
+class _Windows:
+    """The windows of texts that may match a passage, given the number of `walks` for each size of passage."""
 
-        self.pair_slots = np.concatenate([_pair_slots(passage) for passage in self.passages])
-        self.pair_sizes = np.repeat(1 << (self.sizes - 1), self.sizes - 1)
+    percent: int
+    walks: dict[int, int]
+    sizes_by_slot: np.ndarray
 
     def allowed(self, size: int) -> int:
         return size * self.percent // 100
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes_by_slot = np.zeros(2**_FILTER_BITS, np.int64)
-        np.bitwise_or.at(sizes_by_slot, self.pair_slots, self.pair_sizes)
-        for batch in in_chunks(batches):
-            words = Words.normalised(batch["text"])
-            hashes = words.hashes()
-            hits = [
-                hit
-                for size, starts in self._possible_windows(sizes_by_slot[_pair_slots(hashes)])
-                for hit in self._verified(hashes, words.bounds, size, starts)
-            ]
-            if hits:
-                rows, passages, excerpts, edits = map(list, zip(*hits))
-                found = batch.select(DOC_KEY).take(rows).append_column("item_id", self.item_ids.take(passages))
-                found = found.append_column("excerpt", pa.array(excerpts))
-                yield found.append_column("edits", pa.array(edits, pa.int32()))
+    def with_keys(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """For windows of one size at a time: their texts, their starts and a row of keys each."""
+        for size, starts in self._possible_windows(self.sizes_by_slot[_pair_slots(hashes)]):
+            row = bounds.searchsorted(starts, "right") - 1
+            places = starts[:, None] + np.arange(size)
+            windows = np.where(places < bounds[row + 1, None], hashes.take(places, mode="clip"), 0)
+            yield row, starts, table_keys(windows, self.walks[size]).reshape(len(starts), -1).view(np.int64)
+
+    def hits(self, passage: dict, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+        """Item, whether only an excerpt holds, and edits, if a passage is near these starts in a text.
+
+        Around an excerpt its whole passage is checked too, since the tables may have missed that.
+        """
+        if (edits := self._edits(np.frombuffer(passage["words"], np.uint64), text, starts)) is None:
+            return
+        if excerpt := passage["whole"] is not None:
+            whole = np.frombuffer(passage["whole"], np.uint64)
+            around = np.concatenate([starts - len(whole), starts, starts + _EXCERPT_WORDS])
+            if (whole_edits := self._edits(whole, text, around)) is not None:
+                excerpt, edits = False, whole_edits
+        yield passage["item_id"], excerpt, edits
+
+    def _edits(self, passage: np.ndarray, text: np.ndarray, starts: np.ndarray) -> int | None:
+        """The fewest edits that a passage takes near these starts in a text; None if they are too many."""
+        allowed, wanted = self.allowed(len(passage)), passage.tolist()
+        spans = merged_spans(*np.clip([starts - 2 * allowed, starts + len(passage) + 2 * allowed], 0, len(text)))
+        edits = min(fewest_edits_inside(wanted, text[low:high].tolist()) for low, high in zip(*spans))
+        return edits if edits <= allowed else None
 
     def _possible_windows(self, pair_sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Sizes, and starts of windows of that size that are worth embedding.
@@ -182,7 +225,7 @@ class PassageIndex:
         """
         known = np.flatnonzero(pair_sizes)
         pair_sizes = pair_sizes[known]
-        for size in np.unique(self.sizes).tolist():
+        for size in sorted(self.walks):
             needed, reach = size - 1 - 2 * self.allowed(size), size + self.allowed(size) - 2
             pairs = known[pair_sizes & (1 << (size - 1)) != 0]
             last = pairs[needed - 1 :]
@@ -192,53 +235,131 @@ class PassageIndex:
                 starts = ranges(low, high - low)
                 yield from ((size, part) for part in np.array_split(starts, -(-len(starts) // _WALKS_AT_ONCE)))
 
-    def _verified(self, hashes: np.ndarray, bounds: np.ndarray, size: int, starts: np.ndarray) -> Iterator[tuple]:
-        """Look windows up in the tables, and give row, passage and edits for the hits that hold."""
-        row = bounds.searchsorted(starts, "right") - 1
-        places = starts[:, None] + np.arange(size)
-        windows = np.where(places < bounds[row + 1, None], hashes.take(places, mode="clip"), 0)
-        keys = table_keys(windows, self.walks).reshape(-1)
+
+class PassageIndex:
+    """The hash tables over a small table of passages and their keys, and their search in batches of documents."""
+
+    def __init__(self, tables: pa.Table, windows: _Windows):
+        self.windows, self.passages = windows, tables.select(["item_id", "words", "whole"]).to_pylist()
+        lists = tables["keys"].combine_chunks()
+        keys = lists.flatten().to_numpy()
+        order = keys.argsort()
+        # A key of zero was sampled wholly beyond the end of its passage, and says nothing.
+        order = order[keys[order] != 0]
+        self.keys, self.key_passage = keys[order], lists.value_parent_indices().to_numpy().astype(np.int32)[order]
+
+    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            words = Words.normalised(batch["text"])
+            hashes = words.hashes()
+            for windows in self.windows.with_keys(hashes, words.bounds):
+                yield from _hit_batch(batch, list(self._verified(hashes, words.bounds, *windows)))
+
+    def _verified(
+        self, hashes: np.ndarray, bounds: np.ndarray, row: np.ndarray, starts: np.ndarray, keys: np.ndarray
+    ) -> Iterator[tuple]:
+        """Look windows up in the tables, and give the hits that hold, each after its row."""
+        tables, keys = keys.shape[1], keys.reshape(-1)
         first = self.keys.searchsorted(keys)
         hit = np.flatnonzero(self.keys.take(first, mode="clip") == keys)
         counts = self.keys.searchsorted(keys[hit], "right") - first[hit]
-        window = np.repeat(hit // (self.walks * _TABLES_PER_WALK), counts)
+        window = np.repeat(hit // tables, counts)
         passage = self.key_passage[ranges(first[hit], counts)].astype(np.int64)
         passage, window = np.divmod(np.unique(passage * len(starts) + window), len(starts))
 
-        slack = 2 * self.allowed(size)
         groups = run_bounds(passage * len(bounds) + row[window])
         for begin, end in zip(groups, groups[1:]):
-            text, near, wanted = row[window[begin]], starts[window[begin:end]], self.passages[passage[begin]].tolist()
-            spans = merged_spans(*np.clip([near - slack, near + size + slack], bounds[text], bounds[text + 1]))
-            edits = min(fewest_edits_inside(wanted, hashes[low:high].tolist()) for low, high in zip(*spans))
-            if edits <= self.allowed(size):
-                whole = np.frombuffer(self.wholes[passage[begin]] or b"", np.uint64).tolist()
-                yield text, passage[begin], bool(whole), edits
-                low, high = np.clip([near[0] - 2 * len(whole), near[-1] + 2 * len(whole)], *bounds[text : text + 2])
-                if whole and (edits := fewest_edits_inside(whole, hashes[low:high].tolist())) <= self.allowed(len(whole)):
-                    yield text, passage[begin], False, edits
-
-    def _calibrate(self, passages: list[np.ndarray], target: float) -> int:
-        """The fewest walks with which enough passages meet a copy of theirs that has all the edits allowed."""
-        random = np.random.default_rng(0)
-        originals = [passages[number] for number in random.integers(len(passages), size=_TRIALS)]
-        copies = [_edited(passage, self.allowed(len(passage)), random) for passage in originals]
-        for walks in _WALK_COUNTS:
-            keys = self._keys(originals, walks)
-            missed = np.flatnonzero(~((keys == self._keys(copies, walks)) & (keys != 0)).any(axis=(1, 2)))
-            if (recall := 1 - len(missed) / _TRIALS) >= target:
-                return walks
-            originals, copies = [originals[trial] for trial in missed], [copies[trial] for trial in missed]
-        raise ValueError(f"{walks} walks reach a recall of only {recall}; allow fewer edits or lower the target")
-
-    @staticmethod
-    def _keys(passages: list[np.ndarray], walks: int) -> np.ndarray:
-        sizes = np.array([len(passage) for passage in passages])
-        keys = np.empty((len(passages), walks, _TABLES_PER_WALK), np.uint64)
-        for size in np.unique(sizes):
-            numbers = np.flatnonzero(sizes == size)
-            keys[numbers] = table_keys(np.stack([passages[number] for number in numbers]), walks)
-        return keys
+            text, number = row[window[begin]], passage[begin]
+            own, near = hashes[bounds[text] : bounds[text + 1]], starts[window[begin:end]] - bounds[text]
+            yield from ((text, *found) for found in self.windows.hits(self.passages[number], own, near))
+
+
+def _joined_hits(texts: DataFrame, tables: DataFrame, windows: _Windows) -> DataFrame:
+    """The hits of `PassageIndex` for tables of any size: their keys are joined to those of the windows."""
+
+    def window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            words = Words.normalised(batch["text"])
+            for row, starts, keys in windows.with_keys(words.hashes(), words.bounds):
+                lists = list_array(keys[keys != 0], bounds_of(np.count_nonzero(keys, axis=1)))
+                found = {"start": starts - words.bounds[row], "keys": lists}
+                yield pa.record_batch({name: batch[name].take(row) for name in DOC_KEY} | found)
+
+    def verified(batch: pa.RecordBatch) -> Iterator[tuple]:
+        words = Words.normalised(batch["text"])
+        for row, text in enumerate(np.split(words.hashes(), words.bounds[1:-1])):
+            for met in batch["met"][row].as_py():
+                yield from ((row, *found) for found in windows.hits(met, text, np.array(met["starts"])))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            yield from _hit_batch(batch, list(verified(batch)))
+
+    key = F.explode("keys").alias("key")
+    sought = settle(texts.mapInArrow(window_keys, "doc bigint, version bigint, start bigint, keys array<bigint>"))
+    meetings = lookup(tables.select("row", key), "key").attach(sought.select(*DOC_KEY, "start", key))
+    near = settle(meetings.groupBy(*DOC_KEY, "row").agg(F.collect_set("start").alias("starts")))
+    passages = Lookup(tables.drop("keys"), ["row"], stored=True).attach(near)
+    met = F.collect_list(F.struct("item_id", "words", "whole", "starts")).alias("met")
+    return lookup(passages.groupBy(DOC_KEY).agg(met), *DOC_KEY).attach(texts).mapInArrow(verify, _HITS)
+
+
+def _hit_batch(docs: pa.RecordBatch, hits: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Hits of row, item, excerpt and edits as one batch, if there are any."""
+    if hits:
+        rows, items, excerpts, edits = map(list, zip(*set(hits)))
+        found = {
+            "item_id": pa.array(items, pa.int64()),
+            "excerpt": pa.array(excerpts),
+            "edits": pa.array(edits, pa.int32()),
+        }
+        yield pa.record_batch({name: docs[name].take(rows) for name in DOC_KEY} | found)
+
+
+def _sizes_by_slot(passages: DataFrame) -> np.ndarray:
+    """For each slot of the filter, a bit for every size of passage that has a pair of words there."""
+    pairs = passages.select(F.explode("slots").alias("slot"), F.expr("shiftleft(1L, size - 1)").alias("bit"))
+    filled = pairs.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+    sizes = np.zeros(2**_FILTER_BITS, np.int64)
+    sizes[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return sizes
+
+
+def _walks_by_size(passages: DataFrame, sizes: set[int], percent: int, recall: float) -> dict[int, int]:
+    """Excerpts far outnumber items, so their size and the other sizes must each reach the recall in their trials."""
+    walks = {}
+    for kind in filter(None, (sizes & {_EXCERPT_WORDS}, sizes - {_EXCERPT_WORDS})):
+        sample = passages.where(F.col("size").isin(kind)).orderBy(F.xxhash64("words")).select("words").take(_TRIALS)
+        tried = [np.frombuffer(row.words, np.uint64) for row in sample]
+        walks |= dict.fromkeys(kind, _calibrate(tried, percent, recall))
+    return walks
+
+
+def _calibrate(passages: list[np.ndarray], percent: int, target: float) -> int:
+    """The fewest walks with which enough passages meet a copy of theirs that has all the edits allowed."""
+    random = np.random.default_rng(0)
+    originals = [passages[number] for number in random.integers(len(passages), size=_TRIALS)]
+    copies = [_edited(passage, len(passage) * percent // 100, random) for passage in originals]
+    for walks in _WALK_COUNTS:
+        keys = _keys(originals, walks)
+        missed = np.flatnonzero(~((keys == _keys(copies, walks)) & (keys != 0)).any(axis=(1, 2)))
+        if (recall := 1 - len(missed) / _TRIALS) >= target:
+            return walks
+        originals, copies = [originals[trial] for trial in missed], [copies[trial] for trial in missed]
+    raise ValueError(f"{walks} walks reach a recall of only {recall}; allow fewer edits or lower the target")
+
+
+def _keys(passages: list[np.ndarray], walks: int) -> np.ndarray:
+    sizes = np.array([len(passage) for passage in passages])
+    keys = np.empty((len(passages), walks, _TABLES_PER_WALK), np.uint64)
+    for size in np.unique(sizes):
+        numbers = np.flatnonzero(sizes == size)
+        keys[numbers] = table_keys(np.stack([passages[number] for number in numbers]), walks)
+    return keys
+
+
+def _unpacked(words: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(packed, np.uint64) for packed in words.to_pylist()]
 
 
 def _pair_slots(hashes: np.ndarray) -> np.ndarray:
