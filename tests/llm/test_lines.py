@@ -10,9 +10,11 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, changed, prose, table, text
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from tillstream.llm.lines import deduplicate_lines, drop_repeated_lines
+from tillstream.llm.pairing import proposals
 from tillstream.llm.seeds import Seeds
+from tillstream.llm.steps import settle
 
 
 def meet(lines: list[str], others: list[str]) -> np.ndarray:
@@ -90,3 +92,25 @@ def test_very_long_lines_with_inserted_passages_are_compared_quickly():
     began = time.process_time()
     assert Seeds().confirmed(" ".join(parts), f" {text(9, 200)} ".join(parts))
     assert time.process_time() - began < 10
+
+
+def test_seeds_and_signatures_do_not_depend_on_the_other_lines_of_a_batch():
+    alone, together = (pa.record_batch({"text": lines}) for lines in (["a short line"], ["a short line", text(1, 900)]))
+    assert (Seeds().signatures(alone["text"])[0] == Seeds().signatures(together["text"])[0]).all()
+    assert (Seeds().keys(alone)[0] == Seeds().keys(together)[0]).all()
+
+
+def test_a_frequent_phrase_makes_no_crowd_and_loses_no_pair(spark):
+    chance, seeds = random.Random(2), Seeds(lines_at_once=6000)
+    # The lines are made up for the test: random letters after one phrase, and a group of near copies.
+    lines = ["as we said before " + "".join(chance.choices("abcdefghijklmnop ", k=150)) for _ in range(1200)]
+    lines += [changed(prose(1, 60), [place]) for place in range(60)] + [mistyped(line, chance) for line in lines[:40]]
+    stored = settle(frame(spark, list(enumerate(map(str.encode, lines))), "node bigint, text binary"))
+    pairs, crowds = (set(rows_of(rows)) for rows in proposals(stored, seeds))
+    assert {node for _, node in crowds} == set(range(1200, 1260))
+
+    keys, signatures = seeds.keys(pa.record_batch({"text": lines})), seeds.signatures(pa.array(lines))
+    a, b = np.nonzero(np.triu([(keys == own).any(axis=1) for own in keys], 1))
+    plausible = seeds.plausible(signatures[a], signatures[b])
+    crowded = {(one, other) for key, one in crowds for same, other in crowds if key == same and one < other}
+    assert pairs | crowded == set(zip(a[plausible].tolist(), b[plausible].tolist()))
