@@ -1,7 +1,7 @@
 """What was known about a transaction's card and merchant just before it, as input for fraud models.
 
-Histories are added up per card and minute, and per merchant and day, before any window sees them. The calendar then
-bounds every window, however busy a card or a merchant is.
+One shuffle by card serves all of a card's features. The histories of hot cards are added up per minute, and those of
+merchants per day, before any window sees them. The calendar then bounds every window, however busy they are.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from tillstream.functions.dates import epoch_minutes
 from tillstream.functions.money import TOTAL, positive_usd
 from tillstream.functions.text import known
 from tillstream.operators.payments import having, typed
-from tillstream.operators.skew import Lookup
+from tillstream.operators.skew import Lookup, hot_keys, in_bounded_tasks
 from tillstream.schema import CARD
 from tillstream.sources.scratch import materialize
 
@@ -35,37 +35,57 @@ def point_in_time_features(txns: DataFrame, settling_days: int = 7, label_days:
             "record_id",
             "txn_ts",
             *CARD,
-            epoch_minutes("txn_ts").alias("minute"),
-            F.unix_date(F.col("txn_ts").cast("date")).alias("day"),
             F.when(known("merchant_name"), F.col("merchant_name")).alias("merchant"),
             positive_usd().alias("usd"),
             rules.is_fraud().alias("fraud"),
         )
     )
-    visits = uses.where(F.isnotnull("merchant"))
-    first_visits = visits.groupBy(*CARD, "merchant").agg(F.min("minute").alias("first_visit"))
+    by_day = uses.withColumn("day", _day())
+    merchants = _merchant_history(by_day.where(F.isnotnull("merchant")), settling_days, label_days)
+    rows = Lookup(merchants, ["merchant", "day"]).attach(by_day, "left").drop("day")
+    if hot := hot_keys(uses.select(CARD)):
+        crowded, others = hot.split(rows)
+        features = _of_usual_cards(others, uses.count()).unionByName(_of_hot_cards(materialize(crowded)))
+    else:
+        features = _of_usual_cards(rows, uses.count())
+    return features.withColumns({"day": _day(), "new_merchant": F.col("first_visit") == F.col("minute")})
 
-    rows = Lookup(_card_history(uses), [*CARD, "minute"]).attach(uses)
-    rows = Lookup(first_visits, [*CARD, "merchant"]).attach(rows, "left")
-    rows = Lookup(_merchant_history(visits, settling_days, label_days), ["merchant", "day"]).attach(rows, "left")
-    return rows.withColumn("new_merchant", F.col("first_visit") == F.col("minute"))
 
+def _day() -> Column:
+    return F.unix_date(F.col("txn_ts").cast("date"))
 
-def _card_history(uses: DataFrame) -> DataFrame:
+
+def _of_usual_cards(uses: DataFrame, count: int) -> DataFrame:
+    uses = in_bounded_tasks(uses, CARD, count).withColumn("minute", epoch_minutes("txn_ts"))
+    first_visit = F.when(F.isnotnull("merchant"), F.min("minute").over(Window.partitionBy(*CARD, "merchant")))
+    return uses.withColumn("first_visit", first_visit).select("*", *_card_history(F.lit(1)))
+
+
+def _of_hot_cards(uses: DataFrame) -> DataFrame:
+    uses = uses.withColumn("minute", epoch_minutes("txn_ts"))
+    minutes = uses.groupBy(*CARD, "minute").agg(F.count("*").alias("count"), F.sum("usd").alias("usd"))
+    history = Lookup(minutes.select(*CARD, "minute", *_card_history(F.col("count"))), [*CARD, "minute"])
+    first_visits = uses.groupBy(*CARD, "merchant").agg(F.min("minute").alias("first_visit"))
+    return Lookup(first_visits, [*CARD, "merchant"]).attach(history.attach(uses), "left")
+
+
+def _card_history(count: Column) -> list[Column]:
+    """What came before each row's `minute` on its card, where a row stands for `count` records."""
     in_time = Window.partitionBy(CARD).orderBy("minute")
 
-    def up_to(name: str, minutes_ago: int) -> Column:
-        return F.coalesce(F.sum(name).over(in_time.rangeBetween(Window.unboundedPreceding, -minutes_ago)), F.lit(0))
+    def up_to(aggregate: Column, minutes_ago: int) -> Column:
+        return aggregate.over(in_time.rangeBetween(Window.unboundedPreceding, -minutes_ago))
+
+    def total(value: Column, minutes_ago: int) -> Column:
+        return F.coalesce(up_to(F.sum(value), minutes_ago), F.lit(0))
 
     # A difference of two running sums costs the same however much lies between them.
     recent = (
-        (up_to(name, 1) - up_to(name, length + 1)).alias(f"{name}_{lookback}")
-        for name in ("count", "usd")
+        (total(value, 1) - total(value, length + 1)).alias(f"{name}_{lookback}")
+        for name, value in {"count": count, "usd": F.col("usd")}.items()
         for lookback, length in _LOOKBACK_MINUTES.items()
     )
-    pause = (F.col("minute") - F.lag("minute").over(in_time)).alias("minutes_since_last")
-    minutes = uses.groupBy(*CARD, "minute").agg(F.count("*").alias("count"), F.sum("usd").alias("usd"))
-    return minutes.select(*CARD, "minute", pause, *recent)
+    return [(F.col("minute") - up_to(F.max("minute"), 1)).alias("minutes_since_last"), *recent]
 
 
 def _merchant_history(visits: DataFrame, settling_days: int, label_days: int) -> DataFrame:

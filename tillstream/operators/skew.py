@@ -8,9 +8,10 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tillstream.sources.scratch import materialize
 
-# Session settings: from how many rows on a key is hot, and how many bytes may be broadcast.
+# Session settings: from how many rows on a key is hot, how many bytes may be broadcast, and how many rows a task holds.
 HOT_KEY_ROWS = "spark.tillstream.hotKeyRows"
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
+TASK_ROWS = "spark.tillstream.taskRows"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # A hot key also has more than this share of all rows, which bounds the table of them to a million rows of 12 bytes.
@@ -29,6 +30,12 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bounded_tasks(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """Shuffle about `count` rows by keys that are not hot. More rows make more tasks, not larger ones."""
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS, "500000"))
+    return rows.repartition(max(shuffle_width(rows), 1 + count // task_rows), *keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """A stored table of the very frequent values of some columns, by digest, with the `_parts` to cut each into."""
