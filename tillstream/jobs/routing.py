@@ -10,6 +10,7 @@ from tillstream.operators.payments import classify
 from tillstream.schema import FIELDS, MESSAGE_SCHEMA, require_columns, text_schema
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
+from tillstream.sources.scratch import materialize, scratch_scope
 from tillstream.sources.tables import AppendTable, Snapshot
 from tillstream.sources.topics import Topic
 
@@ -57,5 +58,7 @@ def recover_dead_letters(topic: DataFrame, target: Folder, retry_topic: Topic, l
 def reconcile(export: DataFrame, topic: DataFrame, target: Folder) -> DataFrame:
     """Write the combinations of fields on which export and topic disagree, and return the totals per date."""
     table = Snapshot(target, Parquet(f"{text_schema(FIELDS)}, export_count bigint, topic_count bigint"))
-    table.replace(quality.differences(export, messages.parse(topic).where("readable")))
+    with scratch_scope(target.spark):
+        sent = materialize(messages.parse(topic).where("readable").select(FIELDS))
+        table.replace(quality.differences(export, sent))
     return quality.reconciliation(export, table.read())

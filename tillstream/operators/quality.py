@@ -21,7 +21,7 @@ from tillstream.functions.numbers import ratio
 from tillstream.functions.text import known, trim_blanks
 from tillstream.operators.ordered import ordered
 from tillstream.operators.payments import computed_once, having, typed
-from tillstream.operators.skew import Lookup
+from tillstream.operators.skew import Lookup, hot_keys, in_bounded_tasks
 from tillstream.operators.statistics import count_and_value
 from tillstream.schema import CARD, FIELDS, STORE_COLUMNS
 from tillstream.sources.scratch import materialize
@@ -101,9 +101,12 @@ def error_reasons(txns: DataFrame) -> DataFrame:
 def differences(export: DataFrame, topic: DataFrame) -> DataFrame:
     """The combinations of the 15 fields that the two sides hold a different number of times, with both counts."""
     both = export.select(*FIELDS, F.lit(True).alias("exported")).union(topic.select(*FIELDS, F.lit(False)))
-    counts = both.groupBy(FIELDS).agg(
-        F.count_if("exported").alias("export_count"), F.count_if(~F.col("exported")).alias("topic_count")
-    )
+    sides = F.count_if("exported").alias("export_count"), F.count_if(~F.col("exported")).alias("topic_count")
+    hot = hot_keys(both.select(FIELDS))
+    crowded, others = hot.split(both) if hot else (both.limit(0), both)
+    # Nearly all combinations differ. Counting them before the shuffle would hold a task's whole input in memory.
+    parts = crowded, in_bounded_tasks(others, FIELDS, both.count())
+    counts = DataFrame.union(*(part.groupBy(FIELDS).agg(*sides) for part in parts))
     return counts.where(F.col("export_count") != F.col("topic_count"))
 
 
