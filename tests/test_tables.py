@@ -163,3 +163,12 @@ def test_an_input_table_may_be_a_folder_of_files(spark, data_root, folder):
     messages.repartition(3).write.parquet((folder / "topic_messages.parquet").path)
     job = ArchiveJob(folder / "job").drain(stream_table(spark, folder.path, "topic_messages"))
     assert rows_of(job.archive.read()) == rows_of(messages)
+
+
+def test_rows_go_to_a_few_subfolders_without_being_sorted(spark, folder):
+    rows = spark.range(70).select(F.lit("a").alias("key"), F.col("id").alias("value"), (F.col("id") % 7).alias("part"))
+    Parquet(PARTS, ("part",)).write(rows, (folder / "parts").path)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert len((folder / "parts").glob("part=*")) == 7

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.schema import HEADER_NAMES, STORE_HEADER, require_columns, text_schema
+from tillstream.session import temporary_setting
 
 # Quotes inside a cell are doubled, and text is kept as it is. Spark's defaults would use backslashes and trim.
 _CSV = {
@@ -20,6 +21,8 @@ _CSV = {
 _CSV_READ = _CSV | {"charToEscapeQuoteEscaping": '"', "enforceSchema": "false"}
 # A file whose cells may hold line breaks is read by one task, so files are kept to about 100 MB.
 _CSV_WRITE = _CSV | {"emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": "1000000"}
+# A task that writes to fewer subfolders keeps a file open in each. Otherwise it first sorts all its rows in memory.
+_OPEN_FILES = 8
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,8 @@ class Parquet:
 
     def write(self, rows: DataFrame, path: str) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        rows.select(columns).write.partitionBy(list(self.partition_by)).parquet(path)
+        with temporary_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+            rows.select(columns).write.partitionBy(list(self.partition_by)).parquet(path)
 
     def load(self, reader, path: str | list[str]) -> DataFrame:
         """Read through a batch or a stream reader."""
