@@ -114,3 +114,13 @@ def test_a_frequent_phrase_makes_no_crowd_and_loses_no_pair(spark):
     plausible = seeds.plausible(signatures[a], signatures[b])
     crowded = {(one, other) for key, one in crowds for same, other in crowds if key == same and one < other}
     assert pairs | crowded == set(zip(a[plausible].tolist(), b[plausible].tolist()))
+
+
+@pytest.mark.parametrize("length", [7, 100, 420, 440, 900, 1500, 2000])
+def test_pairs_in_bulk_get_the_verdict_of_their_edit_distance(length):
+    chance, lines = random.Random(length), [text(seed, length)[:length].replace("é", "e") for seed in range(150)]
+    others = [mistyped(line, chance, ("", "#", "#{}")) + "#" * chance.randrange(2 + length // 60) for line in lines]
+    distances = duckdb.execute("SELECT levenshtein(unnest($1), unnest($2))", [lines, others]).fetchall()
+    expected = [100 * edits <= 15 * max(len(a), len(b)) for (edits,), a, b in zip(distances, lines, others)]
+    assert 0 < sum(expected) < len(expected)
+    assert Seeds().all_confirmed(*(pa.array(side, pa.binary()) for side in (lines, others))).tolist() == expected
