@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import rules
+from tillstream.functions.dates import txn_date
 from tillstream.functions.money import positive_usd, total
 from tillstream.functions.numbers import ratio
 from tillstream.operators import fraud_signals, outliers
-from tillstream.operators.payments import having, typed
+from tillstream.operators.payments import computed_once, having, typed
 from tillstream.operators.skew import Lookup
+from tillstream.schema import CARD
 from tillstream.sources.folder import Folder
 from tillstream.sources.formats import Parquet
+from tillstream.sources.scratch import materialize
 from tillstream.sources.tables import Snapshot
 
 ALERTS = {
@@ -22,6 +25,14 @@ ALERTS = {
     "user_amount_outliers": outliers.user_outliers,
 }
 ANY_ALERT = "any"
+_REVIEWED = ["record_id", *CARD, "use_chip", "merchant_name", "merchant_state", "errors", "is_fraud"]
+
+
+def parsed_for_review(txns: DataFrame) -> DataFrame:
+    """Store what the alerts and `rule_quality` read, with dates and amounts parsed once for all their scans."""
+    rows = typed(typed(txns, "txn_ts"), "amount_usd")
+    dated = computed_once(rows, txn_date=F.coalesce(F.col("txn_ts").cast("date"), txn_date()))
+    return materialize(dated.select(*_REVIEWED, "txn_ts", "amount_usd", "txn_date"))
 
 
 def write_review_queue(txns: DataFrame, target: Folder) -> Snapshot:

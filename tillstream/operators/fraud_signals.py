@@ -52,9 +52,10 @@ def velocity_alerts(txns: DataFrame, minutes: int = 30, min_uses: int = 5) -> Da
     minute, stretch = F.col("minute"), [*CARD, "stretch"]
     length = _WINDOWS_PER_STRETCH * (minutes + 1)
     own_stretch, last_stretch = (F.floor((minute + reach) / length) for reach in (0, minutes))
+    amount = "amount_usd" if "amount_usd" in txns.columns else "amount"
     uses = (
         _card_uses(txns)
-        .select("record_id", *CARD, "txn_ts", "merchant_name", "amount", epoch_minutes("txn_ts").alias("minute"))
+        .select("record_id", *CARD, "txn_ts", "merchant_name", amount, epoch_minutes("txn_ts").alias("minute"))
         .withColumn("stretch", F.explode(F.sequence(own_stretch, last_stretch)))
     )
     busy = Lookup(uses.groupBy(stretch).count().where(F.col("count") >= min_uses).drop("count"), stretch)

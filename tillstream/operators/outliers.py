@@ -44,6 +44,13 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _may_stand_out(deviations: int) -> Column:
+    """Whether `cents` can be an outlier, with ample room for rounding. Doubles are far quicker than exact decimals."""
+    amount, mean, mean_square = F.col("cents").cast("double"), *(ratio(F.col(m), F.col("n")) for m in _MOMENTS[1:])
+    room = 1e-9 * (amount * amount + mean_square)
+    return (amount - mean) * (amount - mean) + room >= deviations**2 * (mean_square - mean * mean - room)
+
+
 def user_outliers(txns: DataFrame, days: int = 90, min_history: int = 10, deviations: int = 4) -> DataFrame:
     """The purchases more than some standard deviations above their user's mean of the preceding `days`."""
     booked = having(txns.where(known("user_id") & rules.error_free()), "txn_date", "amount_usd")
@@ -61,7 +68,8 @@ def user_outliers(txns: DataFrame, days: int = 90, min_history: int = 10, deviat
     # Amounts are measured from the whole cent at or below the mean, which is `rest` / n above it. No term then has
     # over 38 digits, up to a history of 10^12 purchases of any amount.
     centre, rest, scatter = map(F.col, ["centre", "rest", "scatter"])
-    history = history.where(n >= min_history).withColumns({"centre": _quotient(total, n), "rest": total % n})
+    history = history.where((n >= min_history) & _may_stand_out(deviations))
+    history = history.withColumns({"centre": _quotient(total, n), "rest": total % n})
     history = history.withColumn("scatter", squares - _product(centre, total + rest)).where(scatter > 0)
     history = history.withColumn("stddev", F.sqrt((scatter - rest + ratio(_product(rest, n - rest), n)) / (n - 1)))
 

@@ -31,8 +31,12 @@ def in_steps(rows: DataFrame, steps: list[dict[str, Column]]) -> DataFrame:
 
 
 def typed(rows: DataFrame, *names: str) -> DataFrame:
-    """Add any of `txn_date`, `txn_ts`, `amount_usd` and `vnd`, parsed from the raw text; null where unreadable."""
-    return computed_once(rows, **{name: _TYPED_COLUMNS[name]() for name in names})
+    """Add any of `txn_date`, `txn_ts`, `amount_usd` and `vnd`, parsed from the raw text; null where unreadable.
+
+    Those that the rows already have are not parsed again.
+    """
+    missing = {name: _TYPED_COLUMNS[name]() for name in names if name not in rows.columns}
+    return computed_once(rows, **missing) if missing else rows
 
 
 def having(rows: DataFrame, *names: str) -> DataFrame:

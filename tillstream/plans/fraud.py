@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs.review import rule_quality, write_review_queue
+from tillstream.jobs.review import parsed_for_review, rule_quality, write_review_queue
 from tillstream.operators import fraud_signals, graphs, outliers
 from tillstream.sources.inputs import read_table
 from tillstream.sources.scratch import scratch_folder
@@ -40,7 +40,7 @@ def user_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many frauds each alert in the review queue catches each year, and at how many false alarms."""
-    txns = read_table(spark, data_dir, "card_txns")
+    txns = parsed_for_review(read_table(spark, data_dir, "card_txns"))
     return rule_quality(txns, write_review_queue(txns, scratch_folder(spark)).read())
 
 
