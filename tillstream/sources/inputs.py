@@ -15,6 +15,8 @@ BATCH_BYTES = "spark.tillstream.batchBytes"
 # By default Spark would pass over a file that is dated a week before the newest one. No file is this old.
 _ANY_AGE = f"{2**62}ms"
 _REPLAYED_FILE_BYTES = 128 * 2**20
+# A row group is read by one task, so small ones let several tasks share a batch's file.
+_REPLAYED_ROW_GROUPS = {"parquet.block.size": 2**22}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,7 +59,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, order: list[str]
     files_per_batch = 1 + Folder(spark, table_path(data_dir, name)).size() // batches // _REPLAYED_FILE_BYTES
     if batches == 1:
         return stream_table(spark, data_dir, name)
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(copy.path)
+    rows.repartitionByRange(batches * files_per_batch, *order).write.options(**_REPLAYED_ROW_GROUPS).parquet(copy.path)
     for file in copy.glob("part-*"):
         (copy / file).set_time(1000 * (1 + int(file.split("-")[1])))
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)

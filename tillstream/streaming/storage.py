@@ -39,6 +39,13 @@ _ARRIVAL = f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp_ntz"
 _PRICED = f"{_ARRIVAL}, {PAYMENT_SCHEMA}, amount_usd {USD}, rate {RATE}"
 _PRICED_AS_FLOATS = f"{_ARRIVAL}, {text_schema(PAYMENT_FIELDS)}, amount_vnd string, amount_usd float, rate {RATE}"
 _END_OF_TIME = 2**62
+_LEAST_PARSED_PER_TASK = 5000
+
+
+def _on_all_cores(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread many rows before they are parsed, which costs far more than the shuffle. A backlog may be one file."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _LEAST_PARSED_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
 class ConsoleJob(StreamJob):
@@ -103,8 +110,9 @@ class StorageJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         span = span_of(batch, epoch_micros("arrived_at"))
-        fetches = rates.extract(rates.pages_in_force(self.read_pages(span), span))
-        self.priced.append(label, gate_on_rate(rates.with_arrival_rate(self.payments(batch), fetches), self._convert))
+        fetches = rates.extract(_on_all_cores(rates.pages_in_force(self.read_pages(span), span), ["fetch_id"]))
+        payments = self.payments(_on_all_cores(batch, MESSAGE_ID))
+        self.priced.append(label, gate_on_rate(rates.with_arrival_rate(payments, fetches), self._convert))
         self.store.append(label, self.priced.read_batch(label).where(F.col("state") == "converted"))
 
     def pending(self) -> DataFrame:
