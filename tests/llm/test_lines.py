@@ -7,10 +7,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, changed, prose, table, text
 from tests.support import frame, rows_of
+from tillstream.llm import edits, pairing
 from tillstream.llm.lines import deduplicate_lines, drop_repeated_lines
 from tillstream.llm.pairing import proposals
 from tillstream.llm.seeds import Seeds
@@ -124,3 +126,49 @@ def test_pairs_in_bulk_get_the_verdict_of_their_edit_distance(length):
     expected = [100 * edits <= 15 * max(len(a), len(b)) for (edits,), a, b in zip(distances, lines, others)]
     assert 0 < sum(expected) < len(expected)
     assert Seeds().all_confirmed(*(pa.array(side, pa.binary()) for side in (lines, others))).tolist() == expected
+
+
+@pytest.mark.parametrize("copies", [300, 1200])
+def test_a_group_of_near_copies_is_not_handed_on_once_for_each_seed(spark, copies):
+    lines = [changed(prose(1, 80), [copy % 80], copy).encode() for copy in range(copies)]
+    _, crowds = proposals(settle(frame(spark, list(enumerate(lines)), "node bigint, text binary")), Seeds())
+    members = set(rows_of(crowds))
+    assert {node for _, node in members} == set(range(copies))
+    assert len(members) <= 5 * copies
+
+
+def test_the_signatures_of_short_lines_are_shuffled_in_little_room(spark):
+    lines = frame(spark, [(seed, text(seed, 8).encode()) for seed in range(2000)], "node bigint, text binary")
+    shuffled = pairing._signatures(lines.coalesce(1), Seeds()).agg(F.sum(F.length("records"))).first()[0]
+    assert shuffled < 70 * 2000
+
+
+def test_long_lines_that_differ_in_one_place_are_not_compared_one_by_one(monkeypatch):
+    monkeypatch.setattr(edits, "within_edits", lambda *_: pytest.fail("a pair was compared on its own"))
+    line = text(1, 600)
+    others = [f"{line[:place]}{text(place, 30)}{line[place:]}" for place in range(0, 4000, 100)]
+    assert Seeds().all_confirmed(*(pa.array(side, pa.binary()) for side in ([line] * 40, others))).all()
+
+
+@pytest.mark.parametrize("letters", [2, 30, 400])
+def test_shortcuts_for_near_misses_change_no_verdict(letters):
+    chance, alphabet = random.Random(letters), [chr(0x100 + letter) for letter in range(letters)]
+    # The lines are made up for the test: random letters, with up to three stretches rewritten.
+    base, lines = "".join(chance.choices(alphabet, k=260)), []
+    for _ in range(60):
+        line = base
+        for place in chance.sample(range(260), chance.randrange(4)):
+            line = line[:place] + "".join(chance.choices(alphabet, k=chance.randrange(40))) + line[place + 20 :]
+        lines.append(line)
+    ends, texts = np.stack(np.triu_indices(60)), edits.Spellings(pa.array(lines, pa.binary()))
+    expected = np.array([Seeds().confirmed(lines[one], lines[other]) for one, other in ends.T])
+    assert 0.1 < expected.mean() < 0.9
+    assert (texts.similar(ends, 85) == expected).all()
+    assert texts.share_characters(ends, 85)[expected].all()
+
+
+def test_a_shared_seed_is_found_in_any_block():
+    chance, lines = random.Random(3), [text(seed, 5) for seed in range(100)]
+    texts = pa.array(lines + [mistyped(mistyped(line, chance), chance) for line in lines])
+    ends, keys = np.stack(np.triu_indices(200, 1)), Seeds().keys(pa.record_batch({"text": texts}))
+    assert (Seeds().share_seed(texts, ends) == np.equal(*keys[ends]).any(axis=1)).all()
