@@ -172,3 +172,44 @@ def test_a_shared_seed_is_found_in_any_block():
     texts = pa.array(lines + [mistyped(mistyped(line, chance), chance) for line in lines])
     ends, keys = np.stack(np.triu_indices(200, 1)), Seeds().keys(pa.record_batch({"text": texts}))
     assert (Seeds().share_seed(texts, ends) == np.equal(*keys[ends]).any(axis=1)).all()
+
+
+def test_long_lines_that_share_only_a_passage_need_no_edit_distance(monkeypatch):
+    for name in ("within_edits", "_within_band"):
+        monkeypatch.setattr(edits, name, lambda *_: pytest.fail("an edit distance was worked out"))
+    chance = random.Random(4)
+    # The lines are made up for the test: random letters around one passage.
+    noise = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=2000)) for _ in range(160)]
+    lines = pa.array([f"{front} {text(1, 100)} {back}" for front, back in zip(noise[:80], noise[80:])], pa.binary())
+    assert not Seeds().all_confirmed(lines[:40], lines[40:]).any()
+
+
+@pytest.mark.parametrize("length", [130, 700, 2500])
+@pytest.mark.parametrize("slips", [("", "#", "#{}"), ("",), ("#",)])
+def test_a_lone_pair_is_within_its_distance_and_no_less(length, slips):
+    chance, line = random.Random(length), text(1, length)[:length].replace("é", "e")
+    others = [mistyped(line, chance, slips), line[length // 14 :] + "#" * (length // 14), line[::-1]]
+    for other in others + [mistyped(other, chance, slips) for other in others]:
+        (distance,) = duckdb.execute("SELECT levenshtein($1, $2)", [line, other]).fetchone()
+        assert edits.within_edits(line, other, distance)
+        assert not edits.within_edits(other, line, distance - 1)
+        verdicts = Seeds().all_confirmed(*(pa.array([side], pa.binary()) for side in (line, other)))
+        assert verdicts.tolist() == [100 * distance <= 15 * max(len(line), len(other))]
+
+
+def test_four_passes_over_the_texts_find_what_one_pass_finds(spark, monkeypatch):
+    chance, lines = random.Random(6), [text(seed, 12) for seed in range(100)]
+    lines += [mistyped(line, chance) for line in lines]
+    stored = settle(frame(spark, list(enumerate(map(str.encode, lines))), "node bigint, text binary").coalesce(1))
+    expected, passes, one_pass = rows_of(proposals(stored, Seeds())[0]), [], pairing._shared_seeds
+    monkeypatch.setattr(pairing, "_shared_seeds", lambda *given: passes.append(given) or one_pass(*given))
+    assert len(set(expected)) >= 90
+    assert set(rows_of(proposals(stored, Seeds(lines_at_once=200))[0])) == set(expected)
+    assert len(passes) == 4
+
+
+def test_only_crowds_that_lie_inside_another_are_dropped(spark):
+    crowds = {1: [1, 2, 3, 4], 2: [2, 3], 3: [3, 4, 5], 6: [6, 7]}
+    members = [(key, node) for key, nodes in crowds.items() for node in nodes]
+    kept = pairing._outermost(frame(spark, members, "key bigint, node bigint"))
+    assert rows_of(kept) == [member for member in members if member[0] != 2]
